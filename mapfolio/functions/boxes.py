@@ -6,6 +6,8 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from mapfolio.functions.reuse import built_once
+
 BOX_COLUMNS = ("xmin", "ymin", "xmax", "ymax")
 
 
@@ -21,6 +23,7 @@ class Box(NamedTuple):
     ymax: Column
 
     @classmethod
+    @built_once
     def named(cls, prefix: str = "") -> "Box":
         """The box in the columns ``<prefix>xmin`` to ``<prefix>ymax``."""
         return cls(*(F.col(prefix + name) for name in BOX_COLUMNS))

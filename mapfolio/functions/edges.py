@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from mapfolio.functions import geometry as G
 from mapfolio.functions.boxes import Box
+from mapfolio.functions.reuse import built_once, column_or_name
 
 EDGE_COLUMNS = ("x0", "y0", "x1", "y1")
 
 
+@column_or_name
 def ring_edges(ring: Column) -> Column:
     """A ring as an array of edge structs."""
     count = F.array_size(ring) - 1
@@ -29,6 +31,7 @@ class Edge(NamedTuple):
     y1: Column
 
     @classmethod
+    @built_once
     def named(cls, prefix: str = "") -> "Edge":
         return cls(*(F.col(prefix + name) for name in EDGE_COLUMNS))
 

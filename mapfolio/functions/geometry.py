@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from mapfolio.functions.boxes import Box
+from mapfolio.functions.reuse import column_or_name
 
 # Lambert-93, the planar system in metres that layers use unless a job is told otherwise.
 DEFAULT_SRID = 2154
@@ -71,19 +72,23 @@ def translate(geom: Column, dx, dy) -> Column:
     return map_points(geom, lambda corner: point(corner["x"] + dx, corner["y"] + dy))
 
 
+@column_or_name
 def vertices(geom: Column) -> Column:
     """All points of a multipolygon, closing points included; null if a polygon or ring is."""
     return F.flatten(F.flatten(geom))
 
 
+@column_or_name
 def ring_count(geom: Column) -> Column:
     return F.array_size(F.flatten(geom))
 
 
+@column_or_name
 def hole_count(geom: Column) -> Column:
     return ring_count(geom) - F.array_size(geom)
 
 
+@column_or_name
 def point_count(geom: Column) -> Column:
     """The entries of all rings. Null geometry, polygons and rings have none."""
     rings = F.array_compact(F.flatten(F.array_compact(geom)))
@@ -95,6 +100,7 @@ def _edge_total(ring: Column, term: Callable[[Column, Column], Column]) -> Colum
     return total(F.zip_with(F.slice(ring, 1, edges), F.slice(ring, 2, edges), term))
 
 
+@column_or_name
 def signed_ring_area(ring: Column) -> Column:
     """Positive if the ring runs counter-clockwise. Heights count from its first point."""
     base = 2 * ring[0]["y"]
@@ -110,10 +116,12 @@ def polygon_area(rings: Column) -> Column:
     return total(F.transform(rings, share))
 
 
+@column_or_name
 def area(geom: Column) -> Column:
     return total(geom, polygon_area)
 
 
+@column_or_name
 def outline_length(geom: Column) -> Column:
     """The length of all rings, holes included."""
 

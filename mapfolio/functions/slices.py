@@ -14,6 +14,7 @@ from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 from mapfolio.functions import geometry as G
 from mapfolio.functions.bands import Bands, is_oversize
 from mapfolio.functions.boxes import BOX_COLUMNS, Box
+from mapfolio.functions.reuse import column_or_name
 from mapfolio.kernels.arrays import Outlines, blocks, list_starts
 from mapfolio.kernels.slicing import slice_outlines
 from mapfolio.layout import GroundMeasures
@@ -42,6 +43,7 @@ def slices(geom: Column, lines: Column, axis: str, wanted: Column, outlines: boo
     return slice_between(F.when(wanted, geom), F.when(wanted, lines))
 
 
+@column_or_name
 def uncut(geom: Column) -> Column:
     """A whole multipolygon as one slice."""
 

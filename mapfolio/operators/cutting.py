@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from mapfolio.functions import geometry as G
 from mapfolio.functions.bands import Bands, is_wide
 from mapfolio.functions.boxes import BOX_COLUMNS, Box
+from mapfolio.functions.reuse import built_once
 from mapfolio.functions.slices import SLICE, slice_box, slices, uncut
 from mapfolio.layout import A4_LANDSCAPE, GroundMeasures
 from mapfolio.operators.numbering import numbered_in_order, numbered_within, place_in_run
@@ -24,48 +25,43 @@ GRID_COLUMNS = ("gid", *SHEET_COLUMNS, "srid", "geom")
 
 
 def cut_rows(
-    perimeters: DataFrame, layout: GroundMeasures, around: Box | None = None, outlines: bool = True
+    perimeters: DataFrame, layout: GroundMeasures, around: str = "", outlines: bool = True
 ) -> DataFrame:
     """One strip per perimeter and ``band_row``, empty ones too: ``shape``, ``parts`` and its box.
 
-    ``around`` is the box that the rows are centred on where an outline is only one member of its
-    perimeter; it then gives strips for the rows within its reach.
+    Where an outline is only one member of its perimeter, ``around`` is the prefix of the box
+    columns that the rows are centred on; the outline then gives strips for the rows in its reach.
     """
-    geom, rows = F.col("geom"), Bands.rows(around or Box.named(), layout)
-    strips = _cut(perimeters, geom, uncut(geom), rows, "band_row", bool(around), outlines)
-    return strips.drop("geom").withColumns(slice_box(F.col("shape"), F.col("parts")).columns())
+    each, fields = _slicing("band_row", layout, around, outlines)
+    strips = perimeters.select("*", each).withColumns(fields).drop("geom", "_step", "_slice")
+    return with_slice_box(strips)
 
 
 def cut_columns(
-    strips: DataFrame, layout: GroundMeasures, around: Box | None = None, outlines: bool = True
+    strips: DataFrame, layout: GroundMeasures, around: str = "", outlines: bool = True
 ) -> DataFrame:
     """One cell per non-empty strip and ``band_col``, with ``shape`` and ``parts``.
 
     The box columns stay those of the strip. ``around`` is as in :func:`cut_rows`.
     """
-    columns = Bands.columns(around or Box.named(), layout)
-    geom, whole = G.extract_polygons(F.col("shape")), F.struct("shape", "parts")
+    each, fields = _slicing("band_col", layout, around, outlines)
     filled = strips.where(F.isnotnull("xmin"))
-    return _cut(filled, geom, whole, columns, "band_col", bool(around), outlines)
-
-
-def _cut(df, geom: Column, whole: Column, bands: Bands, index: str, member: bool, outlines: bool):
-    """Explode the slices of ``geom``; what lies within one band passes as ``whole``, uncut."""
-    first, last = bands.reach(Box.named()) if member else (F.lit(1), bands.size)
+    return filled.select("*", each).withColumns(fields).drop("_step", "_slice")
+
+
+@built_once
+def _slicing(index: str, layout: GroundMeasures, around: str, outlines: bool):
+    """The generator of one cut and its output columns. What lies in one band passes uncut."""
+    if index == "band_row":
+        bands, geom, whole = Bands.rows(Box.named(around), layout), F.col("geom"), uncut("geom")
+    else:
+        bands = Bands.columns(Box.named(around), layout)
+        geom, whole = G.extract_polygons(F.col("shape")), F.struct("shape", "parts")
+    first, last = bands.reach(Box.named()) if around else (F.lit(1), bands.size)
     crosses = last > first
     sliced = slices(geom, bands.lines(first, last), bands.axis, crosses, outlines)
-    each = F.posexplode(F.when(crosses, sliced).otherwise(F.array(whole)))
-    return (
-        df.select("*", each.alias("_step", "_slice"))
-        .withColumns(
-            {
-                index: first + F.col("_step"),
-                "shape": F.col("_slice.shape"),
-                "parts": F.col("_slice.parts"),
-            }
-        )
-        .drop("_step", "_slice")
-    )
+    each = F.posexplode(F.when(crosses, sliced).otherwise(F.array(whole))).alias("_step", "_slice")
+    return each, {index: first + F.col("_step"), **{f: F.col("_slice")[f] for f in SLICE.names}}
 
 
 def split_wide(strips: DataFrame, layout: GroundMeasures) -> tuple[DataFrame, DataFrame]:
@@ -74,6 +70,16 @@ def split_wide(strips: DataFrame, layout: GroundMeasures) -> tuple[DataFrame, Da
     return strips.where(~wide), strips.where(wide)
 
 
+def with_slice_box(df: DataFrame) -> DataFrame:
+    """Set the box columns to the box of ``shape`` and ``parts``, contacts included."""
+    return with_fields(df.drop(*BOX_COLUMNS), _slice_box())
+
+
+@built_once
+def _slice_box() -> Column:
+    return F.struct(*slice_box(F.col("shape"), F.col("parts")).aliased())
+
+
 def with_part_totals(df: DataFrame) -> DataFrame:
     """Add ``area_m2`` and the number of ``polygons`` from ``parts``."""
     return df.withColumns(
@@ -153,7 +159,7 @@ def clip_to_box(df: DataFrame, box: Box) -> DataFrame:
     near = geom.isNotNull() & (common.width >= 0) & (common.height >= 0)
     crosses = near & ~box.covers(own)
     strips = slices(geom, F.array(*box.span("y")), "y", crosses)
-    df = with_fields(df, F.when(crosses, strips[0]).when(near, uncut(geom)).otherwise(nothing))
+    df = with_fields(df, F.when(crosses, strips[0]).when(near, uncut("geom")).otherwise(nothing))
 
     shape = F.col("shape")
     span = Box.around_boxes(F.col("parts"))

@@ -64,8 +64,8 @@ def import_report(judged: DataFrame) -> DataFrame:
     geom, issue = F.col("geom"), F.struct("issued_at", "record_id")
     measures = {
         "polygons": F.array_size(geom),
-        "rings": G.ring_count(geom),
-        "points": G.point_count(geom),
+        "rings": G.ring_count("geom"),
+        "points": G.point_count("geom"),
         **{name: F.col(name) for name in BOX_COLUMNS},
     }
     described = judged.select(

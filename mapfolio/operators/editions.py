@@ -23,7 +23,7 @@ def audit_grid(grid: DataFrame, layer: DataFrame, id_column: str, layout: Layout
         .agg(
             F.count("*").alias("rows"),
             F.count_if(is_oversize(Box.named(), layout)).alias("oversize"),
-            F.sum(G.area(F.col("geom"))).alias("sheet_m2"),
+            F.sum(G.area("geom")).alias("sheet_m2"),
         )
     )
     per_perimeter = per_number.groupBy("perimeter_id").agg(
@@ -74,7 +74,7 @@ def edition_diff(old_grid: DataFrame, perimeters: DataFrame, layout: Layout) ->
     old = with_sheet_box(old_grid).select(
         *page,
         F.col("gid").alias("old_gid"),
-        G.area(F.col("geom")).alias("old_area_m2"),
+        G.area("geom").alias("old_area_m2"),
         box.centre_x.alias("old_x"),
         box.centre_y.alias("old_y"),
     )

@@ -73,8 +73,8 @@ def outline_measures(perimeters: DataFrame, *kept: str) -> DataFrame:
         "perimeter_id",
         *kept,
         *BOX_COLUMNS,
-        G.area(geom).alias("area_m2"),
-        G.outline_length(geom).alias("outline_m"),
+        G.area("geom").alias("area_m2"),
+        G.outline_length("geom").alias("outline_m"),
         F.array_size(geom).alias("polygons"),
     )
 

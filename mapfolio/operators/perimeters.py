@@ -5,13 +5,15 @@ named ``perimeter_id`` and the box in ``xmin``, ``ymin``, ``xmax`` and ``ymax``.
 """
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mapfolio.functions import geometry as G
-from mapfolio.functions.bands import Bands, is_oversize
+from mapfolio.functions.bands import Bands, band_count, is_oversize
 from mapfolio.functions.boxes import BOX_COLUMNS, Box
+from mapfolio.functions.reuse import built_once
 from mapfolio.layout import GroundMeasures
 
 SOUND = "sound"
@@ -60,29 +62,39 @@ def with_fields(df: DataFrame, struct: Column) -> DataFrame:
 
 def with_bounds(df: DataFrame) -> DataFrame:
     """Add the box of ``geom``."""
-    return _with_coordinate_summary(df).drop("_all_numbers")
+    return _with_coordinate_summary(df).drop("_xs", "_ys", "_all_numbers")
+
+
+def with_status(layer: DataFrame, srid: int = G.DEFAULT_SRID) -> DataFrame:
+    """Add the box, and ``status``: the first reason why the row cannot be cut, or ``sound``."""
+    judged = with_fields(_with_coordinate_summary(layer), _status(srid))
+    return judged.drop("_xs", "_ys", "_all_numbers")
 
 
 def _with_coordinate_summary(df: DataFrame) -> DataFrame:
-    """The box, and whether no coordinate is null or NaN: loops in generated code, no lambdas."""
-    points = G.vertices(F.col("geom"))
-    xs, ys = F.col("_xs"), F.col("_ys")
+    return reduce(with_fields, _coordinate_steps(), df)
+
+
+@built_once
+def _coordinate_steps() -> tuple[Column, Column]:
+    """List the coordinates, then sum them up: loops in generated code, with no lambda per point."""
+    points, xs, ys = G.vertices("geom"), F.col("_xs"), F.col("_ys")
     box = Box(F.array_min(xs), F.array_min(ys), F.array_max(xs), F.array_max(ys))
     # A search that finds nothing gives null, not false, if the array holds a null.
-    all_numbers = (F.array_contains(xs, math.nan) | F.array_contains(ys, math.nan)).eqNullSafe(False)
-    listed = with_fields(df, F.struct(points["x"].alias("_xs"), points["y"].alias("_ys")))
-    summary = F.struct(*box.aliased(), all_numbers.alias("_all_numbers"))
-    return with_fields(listed, summary).drop("_xs", "_ys")
+    nan_or_null = F.array_contains(xs, math.nan) | F.array_contains(ys, math.nan)
+    return (
+        F.struct(points["x"].alias("_xs"), points["y"].alias("_ys")),
+        F.struct(*box.aliased(), nan_or_null.eqNullSafe(False).alias("_all_numbers")),
+    )
 
 
-def with_status(layer: DataFrame, srid: int = G.DEFAULT_SRID) -> DataFrame:
-    """Add the box, and ``status``: the first reason why the row cannot be cut, or ``sound``."""
-    geom = F.col("geom")
-    rings, points = F.flatten(geom), G.vertices(geom)
+@built_once
+def _status(srid: int) -> Column:
+    rings, points = F.flatten("geom"), G.vertices("geom")
     holds_null = points.isNull() | F.exists(points, lambda p: p["x"].isNull() | p["y"].isNull())
-    ringless = F.exists(geom, lambda polygon: F.array_size(polygon) == 0)
+    ringless = F.exists("geom", lambda polygon: F.array_size(polygon) == 0)
     status = (
-        F.when(F.zeroifnull(F.array_size(geom)) == 0, "no_geometry")
+        F.when(F.zeroifnull(F.array_size("geom")) == 0, "no_geometry")
         .when(~F.col("srid").eqNullSafe(srid), "wrong_srid")
         .when((~F.col("_all_numbers") & holds_null) | ringless, "missing_element")
         .when(~Box.named().is_finite, "not_finite")
@@ -90,8 +102,7 @@ def with_status(layer: DataFrame, srid: int = G.DEFAULT_SRID) -> DataFrame:
         .when(F.exists(rings, lambda ring: ring[0] != F.element_at(ring, -1)), "open_ring")
         .otherwise(SOUND)
     )
-    judged = with_fields(_with_coordinate_summary(layer), F.struct(status.alias("status")))
-    return judged.drop("_all_numbers")
+    return F.struct(status.alias("status"))
 
 
 def sound_rows(layer: DataFrame, srid: int = G.DEFAULT_SRID) -> DataFrame:
@@ -106,7 +117,7 @@ def unsound_rows(layer: DataFrame, srid: int = G.DEFAULT_SRID) -> DataFrame:
 
 def with_sound_area(layer: DataFrame, srid: int = G.DEFAULT_SRID) -> DataFrame:
     """Add ``area_m2``, which is null for a row that is not sound."""
-    area = F.when(F.col("status") == SOUND, G.area(F.col("geom")))
+    area = F.when(F.col("status") == SOUND, G.area("geom"))
     return with_status(layer, srid).withColumn("area_m2", area).drop("status", *BOX_COLUMNS)
 
 
@@ -117,14 +128,15 @@ def split_oversize(perimeters: DataFrame, layout: GroundMeasures) -> tuple[DataF
 
 
 def with_extents(perimeters: DataFrame, layout: GroundMeasures) -> DataFrame:
-    """Add the middle of the box, whether it must be cut, its rows and the most columns of a row."""
+    """Add the middle of the box, whether it must be cut, its rows and a bound on its columns."""
     box = Box.named()
+    oversize = is_oversize(box, layout)
     return perimeters.withColumns(
         {
             "centre_x": box.centre_x,
             "centre_y": box.centre_y,
-            "oversize": is_oversize(box, layout),
+            "oversize": oversize,
             "row_count": Bands.rows(box, layout).size,
-            "max_cols": Bands.columns(box, layout).size,
+            "max_cols": F.when(oversize, band_count(box.width, layout.ground_width)).otherwise(1),
         }
     )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from mapfolio.functions import geometry as G
 from mapfolio.functions.bands import band_count, is_oversize, needed_scale
 from mapfolio.functions.boxes import BOX_COLUMNS, Box
+from mapfolio.functions.reuse import built_once
 from mapfolio.functions.slices import sheet_count
 from mapfolio.layout import GroundMeasures, Layout, RowLayout
 from mapfolio.operators.bands import BAND_ALLOWANCE_M
@@ -49,13 +50,17 @@ def with_sheet_total(
     perimeters: DataFrame, layout: GroundMeasures, name: str = "sheets"
 ) -> DataFrame:
     """Add the number of sheets that the cut gives each perimeter. No shuffle, no second cut."""
-    count = sheet_count(F.col("geom"), Box.named(), layout)
-    return with_fields(perimeters, F.struct(count.alias(name)))
+    return with_fields(perimeters, F.struct(_sheet_total(layout).alias(name)))
+
+
+@built_once
+def _sheet_total(layout: GroundMeasures) -> Column:
+    return sheet_count(F.col("geom"), Box.named(), layout)
 
 
 def with_area(perimeters: DataFrame) -> DataFrame:
     """Add ``area_m2`` before rows are repeated, so that it is measured once."""
-    return with_fields(perimeters, F.struct(G.area(F.col("geom")).alias("area_m2")))
+    return with_fields(perimeters, F.struct(G.area("geom").alias("area_m2")))
 
 
 def cut_summary(perimeters: DataFrame, layouts: DataFrame) -> DataFrame:
@@ -102,9 +107,7 @@ def compare_layouts(perimeters: DataFrame, layouts: DataFrame) -> DataFrame:
 def best_orientation(perimeters: DataFrame, landscape: Layout) -> DataFrame:
     """Per perimeter, whether turning the window saves pages."""
     counts = {"landscape_sheets": landscape, "portrait_sheets": landscape.turned()}
-    counted = perimeters.withColumns(
-        {name: sheet_count(F.col("geom"), Box.named(), layout) for name, layout in counts.items()}
-    )
+    counted = perimeters.withColumns({name: _sheet_total(page) for name, page in counts.items()})
     saved = F.col("landscape_sheets") - F.least(*counts)
     orientation = F.when(saved > 0, "portrait").otherwise("landscape")
     return counted.select(

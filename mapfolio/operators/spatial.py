@@ -62,7 +62,7 @@ def ring_rows(outlines: DataFrame) -> DataFrame:
     """
     polygons = outlines.select("*", F.posexplode("geom").alias("polygon_no", "_rings")).drop("geom")
     rings = polygons.select("*", F.posexplode("_rings").alias("ring_no", "ring")).drop("_rings")
-    area_on_left = (G.signed_ring_area(F.col("ring")) > 0) == (F.col("ring_no") == 0)
+    area_on_left = (G.signed_ring_area("ring") > 0) == (F.col("ring_no") == 0)
     return rings.withColumn("sense", F.when(area_on_left, 1).otherwise(-1))
 
 
@@ -72,7 +72,7 @@ def undirected_edges(rings: DataFrame) -> DataFrame:
     ``sense`` is turned with it. Edges without length go.
     """
     others, edge, sense = rings.drop("ring", "sense").columns, Edge.named(), F.col("sense")
-    edges = rings.select(*others, sense, F.inline(ring_edges(F.col("ring")))).where(edge.has_length)
+    edges = rings.select(*others, sense, F.inline(ring_edges("ring"))).where(edge.has_length)
     turned_sense = F.when(edge.rises, sense).otherwise(-sense).alias("sense")
     return edges.select(*others, turned_sense, *edge.turned_unless(edge.rises).aliased())
 

@@ -43,7 +43,7 @@ def outline_faults(outlines: DataFrame, key: str) -> DataFrame:
     faults = flat.unionByName(meetings.select(key, met.alias("fault")).where(F.isnotnull("fault")))
 
     # One simple ring is valid as it is; several must also be nested properly.
-    several = outlines.where(G.ring_count(F.col("geom")) > 1).select(key, "geom")
+    several = outlines.where(G.ring_count("geom") > 1).select(key, "geom")
     several = checkpointed(several.join(faults, key, "left_anti"))
     if not several.isEmpty():
         faults = faults.unionByName(_nesting_faults(several, meetings, key))
@@ -84,7 +84,7 @@ def rebuild_outlines(outlines: DataFrame, key: str) -> DataFrame:
 def _rings(outlines: DataFrame, key: str) -> DataFrame:
     """Rings without repeated points, with the ``tile`` size of their outline."""
     box = Box.named()
-    tile = (F.greatest(box.width, box.height) + 1) / F.sqrt(G.point_count(F.col("geom")) / 4)
+    tile = (F.greatest(box.width, box.height) + 1) / F.sqrt(G.point_count("geom") / 4)
     distinct = G.map_rings(F.col("geom"), G.without_repeats).alias("geom")
     sized = with_fields(with_bounds(outlines.select(key, "geom")), F.struct(tile.alias("tile")))
     rings = ring_rows(sized.select(key, "tile", distinct))
@@ -92,7 +92,7 @@ def _rings(outlines: DataFrame, key: str) -> DataFrame:
 
 
 def _edges(rings: DataFrame) -> DataFrame:
-    each = F.posexplode(ring_edges(F.col("ring"))).alias("edge_no", "edge")
+    each = F.posexplode(ring_edges("ring")).alias("edge_no", "edge")
     return rings.select("*", each).select("*", "edge.*").drop("ring", "edge")
 
 

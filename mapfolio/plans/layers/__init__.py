@@ -49,8 +49,8 @@ def stream_layer_import(spark: SparkSession, data_dir: str, target: str | None =
         "commune_name",
         "region_code",
         F.array_size(geom).alias("polygons"),
-        G.point_count(geom).alias("points"),
-        *Box.around_points(G.vertices(geom)).aliased(),
+        G.point_count("geom").alias("points"),
+        *Box.around_points(G.vertices("geom")).aliased(),
         "versions",
     )
 
@@ -130,10 +130,10 @@ def outline_generalise(spark: SparkSession, data_dir: str) -> DataFrame:
     geom = F.col("geom")
     thin = sound_communes(spark, data_dir).select(
         "commune_code",
-        G.point_count(geom).alias("points_before"),
+        G.point_count("geom").alias("points_before"),
         thinned(geom, THINNING_TOLERANCE_M).alias("geom"),
     )
-    after = G.point_count(geom).alias("points_after")
+    after = G.point_count("geom").alias("points_after")
     return thin.select("commune_code", "points_before", after, geom)
 
 

@@ -70,8 +70,8 @@ def grid_export_geojson(spark: SparkSession, data_dir: str, target: str | None =
         *SHEET_KEYS,
         "geometry_type",
         F.array_size(geom).alias("polygons"),
-        G.ring_count(geom).alias("rings"),
-        G.point_count(geom).alias("points"),
+        G.ring_count("geom").alias("rings"),
+        G.point_count("geom").alias("points"),
         *BOX_COLUMNS,
         G.total(F.flatten(geom), G.signed_ring_area).alias("signed_area_m2"),
     )
@@ -86,7 +86,7 @@ def grid_export_wkb(spark: SparkSession, data_dir: str, target: str | None = Non
         "geometry_type",
         F.length("wkb").alias("wkb_bytes"),
         *BOX_COLUMNS,
-        G.area(geom).alias("area_m2"),
+        G.area("geom").alias("area_m2"),
     )
 
 
@@ -112,8 +112,8 @@ def grid_export_shapefile(
         F.count_distinct("perimeter_id").alias("perimeters"),
         F.min("gid").alias("min_gid"),
         F.max("gid").alias("max_gid"),
-        F.sum(G.point_count(geom)).alias("points"),
-        F.sum(G.area(geom)).alias("area_m2"),
+        F.sum(G.point_count("geom")).alias("points"),
+        F.sum(G.area("geom")).alias("area_m2"),
         *Box.named().over_group().aliased(),
     )
 
