@@ -36,11 +36,14 @@ class Box(NamedTuple):
     def centred(cls, x: Column, y: Column, width, height) -> "Box":
         return cls(x, y, x, y).grown(width / 2, height / 2)
 
+    @classmethod
+    def around_coordinates(cls, xs: Column | str, ys: Column | str) -> "Box":
+        return cls(F.array_min(xs), F.array_min(ys), F.array_max(xs), F.array_max(ys))
+
     @classmethod
     def around_points(cls, points: Column) -> "Box":
         """The box of an array of points; all null if there are none."""
-        xs, ys = points["x"], points["y"]
-        return cls(F.array_min(xs), F.array_min(ys), F.array_max(xs), F.array_max(ys))
+        return cls.around_coordinates(points["x"], points["y"])
 
     @classmethod
     def around_boxes(cls, boxes: Column) -> "Box":

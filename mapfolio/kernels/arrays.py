@@ -98,6 +98,11 @@ class Outlines(NamedTuple):
         return self.ring_starts[self.polygon_starts[self.row_starts]]
 
 
+def row_blocks(geoms: pa.Array, points_per_block: int) -> Iterator[slice]:
+    """Consecutive rows with about this many points, whatever size Spark gave the batch."""
+    return blocks(np.diff(Outlines.from_arrow(geoms).row_point_starts()), points_per_block)
+
+
 def ring_areas(points: np.ndarray, ring_starts: np.ndarray) -> np.ndarray:
     """Signed areas of closed rings, summed from each ring's first point to keep precision."""
     local = points - np.repeat(points[ring_starts[:-1]], np.diff(ring_starts))

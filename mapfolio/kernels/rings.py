@@ -1,4 +1,4 @@
-"""Stitch directed edges, which have the area on their left, into valid multipolygons."""
+"""Between multipolygons and directed edges, which have the area on their left."""
 
 from typing import NamedTuple
 
@@ -11,6 +11,7 @@ from mapfolio.kernels.arrays import (
     dot,
     encloses,
     offsets,
+    owners,
     paired,
     ranges,
     ring_areas,
@@ -32,6 +33,23 @@ class Edges(NamedTuple):
         return Edges(*(values[index] for values in self))
 
 
+def directed_edges(outlines: Outlines) -> Edges:
+    """The edges of each row, turned so that the area lies on their left."""
+    points, ring_starts, polygon_starts, row_starts = outlines
+    ring, polygon = owners(ring_starts), owners(polygon_starts)
+    backwards = (ring_areas(points, ring_starts) > 0) != run_heads(polygon)
+    index = np.arange(len(points))
+    mirrored = (ring_starts[:-1] + ring_starts[1:] - 1)[ring] - index
+    points = points[np.where(backwards[ring], mirrored, index)]
+    real = np.flatnonzero((ring[:-1] == ring[1:]) & (points[:-1] != points[1:]))
+    ring = ring[real]
+    row = owners(row_starts)[polygon]
+    edges = Edges(row[ring], points[real], points[real + 1], run_heads(ring))
+    # A hole that touches another ring can leave a piece in two parts once it is cut open.
+    holed = (np.diff(polygon_starts) > 1)[polygon]
+    return break_at_touches(edges, np.flatnonzero(holed[ring]))
+
+
 def break_at_touches(edges: Edges, suspects: np.ndarray) -> Edges:
     """Start a new chain wherever a corner of one suspect edge lies on another of its owner."""
     owner, start, end, _ = edges.take(suspects)

@@ -18,9 +18,8 @@ from mapfolio.kernels.arrays import (
     point_array,
     ranges,
     ring_areas,
-    run_heads,
 )
-from mapfolio.kernels.rings import Edges, break_at_touches, stitch
+from mapfolio.kernels.rings import Edges, directed_edges, stitch
 
 
 def slice_outlines(geoms: pa.Array, cuts: pa.Array, axis: str, with_outlines: bool) -> pa.Array:
@@ -31,7 +30,7 @@ def slice_outlines(geoms: pa.Array, cuts: pa.Array, axis: str, with_outlines: bo
     # A quarter turn, which is exact, makes lines of constant x horizontal.
     turn = 1j if axis == "x" else 1
     outlines = Outlines.from_arrow(geoms)
-    edges = _directed_edges(outlines._replace(points=outlines.points * turn))
+    edges = directed_edges(outlines._replace(points=outlines.points * turn))
     cut_starts = list_starts(cuts)
     lines = paired(owners(cut_starts), cuts.flatten().to_numpy())
     # The last line of a row starts no band; "band" -1 and the gaps between rows fall on these.
@@ -65,23 +64,6 @@ def slice_outlines(geoms: pa.Array, cuts: pa.Array, axis: str, with_outlines: bo
     return nested(slices, offsets(np.maximum(np.diff(cut_starts) - 1, 0)))
 
 
-def _directed_edges(outlines: Outlines) -> Edges:
-    """The edges of each row, turned so that the area lies on their left."""
-    points, ring_starts, polygon_starts, row_starts = outlines
-    ring, polygon = owners(ring_starts), owners(polygon_starts)
-    backwards = (ring_areas(points, ring_starts) > 0) != run_heads(polygon)
-    index = np.arange(len(points))
-    mirrored = (ring_starts[:-1] + ring_starts[1:] - 1)[ring] - index
-    points = points[np.where(backwards[ring], mirrored, index)]
-    real = np.flatnonzero((ring[:-1] == ring[1:]) & (points[:-1] != points[1:]))
-    ring = ring[real]
-    row = owners(row_starts)[polygon]
-    edges = Edges(row[ring], points[real], points[real + 1], run_heads(ring))
-    # A hole that touches another ring can leave a piece in two parts once it is cut open.
-    holed = (np.diff(polygon_starts) > 1)[polygon]
-    return break_at_touches(edges, np.flatnonzero(holed[ring]))
-
-
 def _deal_edges(edges: Edges, lines: np.ndarray) -> tuple[Edges, Edges, Edges]:
     """By band: the stretches of edges in it, corners on its lines, and edges that only skirt it."""
     row, start, end, head = edges

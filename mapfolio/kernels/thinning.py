@@ -4,10 +4,14 @@ The points kept are a shortest path over all allowed shortcuts (Imai and Iri, 19
 found with the cone of directions that pass every skipped point, for all rings of a batch in step.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 
 from mapfolio.kernels.arrays import Outlines, cross, offsets, owners, run_heads
 
+SHORTCUTS_PER_BLOCK = 200_000
+
 
 def thin_outlines(outlines: Outlines, tolerance: float) -> Outlines:
     """Keep each ring's ends, three distinct points, and enough to stay within ``tolerance``."""
@@ -32,44 +36,51 @@ def thin_outlines(outlines: Outlines, tolerance: float) -> Outlines:
 
 
 def _shortest_paths(points, firsts, lasts, tolerance: float) -> np.ndarray:
-    """Mark the fewest points that lead from each of ``firsts`` to its ``lasts``."""
-    tolerance *= 1 - 1e-9
-    size = len(points)
-    # The best way to a point: its steps times ``size``, plus the point that it comes from.
-    way = np.full(size, np.iinfo(np.int64).max)
-    fresh, last, steps = firsts, lasts, np.zeros_like(firsts)
-    # One column per shortcut still open. Its cone spans ``low`` to ``high`` around ``aim``.
-    ends, cones = np.empty((4, 0), dtype=np.int64), np.empty((4, 0))
-    wide_open = np.array([[0.0], [-np.pi], [np.pi], [0.0]])
-    while len(fresh):
-        ends = np.concatenate([ends, [fresh, fresh, last, (steps + 1) * size + fresh]], axis=1)
-        cones = np.concatenate([cones, wide_open.repeat(len(fresh), axis=1)], axis=1)
-        (origin, target, final, offer), (aim, low, high, farthest) = ends, cones
-        target += 1
+    """Mark the fewest points that lead from each of ``firsts`` to its ``lasts``, breadth first."""
+    came_from, seen = np.full(len(points), -1), np.zeros(len(points), dtype=bool)
+    frontier, final = firsts, lasts
+    while len(frontier):
+        reached = []
+        for origin, target in _shortcuts(points, frontier, final, tolerance * (1 - 1e-9)):
+            new = ~seen[target]
+            np.maximum.at(came_from, target[new], origin[new])
+            reached.append(np.unique(target[new]))
+        frontier = np.unique(np.concatenate(reached))
+        seen[frontier] = True
+        final = lasts[np.searchsorted(lasts, frontier)]
+        frontier, final = frontier[~seen[final]], final[~seen[final]]
+
+    kept = np.zeros(len(points), dtype=bool)
+    kept[firsts] = True
+    while len(lasts):
+        kept[lasts] = True
+        lasts = came_from[lasts]
+        lasts, firsts = lasts[lasts > firsts], firsts[lasts > firsts]
+    return kept
+
+
+def _shortcuts(points, origin, final, tolerance: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All allowed shortcuts from each origin, looking ahead until its cone has closed."""
+    aim, low, high, farthest = np.outer([0, -np.pi, np.pi, 0], np.ones(len(origin)))[..., None]
+    origin, final, done, width = origin[:, None], final[:, None], 0, 8
+    while len(origin):
+        target = np.minimum(origin + np.arange(done + 1, done + width + 1), final)
         offset = points[target] - points[origin]
         reach, bearing = np.abs(offset), np.arctan2(offset.imag, offset.real)
-        np.copyto(aim, bearing, where=farthest <= tolerance)
+        far = reach > tolerance
+        first_far = bearing[np.arange(len(origin)), far.argmax(axis=1), None]
+        aim = np.where(farthest > tolerance, aim, first_far)
         turn = bearing - aim
         turn -= 2 * np.pi * np.rint(turn / (2 * np.pi))
+        leeway = np.where(far, np.arcsin(tolerance / np.maximum(reach, tolerance)), np.inf)
+        low = np.maximum(low, np.maximum.accumulate(turn - leeway, axis=1))
+        high = np.minimum(high, np.minimum.accumulate(turn + leeway, axis=1))
+        farthest = np.maximum(farthest, np.maximum.accumulate(reach, axis=1))
         # The last test keeps skipped points from lying too far beyond the shortcut's end.
         allowed = (low <= turn) & (turn <= high) & (farthest**2 - reach**2 <= tolerance**2)
-        np.minimum.at(way, target[allowed], offer[allowed])
+        yield origin[allowed.nonzero()[0], 0], target[allowed]
 
-        leeway = np.arcsin(tolerance / np.maximum(reach, tolerance))
-        leeway[reach <= tolerance] = np.inf
-        np.maximum(low, turn - leeway, out=low)
-        np.minimum(high, turn + leeway, out=high)
-        np.maximum(farthest, reach, out=farthest)
-        still_open = (low <= high) & (target < final)
-        ends, cones = ends.compress(still_open, axis=1), cones.compress(still_open, axis=1)
-        unfinished = fresh + 1 < last
-        fresh, last = fresh[unfinished] + 1, last[unfinished]
-        steps = way[fresh] // size
-
-    kept = np.zeros(size, dtype=bool)
-    kept[firsts] = True
-    while len(lasts):
-        kept[lasts] = True
-        lasts = way[lasts] % size
-        lasts, firsts = lasts[lasts > firsts], firsts[lasts > firsts]
-    return kept
+        going = (low[:, -1] <= high[:, -1]) & (target[:, -1] < final[:, 0])
+        state = (values[going, -1:] for values in (origin, final, aim, low, high, farthest))
+        origin, final, aim, low, high, farthest = state
+        done, width = done + width, min(4 * width, 8 + SHORTCUTS_PER_BLOCK // (len(origin) + 1))

@@ -79,7 +79,7 @@ def _with_coordinate_summary(df: DataFrame) -> DataFrame:
 def _coordinate_steps() -> tuple[Column, Column]:
     """List the coordinates, then sum them up: loops in generated code, with no lambda per point."""
     points, xs, ys = G.vertices("geom"), F.col("_xs"), F.col("_ys")
-    box = Box(F.array_min(xs), F.array_min(ys), F.array_max(xs), F.array_max(ys))
+    box = Box.around_coordinates(xs, ys)
     # A search that finds nothing gives null, not false, if the array holds a null.
     nan_or_null = F.array_contains(xs, math.nan) | F.array_contains(ys, math.nan)
     return (

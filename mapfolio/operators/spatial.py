@@ -1,7 +1,7 @@
 """Spatial joins as equi-joins on tiles, with the exact tests done on edges in generated code.
 
-Each point or frame goes to one tile. Each ring goes to the tiles that it can matter to, taking
-along only the edges at that height, so a large outline is not copied whole to every tile.
+Each point or frame goes to one tile. Rings are cut into short runs, and a run goes only to the
+tiles at its own height, so a large outline is neither copied nor tested whole.
 """
 
 from collections.abc import Sequence
@@ -13,16 +13,21 @@ from pyspark.sql import functions as F
 from mapfolio.functions import geometry as G
 from mapfolio.functions.boxes import Box
 from mapfolio.functions.edges import Edge, clamp, ring_edges
+from mapfolio.functions.reuse import built_once
 from mapfolio.layout import Layout
 from mapfolio.operators.perimeters import with_fields
 from mapfolio.operators.skew import fan_out_join
 
 TILE = ("tile_x", "tile_y")
+RING = ("polygon_no", "ring_no")
+EDGES_PER_RUN = 64
 # How many points or frames of one tile a task tests before the tile is shared among several.
 PROBES_PER_LANE = 2_000
 # Metres added to a search distance so that rounding cannot lose a candidate at a tile's edge.
 SEARCH_SLACK_M = 0.001
 
+_POINTS = ("xs", "ys")
+
 
 class Tiling(NamedTuple):
     width: Column | float
@@ -54,14 +59,25 @@ class Tiling(NamedTuple):
         """Repeat each row for every tile that its box touches."""
         return self.columns_over(self.rows_over(df, box), box)
 
+    def along(self, df: DataFrame, edge: Edge) -> DataFrame:
+        """Repeat each row for every tile that its edge runs through."""
+        box, bottom = edge.box, F.col("tile_y") * self.height
+        south = clamp(bottom - SEARCH_SLACK_M, box.ymin, box.ymax)
+        north = clamp(bottom + self.height + SEARCH_SLACK_M, box.ymin, box.ymax)
+        ends = F.coalesce(edge.x_at(south), edge.x0), F.coalesce(edge.x_at(north), edge.x1)
+        in_row = Box(F.least(*ends), south, F.greatest(*ends), north).grown(SEARCH_SLACK_M, 0)
+        return self.columns_over(self.rows_over(df, box), in_row)
+
 
 def ring_rows(outlines: DataFrame) -> DataFrame:
-    """One row per ring in place of ``geom``: ``polygon_no``, ``ring_no`` (0: shell) and ``ring``.
+    """One row per ring in place of ``geom``: ``polygon_no``, ``ring_no`` (0: shell), ``ring``."""
+    others = outlines.drop("geom").columns
+    polygons = outlines.select(*others, F.posexplode("geom").alias("polygon_no", "rings"))
+    return polygons.select(*others, "polygon_no", F.posexplode("rings").alias("ring_no", "ring"))
 
-    ``sense`` is 1 if the area lies to the left of the ring, and -1 if it lies to the right.
-    """
-    polygons = outlines.select("*", F.posexplode("geom").alias("polygon_no", "_rings")).drop("geom")
-    rings = polygons.select("*", F.posexplode("_rings").alias("ring_no", "ring")).drop("_rings")
+
+def with_sense(rings: DataFrame) -> DataFrame:
+    """Add ``sense``: 1 if the area lies to the left of the ring, -1 if it lies to the right."""
     area_on_left = (G.signed_ring_area("ring") > 0) == (F.col("ring_no") == 0)
     return rings.withColumn("sense", F.when(area_on_left, 1).otherwise(-1))
 
@@ -73,31 +89,51 @@ def undirected_edges(rings: DataFrame) -> DataFrame:
     """
     others, edge, sense = rings.drop("ring", "sense").columns, Edge.named(), F.col("sense")
     edges = rings.select(*others, sense, F.inline(ring_edges("ring"))).where(edge.has_length)
-    turned_sense = F.when(edge.rises, sense).otherwise(-sense).alias("sense")
-    return edges.select(*others, turned_sense, *edge.turned_unless(edge.rises).aliased())
+    rises = edge.rises
+    turned_sense = F.when(rises, sense).otherwise(-sense).alias("sense")
+    return edges.select(*others, turned_sense, *edge.turned_unless(rises).aliased())
 
 
 def edge_rows(outlines: DataFrame) -> DataFrame:
     """The undirected edges of all rings, in place of ``geom``."""
-    return undirected_edges(ring_rows(outlines).drop("polygon_no", "ring_no"))
+    return undirected_edges(with_sense(ring_rows(outlines)).drop(*RING))
 
 
-def ring_stretches(outlines: DataFrame, tiling: Tiling, margin: float = 0.0) -> DataFrame:
-    """One row per ring and ``tile_y``, with the ``edges`` that come within ``margin`` of that row.
+def ring_runs(outlines: DataFrame) -> DataFrame:
+    """One row per run of up to ``EDGES_PER_RUN`` edges of a ring, with its points in two arrays.
 
-    The box of the whole ring is in ``ring_xmin`` etc.
+    These are ``xs`` and ``ys``. The run's box is in ``run_xmin`` etc., the ring's in ``ring_xmin``.
     """
-    ring, box, row = F.col("ring"), Box.named("ring_"), F.col("tile_y")
-    fields = F.struct(*Box.around_points(ring).aliased("ring_"), ring_edges(ring).alias("edges"))
-    rings = with_fields(ring_rows(outlines), fields).drop("polygon_no", "ring_no", "ring")
+    listed, ring_box, firsts, run, run_box = _run_steps()
+    rings = with_fields(with_fields(ring_rows(outlines), listed), ring_box)
+    runs = with_fields(with_fields(rings.select("*", firsts), run), run_box)
+    return runs.drop("ring", "_xs", "_ys", "_first")
+
+
+@built_once
+def _run_steps() -> tuple[Column, ...]:
+    starts = F.sequence(F.lit(1), F.array_size("_xs") - 1, F.lit(EDGES_PER_RUN))
+    run = (F.slice(f"_{name}", F.col("_first"), EDGES_PER_RUN + 1).alias(name) for name in _POINTS)
+    return (
+        F.struct(F.col("ring.x").alias("_xs"), F.col("ring.y").alias("_ys")),
+        F.struct(*Box.around_coordinates("_xs", "_ys").aliased("ring_")),
+        F.explode(starts).alias("_first"),
+        F.struct(*run),
+        F.struct(*Box.around_coordinates(*_POINTS).aliased("run_")),
+    )
+
+
+def _run_edges(runs: DataFrame) -> DataFrame:
+    ends = F.explode(F.sequence(F.lit(1), F.array_size("xs") - 1)).alias("_end")
+    xs, ys, start, end = F.col("xs"), F.col("ys"), F.col("_end") - 1, F.col("_end")
+    edge = Edge(xs[start], ys[start], xs[end], ys[end])
+    return runs.select("*", ends).select("*", *edge.aliased())
 
-    def in_row(edge: Column) -> Column:
-        low, high = Edge.of(edge).box.span("y")
-        return row.between(tiling.row(low - margin), tiling.row(high + margin))
 
-    # Sifting the edges of a low ring would cost more than carrying them.
-    edges = F.when(box.height > tiling.height, F.filter("edges", in_row)).otherwise(F.col("edges"))
-    return tiling.rows_over(rings, box.grown(0, margin)).withColumn("edges", edges)
+def _run_reach() -> Box:
+    """Where a run bears on what is inside its ring: at its own height, across the whole ring."""
+    run, ring = Box.named("run_"), Box.named("ring_")
+    return run._replace(xmin=ring.xmin, xmax=ring.xmax)
 
 
 def points_in_outlines(
@@ -108,20 +144,18 @@ def points_in_outlines(
     Borders count as inside. The result has the columns of both sides, without ``geom``. Outlines
     that ``may_overlap`` can crowd into one tile as points do, and are then dealt out too.
     """
-    x, y, box, edge = F.col("x"), F.col("y"), Box.named("ring_"), Edge.named()
-    rings = tiling.columns_over(ring_stretches(outlines, tiling), box)
-    ring_limit = PROBES_PER_LANE if may_overlap else None
-    near = fan_out_join(tiling.at(points, x, y), rings, TILE, PROBES_PER_LANE, ring_limit)
-    keys = [*points.columns, *outlines.drop("geom").columns]
+    x, y, reach, edge = F.col("x"), F.col("y"), _run_reach(), Edge.named()
+    runs = tiling.over(ring_runs(outlines), reach)
+    run_limit = PROBES_PER_LANE if may_overlap else None
+    near = fan_out_join(tiling.at(points, x, y), runs, TILE, PROBES_PER_LANE, run_limit)
     on_border, crossings = F.bool_or(edge.holds(x, y)), F.count_if(edge.passes_east_of(x, y))
     return (
-        near.where(box.contains(x, y))
-        .select(*keys, F.inline("edges"))
+        _run_edges(near.where(reach.contains(x, y)))
         .where(y.between(*edge.box.span("y")))
-        .groupBy(*keys)
+        .groupBy(*TILE, *points.columns, *outlines.drop("geom").columns)
         .agg((on_border | (crossings % 2 == 1)).alias("_inside"))
         .where("_inside")
-        .drop("_inside")
+        .drop("_inside", *TILE)
     )
 
 
@@ -133,37 +167,37 @@ def areas_in_frames(
     ``frames`` has the layout's frames in ``frame_xmin`` etc. Pairs must agree in the ``same``
     columns. The result has the other columns of both sides; pairs that lie apart may be missing.
     """
-    tiling, frame, box = Tiling.of_frames(layout, 2), Box.named("frame_"), Box.named("ring_")
+    tiling, frame = Tiling.of_frames(layout, 3), Box.named("frame_")
     dx, dy = layout.frame_width / 2 + SEARCH_SLACK_M, layout.frame_height / 2 + SEARCH_SLACK_M
-    rings = tiling.columns_over(ring_stretches(outlines, tiling, dy), box.grown(dx, 0))
+    runs = tiling.over(ring_runs(outlines), _run_reach().grown(dx, dy))
     placed = tiling.at(frames, frame.centre_x, frame.centre_y)
-    near = fan_out_join(placed, rings, [*same, *TILE], PROBES_PER_LANE)
+    near = fan_out_join(placed, runs, [*same, *TILE], PROBES_PER_LANE)
     keys = [*frames.drop(*frame.columns("frame_")).columns, *outlines.drop("geom", *same).columns]
-    return total_inside(near, frame, keys)
+    return total_inside(near, frame, [*TILE, *keys]).drop(*TILE)
 
 
 def total_inside(pairs: DataFrame, box: Box, keys: Sequence[str]) -> DataFrame:
-    """``inside_m2`` per key, from rows that pair a box with a ring stretch at its height.
+    """``inside_m2`` per key, from rows that pair a box with each ring run at its height.
 
     By Green's theorem each edge adds, with its sign, the part of the box that lies west of it.
+    Keys that include those of the join keep its partitioning and need no further shuffle.
     """
-    edge, common = Edge.named(), Box.named("ring_").shared(box)
-    south, north = (clamp(y, box.ymin, box.ymax) for y in (edge.y0, edge.y1))
-    ends = [edge.x_at(y) - box.xmin for y in (south, north)]
-    crossing = (
-        pairs.where((common.width > 0) & (common.height > 0))
-        .select("*", F.inline("edges"))
-        .where(south != north)
-        .select(
-            *keys,
-            ((north - south) * F.col("sense")).alias("rise"),
-            F.least(*ends).alias("near"),
-            F.greatest(*ends).alias("far"),
-            box.width.alias("width"),
-        )
+    edge, common = Edge.named(), _run_reach().shared(box)
+    start, end = (clamp(y, box.ymin, box.ymax) for y in (edge.y0, edge.y1))
+    offsets = [edge.x_at(y) - box.xmin for y in (start, end)]
+    crossing = _run_edges(pairs.where((common.width > 0) & (common.height > 0))).where(start != end)
+    crossing = crossing.select(
+        *keys,
+        *RING,
+        (end - start).alias("rise"),
+        F.least(*offsets).alias("near"),
+        F.greatest(*offsets).alias("far"),
+        box.width.alias("width"),
     )
     near, far, width = F.col("near"), F.col("far"), F.col("width")
     enters, leaves = clamp(near, 0.0, width), clamp(far, 0.0, width)
     swept = (leaves - enters) * (leaves + enters) / 2 + (far - leaves) * width
     mean_width = F.when(enters == leaves, enters).otherwise(swept / (far - near))
-    return crossing.groupBy(*keys).agg(F.sum(F.col("rise") * mean_width).alias("inside_m2"))
+    rings = crossing.groupBy(*keys, *RING).agg(F.abs(F.sum(F.col("rise") * mean_width)).alias("m2"))
+    signed = F.when(F.col("ring_no") == 0, F.col("m2")).otherwise(-F.col("m2"))
+    return rings.groupBy(*keys).agg(F.sum(signed).alias("inside_m2"))

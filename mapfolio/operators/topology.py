@@ -1,20 +1,23 @@
 """Check outlines against the Simple Features rules, and rebuild those that break them.
 
-Both work on a table of edges. Edges meet only within tiles of their own outline, and the tiles
-shrink as the points grow, so a large outline is shared among tasks like any other rows.
+Both work on a table of edges. Edges meet only within tiles of their own outline, a few edges wide,
+so the work grows in step with the points and a large outline is shared among tasks.
 Inputs have a unique key column and a ``geom`` whose rings are closed and finite.
 """
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mapfolio.functions import geometry as G
-from mapfolio.functions.boxes import Box, is_finite
+from mapfolio.functions.boxes import is_finite
 from mapfolio.functions.edges import EDGE_COLUMNS, Edge, ring_edges
+from mapfolio.functions.reuse import built_once
 from mapfolio.operators.groups import enclosed_by
-from mapfolio.operators.perimeters import with_bounds, with_fields
-from mapfolio.operators.skew import spread
-from mapfolio.operators.spatial import TILE, Tiling, ring_rows, undirected_edges
+from mapfolio.operators.perimeters import with_fields
+from mapfolio.operators.spatial import RING, TILE, Tiling, ring_rows, undirected_edges, with_sense
 from mapfolio.runtime import checkpointed
 
 # What can be wrong with an outline, the most basic fault first.
@@ -27,18 +30,19 @@ FAULTS = (
     "split_interior",
 )
 RING_FAULTS = FAULTS[:2]
+# The side of a tile, in mean edge lengths of its outline.
+EDGES_PER_TILE = 4
 # Crossing points are rounded to this fraction of a metre, so that equal ones compare equal.
 CROSSING_STEPS_PER_M = 1 << 20
 
-_RING = ("polygon_no", "ring_no")
-_EDGE = (*_RING, "edge_no")
+_EDGE = (*RING, "edge_no")
 
 
 def outline_faults(outlines: DataFrame, key: str) -> DataFrame:
     """One row per invalid outline, with the first of ``FAULTS`` that it has in ``fault``."""
     rings = _rings(outlines, key)
     flat = rings.where(F.col("edge_count") < 3).select(key, F.lit("flat_ring").alias("fault"))
-    met = F.when(_same(_RING), "self_intersection").when(~F.col("touch"), "crossing_rings")
+    met = F.when(_same(RING), "self_intersection").when(~F.col("touch"), "crossing_rings")
     meetings = checkpointed(_meetings(_edges(rings), key))
     faults = flat.unionByName(meetings.select(key, met.alias("fault")).where(F.isnotnull("fault")))
 
@@ -83,14 +87,18 @@ def rebuild_outlines(outlines: DataFrame, key: str) -> DataFrame:
 
 def _rings(outlines: DataFrame, key: str) -> DataFrame:
     """Rings without repeated points, with the ``tile`` size of their outline."""
-    box = Box.named()
-    tile = (F.greatest(box.width, box.height) + 1) / F.sqrt(G.point_count("geom") / 4)
-    distinct = G.map_rings(F.col("geom"), G.without_repeats).alias("geom")
-    sized = with_fields(with_bounds(outlines.select(key, "geom")), F.struct(tile.alias("tile")))
-    rings = ring_rows(sized.select(key, "tile", distinct))
+    sized = with_fields(outlines.select(key, "geom"), _prepared())
+    rings = with_sense(ring_rows(sized.select(key, "tile", F.col("distinct").alias("geom"))))
     return rings.withColumn("edge_count", F.array_size("ring") - 1)
 
 
+@built_once
+def _prepared() -> Column:
+    mean_edge = (G.outline_length("geom") + 1) / (G.point_count("geom") + 1)
+    distinct = G.map_rings(F.col("geom"), G.without_repeats)
+    return F.struct((EDGES_PER_TILE * mean_edge).alias("tile"), distinct.alias("distinct"))
+
+
 def _edges(rings: DataFrame) -> DataFrame:
     each = F.posexplode(ring_edges("ring")).alias("edge_no", "edge")
     return rings.select("*", each).select("*", "edge.*").drop("ring", "edge")
@@ -100,41 +108,50 @@ def _tiling() -> Tiling:
     return Tiling(F.col("tile"), F.col("tile"))
 
 
+@built_once
 def _same(names: tuple[str, ...]) -> Column:
-    return F.array(*names) == F.array(*(f"other_{name}" for name in names))
+    return reduce(and_, (F.col(name) == F.col(f"other_{name}") for name in names))
 
 
 def _beside(rows: DataFrame, others: DataFrame, on: list[str]) -> DataFrame:
     """An equi-join that prefixes the second side ``other_``; exploded rows are never broadcast."""
     renamed = {name: f"other_{name}" for name in others.columns if name not in on}
-    return spread(rows, *on).join(spread(others, *on).withColumnsRenamed(renamed).hint("merge"), on)
+    return rows.join(others.withColumnsRenamed(renamed).hint("merge"), on)
 
 
 def _meetings(edges: DataFrame, key: str) -> DataFrame:
     """Each two edges of an outline that share more than the corner which joins them in a ring.
 
-    They ``cross``, ``touch`` in a single point, or else run along each other.
+    They ``cross``, ``touch`` in a single point, or else run along each other. A pair comes once for
+    each tile that it shares.
     """
-    tiling, own, other = _tiling(), Edge.named(), Edge.named("other_")
-    tiled, common = tiling.over(edges, own.box), own.box.shared(other.box)
-    near = _beside(tiled, tiled, [key, *TILE]).where((common.width >= 0) & (common.height >= 0))
-    # Two edges can share several tiles; they count in the one where their common box starts.
-    once = (
-        (tiling.column(common.xmin) == F.col("tile_x"))
-        & (tiling.row(common.ymin) == F.col("tile_y"))
-        & (F.array(*_EDGE) < F.array(*(f"other_{name}" for name in _EDGE)))
-    )
+    tiled = _tiling().along(edges.drop("sense"), Edge.named())
+    near, manner, worth_noting = _meeting_tests()
+    candidates = _beside(tiled, tiled, [key, *TILE]).where(near)
+    return with_fields(candidates, manner).where(worth_noting)
+
+
+@built_once
+def _meeting_tests() -> tuple[Column, Column, Column]:
+    own, other = Edge.named(), Edge.named("other_")
+    common, apart = own.box.shared(other.box), F.col("other_edge_no") - F.col("edge_no")
+    earlier_ring = F.array(*RING) < F.array(*(f"other_{name}" for name in RING))
+    in_order = F.when(_same(RING), apart > 0).otherwise(earlier_ring)
 
     ends = [(own, other[:2]), (own, other[2:]), (other, own[:2]), (other, own[2:])]
     sides = [F.sign(edge.side(*end)) for edge, end in ends]
     straddle = F.greatest(sides[0] * sides[1], sides[2] * sides[3])
     run_along = (sides[0] == 0) & (sides[1] == 0) & (common.width + common.height > 0)
-    apart = F.col("other_edge_no") - F.col("edge_no")
-    joined = _same(_RING) & ((apart == 1) | (apart == F.col("edge_count") - 1))
+    manner = F.struct(
+        (straddle <= 0).alias("meet"),
+        (straddle < 0).alias("cross"),
+        ((straddle == 0) & ~run_along).alias("touch"),
+    )
+    joined = _same(RING) & ((apart == 1) | (apart == F.col("edge_count") - 1))
     return (
-        near.where(once & (straddle <= 0))
-        .withColumns({"cross": straddle < 0, "touch": (straddle == 0) & ~run_along})
-        .where(~(joined & F.col("touch")))
+        in_order & (common.width >= 0) & (common.height >= 0),
+        manner,
+        F.col("meet") & ~(joined & F.col("touch")),
     )
 
 

@@ -1,4 +1,8 @@
 -- Each site with each sound outline that contains it, borders included.
+WITH near AS MATERIALIZED (
+    SELECT site_id, x, y, source, id
+    FROM theme_sites JOIN outlines ON x BETWEEN xmin AND xmax AND y BETWEEN ymin AND ymax
+)
 SELECT site_id, source, id
 FROM (
     SELECT
@@ -10,9 +14,7 @@ FROM (
             WHEN y0 > y AND y1 <= y AND side < 0 THEN -sense
             ELSE 0
         END AS winding
-    FROM theme_sites
-    JOIN outlines o ON x BETWEEN o.xmin AND o.xmax AND y BETWEEN o.ymin AND o.ymax
-    JOIN edges USING (source, id)
+    FROM near JOIN edges USING (source, id)
 )
 GROUP BY ALL
 HAVING bool_or(on_border) OR sum(winding) <> 0

@@ -1,6 +1,9 @@
+import inspect
 import os
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pytest
@@ -11,6 +14,16 @@ from mapfolio.sources.tables import SCHEMAS
 from tests.support.geometry import Jts
 from tests.support.tables import Tables
 
+# Tests run very many tiny jobs, so compiling quickly matters more than compiling well.
+QUICK_START = {
+    "spark.driver.memory": "6g",
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "
+    "-XX:+UseParallelGC",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+PLANS_AT_ONCE = 4
+
 
 def pytest_addoption(parser):
     parser.addoption(
@@ -18,6 +31,7 @@ def pytest_addoption(parser):
         default="sf0.01",
         help="the folder of input tables to check the plans on, below TEST_DATA_DIR or absolute",
     )
+    parser.addoption("--group-rows", help="run the plans with groups of more rows counting as hot")
 
 
 @pytest.fixture(scope="session")
@@ -25,7 +39,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session = (
         session_builder("mapfolio-tests")
         .master("local[*]")
-        .config("spark.driver.memory", "6g")
+        .config(map=QUICK_START)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config(CHECKPOINT_SETTING, str(tmp_path_factory.mktemp("shared")))
@@ -70,3 +84,34 @@ def duck(data_dir) -> Iterator[duckdb.DuckDBPyConnection]:
         for name in SCHEMAS:
             connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
         yield connection
+
+
+class PlanResult(NamedTuple):
+    rows: list[dict]
+    columns: list[str]
+    target: Path
+
+
+@pytest.fixture(scope="session")
+def plan_runs(request, spark, data_dir, tmp_path_factory) -> Iterator[dict]:
+    """Start the plans that the selected tests are marked with, a few at a time."""
+    session, folder = spark.newSession(), tmp_path_factory.mktemp("plans")
+    if rows := request.config.getoption("--group-rows", None):
+        session.conf.set(GROUP_ROWS_SETTING, rows)
+
+    def run(plan) -> PlanResult:
+        target = folder / plan.__name__
+        writes = {"target": str(target)} if "target" in inspect.signature(plan).parameters else {}
+        result = plan(session, data_dir, **writes)
+        return PlanResult(result.toArrow().to_pylist(), result.columns, target)
+
+    marks = filter(None, (item.get_closest_marker("plan") for item in request.session.items))
+    pool = ThreadPoolExecutor(PLANS_AT_ONCE)
+    yield {mark.kwargs["run"]: pool.submit(run, mark.kwargs["run"]) for mark in marks}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(request, plan_runs) -> PlanResult:
+    """What the plan named in the test's ``plan`` mark returned, and where it wrote."""
+    return plan_runs[request.node.get_closest_marker("plan").kwargs["run"]].result()

@@ -4,7 +4,6 @@ import re
 import statistics
 import struct
 from collections import Counter
-from pathlib import Path
 
 import numpy as np
 import pytest
@@ -12,7 +11,7 @@ import pytest
 from mapfolio.plans import grids, layers, pages, sheets, sizing
 from mapfolio.plans.statements import statement
 from tests.support import laws
-from tests.support.compare import assert_rows, rows_of
+from tests.support.compare import assert_rows
 from tests.support.geometry import BOX, H, W, frame_of, measures, members, plain, rings_of
 from tests.support.pdf import expected_bundles, read_pdf
 from tests.support.tables import grouped, is_intact, latest
@@ -26,64 +25,75 @@ def sheets_per_commune(tables) -> Counter:
     return Counter(sheet["perimeter_id"] for sheet in tables.commune_grid)
 
 
-def test_region_grid_build(spark, data_dir, tables, jts):
+@pytest.mark.plan(run=grids.region_grid_build)
+def test_region_grid_build(result, tables, jts):
     regions = regions_of(tables)
     chosen = {code: geom for code, geom in tables.communes.items() if regions[code] == "28"}
-    assert_rows(grids.region_grid_build(spark, data_dir), jts.grid(chosen))
+    assert_rows(result.rows, jts.grid(chosen))
 
 
-def test_department_grid_build(spark, data_dir, tables, jts):
-    assert_rows(grids.department_grid_build(spark, data_dir), jts.grid(tables.departments))
+@pytest.mark.plan(run=grids.department_grid_build)
+def test_department_grid_build(result, tables, jts):
+    assert_rows(result.rows, jts.grid(tables.departments))
 
 
-def test_national_grid_build(spark, data_dir, tables):
+@pytest.mark.plan(run=grids.national_grid_build)
+def test_national_grid_build(result, tables):
     regions = regions_of(tables)
     expected = (s | {"region_code": regions[s["perimeter_id"]]} for s in tables.commune_grid)
-    assert_rows(grids.national_grid_build(spark, data_dir), expected)
+    assert_rows(result.rows, expected)
 
 
-def test_stored_band_grid(spark, data_dir, tables):
-    assert_rows(grids.stored_band_grid(spark, data_dir), tables.commune_grid)
+@pytest.mark.plan(run=grids.stored_band_grid)
+def test_stored_band_grid(result, tables):
+    assert_rows(result.rows, tables.commune_grid)
 
 
-def test_grouping_grid_build(spark, data_dir, tables, jts):
+@pytest.mark.plan(run=grids.grouping_grid_build)
+def test_grouping_grid_build(result, tables, jts):
     cut = jts.grid(tables.unions("grouping_code"))
     expected = (s | {"file_name": f"{s['perimeter_id']}_{s['num']}.pdf"} for s in cut)
-    assert_rows(grids.grouping_grid_build(spark, data_dir), expected)
+    assert_rows(result.rows, expected)
 
 
-def test_region_overview_grid(spark, data_dir, tables, jts):
+@pytest.mark.plan(run=grids.region_overview_grid)
+def test_region_overview_grid(result, tables, jts):
     expected = jts.grid(tables.unions("region_code"), 10 * W, 10 * H)
-    assert_rows(grids.region_overview_grid(spark, data_dir), expected)
+    assert_rows(result.rows, expected)
 
 
-def test_grid_incremental_refresh(spark, data_dir, tables):
-    rows = rows_of(grids.grid_incremental_refresh(spark, data_dir))
+@pytest.mark.plan(run=grids.grid_incremental_refresh)
+def test_grid_incremental_refresh(result, tables):
+    rows = result.rows
     expected = [sheet | {"recut": sheet["change_id"] is not None} for sheet in tables.changed_grid]
     assert_rows([r for r in rows if not r["recut"]], (s for s in expected if not s["recut"]))
     assert len({row.pop("gid") for row in rows}) == len(rows)
     assert_rows(rows, expected)
 
 
-def test_stream_grid_upkeep(spark, data_dir, tables):
-    assert_rows(grids.stream_grid_upkeep(spark, data_dir), tables.changed_grid)
+@pytest.mark.plan(run=grids.stream_grid_upkeep)
+def test_stream_grid_upkeep(result, tables):
+    assert_rows(result.rows, tables.changed_grid)
 
 
-def test_row_strips(spark, data_dir, tables, jts):
-    assert_rows(grids.row_strips(spark, data_dir), laws.expected_strips(jts, tables.communes, W, H))
+@pytest.mark.plan(run=grids.row_strips)
+def test_row_strips(result, tables, jts):
+    assert_rows(result.rows, laws.expected_strips(jts, tables.communes, W, H))
 
 
-def test_window_clip(spark, data_dir, tables, jts):
+@pytest.mark.plan(run=grids.window_clip)
+def test_window_clip(result, tables, jts):
     windows = tables.rows("clip_windows")
     expected = (laws.expected_extract(jts, window, tables.communes) for window in windows)
-    assert_rows(grids.window_clip(spark, data_dir), expected)
+    assert_rows(result.rows, expected)
 
 
 def newest_records(tables) -> dict:
     return latest(tables.accepted_records, ["commune_code"], ["issued_at", "record_id"])
 
 
-def test_layer_import(spark, data_dir, tables):
+@pytest.mark.plan(run=layers.layer_import)
+def test_layer_import(result, tables):
     loaded = {record["record_id"] for record in newest_records(tables).values()}
 
     def described(record: dict) -> dict:
@@ -92,19 +102,21 @@ def test_layer_import(spark, data_dir, tables):
         status = "loaded" if record["record_id"] in loaded else "superseded"
         return record | measures(record["geom"]) | {"status": status}
 
-    assert_rows(layers.layer_import(spark, data_dir), map(described, tables.records))
+    assert_rows(result.rows, map(described, tables.records))
 
 
-def test_stream_layer_import(spark, data_dir, tables):
+@pytest.mark.plan(run=layers.stream_layer_import)
+def test_stream_layer_import(result, tables):
     versions = Counter(record["commune_code"] for record in tables.accepted_records)
     expected = (
         record | measures(record["geom"]) | {"versions": versions[code]}
         for code, record in newest_records(tables).items()
     )
-    assert_rows(layers.stream_layer_import(spark, data_dir), expected)
+    assert_rows(result.rows, expected)
 
 
-def test_delivery_geometry_types(spark, data_dir, tables):
+@pytest.mark.plan(run=layers.delivery_geometry_types)
+def test_delivery_geometry_types(result, tables):
     readable = [r | {"type": r["geometry"]["type"]} for r in tables.records if r["geometry"]]
     expected = (
         {
@@ -119,16 +131,18 @@ def test_delivery_geometry_types(spark, data_dir, tables):
         }
         for (encoding, name), records in grouped(readable, "payload_format", "type").items()
     )
-    assert_rows(layers.delivery_geometry_types(spark, data_dir), expected)
+    assert_rows(result.rows, expected)
 
 
-def test_delivery_topology_check(spark, data_dir, tables, jts):
+@pytest.mark.plan(run=layers.delivery_topology_check)
+def test_delivery_topology_check(result, tables, jts):
     expected = (r | laws.expected_validity(jts, r["geom"]) for r in tables.accepted_records)
-    assert_rows(layers.delivery_topology_check(spark, data_dir), expected)
+    assert_rows(result.rows, expected)
 
 
-def test_delivery_outline_repair(spark, data_dir, tables, jts):
-    rows = {r["record_id"]: r for r in rows_of(layers.delivery_outline_repair(spark, data_dir))}
+@pytest.mark.plan(run=layers.delivery_outline_repair)
+def test_delivery_outline_repair(result, tables, jts):
+    rows = {r["record_id"]: r for r in result.rows}
     usable = [record for record in tables.records if record["status"] in ("accepted", "bad_ring")]
     assert rows.keys() == {record["record_id"] for record in usable}
     for record in usable:
@@ -142,24 +156,27 @@ def test_delivery_outline_repair(spark, data_dir, tables, jts):
             assert row["sheets"] == len(jts.cut(geom))
 
 
-def test_grouping_dissolve(spark, data_dir, tables):
+@pytest.mark.plan(run=layers.grouping_dissolve)
+def test_grouping_dissolve(result, tables):
     sizes = Counter(row["grouping_code"] for row in tables.sound("communes"))
     expected = (
         {"grouping_code": code, "members": sizes[code], **measures(geom)}
         for code, geom in tables.unions("grouping_code").items()
     )
-    assert_rows(layers.grouping_dissolve(spark, data_dir), expected)
+    assert_rows(result.rows, expected)
 
 
-def test_commune_colouring(spark, data_dir, tables, duck):
-    rows = rows_of(layers.commune_colouring(spark, data_dir))
+@pytest.mark.plan(run=layers.commune_colouring)
+def test_commune_colouring(result, tables, duck):
+    rows = result.rows
     assert sorted(row["commune_code"] for row in rows) == sorted(tables.communes)
     pairs = [pair[:2] for pair in duck.sql(statement("commune_neighbours")).fetchall()]
     laws.check_tints(rows, pairs, "commune_code")
 
 
-def test_outline_generalise(spark, data_dir, tables):
-    rows = rows_of(layers.outline_generalise(spark, data_dir))
+@pytest.mark.plan(run=layers.outline_generalise)
+def test_outline_generalise(result, tables):
+    rows = result.rows
     assert sorted(row["commune_code"] for row in rows) == sorted(tables.communes)
     for row in rows:
         original = tables.communes[row["commune_code"]]
@@ -168,8 +185,9 @@ def test_outline_generalise(spark, data_dir, tables):
         assert row["points_after"] == measures(plain(row["geom"]))["points"]
 
 
-def test_label_anchors(spark, data_dir, tables, jts):
-    rows = rows_of(layers.label_anchors(spark, data_dir))
+@pytest.mark.plan(run=layers.label_anchors)
+def test_label_anchors(result, tables, jts):
+    rows = result.rows
     assert sorted(row["commune_code"] for row in rows) == sorted(tables.communes)
     for row in rows:
         geom = tables.communes[row["commune_code"]]
@@ -178,7 +196,8 @@ def test_label_anchors(spark, data_dir, tables, jts):
         assert row["centre_inside"] == jts.load(geom).covers(centre)
 
 
-def test_frames_export_wkb(spark, data_dir, tables):
+@pytest.mark.plan(run=sheets.frames_export_wkb)
+def test_frames_export_wkb(result, tables):
     def encoded(sheet: dict) -> dict:
         w, s, e, n = frame = frame_of(measures(sheet["geom"]))
         wkb = struct.pack("<BIII10d", 1, 3, 1, 5, w, s, w, n, e, n, e, s, w, s)
@@ -186,10 +205,11 @@ def test_frames_export_wkb(spark, data_dir, tables):
         return sheet | bounds | {"srid": 2154, "frame_wkb": wkb}
 
     expected = map(encoded, tables.rows("stored_sheets"))
-    assert_rows(sheets.frames_export_wkb(spark, data_dir), expected)
+    assert_rows(result.rows, expected)
 
 
-def test_grid_edition_diff(spark, data_dir, tables):
+@pytest.mark.plan(run=sheets.grid_edition_diff)
+def test_grid_edition_diff(result, tables):
     stored = grouped(tables.rows("stored_sheets"), "perimeter_id", "num")
     fresh = {(sheet["perimeter_id"], sheet["num"]): sheet for sheet in tables.commune_grid}
 
@@ -209,15 +229,17 @@ def test_grid_edition_diff(spark, data_dir, tables):
             "new_area_m2": new.get("area_m2"),
         }
 
-    assert_rows(sheets.grid_edition_diff(spark, data_dir), map(compared, {*stored, *fresh}))
+    assert_rows(result.rows, map(compared, {*stored, *fresh}))
 
 
-def test_sheet_absorption(spark, data_dir, tables):
+@pytest.mark.plan(run=sheets.sheet_absorption)
+def test_sheet_absorption(result, tables):
     expected = laws.expected_absorption(tables.rows("stored_sheets"), W, H)
-    assert_rows(sheets.sheet_absorption(spark, data_dir), expected)
+    assert_rows(result.rows, expected)
 
 
-def test_department_sheet_lookup(spark, data_dir, tables, jts):
+@pytest.mark.plan(run=sheets.department_sheet_lookup)
+def test_department_sheet_lookup(result, tables, jts):
     atlases = grouped(jts.grid(tables.departments, 4 * W, 4 * H), "perimeter_id")
     expected = []
     for commune in tables.sound("communes"):
@@ -230,12 +252,13 @@ def test_department_sheet_lookup(spark, data_dir, tables, jts):
         best = [num for num, area in shown.items() if area >= max(shown.values()) - 1]
         for num, area in shown.items():
             expected.append(commune | {"num": num, "shown_m2": area, "is_best": num == min(best)})
-    assert_rows(sheets.department_sheet_lookup(spark, data_dir), expected)
+    assert_rows(result.rows, expected)
 
 
-def test_sheet_page_render(spark, data_dir, duck, target):
-    rows = rows_of(sheets.sheet_page_render(spark, data_dir, target))
-    (folder,) = Path(target).iterdir()
+@pytest.mark.plan(run=sheets.sheet_page_render)
+def test_sheet_page_render(result, duck):
+    rows = result.rows
+    (folder,) = result.target.iterdir()
     assert len(list(folder.rglob("*.pdf"))) == len(rows)
     assert {row["file_name"] for row in rows} == {file.name for file in folder.glob("*.pdf")}
     for row in rows:
@@ -249,18 +272,22 @@ def test_sheet_page_render(spark, data_dir, duck, target):
 
 
 @pytest.mark.parametrize(
-    ("plan", "order"), [(pages.bundle_merge, "name"), (pages.bundle_merge_by_number, "number")]
+    "order",
+    [
+        pytest.param("name", marks=pytest.mark.plan(run=pages.bundle_merge)),
+        pytest.param("number", marks=pytest.mark.plan(run=pages.bundle_merge_by_number)),
+    ],
 )
-def test_bundle_merge(spark, data_dir, tables, target, plan, order):
-    expected = expected_bundles(tables.pages, order)
-    assert_rows(plan(spark, data_dir, target), expected)
-    assert sum(path.is_file() for path in Path(target, "bundles").rglob("*")) == len(expected)
+def test_bundle_merge(result, tables, order):
+    expected, root = expected_bundles(tables.pages, order), result.target / "bundles"
+    assert_rows(result.rows, expected)
+    assert sum(path.is_file() for path in root.rglob("*")) == len(expected)
     for bundle in expected:
-        written = Path(f"{target}/bundles/{bundle['bundle_path']}").read_bytes()
-        assert read_pdf(written) == bundle["pages"]
+        assert read_pdf((root / bundle["bundle_path"][1:]).read_bytes()) == bundle["pages"]
 
 
-def test_page_preflight(spark, data_dir, tables):
+@pytest.mark.plan(run=pages.page_preflight)
+def test_page_preflight(result, tables):
     def inspected(file: dict) -> dict:
         content = file["file_bytes"]
         if is_intact(content):
@@ -276,21 +303,23 @@ def test_page_preflight(spark, data_dir, tables):
         for file in files:
             file["width_pt"], file["height_pt"] = file["paper"] or (None, None)
             expected.append(file | {"odd_paper": file["paper"] and file["paper"] != usual})
-    assert_rows(pages.page_preflight(spark, data_dir), expected)
+    assert_rows(result.rows, expected)
 
 
-def test_sheet_total_estimate(spark, data_dir, duck):
+@pytest.mark.plan(run=sizing.sheet_total_estimate)
+def test_sheet_total_estimate(result, duck):
     truth = duck.sql(statement("layout_comparison")).to_arrow_table().to_pylist()
     totals = {row["layout_id"]: row["sheets"] for row in truth}
-    rows = rows_of(sizing.sheet_total_estimate(spark, data_dir))
+    rows = result.rows
     for row in rows:
         total = totals[row["layout_id"]]
         assert abs(row.pop("estimated_sheets") - total) <= max(0.02 * total, 5)
     assert_rows(rows, (row | {"fitting": row["single_sheet"]} for row in truth))
 
 
-def test_fewest_sheets_cover(spark, data_dir, tables, jts):
-    rows = rows_of(sizing.fewest_sheets_cover(spark, data_dir))
+@pytest.mark.plan(run=sizing.fewest_sheets_cover)
+def test_fewest_sheets_cover(result, tables, jts):
+    rows = result.rows
     covers = grouped(rows, "commune_code")
     assert {code: c[0]["centred_sheets"] for code, c in covers.items()} == sheets_per_commune(tables)
     for code, cover in covers.items():
@@ -298,13 +327,14 @@ def test_fewest_sheets_cover(spark, data_dir, tables, jts):
     assert len(rows) < 0.97 * len(tables.commune_grid)
 
 
-def test_extent_quantiles(spark, data_dir, tables):
+@pytest.mark.plan(run=sizing.extent_quantiles)
+def test_extent_quantiles(result, tables):
     def needed(commune: dict) -> float:
         west, south, east, north = (measures(commune["geom"])[name] for name in BOX)
         return max((east - west) * 1000 / 217, (north - south) * 1000 / 163.125)
 
     regions = grouped(tables.sound("communes"), "region_code")
-    rows = rows_of(sizing.extent_quantiles(spark, data_dir))
+    rows = result.rows
     assert len(rows) == len(regions)
     for row in rows:
         scales = sorted(map(needed, regions[row["region_code"]]))
@@ -314,8 +344,9 @@ def test_extent_quantiles(spark, data_dir, tables):
             assert row[name] in scales[first - 1 : int(np.ceil((share + 0.005) * len(scales)))]
 
 
-def test_sheet_count_model(spark, data_dir, tables):
-    rows = rows_of(sizing.sheet_count_model(spark, data_dir))
+@pytest.mark.plan(run=sizing.sheet_count_model)
+def test_sheet_count_model(result, tables):
+    rows = result.rows
     assert {row["commune_code"]: row["sheets"] for row in rows} == sheets_per_commune(tables)
     assert all(row["held_out"] == (row["commune_code"][-1] in "0123456") for row in rows)
     assert all(1 <= row["predicted"] < np.inf for row in rows)
@@ -325,8 +356,9 @@ def test_sheet_count_model(spark, data_dir, tables):
     assert error <= 0.25 * sum(abs(median - row["sheets"]) for row in held_out)
 
 
-def test_window_format_clusters(spark, data_dir, tables):
-    rows = rows_of(sizing.window_format_clusters(spark, data_dir))
+@pytest.mark.plan(run=sizing.window_format_clusters)
+def test_window_format_clusters(result, tables):
+    rows = result.rows
     assert sorted(row["commune_code"] for row in rows) == sorted(tables.communes)
     points = np.log([(row["width_m"], row["height_m"]) for row in rows])
     assert laws.check_families(rows) <= 1.1 * laws.best_k_means(points, 6, runs=10)

@@ -8,10 +8,13 @@ from mapfolio.plans.statements import statement, statement_files
 from tests.support.compare import assert_rows
 
 
-@pytest.mark.parametrize("name", statement_files())
-def test_plan_equals_its_statement(spark, duck, data_dir, name):
+def marked(name: str):
     module = importlib.import_module(f"mapfolio.plans.{statement_files()[name].parent.name}")
-    result = getattr(module, name)(spark, data_dir)
+    return pytest.param(name, marks=pytest.mark.plan(run=getattr(module, name)))
+
+
+@pytest.mark.parametrize("name", [marked(name) for name in statement_files()])
+def test_plan_equals_its_statement(result, duck, name):
     expected = duck.sql(statement(name)).to_arrow_table()
     assert result.columns == expected.column_names
-    assert_rows(result, expected.to_pylist())
+    assert_rows(result.rows, expected.to_pylist())
