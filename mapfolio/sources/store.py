@@ -2,17 +2,23 @@
 
 Each write goes to a new numbered subfolder, a *revision*, which counts only once its marker file
 exists. A stopped job therefore leaves the output as it was, readers never see a mix, and nothing
-is ever deleted: :meth:`Output.superseded` lists what the owner may clear away.
+is ever deleted: :meth:`Output.superseded` lists what the owner may clear away. Any number of jobs
+may read an output, but only one at a time may write it.
 """
 
+import json
 import re
 import uuid
 from collections.abc import Callable, Sequence
+from contextlib import closing
 from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from mapfolio.runtime import checkpointed
 
 MARKER = "_PUBLISHED"
 # After this many updates a table is written in full again, which keeps reading it cheap.
@@ -84,16 +90,21 @@ class Output:
 
     def superseded(self) -> list[str]:
         """Folders of replaced revisions and abandoned attempts that new readers no longer need."""
-        oldest = min((revision.number for revision in self.revisions()), default=0)
-        return [folder.path for folder in self._folders() if folder.number < oldest]
+        live = self.revisions()
+        past = (folder for folder in self._folders() if live and folder.number <= live[-1].number)
+        return [folder.path for folder in past if folder not in live]
 
     def publish(
-        self, write: Callable[[str], object], number: int | None = None, full: bool = True
+        self,
+        write: Callable[[str], object],
+        number: int | None = None,
+        full: bool = True,
+        note: dict | None = None,
     ) -> str:
         """Have ``write`` fill a new folder, make that the newest revision and return it.
 
         A ``number`` that has been published before is not written again, so a step that is
-        repeated after a failure takes effect once.
+        repeated after a failure takes effect once. ``note`` is kept in the marker, as JSON.
         """
         live = self.revisions()
         if number is None:
@@ -102,34 +113,37 @@ class Output:
             return live[-1].path
         folder = f"{self.path}/{number:08d}-{'full' if full else 'update'}-{uuid.uuid4().hex[:12]}"
         write(folder)
-        self._files.create(self._marker(folder)).close()
+        draft = self._marker(folder).suffix(".part")
+        with closing(self._files.create(draft)) as out:
+            out.write(json.dumps(note or {}).encode())
+        if not self._files.rename(draft, self._marker(folder)):
+            raise OSError(f"could not publish {folder}")
         return folder
 
+    def note(self, folder: str) -> dict:
+        with closing(self._files.open(self._marker(folder))) as marker:
+            return json.loads(marker.readAllBytes())
+
 
 class Table(Output):
-    """A Parquet table. With ``keys``, an update replaces all rows of the keys that it brings."""
+    """A Parquet table. With ``keys``, an update replaces all rows of the keys that it brings.
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        keys: Sequence[str] = (),
-        partition_by: Sequence[str] = (),
-    ):
+    Keys and schema are noted with each revision, so a reader needs only the path.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = ()):
         super().__init__(spark, path)
-        self.keys, self.partition_by = list(keys), list(partition_by)
-        self._schema = None
+        self.keys = list(keys)
 
-    def replace(self, rows: DataFrame, number: int | None = None) -> DataFrame:
+    def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored."""
-        return self._scan(self._write(rows, number, full=True))
+        return self.spark.read.schema(rows.schema).parquet(self._write(rows, None, full=True))
 
     def update(self, rows: DataFrame, number: int | None = None) -> None:
         """Add ``rows`` in place of the stored rows with the same keys; without keys, just add."""
         live = self.revisions()
-        rewrite = len(live) > UPDATES_BEFORE_REWRITE
-        if rewrite:
-            rows = self._overlaid([*(self._scan(revision.path) for revision in live), rows])
+        if rewrite := len(live) > UPDATES_BEFORE_REWRITE:
+            rows = _overlaid([self.read(), checkpointed(rows)], self.keys)
         self._write(rows, number, full=rewrite or not live)
 
     def read(self) -> DataFrame:
@@ -139,29 +153,29 @@ class Table(Output):
 
     def read_before(self, number: int | None) -> DataFrame | None:
         """The table as it was before revision ``number``; None if there was none yet."""
-        layers = [self._scan(revision.path) for revision in self.revisions(number)]
-        return self._overlaid(layers) if layers else None
+        if not (live := self.revisions(number)):
+            return None
+        note = self.note(live[-1].path)
+        reader = self.spark.read.schema(StructType.fromJson(note["schema"]))
+        return _overlaid([reader.parquet(revision.path) for revision in live], note["keys"])
 
     def _write(self, rows: DataFrame, number: int | None, full: bool) -> str:
-        self._schema = rows.schema
-        return self.publish(rows.write.partitionBy(*self.partition_by).parquet, number, full)
-
-    def _scan(self, folder: str) -> DataFrame:
-        self._schema = self._schema or self.spark.read.parquet(folder).schema
-        return self.spark.read.schema(self._schema).parquet(folder)
-
-    def _overlaid(self, layers: list[DataFrame]) -> DataFrame:
-        """For each key, the rows of the last layer that has it."""
-        if not self.keys or len(layers) == 1:
-            return reduce(DataFrame.unionByName, layers)
-        base, *updates = layers
-        aged = (rows.withColumn("_layer", F.lit(index)) for index, rows in enumerate(updates))
-        changed = reduce(DataFrame.unionByName, aged)
-        untouched = base.join(changed.select(*self.keys), self.keys, "left_anti")
-        if len(updates) > 1:
-            newest = changed.groupBy(*self.keys).agg(F.max("_layer").alias("_layer"))
-            changed = changed.join(newest, [*self.keys, "_layer"], "left_semi")
-        return untouched.unionByName(changed.drop("_layer")).select(*base.columns)
+        note = {"keys": self.keys, "schema": rows.schema.jsonValue()}
+        return self.publish(rows.write.parquet, number, full, note)
+
+
+def _overlaid(layers: list[DataFrame], keys: list[str]) -> DataFrame:
+    """For each key, the rows of the last layer that has it."""
+    if not keys or len(layers) == 1:
+        return reduce(DataFrame.unionByName, layers)
+    base, *updates = layers
+    aged = (rows.withColumn("_layer", F.lit(index)) for index, rows in enumerate(updates))
+    changed = reduce(DataFrame.unionByName, aged)
+    untouched = base.join(changed.select(*keys), keys, "left_anti")
+    if len(updates) > 1:
+        newest = changed.groupBy(*keys).agg(F.max("_layer").alias("_layer"))
+        changed = changed.join(newest, [*keys, "_layer"], "left_semi")
+    return untouched.unionByName(changed.drop("_layer")).select(*base.columns)
 
 
 def replace_table(rows: DataFrame, path: str) -> DataFrame:

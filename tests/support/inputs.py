@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from mapfolio.layout import Layout
 from mapfolio.operators.perimeters import select_perimeters, sound_rows
 from mapfolio.sources.tables import SCHEMAS
-from tests.support.geometry import Jts
+from tests.support.geometry import Jts, write_wkb
 
 # Sheets of 4 by 2 metres in frames of 5 by 3, so that small whole numbers fall on cut lines.
 TINY = Layout(width_mm=5.0, height_mm=3.0, overlap_mm=1.0, map_scale=1000.0)
@@ -58,6 +58,24 @@ def grid_of(spark: SparkSession, sheets: list[tuple]) -> DataFrame:
     return table(spark, "stored_sheets", rows)
 
 
+def delivery(record_id: int, code: str | None, geom: list, minute: int = 0, **other) -> dict:
+    sent = {"payload_format": "wkb", "payload": write_wkb(geom), "srid": 2154}
+    times = {"issued_at": at(minute), "received_at": at(99)}
+    return {"record_id": record_id, "commune_code": code} | sent | times | other
+
+
+def change(change_id: int, code: str | None, kind: str, minute: int, **other) -> dict:
+    state = {"srid": 2154, "geom": [[block(0, 0, 6, 6)]]} if kind == "upsert" else {}
+    named = {"change_id": change_id, "commune_code": code, "change_kind": kind}
+    return named | state | {"effective_at": at(minute), "received_at": at(99)} | other
+
+
+def sighting(listing_id: int, name: str, content: bytes | None, minute: float = 0, **other) -> dict:
+    file = {"folder": "/maps", "file_name": name, "file_bytes": content}
+    times = {"modified_at": at(minute), "listed_at": at(minute)}
+    return {"listing_id": listing_id, "size_bytes": len(content or b"")} | file | times | other
+
+
 def triangles(columns: int, rows: int) -> list:
     """Polygons that tile the plane: squares of side 2, each quartered by its diagonals."""
     return [

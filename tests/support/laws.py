@@ -2,7 +2,7 @@
 
 import math
 from collections import defaultdict
-from itertools import combinations, pairwise
+from itertools import combinations, groupby, pairwise
 
 import numpy as np
 import pytest
@@ -48,10 +48,8 @@ def expected_extract(jts: Jts, window: dict, outlines: dict) -> dict:
 
 
 def expected_validity(jts: Jts, geom: list) -> dict:
-    simple = all(
-        len(set(ring)) >= 3 and jts.load([[ring]]).getBoundary().isSimple()
-        for ring in rings_of(geom)
-    )
+    rings = ([point for point, _ in groupby(ring)] for ring in rings_of(geom))
+    simple = all(len(set(ring)) >= 3 and jts.load([[ring]]).isSimple() for ring in rings)
     return {"simple_rings": simple, "is_valid": simple and jts.is_valid(geom)}
 
 

@@ -2,6 +2,7 @@
 
 import math
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -80,6 +81,11 @@ def outlines(jts) -> dict:
     return mosaics(jts, 300, seed=1)
 
 
+@pytest.fixture(scope="module")
+def mosaic_grid(jts, outlines) -> list[dict]:
+    return jts.grid(outlines, 4, 2)
+
+
 @pytest.mark.parametrize("name", EXAMPLES)
 def test_worked_example(example_grid, name):
     _, cells, areas = EXAMPLES[name]
@@ -99,7 +105,7 @@ def test_sheets_come_in_gid_order_and_keep_their_shape(example_grid):
     assert len(sheets["kept hole"][0]["geom"][0]) == 2
 
 
-def test_grid_equals_jts_across_partitions_and_arrow_batches(spark, jts, outlines):
+def test_grid_equals_jts_across_partitions_and_arrow_batches(spark, jts, outlines, mosaic_grid):
     session = spark.newSession()
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
@@ -108,7 +114,7 @@ def test_grid_equals_jts_across_partitions_and_arrow_batches(spark, jts, outline
         geom = plain(sheet.pop("geom"))
         assert jts.is_valid(geom)
         sheet["holes"] = measures(geom)["holes"]
-    assert_rows(sheets, jts.grid(outlines, 4, 2))
+    assert_rows(sheets, mosaic_grid)
 
 
 def test_strips_and_their_contacts_equal_jts(spark, jts, outlines):
@@ -118,9 +124,9 @@ def test_strips_and_their_contacts_equal_jts(spark, jts, outlines):
     assert_rows(strips.select(*expected[0]), expected)
 
 
-def test_sheets_are_counted_right_without_the_second_cut(spark, jts, outlines):
+def test_sheets_are_counted_right_without_the_second_cut(spark, outlines, mosaic_grid):
     counted = with_sheet_total(perimeters_of(spark, outlines), TINY)
-    expected = {code: len(jts.cut(geom, 4, 2)) for code, geom in outlines.items()}
+    expected = Counter(sheet["perimeter_id"] for sheet in mosaic_grid)
     assert dict(counted.select("perimeter_id", "sheets").collect()) == expected
 
 

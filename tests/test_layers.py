@@ -14,7 +14,7 @@ from mapfolio.sources.store import Table
 from tests.support import laws
 from tests.support.compare import rows_of
 from tests.support.geometry import plain, write_wkb
-from tests.support.inputs import at, block, layer_of, mosaics, ring, table
+from tests.support.inputs import block, change, delivery, layer_of, mosaics, ring, table
 
 SQUARE = block(0, 0, 6, 6)
 
@@ -96,12 +96,6 @@ def test_validity_equals_jts(spark, jts):
         assert found == laws.expected_validity(jts, geom), geom
 
 
-def delivery(record_id: int, code: str | None, geom: list, minute: int = 0, **other) -> dict:
-    sent = {"payload_format": "wkb", "payload": write_wkb(geom), "srid": 2154}
-    times = {"issued_at": at(minute), "received_at": at(99)}
-    return {"record_id": record_id, "commune_code": code} | sent | times | other
-
-
 def test_repairs_are_valid_and_cover_the_right_ground(spark, jts, target):
     broken = {
         "open": [[SQUARE[:4]]],
@@ -137,12 +131,6 @@ def test_an_import_keeps_the_newest_record_and_a_rerun_replaces_both_outputs(spa
     assert quarantine.read().select("reason", "payload").collect() == [("unreadable", junk["payload"])]
 
 
-def change(change_id: int, code: str | None, kind: str, minute: int, **other) -> dict:
-    state = {"srid": 2154, "geom": [[SQUARE]]} if kind == "upsert" else {}
-    times = {"effective_at": at(minute), "received_at": at(99)}
-    return {"change_id": change_id, "commune_code": code, "change_kind": kind} | state | times | other
-
-
 def test_changes_give_the_same_layer_in_any_batches(spark, target):
     outlines = dict.fromkeys(("back", "gone", "kept"), [[SQUARE]])
     layers.store_layer(layer_of(spark, outlines, department_code=dict.fromkeys(outlines, "d")), target)
