@@ -12,6 +12,7 @@ from mapfolio.jobs.atlas import make_atlas
 from mapfolio.jobs.bundles import merge_folders
 from mapfolio.jobs.grids import store_grid
 from mapfolio.layout import A4_LANDSCAPE, LAYOUT_COLUMNS, Layout
+from mapfolio.operators.perimeters import decode_layer
 from mapfolio.plans import grids, layers, pages, sheets, sizing
 from mapfolio.runtime import run_folder, session_builder
 from mapfolio.sources.store import replace_table
@@ -40,9 +41,14 @@ def _layout(options: argparse.Namespace) -> Layout:
     return Layout(*(getattr(options, name) for name in LAYOUT_COLUMNS))
 
 
+def _layer(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    layer, encoding = read_layer(spark, options.layer), options.encoding
+    return decode_layer(layer, "geom", encoding, options.srid) if encoding else layer
+
+
 def _grid(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Cut a layer into numbered sheets and store them."""
-    layer, layout = read_layer(spark, options.layer), _layout(options)
+    layer, layout = _layer(spark, options), _layout(options)
     return store_grid(layer, options.id_column, options.target, layout, options.where, options.srid)
 
 
@@ -57,7 +63,7 @@ def _merge(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def _atlas(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Go from a layer to one PDF per perimeter; run it again to go on after a stop."""
     chosen = {name: getattr(options, name) for name in ("where", "theme", "id_length", "order")}
-    layer, columns = read_layer(spark, options.layer), (options.id_column, options.name_column)
+    layer, columns = _layer(spark, options), (options.id_column, options.name_column)
     return make_atlas(
         layer, *columns, options.target, layout=_layout(options), srid=options.srid, **chosen
     )
@@ -79,6 +85,7 @@ def _parser() -> argparse.ArgumentParser:
     cutting.add_argument("target", help="the folder to write to")
     cutting.add_argument("--id-column", default="commune_code")
     cutting.add_argument("--where", help="a SQL condition that picks the rows to cut")
+    cutting.add_argument("--encoding", choices=("wkb", "geojson"), help="if geom is still encoded")
     cutting.add_argument("--srid", type=int, default=DEFAULT_SRID)
     for name in LAYOUT_COLUMNS:
         default = getattr(A4_LANDSCAPE, name)
@@ -86,7 +93,7 @@ def _parser() -> argparse.ArgumentParser:
 
     bundling = argparse.ArgumentParser(add_help=False)
     bundling.add_argument("--theme", default=naming.DEFAULT_THEME, help="follows the id in names")
-    bundling.add_argument("--id-length", type=int, help="characters of a page's name that are its id")
+    bundling.add_argument("--id-length", type=int, help="the length of the id in page names")
     bundling.add_argument("--order", choices=("name", "number"), default="name")
 
     parser = argparse.ArgumentParser(prog="mapfolio")
@@ -102,7 +109,8 @@ def _parser() -> argparse.ArgumentParser:
     merge = command("merge", _merge, bundling)
     merge.add_argument("folder", help="the folder that holds the pages")
     merge.add_argument("--records", help="where to keep the report and the list of skipped files")
-    command("atlas", _atlas, cutting, bundling).add_argument("--name-column", default="commune_name")
+    atlas = command("atlas", _atlas, cutting, bundling)
+    atlas.add_argument("--name-column", default="commune_name")
     run = command("run", _run)
     run.add_argument("plan", choices=PLANS, metavar="plan")
     run.add_argument("data_dir", help="the folder that holds <table>.parquet")

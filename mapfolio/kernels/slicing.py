@@ -37,7 +37,10 @@ def slice_outlines(geoms: pa.Array, cuts: pa.Array, axis: str, with_outlines: bo
     is_band = np.diff(lines.real, append=-1) == 0
     place, band_count = np.cumsum(is_band) - 1, np.count_nonzero(is_band)
 
-    inside, corners, along = _deal_edges(edges, lines)
+    low, high = lines.imag[cut_starts[edges.owner]], lines.imag[cut_starts[edges.owner + 1] - 1]
+    heights = edges.start.imag, edges.end.imag
+    within = (np.maximum(*heights) >= low) & (np.minimum(*heights) <= high)
+    inside, corners, along = _deal_edges(edges if within.all() else edges.take(within), lines)
     inside = inside.take(is_band[inside.owner])
     seams = _seams(inside, lines.imag)
     closed = Edges(*map(np.concatenate, zip(inside, seams)))

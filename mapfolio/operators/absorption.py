@@ -40,7 +40,8 @@ def absorb_sheets(grid: DataFrame, layout: Layout) -> DataFrame:
             renamings.append(renamed)
     renamings.append(_finish_in_tasks(reduce(DataFrame.unionByName, finished), layout))
 
-    members = checkpointed(relabel(sheets.withColumn("group_gid", F.col("gid")), "group_gid", renamings))
+    members = sheets.withColumn("group_gid", F.col("gid"))
+    members = checkpointed(relabel(members, "group_gid", renamings))
     final = members.groupBy("perimeter_id", "group_gid").agg(
         F.count("*").alias("group_size"), *Box.named().over_group().aliased()
     )
@@ -106,7 +107,8 @@ def _leaders(boxes: np.ndarray, page: np.ndarray) -> np.ndarray:
         matched = area[index, partner] < np.inf
         absorbed = matched & (partner[partner] == index) & (partner < index)
         for gone, kept in zip(active[absorbed], active[partner[absorbed]]):
-            low[kept], high[kept] = np.minimum(low[kept], low[gone]), np.maximum(high[kept], high[gone])
+            low[kept] = np.minimum(low[kept], low[gone])
+            high[kept] = np.maximum(high[kept], high[gone])
             leader[leader == gone] = kept
         active = active[matched & ~absorbed]
     return leader

@@ -12,6 +12,7 @@ from mapfolio.operators.numbering import STRETCH, in_stretches, running_totals
 from mapfolio.runtime import checkpointed
 
 VOLUME_PAGES = 200
+COMBINING_MARKS = r"[\x{300}-\x{36F}]"
 
 
 def with_page_counts(layer: DataFrame, id_column: str, grid: DataFrame) -> DataFrame:
@@ -28,7 +29,7 @@ def sort_name(name: Column) -> Column:
         texts = [text and unicodedata.normalize("NFD", text) for text in names.to_pylist()]
         return pa.array(texts, names.type)
 
-    return F.lower(F.regexp_replace(decomposed(F.trim(name)), r"[̀-ͯ]", ""))
+    return F.lower(F.regexp_replace(decomposed(F.trim(name)), COMBINING_MARKS, ""))
 
 
 def table_of_contents(
@@ -108,7 +109,8 @@ def _chain(outcomes: DataFrame) -> DataFrame:
 
     def step(starts: Column, outcome: Column) -> Column:
         room, volumes = F.element_at(starts, -1)["room"], F.element_at(starts, -1)["volumes"]
-        return F.array_append(starts, start(outcome["left"][room], volumes + outcome["opened"][room]))
+        following = start(outcome["left"][room], volumes + outcome["opened"][room])
+        return F.array_append(starts, following)
 
     # A book has at most one stretch per partition.
     listed = F.sort_array(F.collect_list(F.struct(STRETCH, "opened", "left"))).alias("outcomes")

@@ -55,7 +55,7 @@ def fewest_sheets(perimeters: DataFrame, layout: Layout, offsets: int = 6) -> Da
 
 
 def _shifted_lines(low: Column, high: Column, step: float, offset: Column, offsets: int) -> Column:
-    """Lines that start ``offset / offsets`` steps below ``low``; the last offset ends at ``high``."""
+    """Lines from ``offset / offsets`` steps below ``low``; the last offset ends at ``high``."""
     flush = offset == offsets
     start = low - F.when(flush, 0).otherwise(offset * step / offsets)
     count = F.ceil((high - start) / step)

@@ -1,4 +1,4 @@
-"""Outlines as suppliers send them: decode each record, judge it, and pick one per code."""
+"""Outlines as suppliers send them: decode each record, vet it, and pick one per code."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +22,7 @@ def with_decoded(records: DataFrame) -> DataFrame:
     return with_fields(records, decoded(F.col("payload_format"), F.col("payload")))
 
 
-def judge_records(records: DataFrame, srid: int = G.DEFAULT_SRID) -> DataFrame:
+def vet_records(records: DataFrame, srid: int = G.DEFAULT_SRID) -> DataFrame:
     """Add ``geom``, its box, and ``status``: ``accepted`` or the first reason for rejection.
 
     Only rejected records keep their ``payload``.
@@ -35,18 +35,18 @@ def judge_records(records: DataFrame, srid: int = G.DEFAULT_SRID) -> DataFrame:
         .when(F.col("status") != SOUND, "bad_ring")
         .otherwise(ACCEPTED)
     )
-    judged = with_status(with_decoded(records), srid).withColumn("status", status)
-    return judged.withColumn("payload", F.when(~is_accepted(), F.col("payload")))
+    vetted = with_status(with_decoded(records), srid).withColumn("status", status)
+    return vetted.withColumn("payload", F.when(~is_accepted(), F.col("payload")))
 
 
 def is_accepted() -> Column:
     return F.col("status") == ACCEPTED
 
 
-def rejected_records(judged: DataFrame) -> DataFrame:
+def rejected_records(vetted: DataFrame) -> DataFrame:
     """What goes to quarantine: the record as it came, and the ``reason``."""
     raw = (*RECORD_COLUMNS, "received_at", "payload_format", "payload")
-    return judged.where(~is_accepted()).select(*raw, F.col("status").alias("reason"))
+    return vetted.where(~is_accepted()).select(*raw, F.col("status").alias("reason"))
 
 
 def newest_per_code(records: DataFrame) -> DataFrame:
@@ -54,12 +54,12 @@ def newest_per_code(records: DataFrame) -> DataFrame:
     return first_per_key(records, ["commune_code"], [F.desc("issued_at"), F.desc("record_id")])
 
 
-def delivered_layer(judged: DataFrame) -> DataFrame:
+def delivered_layer(vetted: DataFrame) -> DataFrame:
     """The layer that the accepted records make up, one row per code."""
-    return newest_per_code(judged.where(is_accepted()).select(*RECORD_COLUMNS, "geom"))
+    return newest_per_code(vetted.where(is_accepted()).select(*RECORD_COLUMNS, "geom"))
 
 
-def import_report(judged: DataFrame) -> DataFrame:
+def import_report(vetted: DataFrame) -> DataFrame:
     """Each record's fate, with accepted ones told apart as ``loaded`` and ``superseded``."""
     geom, issue = F.col("geom"), F.struct("issued_at", "record_id")
     measures = {
@@ -68,14 +68,14 @@ def import_report(judged: DataFrame) -> DataFrame:
         "points": G.point_count("geom"),
         **{name: F.col(name) for name in BOX_COLUMNS},
     }
-    described = judged.select(
+    described = vetted.select(
         "record_id",
         "commune_code",
         "issued_at",
         "status",
         *(F.when(is_accepted(), value).alias(name) for name, value in measures.items()),
     )
-    newest = judged.where(is_accepted()).groupBy("commune_code").agg(F.max(issue).alias("newest"))
+    newest = vetted.where(is_accepted()).groupBy("commune_code").agg(F.max(issue).alias("newest"))
     fate = F.when(issue == F.col("newest"), "loaded").when(is_accepted(), "superseded")
     return salted_join(described, newest, ["commune_code"], "left").select(
         "record_id", "commune_code", fate.otherwise(F.col("status")).alias("status"), *measures

@@ -45,8 +45,8 @@ def connected_blocks(perimeters: DataFrame, scope: str) -> DataFrame:
     Neighbours are linked if they agree in ``scope``. A block goes by its lowest id.
     """
     a, b = F.col("a"), F.col("b")
-    borders = shared_borders(perimeters.where(F.isnotnull(scope)), scope).where(a[scope] == b[scope])
-    links = borders.select(
+    borders = shared_borders(perimeters.where(F.isnotnull(scope)), scope)
+    links = borders.where(a[scope] == b[scope]).select(
         a[scope].alias("scope"), a["perimeter_id"].alias("a"), b["perimeter_id"].alias("b")
     )
     members = perimeters.select("perimeter_id", scope, *BOX_COLUMNS)
@@ -88,7 +88,7 @@ def _first_neighbours(links: DataFrame, seed: int) -> DataFrame:
         return F.struct(F.xxhash64(F.lit(seed), node).alias("rank"), F.col(node).alias("node"))
 
     around = both_ways(links).groupBy("a").agg(F.min(ranked("b")).alias("first"))
-    return around.select(F.col("a").alias("old"), F.least("first", ranked("a"))["node"].alias("new"))
+    return around.select("a", F.least("first", ranked("a"))["node"]).toDF("old", "new")
 
 
 def _label_components(links: pa.Table) -> pa.Table:

@@ -27,7 +27,7 @@ def _filter_columns(layer: DataFrame) -> list[str]:
     return [name for name in layer.columns if name.endswith(FILTER_SUFFIX)]
 
 
-def judge_orders(
+def vet_orders(
     orders: DataFrame, layouts: DataFrame, layers: Mapping[str, DataFrame]
 ) -> DataFrame:
     """Add ``refusal``: ``bad_layer``, ``bad_filter``, ``bad_layout``, or null for a good order."""
@@ -77,7 +77,7 @@ def ordered_sheets(
     )
 
 
-def order_report(judged: DataFrame, sheets: DataFrame) -> DataFrame:
+def order_report(vetted: DataFrame, sheets: DataFrame) -> DataFrame:
     """Each order's ``status`` and the size of its grid."""
     per_perimeter = sheets.groupBy("order_id", "perimeter_id").agg(
         F.count("*").alias("sheets"), F.sum("area_m2").alias("area_m2")
@@ -89,7 +89,7 @@ def order_report(judged: DataFrame, sheets: DataFrame) -> DataFrame:
         F.sum("area_m2").alias("area_m2"),
     )
     outcome = F.when(F.isnull("sheets"), "empty").otherwise("built")
-    return judged.join(totals, "order_id", "left").select(
+    return vetted.join(totals, "order_id", "left").select(
         "order_id",
         F.coalesce("refusal", outcome).alias("status"),
         *(F.zeroifnull(name).alias(name) for name in totals.columns[1:]),

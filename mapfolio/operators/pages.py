@@ -109,8 +109,8 @@ def expected_pages(grid: DataFrame, communes: DataFrame, folders: DataFrame) ->
 
 def reconcile_pages(log: DataFrame, folders: DataFrame, expected: DataFrame) -> DataFrame:
     """Each expected or found page of the region folders as ok, damaged, missing or unexpected."""
-    judged = log.withColumn("intact", documents.is_intact(F.col("file_bytes")))
-    found = current_pages(judged, folders.where(F.isnotnull("region_code")))
+    vetted = log.withColumn("intact", documents.is_intact(F.col("file_bytes")))
+    found = current_pages(vetted, folders.where(F.isnotnull("region_code")))
     status = (
         F.when(F.isnull("gid"), "unexpected")
         .when(F.isnull("listing_id"), "missing")

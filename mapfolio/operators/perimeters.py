@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from mapfolio.functions import geometry as G
 from mapfolio.functions.bands import Bands, band_count, is_oversize
 from mapfolio.functions.boxes import BOX_COLUMNS, Box
+from mapfolio.functions.encodings import decoded
 from mapfolio.functions.reuse import built_once
 from mapfolio.layout import GroundMeasures
 
@@ -55,6 +56,17 @@ def with_srid(df: DataFrame, srid: int = G.DEFAULT_SRID) -> DataFrame:
     return df.withColumn("srid", F.lit(srid))
 
 
+def decode_layer(
+    df: DataFrame, column: str, encoding: str, srid: int = G.DEFAULT_SRID
+) -> DataFrame:
+    """A layer from any table whose ``column`` holds ``"wkb"`` or ``"geojson"`` in ``srid``.
+
+    Only polygons are kept, so a row that has none or is unreadable ends up as ``no_geometry``.
+    """
+    geom = decoded(encoding, F.col(column).cast("binary"))["geom"]
+    return with_srid(df.select(*df.drop(column).columns, geom.alias("geom")), srid)
+
+
 def with_fields(df: DataFrame, struct: Column) -> DataFrame:
     """Add the fields of a costly struct. As a generator it is never copied into later filters."""
     return df.select("*", F.inline(F.array(struct)))
@@ -67,8 +79,8 @@ def with_bounds(df: DataFrame) -> DataFrame:
 
 def with_status(layer: DataFrame, srid: int = G.DEFAULT_SRID) -> DataFrame:
     """Add the box, and ``status``: the first reason why the row cannot be cut, or ``sound``."""
-    judged = with_fields(_with_coordinate_summary(layer), _status(srid))
-    return judged.drop("_xs", "_ys", "_all_numbers")
+    vetted = with_fields(_with_coordinate_summary(layer), _status(srid))
+    return vetted.drop("_xs", "_ys", "_all_numbers")
 
 
 def _with_coordinate_summary(df: DataFrame) -> DataFrame:

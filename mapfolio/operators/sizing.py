@@ -116,7 +116,7 @@ def best_orientation(perimeters: DataFrame, landscape: Layout) -> DataFrame:
 
 
 def single_page_layouts(perimeters: DataFrame, layouts: DataFrame, window: Layout) -> DataFrame:
-    """Per perimeter, the most detailed layout that it fits, and the scale it needs in ``window``."""
+    """Per perimeter, the most detailed layout that it fits, and its scale in ``window``."""
     box, layout = Box.named(), RowLayout()
     fits = ~is_oversize(box, layout)
     preference = F.struct("map_scale", layout.width_mm * layout.height_mm, "layout_id")
@@ -162,22 +162,27 @@ def scale_for_page_budget(
 def print_run(layer: DataFrame, layout: Layout, srid: int = G.DEFAULT_SRID) -> DataFrame:
     """Page totals by department, by region and overall. Unsound rows count with no pages."""
     sound = F.col("status") == SOUND
-    judged = with_status(layer, srid)
-    boxed = judged.withColumns({name: F.when(sound, F.col(name)) for name in BOX_COLUMNS})
-    sheets = F.col("sheets")
-    tier = F.array(F.lit("department"), F.lit("region"), F.lit("all"))[F.bit_count(F.grouping_id())]
+    vetted = with_status(layer, srid)
+    boxed = vetted.withColumns({name: F.when(sound, F.col(name)) for name in BOX_COLUMNS})
+    sheets, codes = F.col("sheets"), ("region_code", "department_code")
+    tier = F.lit(["department", "region", "all"])[F.bit_count(F.grouping_id())]
+    totals = {
+        "commune_count": F.count("*"),
+        "unsound": F.count_if(~sound),
+        "single_sheet": F.count_if(sheets == 1),
+        "ten_or_more": F.count_if(sheets >= 10),
+        "sheets": F.sum(sheets),
+        "max_sheets": F.max(sheets),
+    }
+    # A rollup of no rows has no overall row, so a blank one is folded in.
+    blank = layer.sparkSession.range(1).select(F.lit("all").alias("tier"))
     return (
         with_sheet_total(boxed, layout)
-        .rollup("region_code", "department_code")
-        .agg(
-            tier.alias("tier"),
-            F.count("*").alias("commune_count"),
-            F.count_if(~sound).alias("unsound"),
-            F.count_if(sheets == 1).alias("single_sheet"),
-            F.count_if(sheets >= 10).alias("ten_or_more"),
-            F.sum(sheets).alias("sheets"),
-            F.max(sheets).alias("max_sheets"),
-        )
+        .rollup(*codes)
+        .agg(tier.alias("tier"), *(total.alias(name) for name, total in totals.items()))
+        .unionByName(blank, allowMissingColumns=True)
+        .groupBy("tier", *codes)
+        .agg(*(F.zeroifnull(F.max(name)).alias(name) for name in totals))
     )
 
 

@@ -10,6 +10,8 @@ from mapfolio.runtime import checkpointed, group_rows, task_count
 
 # Any key beyond the heaviest few thousand holds too small a share of the rows to hold up a stage.
 MOST_HOT_KEYS = 4096
+# Lanes are hashed to tasks, so it takes many lanes per task for the tasks to come out even.
+LANES_PER_TASK = 16
 
 LANES = "_lanes"
 _KEY_HASH = "_key_hash"
@@ -33,7 +35,8 @@ class HotKeys:
         spark = df.sparkSession
         rows = min(rows or group_rows(spark), group_rows(spark))
         self._hash = F.xxhash64(*keys).alias(_KEY_HASH)
-        lanes = F.least(F.ceil(F.col("count") / rows), F.lit(4 * task_count(spark))).cast("int")
+        most_lanes = F.lit(LANES_PER_TASK * task_count(spark))
+        lanes = F.least(F.ceil(F.col("count") / rows), most_lanes).cast("int")
         heavy = df.groupBy(self._hash).count().where(F.col("count") > rows)
         heaviest = heavy.orderBy(F.desc("count")).limit(MOST_HOT_KEYS)
         self._found = heaviest.select(_KEY_HASH, lanes.alias(LANES)).collect()
@@ -42,7 +45,7 @@ class HotKeys:
         return bool(self._found)
 
     def tag(self, df: DataFrame) -> DataFrame:
-        """Add ``LANES``: over how many tasks the row's key should go, or null if it is not hot."""
+        """Add ``LANES``: over how many lanes the row's key should go, or null if it is not hot."""
         found = pa.Table.from_pylist([row.asDict() for row in self._found])
         lanes = F.broadcast(df.sparkSession.createDataFrame(found))
         return df.select("*", self._hash).join(lanes, _KEY_HASH, "left").drop(_KEY_HASH)
@@ -121,7 +124,8 @@ def split_crowded(
     if crowded.isEmpty():
         return df, None
     tagged = lookup_join(df, crowded.withColumn("_crowded", F.lit(True)), keys, "left")
-    return tuple(tagged.where(test("_crowded")).drop("_crowded") for test in (F.isnull, F.isnotnull))
+    small, large = tagged.where(F.isnull("_crowded")), tagged.where("_crowded")
+    return small.drop("_crowded"), large.drop("_crowded")
 
 
 def relabel(df: DataFrame, column: str, renamings: Sequence[DataFrame]) -> DataFrame:

@@ -185,8 +185,8 @@ def total_inside(pairs: DataFrame, box: Box, keys: Sequence[str]) -> DataFrame:
     edge, common = Edge.named(), _run_reach().shared(box)
     start, end = (clamp(y, box.ymin, box.ymax) for y in (edge.y0, edge.y1))
     offsets = [edge.x_at(y) - box.xmin for y in (start, end)]
-    crossing = _run_edges(pairs.where((common.width > 0) & (common.height > 0))).where(start != end)
-    crossing = crossing.select(
+    edges = _run_edges(pairs.where((common.width > 0) & (common.height > 0)))
+    crossing = edges.where((edge.box.xmax > box.xmin) & (start != end)).select(
         *keys,
         *RING,
         (end - start).alias("rise"),

@@ -47,7 +47,7 @@ def department_grid_build(
 
 
 def national_grid_build(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Store the grid of all communes by region; run again on a target, it does only what is left."""
+    """Store the grid of all communes region by region, so that a stopped run can go on."""
     communes = read_layer(spark, table_path(data_dir, "communes"))
     stored = store_national_grid(communes, "commune_code", target or run_folder(spark, "national"))
     return stored.select("gid", "region_code", *SHEET_COLUMNS)

@@ -23,7 +23,7 @@ THINNING_TOLERANCE_M = 100.0
 
 
 def layer_validation(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Say for each commune and department whether it can be cut, and quarantine those that can't."""
+    """Say for each commune and department whether it can be cut; quarantine the others."""
     layers = {
         name: select_perimeters(read_layer(spark, table_path(data_dir, name)), id_column)
         for name, id_column in LAYER_IDS.items()
@@ -80,7 +80,7 @@ def delivery_outline_repair(
 
 
 def layer_upsert(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Store the communes and merge the feed of renamed, redrawn, new and dissolved ones into them."""
+    """Store the communes and merge in the feed of renamed, redrawn, new and dissolved ones."""
     target = target or run_folder(spark, "layer")
     changes = read_table(spark, data_dir, "commune_changes")
     concurrently(
@@ -105,7 +105,7 @@ def grouping_dissolve(spark: SparkSession, data_dir: str, target: str | None = N
 
 
 def commune_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the communes that share a border, and its length, so that bundles can name each other."""
+    """List which communes share how much border, so that their bundles can name each other."""
     borders = neighbours.shared_borders(sound_communes(spark, data_dir), "region_code")
     return neighbours.both_ways(borders).select(
         F.col("a.perimeter_id").alias("commune_code"),

@@ -1,4 +1,4 @@
--- Every outline of the layers, the change feed and the stored grid, judged and measured.
+-- Every outline of the layers, the change feed and the stored grid, vetted and measured.
 SELECT
     *,
     CASE

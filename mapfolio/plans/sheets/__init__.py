@@ -79,7 +79,7 @@ def grid_export_geojson(spark: SparkSession, data_dir: str, target: str | None =
 
 def grid_export_wkb(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Publish the grid as WKB for a spatial database, and describe each sheet as it reads back."""
-    grid, geom = read_spread(spark, data_dir, "stored_sheets"), F.col("geom")
+    grid = read_spread(spark, data_dir, "stored_sheets")
     return with_bounds(exports.export_wkb(grid, target or run_folder(spark, "wkb"))).select(
         *SHEET_KEYS,
         "srid",
@@ -105,7 +105,7 @@ def grid_export_shapefile(
     grid = read_spread(spark, data_dir, "stored_sheets")
     communes = read_table(spark, data_dir, "communes")
     located = sheets.with_attribute(grid, communes, "commune_code", "region_code")
-    target, geom = target or run_folder(spark, "shapefiles"), F.col("geom")
+    target = target or run_folder(spark, "shapefiles")
     records = with_bounds(exports.export_shapefiles(located, "region_code", target))
     return records.groupBy("region_code").agg(
         F.count("*").alias("records"),

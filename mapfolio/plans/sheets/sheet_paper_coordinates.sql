@@ -7,6 +7,8 @@ FROM (
     SELECT *, unnest(ring) AS p, generate_subscripts(ring, 1) AS point_no
     FROM (
         SELECT *, unnest(part) AS ring, generate_subscripts(part, 1) AS ring_no
-        FROM (SELECT *, unnest(geom) AS part, generate_subscripts(geom, 1) AS polygon_no FROM sheets)
+        FROM (
+            SELECT *, unnest(geom) AS part, generate_subscripts(geom, 1) AS polygon_no FROM sheets
+        )
     )
 )

@@ -13,7 +13,7 @@ from mapfolio.runtime import checkpointed, run_folder
 from mapfolio.sources.store import Output
 from mapfolio.sources.tables import read_table
 
-# Communes whose code ends in one of these are kept from the model, to judge it by.
+# Communes whose code ends in one of these are kept from the model, to test it on.
 HELD_OUT_ENDINGS = tuple("0123456")
 
 
@@ -32,7 +32,7 @@ def layout_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sheet_total_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each layout's page total to within 2%, at a cost that hardly grows with layouts."""
+    """Estimate each layout's page total to within 2%, cutting only a sample of communes."""
     communes = sound_communes(spark, data_dir)
     return estimates.estimate_sheet_totals(communes, _layouts(spark, data_dir))
 
@@ -60,8 +60,7 @@ def fewest_sheets_cover(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def print_run_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the pages of a fresh atlas by department, by region and overall."""
-    totals = sizing.print_run(layer(spark, data_dir), A4_LANDSCAPE)
-    return totals.select("tier", *totals.drop("tier").columns)
+    return sizing.print_run(layer(spark, data_dir), A4_LANDSCAPE)
 
 
 def extent_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ import threading
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import urlsplit
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -36,11 +37,13 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     with _folder_lock:
-        configured = spark.conf.get(CHECKPOINT_SETTING, None)
-        if context.getCheckpointDir() is None:
-            if not configured and context.master.partition("[")[0] != "local":
+        configured, in_use = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+        if configured and f"{urlsplit(configured).path.rstrip('/')}/" not in (in_use or ""):
+            context.setCheckpointDir(configured)
+        elif not in_use:
+            if context.master.partition("[")[0] != "local":
                 raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="mapfolio-"))
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="mapfolio-"))
         return context.getCheckpointDir()
 
 

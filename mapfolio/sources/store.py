@@ -24,7 +24,7 @@ MARKER = "_PUBLISHED"
 # After this many updates a table is written in full again, which keeps reading it cheap.
 UPDATES_BEFORE_REWRITE = 16
 
-_REVISION_NAME = re.compile(r"(\d+)-(full|update)-[0-9a-f]+")
+_REVISION_NAME = re.compile(r"(?<=/)(\d+)-(full|update)-[0-9a-f]+(?=[,}])")
 
 
 class Revision(NamedTuple):
@@ -61,8 +61,10 @@ class Output:
     def _folders(self) -> list[Revision]:
         if not self._files.exists(self._location):
             return []
-        names = (entry.getPath().getName() for entry in self._files.listStatus(self._location))
-        matches = filter(None, map(_REVISION_NAME.fullmatch, names))
+        # Fetched as one text, since a stream leaves too many folders to ask for one by one.
+        apache = self.spark._jvm.org.apache
+        paths = apache.hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._location))
+        matches = _REVISION_NAME.finditer(apache.commons.lang3.ArrayUtils.toString(paths))
         return sorted(Revision(int(m[1]), m[2] == "full", f"{self.path}/{m[0]}") for m in matches)
 
     def _marker(self, folder: str):
@@ -171,7 +173,7 @@ def _overlaid(layers: list[DataFrame], keys: list[str]) -> DataFrame:
     base, *updates = layers
     aged = (rows.withColumn("_layer", F.lit(index)) for index, rows in enumerate(updates))
     changed = reduce(DataFrame.unionByName, aged)
-    untouched = base.join(changed.select(*keys), keys, "left_anti")
+    untouched = base.join(changed.select(*keys).distinct(), keys, "left_anti")
     if len(updates) > 1:
         newest = changed.groupBy(*keys).agg(F.max("_layer").alias("_layer"))
         changed = changed.join(newest, [*keys, "_layer"], "left_semi")

@@ -30,8 +30,8 @@ def import_deliveries(
     spark = deliveries.sparkSession
     layer, quarantine = _layer_table(spark, target), Table(spark, f"{target}/quarantine")
 
-    def apply(judged: DataFrame, number: int) -> None:
-        accepted = judged.where(records.is_accepted()).select(
+    def apply(vetted: DataFrame, number: int) -> None:
+        accepted = vetted.where(records.is_accepted()).select(
             *records.RECORD_COLUMNS, "geom", F.lit(1).cast("long").alias("versions")
         )
         rivals = with_stored(accepted, layer, number)
@@ -40,11 +40,11 @@ def import_deliveries(
         concurrently(
             spark,
             lambda: layer.update(winners, number),
-            lambda: quarantine.update(records.rejected_records(judged), number),
+            lambda: quarantine.update(records.rejected_records(vetted), number),
         )
 
     new_records = deliveries.dropDuplicates(["record_id"])
-    return start_stream(records.judge_records(new_records, srid), target, apply, every)
+    return start_stream(records.vet_records(new_records, srid), target, apply, every)
 
 
 def keep_grid(

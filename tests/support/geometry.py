@@ -148,19 +148,18 @@ class Jts:
         return {"geom": geom, "contacts": bool(others), "box": box_of(points) if points else None}
 
     def strips(self, geom: list, width: float = W, height: float = H) -> Iterator[tuple]:
-        """Each row of an oversize outline: its number, its geometry and its description."""
+        """Each row of an oversize outline: its number and its description."""
         west, south, east, north = (measures(geom)[name] for name in BOX)
         if east - west > width or north - south > height:
             whole = self.load(geom)
             for row, (low, high) in enumerate(_bands(south, north, height), 1):
-                strip = self.clip(whole, west - 5, low, east + 5, high)
-                yield row, strip, self.describe(strip)
+                yield row, self.describe(self.clip(whole, west - 5, low, east + 5, high))
 
     def cut(self, geom: list, width: float = W, height: float = H) -> list[dict]:
         """The sheets of one outline, by one intersection per row and per cell."""
         strips = list(self.strips(geom, width, height))
         pieces = [] if strips else [(1, 1, geom)]
-        for row, strip, found in strips:
+        for row, found in strips:
             if not found["geom"]:
                 continue
             west, south, east, north = found["box"].values()

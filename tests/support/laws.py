@@ -16,9 +16,10 @@ def expected_strips(jts: Jts, outlines: dict, width: float, height: float) -> li
     kinds = {(0, 0): "empty", (0, 1): "contact", (1, 0): "area", (1, 1): "mixed"}
     strips = []
     for code, geom in outlines.items():
-        for row, _, found in jts.strips(geom, width, height):
+        for row, found in jts.strips(geom, width, height):
             box = found["box"]
-            wide = bool(box) and box["xmax"] - box["xmin"] > width
+            extent = box["xmax"] - box["xmin"] if box else 0
+            wide = extent > width
             strips.append(
                 {
                     "perimeter_id": code,
@@ -28,7 +29,7 @@ def expected_strips(jts: Jts, outlines: dict, width: float, height: float) -> li
                     "area_m2": measures(found["geom"])["area_m2"] if found["geom"] else 0,
                     "polygons": len(found["geom"]),
                     "wide": wide,
-                    "col_count": int((box["xmax"] - box["xmin"]) // width + 1 if wide else bool(box)),
+                    "col_count": int(extent // width + 1 if wide else bool(box)),
                 }
             )
     return strips
@@ -118,7 +119,7 @@ def check_thinned(original: list, thinned: list, tolerance: float) -> None:
             places = [
                 last
                 for last in options
-                if any(first < last and _strays(points, first, last) <= tolerance for first in places)
+                if any(at < last and _strays(points, at, last) <= tolerance for at in places)
             ]
         assert len(before) - 1 in places
 
@@ -162,7 +163,7 @@ def best_k_means(points: np.ndarray, count: int, runs: int) -> float:
         for _ in range(300):
             squares = ((points[:, None] - centres) ** 2).sum(axis=2)
             nearest = squares.argmin(axis=1)
-            moved = np.array([points[nearest == index].mean(axis=0) for index in np.unique(nearest)])
+            moved = np.array([points[nearest == n].mean(axis=0) for n in np.unique(nearest)])
             if np.array_equal(moved, centres):
                 break
             centres = moved

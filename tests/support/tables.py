@@ -35,7 +35,7 @@ def parse_payload(encoding: str | None, payload: bytes | None) -> dict | None:
         return None
 
 
-def judged_record(record: dict) -> dict:
+def vetted_record(record: dict) -> dict:
     geometry = parse_payload(record["payload_format"], record["payload"])
     geom = geometry and polygons_in(geometry)
     faults = {
@@ -111,7 +111,7 @@ class Tables:
     @cached_property
     def records(self) -> list[dict]:
         distinct = {row["record_id"]: row for row in self.rows("feature_deliveries")}
-        return [judged_record(record) for record in distinct.values()]
+        return [vetted_record(record) for record in distinct.values()]
 
     @cached_property
     def accepted_records(self) -> list[dict]:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from mapfolio.operators import binding, frames, neighbours, skew
 from mapfolio.operators.absorption import absorb_sheets
 from mapfolio.operators.numbering import numbered_in_order, running_totals
+from mapfolio.operators.sheets import with_sheet_count
 from tests.support import laws
 from tests.support.compare import assert_rows, rows_of
 from tests.support.geometry import BOX, frame_of, measures, plain
@@ -79,7 +80,8 @@ def test_volumes_are_packed_as_by_one_pass_over_each_book(spark):
 @pytest.fixture
 def crowded_grid(spark):
     """One perimeter with most sheets, among them many ties, copies and oversize ones."""
-    dice, sheets = random.Random(7), [("big", 1, (0, 0, 1, 1))] * 15 + [("big", 2, (0, 0, 9, 1))] * 2
+    dice = random.Random(7)
+    sheets = [("big", 1, (0, 0, 1, 1))] * 15 + [("big", 2, (0, 0, 9, 1))] * 2
     for number in range(90):
         x, y = dice.randint(-8, 8), dice.randint(-4, 4)
         box = x, y, x + dice.randint(1, 3), y + dice.choice((0.5, 1, 1, 2))
@@ -92,6 +94,15 @@ def boxed(grid) -> list[dict]:
     return [sheet | measures(sheet["geom"]) for sheet in sheets]
 
 
+def test_every_sheet_learns_the_greatest_number_of_its_perimeter(crowded_grid):
+    expected = [
+        {"gid": sheet["gid"], "sheet_count": max(other["num"] for other in own)}
+        for own in grouped(boxed(crowded_grid), "perimeter_id").values()
+        for sheet in own
+    ]
+    assert_rows(with_sheet_count(crowded_grid).select(*expected[0]), expected)
+
+
 def test_absorption_in_passes_equals_pair_by_pair(crowded_grid):
     expected = laws.expected_absorption(boxed(crowded_grid), 4, 2)
     assert_rows(absorb_sheets(crowded_grid, TINY), expected)
@@ -126,7 +137,8 @@ def test_a_long_chain_becomes_one_block(spark):
     chain = {code: [[block(place, 0, place + 1, 1)]] for place, code in enumerate(codes)}
     chain["corner"] = [[block(-1, -1, 0, 0)]]
     regions = {code: "r" for code in chain if code != codes[50]}
-    blocks = neighbours.connected_blocks(perimeters_of(spark, chain, region_code=regions), "region_code")
+    perimeters = perimeters_of(spark, chain, region_code=regions)
+    blocks = neighbours.connected_blocks(perimeters, "region_code")
     expected = [
         {"perimeter_id": code, "block_code": min(linked), "block_size": len(linked)}
         for linked in (codes[:50], codes[50:51], codes[51:], ["corner"])

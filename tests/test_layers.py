@@ -1,5 +1,6 @@
 """Checking, importing, repairing and updating layers, on rows made to be awkward."""
 
+import json
 import math
 import random
 
@@ -8,12 +9,12 @@ from pyspark.sql import functions as F
 
 from mapfolio.jobs import layers
 from mapfolio.jobs.grids import store_grid
-from mapfolio.operators.perimeters import LayerError, select_perimeters
+from mapfolio.operators.perimeters import LayerError, decode_layer, select_perimeters, with_status
 from mapfolio.operators.topology import FAULTS, RING_FAULTS, outline_faults
 from mapfolio.sources.store import Table
 from tests.support import laws
 from tests.support.compare import rows_of
-from tests.support.geometry import plain, write_wkb
+from tests.support.geometry import plain
 from tests.support.inputs import block, change, delivery, layer_of, mosaics, ring, table
 
 SQUARE = block(0, 0, 6, 6)
@@ -60,6 +61,14 @@ def test_a_wrong_schema_is_refused(spark):
             select_perimeters(wrong, "commune_code")
 
 
+def test_any_table_with_encoded_outlines_becomes_a_layer(spark):
+    texts = [("a", json.dumps({"type": "Polygon", "coordinates": [SQUARE]})), ("b", None)]
+    layer = decode_layer(spark.createDataFrame(texts, ["id", "shape"]), "shape", "geojson")
+    rows = rows_of(with_status(select_perimeters(layer, "id")))
+    found = [(row["status"], plain(row["geom"])) for row in rows]
+    assert found == [("sound", [[SQUARE]]), ("no_geometry", [])]
+
+
 def tangles(count: int, seed: int) -> dict[str, list]:
     """Outlines of a few random triangles and quadrangles on a small lattice."""
     dice = random.Random(seed)
@@ -92,7 +101,8 @@ def test_validity_equals_jts(spark, jts):
     faults = dict(outline_faults(layer_of(spark, outlines), "commune_code").collect())
     assert [faults[name] for name in FAULTS] == list(FAULTS)
     for code, geom in outlines.items():
-        found = {"simple_rings": faults.get(code) not in RING_FAULTS, "is_valid": code not in faults}
+        fault = faults.get(code)
+        found = {"simple_rings": fault not in RING_FAULTS, "is_valid": fault is None}
         assert found == laws.expected_validity(jts, geom), geom
 
 
@@ -128,12 +138,14 @@ def test_an_import_keeps_the_newest_record_and_a_rerun_replaces_both_outputs(spa
 
     layers.import_layer(table(spark, "feature_deliveries", [junk]), target)
     assert layer.read().count() == 0
-    assert quarantine.read().select("reason", "payload").collect() == [("unreadable", junk["payload"])]
+    rejected = quarantine.read().select("reason", "payload")
+    assert rejected.collect() == [("unreadable", junk["payload"])]
 
 
 def test_changes_give_the_same_layer_in_any_batches(spark, target):
     outlines = dict.fromkeys(("back", "gone", "kept"), [[SQUARE]])
-    layers.store_layer(layer_of(spark, outlines, department_code=dict.fromkeys(outlines, "d")), target)
+    departments = dict.fromkeys(outlines, "d")
+    layers.store_layer(layer_of(spark, outlines, department_code=departments), target)
     first = [change(1, "back", "delete", 1), change(4, "gone", "delete", 5)]
     second = [change(2, "back", "upsert", 1), change(3, "gone", "upsert", 5)]
     second += [change(5, "new", "upsert", 1), change(6, "kept", "upsert", 9, srid=4326)]

@@ -321,7 +321,8 @@ def test_sheet_total_estimate(result, duck):
 def test_fewest_sheets_cover(result, tables, jts):
     rows = result.rows
     covers = grouped(rows, "commune_code")
-    assert {code: c[0]["centred_sheets"] for code, c in covers.items()} == sheets_per_commune(tables)
+    centred = {code: cover[0]["centred_sheets"] for code, cover in covers.items()}
+    assert centred == sheets_per_commune(tables)
     for code, cover in covers.items():
         laws.check_cover(jts, cover, tables.communes[code], W, H)
     assert len(rows) < 0.97 * len(tables.commune_grid)

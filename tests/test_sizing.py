@@ -47,7 +47,7 @@ def test_a_sample_estimates_the_total_within_the_error(spark):
     outlines = {"perimeter_id": number.cast("string"), "geom": triangle}
     perimeters = with_bounds(spark.range(6000).withColumns(outlines).where(G.area("geom") > 0))
     layouts = table(spark, "layouts", USABLE)
-    truth = dict(sizing.compare_layouts(perimeters, layouts).select("layout_id", "sheets").collect())
+    truth = {r.layout_id: r.sheets for r in sizing.compare_layouts(perimeters, layouts).collect()}
     for row in estimates.estimate_sheet_totals(perimeters, layouts, error=0.5).collect():
         assert 0 < abs(row.estimated_sheets / truth[row.layout_id] - 1) < 0.1
 

@@ -50,7 +50,8 @@ def values(df, *columns: str) -> list[tuple]:
 def test_an_older_delivery_never_overwrites_a_newer_one(spark, play, target):
     square = [[block(0, 0, 1, 1)]]
     first = [delivery(1, "a", square, 5), delivery(2, "b", square, 1), delivery(3, None, square)]
-    second = [*first, delivery(4, "a", square, 2), delivery(5, "b", square, 1), delivery(6, "c", [])]
+    second = [*first, delivery(4, "a", square, 2), delivery(5, "b", square, 1)]
+    second.append(delivery(6, "c", []))
     play("feature_deliveries", lambda rows: layers.import_deliveries(rows, target), first, second)
     stored = layers.read_imported_layer(spark, target)
     assert values(stored, "commune_code", "record_id", "versions") == [("a", 1, 2), ("b", 5, 2)]
@@ -90,7 +91,7 @@ def test_a_late_file_joins_two_runs(spark, play, target):
 
 
 def test_each_complete_bundle_is_announced_once(spark, play, target):
-    names = [("/maps", f"{page}.pdf", page[0]) for page in ("a_1", "b_1", "b_2", "c_1", "c_2", "d_1")]
+    names = [("/maps", f"{page}.pdf", page[0]) for page in "a_1 b_1 b_2 c_1 c_2 d_1".split()]
     expected = spark.createDataFrame(names, "folder string, file_name string, perimeter_id string")
     first = [sighting(n, f"{code}_1.pdf", PAGE, 10) for n, code in enumerate("abcx")]
     second = [sighting(5, "a_1.pdf", PAGE, 3), sighting(6, "b_2.pdf", PAGE, 20), *first]
