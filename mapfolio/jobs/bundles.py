@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from mapfolio.functions.documents import is_intact
 from mapfolio.operators.pages import BUNDLE, as_pages, current_files, match_pages
-from mapfolio.runtime import checkpointed
+from mapfolio.runtime import checkpointed, concurrently
 from mapfolio.sources.bundles import (
     BUNDLE_KEYS,
     stamped_pages,
@@ -28,13 +28,26 @@ def merge_bundles(pages: DataFrame, root: str, records: str, order: str = "name"
     """Write each perimeter's bundle below ``root`` and return one row per bundle.
 
     The folder ``records`` gets that ``report`` and the list of ``skipped`` files with a reason.
+    Bundles of the last report that have no pages any more are moved to ``withdrawn`` there.
     """
-    report = replace_table(write_bundles(pages, root, order), f"{records}/report")
-    replace_table(report.select(*BUNDLE, F.inline("skipped_files")), f"{records}/skipped")
-    skipped = F.array_size("skipped_files").cast("long").alias("skipped")
-    return report.where(F.isnotnull("page_count")).select(
-        *BUNDLE_KEYS, "files", skipped, "page_count", "content_md5"
+    reports, written = Table(pages.sparkSession, f"{records}/report"), F.isnotnull("page_count")
+    earlier = reports.read_before(None)
+    report = checkpointed(write_bundles(pages, root, order))
+    if earlier is not None:
+        gone = earlier.where(written).join(report.where(written), "bundle_path", "left_anti")
+        _withdraw(gone, root, records)
+    skipped_files = report.select(*BUNDLE, F.inline("skipped_files"))
+    stored, _ = concurrently(
+        pages.sparkSession,
+        lambda: reports.replace(report),
+        lambda: replace_table(skipped_files, f"{records}/skipped"),
     )
+    skipped = F.array_size("skipped_files").cast("long").alias("skipped")
+    return stored.where(written).select(*BUNDLE_KEYS, "files", skipped, "page_count", "content_md5")
+
+
+def _withdraw(bundles: DataFrame, root: str, records: str) -> None:
+    withdraw_bundles(bundles, root, f"{records}/withdrawn/{uuid.uuid4().hex}")
 
 
 def merge_folders(folders: DataFrame, root: str, records: str, order: str = "name") -> DataFrame:
@@ -59,8 +72,7 @@ def refresh_bundles(
     todo = plan.where("open OR action <> 'kept'")
     if not ledger.exists() or not todo.isEmpty():
         ledger.update(todo.select(*keys, "before.*", F.lit(True).alias("open")))
-        withdrawn = todo.where(F.isnull("input"))
-        withdraw_bundles(withdrawn, root, f"{records}/withdrawn/{uuid.uuid4().hex}")
+        _withdraw(todo.where(F.isnull("input")), root, records)
         ledger.update(_carry_out(todo, sightings, qualified(spark, root), order))
 
     outcome = plan.join(ledger.read().select(*keys, "page_count"), keys)

@@ -79,12 +79,12 @@ def with_bounds(df: DataFrame) -> DataFrame:
 
 def with_status(layer: DataFrame, srid: int = G.DEFAULT_SRID) -> DataFrame:
     """Add the box, and ``status``: the first reason why the row cannot be cut, or ``sound``."""
-    vetted = with_fields(_with_coordinate_summary(layer), _status(srid))
+    vetted = with_fields(_with_coordinate_summary(layer.drop("status")), _status(srid))
     return vetted.drop("_xs", "_ys", "_all_numbers")
 
 
 def _with_coordinate_summary(df: DataFrame) -> DataFrame:
-    return reduce(with_fields, _coordinate_steps(), df)
+    return reduce(with_fields, _coordinate_steps(), df.drop(*BOX_COLUMNS))
 
 
 @built_once

@@ -40,19 +40,19 @@ _EDGE = (*RING, "edge_no")
 
 def outline_faults(outlines: DataFrame, key: str) -> DataFrame:
     """One row per invalid outline, with the first of ``FAULTS`` that it has in ``fault``."""
-    rings = _rings(outlines, key)
-    flat = rings.where(F.col("edge_count") < 3).select(key, F.lit("flat_ring").alias("fault"))
-    met = F.when(_same(RING), "self_intersection").when(~F.col("touch"), "crossing_rings")
-    meetings = checkpointed(_meetings(_edges(rings), key))
-    faults = flat.unionByName(meetings.select(key, met.alias("fault")).where(F.isnotnull("fault")))
+    return _examine(outlines, key, for_repair=False)[0]
 
-    # One simple ring is valid as it is; several must also be nested properly.
-    several = outlines.where(G.ring_count("geom") > 1).select(key, "geom")
-    several = checkpointed(several.join(faults, key, "left_anti"))
-    if not several.isEmpty():
-        faults = faults.unionByName(_nesting_faults(several, meetings, key))
-    rank = F.array_position(F.lit(list(FAULTS)), F.col("fault"))
-    return faults.groupBy(key).agg(F.min_by("fault", rank).alias("fault"))
+
+def repair_outlines(outlines: DataFrame, key: str) -> DataFrame:
+    """As :func:`outline_faults`, with a valid ``geom`` for the ground covered, if there is any.
+
+    A polygon covers what an odd number of its rings enclose, so both loops of a twisted ring count
+    and a stray hole becomes an island. Overlapping polygons are united.
+    """
+    faults, depths = _examine(outlines, key, for_repair=True)
+    sense = F.sign("left_depth") - F.sign("right_depth")
+    rebuilt = enclosed_by(depths.withColumn("sense", sense).where(F.col("sense") != 0), [key])
+    return faults.join(rebuilt.where(F.array_size("geom") > 0), key, "left")
 
 
 def tidied(geom: Column) -> Column:
@@ -72,17 +72,28 @@ def tidied(geom: Column) -> Column:
     return F.filter(polygons, lambda rings: F.array_size(rings) > 0)
 
 
-def rebuild_outlines(outlines: DataFrame, key: str) -> DataFrame:
-    """A valid ``geom`` for the ground that each outline covers; no row if it covers none.
+def _examine(outlines: DataFrame, key: str, for_repair: bool) -> tuple[DataFrame, DataFrame]:
+    """The faults, and the depths beside the segments of the outlines that needed a closer look.
 
-    A polygon covers what an odd number of its rings enclose, so both loops of a twisted ring count
-    and a stray hole becomes an island. Overlapping polygons are united.
+    One simple ring is valid as it is, so that look is for outlines with several rings and,
+    ``for_repair``, for those whose edges meet.
     """
-    edges = _edges(_rings(outlines, key))
-    segments = checkpointed(_segments(edges, _meetings(edges, key), key))
-    sense = F.sign("left_depth") - F.sign("right_depth")
-    bounding = _depths(segments, key).withColumn("sense", sense).where(F.col("sense") != 0)
-    return enclosed_by(bounding, [key]).where(F.array_size("geom") > 0)
+    rings = _rings(outlines, key)
+    meetings = checkpointed(_meetings(_edges(rings), key))
+    flat = rings.where(F.col("edge_count") < 3).select(key, F.lit("flat_ring").alias("fault"))
+    met = F.when(_same(RING), "self_intersection").when(~F.col("touch"), "crossing_rings")
+    faults = flat.unionByName(meetings.select(key, met.alias("fault")).where(F.isnotnull("fault")))
+
+    doubtful = outlines.where(G.ring_count("geom") > 1)
+    if for_repair:
+        single = outlines.where(G.ring_count("geom") == 1)
+        doubtful = doubtful.unionByName(single.join(meetings, key, "left_semi"))
+    segments = checkpointed(_segments(_edges(_rings(doubtful, key)), meetings, key))
+    depths = _depths(segments, key)
+    depths = checkpointed(depths) if for_repair else depths
+    faults = faults.unionByName(_nesting_faults(segments, depths, meetings, key))
+    rank = F.array_position(F.lit(list(FAULTS)), F.col("fault"))
+    return faults.groupBy(key).agg(F.min_by("fault", rank).alias("fault")), depths
 
 
 def _rings(outlines: DataFrame, key: str) -> DataFrame:
@@ -192,14 +203,15 @@ def _depths(segments: DataFrame, key: str) -> DataFrame:
     """
     tiling, own, other = _tiling(), Edge.named(), Edge.named("other_")
     x, y, segment = own.box.centre_x, own.box.centre_y, [key, *EDGE_COLUMNS]
-    probes = segments.select(*segment, tiling.row(y).alias("tile_y")).distinct()
+    row = tiling.row(y).alias("tile_y")
+    probes = segments.groupBy(*segment, row).agg(F.sum("sense").alias("sense"))
     itself, level = _same(EDGE_COLUMNS), own.y0 == own.y1
     return (
         _beside(probes, tiling.rows_over(segments, own.box), [key, "tile_y"])
         .where(y.between(*other.box.span("y")) & (itself | other.passes_east_of(x, y)))
-        .groupBy(*segment, "other_polygon_no")
+        .groupBy(*probes.columns, "other_polygon_no")
         .agg((F.count_if(~itself) % 2).alias("ray_side"), (F.count("*") % 2).alias("far_side"))
-        .groupBy(*segment)
+        .groupBy(*probes.columns)
         .agg(
             F.when(level, F.sum("ray_side")).otherwise(F.sum("far_side")).alias("left_depth"),
             F.when(level, F.sum("far_side")).otherwise(F.sum("ray_side")).alias("right_depth"),
@@ -207,24 +219,20 @@ def _depths(segments: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _nesting_faults(outlines: DataFrame, touches: DataFrame, key: str) -> DataFrame:
-    """Faults of outlines whose rings are simple and at most touch.
+def _nesting_faults(
+    segments: DataFrame, depths: DataFrame, meetings: DataFrame, key: str
+) -> DataFrame:
+    """The faults that an outline can have even if its rings are simple and at most touch.
 
     Every segment must have one polygon on the side that its ring claims and none on the other,
     and the segments of a polygon must stitch into one polygon again.
     """
-    segments = checkpointed(_segments(_edges(_rings(outlines, key)), touches, key))
     left, right = F.col("left_depth"), F.col("right_depth")
     fault = F.when(left + right > 1, "overlapping_polygons").otherwise("misplaced_hole")
-    misplaced = (
-        _depths(segments, key)
-        .join(segments, [key, *EDGE_COLUMNS])
-        .where((left + right > 1) | (left - right != F.col("sense")))
-        .select(key, fault.alias("fault"))
-    )
+    misplaced = depths.where((left + right > 1) | (left - right != F.col("sense")))
     split = (
-        enclosed_by(segments.join(touches, key, "left_semi"), [key, "polygon_no"])
+        enclosed_by(segments.join(meetings, key, "left_semi"), [key, "polygon_no"])
         .where(F.array_size("geom") > 1)
         .select(key, F.lit("split_interior").alias("fault"))
     )
-    return misplaced.unionByName(split)
+    return misplaced.select(key, fault.alias("fault")).unionByName(split)

@@ -127,7 +127,8 @@ def stored_band_grid(spark: SparkSession, data_dir: str, target: str | None = No
     target = target or run_folder(spark, "band-grid")
     rows = stage(spark, f"{target}/bands", lambda: _band_table(spark, data_dir))
     sheets = bands.cut_along_bands(sound_communes(spark, data_dir), rows, A4_LANDSCAPE)
-    return grids.write_grid(sheets.select(*GRID_COLUMNS), target).select("gid", *SHEET_COLUMNS)
+    stored = grids.write_grid(sheets.select(*GRID_COLUMNS), target, A4_LANDSCAPE)
+    return stored.select("gid", *SHEET_COLUMNS)
 
 
 def row_strips(spark: SparkSession, data_dir: str) -> DataFrame:

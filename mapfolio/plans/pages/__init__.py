@@ -38,6 +38,11 @@ def atlas_end_to_end(spark: SparkSession, data_dir: str, target: str | None = No
     return make_atlas(communes, "commune_code", "commune_name", target)
 
 
+def folder_perimeters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the perimeters that each export folder has pages for."""
+    return pages.page_perimeters(pages.as_pages(_log(spark, data_dir), _folders(spark, data_dir)))
+
+
 def bundle_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plan the merge from file names alone: each bundle's name and its pages in order."""
     return pages.bundle_manifest(_pages(spark, data_dir))

@@ -137,16 +137,21 @@ class Table(Output):
         super().__init__(spark, path)
         self.keys = list(keys)
 
-    def replace(self, rows: DataFrame) -> DataFrame:
+    def replace(self, rows: DataFrame, settings: dict | None = None) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored."""
-        return self.spark.read.schema(rows.schema).parquet(self._write(rows, None, full=True))
+        folder = self._write(rows, None, True, settings or {})
+        return self.spark.read.schema(rows.schema).parquet(folder)
+
+    def settings(self) -> dict:
+        """What the rows were made with, as given to :meth:`replace`. Updates keep it."""
+        return self.note(self.current())["settings"]
 
     def update(self, rows: DataFrame, number: int | None = None) -> None:
         """Add ``rows`` in place of the stored rows with the same keys; without keys, just add."""
         live = self.revisions()
         if rewrite := len(live) > UPDATES_BEFORE_REWRITE:
             rows = _overlaid([self.read(), checkpointed(rows)], self.keys)
-        self._write(rows, number, full=rewrite or not live)
+        self._write(rows, number, rewrite or not live, self.settings() if live else {})
 
     def read(self) -> DataFrame:
         if (rows := self.read_before(None)) is None:
@@ -161,8 +166,8 @@ class Table(Output):
         reader = self.spark.read.schema(StructType.fromJson(note["schema"]))
         return _overlaid([reader.parquet(revision.path) for revision in live], note["keys"])
 
-    def _write(self, rows: DataFrame, number: int | None, full: bool) -> str:
-        note = {"keys": self.keys, "schema": rows.schema.jsonValue()}
+    def _write(self, rows: DataFrame, number: int | None, full: bool, settings: dict) -> str:
+        note = {"keys": self.keys, "settings": settings, "schema": rows.schema.jsonValue()}
         return self.publish(rows.write.parquet, number, full, note)
 
 

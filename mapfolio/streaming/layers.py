@@ -66,7 +66,7 @@ def keep_grid(
     def apply(batch: DataFrame, _: int) -> None:
         concurrently(
             spark,
-            lambda: refresh_grid(batch, target, layout, srid),
+            lambda: refresh_grid(batch, target),
             lambda: quarantine_changes(batch, target, srid),
         )
 

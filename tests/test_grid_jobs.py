@@ -4,13 +4,15 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from mapfolio import A4_LANDSCAPE
 from mapfolio.cli import PLANS, main
 from mapfolio.jobs import atlas, grids, national
+from mapfolio.operators.groups import with_measures
 from mapfolio.operators.perimeters import select_perimeters
 from mapfolio.sources.store import Table
-from tests.support.inputs import block, layer_of, table
+from tests.support.inputs import block, change, layer_of, table
 from tests.support.pdf import read_pdf
 
 # Communes of 1, 2, 15 and 1 sheets, and one that cannot be cut.
@@ -43,6 +45,15 @@ def test_the_grid_command_stores_sheets_in_order_and_replaces_them(spark, layer,
     assert stored.collect() == [(1, "b", 1, 2154), (2, "b", 2, 2154)]
 
 
+def test_a_refresh_keeps_the_layout_of_a_grid_cut_from_a_derived_layer(spark, layer, target):
+    derived = with_measures(layer.where("commune_code = 'c'")).withColumn("status", F.lit("draft"))
+    grids.store_grid(derived, "commune_code", target, A4_LANDSCAPE.at_scale(50_000))
+    added = change(1, "e", "upsert", 1, geom=OUTLINES["c"])
+    grids.refresh_grid(table(spark, "commune_changes", [added]), target)
+    stored = grids.read_grid(spark, target).select("gid", "perimeter_id", "num")
+    assert sorted(stored.collect()) == [(1, "c", 1), (2, "e", 1)]
+
+
 def test_every_plan_is_listed_with_its_purpose(capsys):
     main(["plans"])
     assert len(capsys.readouterr().out.splitlines()) == len(PLANS) > 70
