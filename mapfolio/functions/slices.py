@@ -16,7 +16,7 @@ from mapfolio.functions.bands import Bands, is_oversize
 from mapfolio.functions.boxes import BOX_COLUMNS, Box
 from mapfolio.functions.reuse import column_or_name
 from mapfolio.kernels.arrays import Outlines, blocks, list_starts
-from mapfolio.kernels.slicing import slice_outlines
+from mapfolio.kernels.slicing import ON_LINE_M, slice_outlines
 from mapfolio.layout import GroundMeasures
 
 PART = StructType([StructField(name, DoubleType()) for name in (*BOX_COLUMNS, "area_m2")])
@@ -70,7 +70,7 @@ def sheet_count(geom: Column, box: Box, layout: GroundMeasures) -> Column:
         columns = Bands.columns(Box.of(strip_box), layout)
 
         def has_area(column: Column) -> Column:
-            west, east = columns.edge(column - 1), columns.edge(column)
+            west, east = columns.edge(column - 1) + ON_LINE_M, columns.edge(column) - ON_LINE_M
             return F.exists(parts, lambda part: (part["xmin"] < east) & (part["xmax"] > west))
 
         return F.array_size(F.filter(columns.numbers(), has_area))

@@ -21,45 +21,48 @@ from mapfolio.kernels.arrays import (
 )
 from mapfolio.kernels.rings import Edges, directed_edges, stitch
 
+# A corner this close to a line lies on it. Decimal coordinates miss a line that they should hit by
+# a rounding error, which would otherwise give a sheet to a sliver of nanometres.
+ON_LINE_M = 1e-8
+
 
 def slice_outlines(geoms: pa.Array, cuts: pa.Array, axis: str, with_outlines: bool) -> pa.Array:
     """For each row, what lies between each two consecutive ``cuts``, the lines included.
 
-    Lines are numbered through the whole batch, and a band goes by the number of its lower line.
+    Lines are ``row + i * height``. They are numbered through the whole batch, and a band goes by
+    the number of its lower line.
     """
     # A quarter turn, which is exact, makes lines of constant x horizontal.
-    turn = 1j if axis == "x" else 1
+    turn, turn_back = (1j, -1j) if axis == "x" else (1, 1)
     outlines = Outlines.from_arrow(geoms)
     edges = directed_edges(outlines._replace(points=outlines.points * turn))
     cut_starts = list_starts(cuts)
     lines = paired(owners(cut_starts), cuts.flatten().to_numpy())
-    # The last line of a row starts no band; "band" -1 and the gaps between rows fall on these.
+    # The last line of a row starts no band; whatever lies outside a row's lines falls on these.
     is_band = np.diff(lines.real, append=-1) == 0
     place, band_count = np.cumsum(is_band) - 1, np.count_nonzero(is_band)
 
-    low, high = lines.imag[cut_starts[edges.owner]], lines.imag[cut_starts[edges.owner + 1] - 1]
-    heights = edges.start.imag, edges.end.imag
-    within = (np.maximum(*heights) >= low) & (np.minimum(*heights) <= high)
-    inside, corners, along = _deal_edges(edges if within.all() else edges.take(within), lines)
+    inside, corners, along = _deal_edges(_between_outer_lines(edges, lines, cut_starts), lines)
     inside = inside.take(is_band[inside.owner])
     seams = _seams(inside, lines.imag)
     closed = Edges(*map(np.concatenate, zip(inside, seams)))
     pieces = stitch(closed._replace(owner=place[closed.owner]), band_count)
-    pieces = pieces._replace(points=pieces.points * np.conj(turn))
+    pieces = pieces._replace(points=pieces.points * turn_back)
 
-    def per_band(contacts: Edges, points_each: int) -> pa.Array:
+    def per_band(contacts: Edges, as_lines: bool) -> pa.Array:
         kept = np.flatnonzero(is_band[contacts.owner])
         band, start, end, _ = contacts.take(kept[np.argsort(contacts.owner[kept], kind="stable")])
-        points = point_array(np.column_stack([start, end][:points_each]).ravel() * np.conj(turn))
-        items = points if points_each == 1 else nested(points, 2 * np.arange(len(band) + 1))
-        return nested(items, offsets(np.bincount(place[band], minlength=band_count)))
+        points = np.column_stack([start, end]).ravel() if as_lines else start
+        line_starts = [2 * np.arange(len(band) + 1)] if as_lines else []
+        band_starts = offsets(np.bincount(place[band], minlength=band_count))
+        return nested(point_array(points * turn_back), *line_starts, band_starts)
 
     polygons = pieces.to_arrow()
     shape = pa.StructArray.from_arrays(
         [
             polygons if with_outlines else pa.nulls(band_count, polygons.type),
-            per_band(along, 2),
-            per_band(_lone_corners(corners, [inside, seams, along], lines.imag), 1),
+            per_band(along, as_lines=True),
+            per_band(_lone_corners(corners, [inside, seams, along], lines.imag), as_lines=False),
         ],
         ["polygons", "lines", "points"],
     )
@@ -67,16 +70,27 @@ def slice_outlines(geoms: pa.Array, cuts: pa.Array, axis: str, with_outlines: bo
     return nested(slices, offsets(np.maximum(np.diff(cut_starts) - 1, 0)))
 
 
-def _deal_edges(edges: Edges, lines: np.ndarray) -> tuple[Edges, Edges, Edges]:
-    """By band: the stretches of edges in it, corners on its lines, and edges that only skirt it."""
-    row, start, end, head = edges
+def _between_outer_lines(edges: Edges, lines: np.ndarray, cut_starts: np.ndarray) -> Edges:
+    low, high = lines.imag[cut_starts[edges.owner]], lines.imag[cut_starts[edges.owner + 1] - 1]
+    heights = edges.start.imag, edges.end.imag
+    within = (np.maximum(*heights) + ON_LINE_M >= low) & (np.minimum(*heights) - ON_LINE_M <= high)
+    return edges if within.all() else edges.take(within)
+
+
+def _locate(row: np.ndarray, points: np.ndarray, lines: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The points, moved onto lines that they all but touch, and the band below and above each."""
+    above = np.searchsorted(lines, paired(row, points.imag + ON_LINE_M), "right") - 1
+    nearest = lines[above]
+    on_line = (above >= 0) & (nearest.real == row) & (nearest.imag >= points.imag - ON_LINE_M)
+    return paired(points.real, np.where(on_line, nearest.imag, points.imag)), above - on_line, above
 
-    def bands_at(points):
-        spot = paired(row, points.imag)
-        above = np.searchsorted(lines, spot, "right") - 1
-        return above - (lines[above] == spot), above
 
-    (below, above), (end_below, end_above) = bands_at(start), bands_at(end)
+def _deal_edges(edges: Edges, lines: np.ndarray) -> tuple[Edges, Edges, Edges]:
+    """By band: the stretches of edges in it, corners on its lines, and edges that only skirt it."""
+    start, below, above = _locate(edges.owner, edges.start, lines)
+    end, end_below, end_above = _locate(edges.owner, edges.end, lines)
+    head = edges.head
+    # A level edge on a line belongs to the band on its left, where its area lies.
     flat = start.imag == end.imag
     rising = np.where(flat, end.real > start.real, end.imag > start.imag)
     first = np.where(rising, above, below)
@@ -84,6 +98,7 @@ def _deal_edges(edges: Edges, lines: np.ndarray) -> tuple[Edges, Edges, Edges]:
     on_line = below != above
     dealt = Edges(first, start, end, head | on_line).take(owners(offsets(counts)))
 
+    # Each edge now stands once per band; its copies are shortened to meet on the lines between.
     crossing = np.flatnonzero(counts > 1)
     edge = np.repeat(crossing, counts[crossing] - 1)
     step = ranges(np.ones_like(crossing), counts[crossing] - 1)
@@ -97,7 +112,7 @@ def _deal_edges(edges: Edges, lines: np.ndarray) -> tuple[Edges, Edges, Edges]:
     dealt.head[at] = True
 
     sides = (Edges(band, start, start, head).take(on_line) for band in (below, above))
-    along = edges._replace(owner=np.where(rising, below, above)).take(flat & on_line)
+    along = Edges(np.where(rising, below, above), start, end, head).take(flat & on_line)
     return dealt, Edges(*map(np.concatenate, zip(*sides))), along
 
 

@@ -136,7 +136,8 @@ def relabel(df: DataFrame, column: str, renamings: Sequence[DataFrame]) -> DataF
 
     def follow(rows: DataFrame, label: str, renaming: DataFrame) -> DataFrame:
         moves = renaming.select(F.col("old").alias(label), F.col("new").alias("_new"))
-        moved = salted_join(rows, moves, [label], "left")
+        # Renamings come out of task functions, whose output size Spark cannot estimate.
+        moved = salted_join(rows, moves.hint("merge"), [label], "left")
         return moved.withColumn(label, F.coalesce("_new", label)).drop("_new")
 
     *earlier, chained = (renaming.where("old <> new") for renaming in renamings)

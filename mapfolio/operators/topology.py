@@ -191,7 +191,7 @@ def _segments(edges: DataFrame, meetings: DataFrame, key: str) -> DataFrame:
 
     between = F.sort_array(F.transform(F.coalesce("stops", F.array()), by_distance))["at"]
     path = F.concat(F.array(G.point(*own[:2])), between, F.array(G.point(*own[2:])))
-    divided = edges.join(inner, [key, *_EDGE], "left")
+    divided = edges.join(inner.hint("merge"), [key, *_EDGE], "left")
     return undirected_edges(divided.select(key, "tile", "polygon_no", "sense", path.alias("ring")))
 
 

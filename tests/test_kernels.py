@@ -49,6 +49,20 @@ def test_slices_are_valid_and_keep_the_area(jts, radii, offset, upright):
     assert total == pytest.approx(measures(geom)["area_m2"], rel=1e-9)
 
 
+@pytest.mark.parametrize("towards", [-math.inf, math.inf])
+def test_corners_that_miss_a_line_by_rounding_leave_no_slivers(jts, towards):
+    def sliced(lines: list[float]) -> list:
+        bands = slice_outlines(outlines, pa.array([lines] * len(outlines)), "y", True).flatten()
+        return [plain(band["shape"]["polygons"]) for band in bands.to_pylist()]
+
+    mosaic = batch(list(mosaics(jts, 60, seed=14).values())[::2])
+    outlines = mosaic._replace(points=mosaic.points * 33.3 + (700000.1 + 6600000.3j)).to_arrow()
+    exact = [step * 33.3 + 6600000.3 for step in range(0, 12, 2)]
+    pieces = sliced([math.nextafter(line, towards) for line in exact])
+    assert list(map(len, pieces)) == list(map(len, sliced(exact)))
+    assert all(map(jts.is_valid, pieces))
+
+
 def test_thinning_is_within_tolerance_and_near_the_fewest_points():
     dice = random.Random(4)
     geoms = [[[block(0, 0, 30, 20)]], [[block(0, 0, 5000, 10)], [block(0, 50, 900, 990)]]]
