@@ -27,6 +27,7 @@ PLANS: dict[str, Callable[..., DataFrame]] = {
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command and show the first rows of its result."""
     options = _parser().parse_args(argv)
     if options.command == "plans":
         print(*(f"{name}: {plan.__doc__}" for name, plan in PLANS.items()), sep="\n")

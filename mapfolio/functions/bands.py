@@ -10,6 +10,7 @@ from mapfolio.layout import GroundMeasures
 
 
 def is_wide(box: Box, layout: GroundMeasures) -> Column:
+    """Whether a box is too wide for one sheet."""
     return box.width > layout.ground_width
 
 

@@ -17,6 +17,8 @@ def is_finite(value: Column) -> Column:
 
 
 class Box(NamedTuple):
+    """Four bounds in metres. All tests on it include the edges."""
+
     xmin: Column
     ymin: Column
     xmax: Column
@@ -76,6 +78,15 @@ class Box(NamedTuple):
         xmin, ymin, xmax, ymax = map(is_finite, self)
         return xmin & ymin & xmax & ymax
 
+    @property
+    def curve_position(self) -> Column:
+        """The centre's place on a Z-order curve, a sort key that keeps nearby boxes together."""
+
+        def spread_bits(metres: Column) -> Column:
+            return F.conv(F.bin(F.pmod(F.floor(metres), F.lit(1 << 30))), 4, 10).cast("long")
+
+        return spread_bits(self.centre_x) + 2 * spread_bits(self.centre_y)
+
     def span(self, axis: str) -> tuple[Column, Column]:
         """The lower and upper bound on the axis ``"x"`` or ``"y"``."""
         return (self.xmin, self.xmax) if axis == "x" else (self.ymin, self.ymax)

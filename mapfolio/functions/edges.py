@@ -25,6 +25,8 @@ def clamp(value: Column, low, high) -> Column:
 
 
 class Edge(NamedTuple):
+    """A straight line from ``(x0, y0)`` to ``(x1, y1)``."""
+
     x0: Column
     y0: Column
     x1: Column

@@ -50,6 +50,7 @@ def polygon(shell: Column, *holes: Column) -> Column:
 
 
 def multi(*polygons: Column) -> Column:
+    """A multipolygon of these polygons."""
     return F.array(*polygons)
 
 
@@ -61,14 +62,17 @@ def rectangle(box: Box) -> Column:
 
 
 def map_rings(geom: Column, change: Callable[[Column], Column]) -> Column:
+    """A multipolygon with ``change`` applied to each ring."""
     return F.transform(geom, lambda rings: F.transform(rings, lambda ring: change(ring)))
 
 
 def map_points(geom: Column, change: Callable[[Column], Column]) -> Column:
+    """A multipolygon with ``change`` applied to each point."""
     return map_rings(geom, lambda ring: F.transform(ring, lambda corner: change(corner)))
 
 
 def translate(geom: Column, dx, dy) -> Column:
+    """A multipolygon moved ``dx`` metres east and ``dy`` north."""
     return map_points(geom, lambda corner: point(corner["x"] + dx, corner["y"] + dy))
 
 
@@ -118,6 +122,7 @@ def polygon_area(rings: Column) -> Column:
 
 @column_or_name
 def area(geom: Column) -> Column:
+    """Square metres without the holes, whichever way the rings run."""
     return total(geom, polygon_area)
 
 
@@ -147,10 +152,12 @@ def without_repeats(ring: Column) -> Column:
 
 
 def as_shape(geom: Column) -> Column:
+    """A multipolygon as a shape without lines or points."""
     return F.struct(geom, F.array(), F.array()).cast(SHAPE)
 
 
 def extract_polygons(shape: Column) -> Column:
+    """The parts of a shape that have area, as a multipolygon."""
     return shape["polygons"]
 
 

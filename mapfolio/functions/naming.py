@@ -28,6 +28,7 @@ def bundle_name(perimeter_id: Column, theme: Column | str) -> Column:
 
 
 def bundle_path(folder: Column, perimeter_id: Column, theme: Column | str) -> Column:
+    """``<folder>/output/<id><theme>.pdf``."""
     return F.concat(folder, F.lit(f"/{BUNDLE_FOLDER}/"), bundle_name(perimeter_id, theme))
 
 

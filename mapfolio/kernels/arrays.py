@@ -64,6 +64,7 @@ def nested(values: pa.Array, *levels: np.ndarray) -> pa.Array:
 
 
 def point_array(points: np.ndarray) -> pa.Array:
+    """Points as structs. Adding zero turns the -0.0 that a quarter turn can leave into 0.0."""
     return pa.StructArray.from_arrays([points.real + 0.0, points.imag + 0.0], ["x", "y"])
 
 

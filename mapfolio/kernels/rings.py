@@ -19,6 +19,8 @@ from mapfolio.kernels.arrays import (
 )
 
 PAIRS_PER_BLOCK = 500_000
+# The width of a search column, in mean edge lengths.
+EDGES_PER_COLUMN = 8
 
 
 class Edges(NamedTuple):
@@ -52,20 +54,9 @@ def directed_edges(outlines: Outlines) -> Edges:
 
 def break_at_touches(edges: Edges, suspects: np.ndarray) -> Edges:
     """Start a new chain wherever a corner of one suspect edge lies on another of its owner."""
-    owner, start, end, _ = edges.take(suspects)
-    heights = paired(owner, start.imag)
-    by_height = np.argsort(heights)
-    heights = heights[by_height]
-    first = np.searchsorted(heights, paired(owner, np.minimum(start.imag, end.imag)))
-    stop = np.searchsorted(heights, paired(owner, np.maximum(start.imag, end.imag)), "right")
-    level, found = stop - first, []
-    for block in blocks(level, PAIRS_PER_BLOCK):
-        edge = np.repeat(np.arange(block.start, block.stop), level[block])
-        corner = by_height[ranges(first[block], level[block])]
-        back, ahead = start[edge] - start[corner], end[edge] - start[corner]
-        on = (cross(back, ahead) == 0) & (dot(back, ahead) <= 0) & (ahead != 0) & (edge != corner)
-        found.append(suspects[np.stack([edge[on], corner[on]])])
-    edge, corner = np.concatenate(found, axis=1)
+    if not len(suspects):
+        return edges
+    edge, corner = suspects[_touches(edges.take(suspects))]
     if not len(edge):
         return edges
 
@@ -82,6 +73,29 @@ def break_at_touches(edges: Edges, suspects: np.ndarray) -> Edges:
     return broken.take(broken.start != broken.end)
 
 
+def _touches(edges: Edges) -> np.ndarray:
+    """Each edge with each other edge that starts on it, found by column and then by height."""
+    owner, start, end, _ = edges
+    column_width = EDGES_PER_COLUMN * np.abs(end - start).mean()
+    columns = ((np.stack([start.real, end.real]) - start.real.min()) // column_width).astype(int)
+    columns += owner * (columns.max() + 1)
+    spots = paired(columns[0], start.imag)
+    by_spot = np.argsort(spots)
+    spans = np.ptp(columns, axis=0) + 1
+    passing, column = owners(offsets(spans)), ranges(columns.min(axis=0), spans)
+    low, high = np.sort([start.imag, end.imag], axis=0)[:, passing]
+    first = np.searchsorted(spots[by_spot], paired(column, low))
+    counts = np.searchsorted(spots[by_spot], paired(column, high), "right") - first
+    found = []
+    for block in blocks(counts, PAIRS_PER_BLOCK):
+        edge = np.repeat(passing[block], counts[block])
+        corner = by_spot[ranges(first[block], counts[block])]
+        back, ahead = start[edge] - start[corner], end[edge] - start[corner]
+        on = (cross(back, ahead) == 0) & (dot(back, ahead) <= 0) & (ahead != 0) & (edge != corner)
+        found.append(np.stack([edge[on], corner[on]]))
+    return np.concatenate(found, axis=1)
+
+
 def stitch(edges: Edges, owner_count: int) -> Outlines:
     """One multipolygon per owner, with simple rings and one polygon per connected interior.
 

@@ -1,46 +1,50 @@
 """Save pages by merging sheets of a perimeter that fit on one page together.
 
-The rule is greedy: merge the pair with the smallest joint box, ties to the lowest ids, and repeat.
-A merge never brings a group closer to a third one, so two groups that are each other's best
-partner will merge sooner or later, and all such pairs can merge at once with the same result.
+The rule is greedy: of all *offers*, the pairs of groups that fit together, take the one with the
+smallest joint box, ties to the lowest ids, and repeat. A merge never improves an offer, so an offer
+that is the best of both its groups can be taken at once, whatever happens elsewhere.
+
+A task therefore works off one batch of offers. That is a whole perimeter as a rule. A large one is
+divided by place, a group pauses where an offer in another batch might come first, and what is left
+goes to another pass.
 """
 
-from functools import reduce
+import heapq
+from collections import defaultdict
+from itertools import pairwise
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mapfolio.functions.bands import is_oversize
 from mapfolio.functions.boxes import BOX_COLUMNS, Box
-from mapfolio.kernels.arrays import list_starts, nested
+from mapfolio.kernels.arrays import list_starts
 from mapfolio.layout import Layout
 from mapfolio.operators.frames import nearby_boxes
-from mapfolio.operators.numbering import numbered_within
+from mapfolio.operators.numbering import numbered_in_order, numbered_within
 from mapfolio.operators.sheets import with_sheet_box
 from mapfolio.operators.skew import relabel, salted_join, split_crowded
 from mapfolio.runtime import checkpointed, group_rows
 
-# A perimeter with at most this many groups is finished within one task.
-GROUPS_PER_TASK = 512
+_RANK = ("area", "gid", "other_gid")
+_BOXES = (*BOX_COLUMNS, *(f"other_{name}" for name in BOX_COLUMNS))
 
 
 def absorb_sheets(grid: DataFrame, layout: Layout) -> DataFrame:
     """Each sheet with its final group: the lowest gid, the size, the new number and the box."""
-    sheets = with_sheet_box(grid).select("gid", "perimeter_id", *BOX_COLUMNS)
-    groups = sheets = checkpointed(sheets)
-    limit, renamings, finished = min(GROUPS_PER_TASK, group_rows(grid.sparkSession)), [], []
+    sheets = checkpointed(with_sheet_box(grid).select("gid", "perimeter_id", *BOX_COLUMNS))
+    members, groups = _merge_copies(sheets, layout)
+    batch_size, renamings = group_rows(grid.sparkSession), []
     while groups is not None:
-        small, groups = split_crowded(groups, ["perimeter_id"], limit)
-        finished.append(small)
-        if groups is not None:
-            merge = _merge_best_pairs if renamings else _merge_copies
-            groups, renamed = merge(groups, layout)
-            renamings.append(renamed)
-    renamings.append(_finish_in_tasks(reduce(DataFrame.unionByName, finished), layout))
-
-    members = sheets.withColumn("group_gid", F.col("gid"))
+        offers = checkpointed(_offers(groups, layout))
+        small, large = split_crowded(offers, ["perimeter_id"], batch_size)
+        batched = small.withColumns({"batch": F.lit(0), "pauses": F.lit(None).cast("long")})
+        if large is not None:
+            batched = batched.unionByName(_divided(large, batch_size))
+        renamings.append(checkpointed(_merges(batched, layout)))
+        groups = None if large is None else _remaining_groups(large, renamings[-1])
+
     members = checkpointed(relabel(members, "group_gid", renamings))
     final = members.groupBy("perimeter_id", "group_gid").agg(
         F.count("*").alias("group_size"), *Box.named().over_group().aliased()
@@ -51,64 +55,98 @@ def absorb_sheets(grid: DataFrame, layout: Layout) -> DataFrame:
     )
 
 
-def _merge_copies(groups: DataFrame, layout: Layout) -> tuple[DataFrame, DataFrame]:
-    """Merge equal boxes in one go; pair by pair, a stack of copies would take a pass for each."""
+def _merge_copies(sheets: DataFrame, layout: Layout) -> tuple[DataFrame, DataFrame]:
+    """The sheets with a first ``group_gid``, and those groups: equal boxes merge in any case."""
     stack = ["perimeter_id", *BOX_COLUMNS]
-    fitting = groups.where(~is_oversize(Box.named(), layout))
-    merged = checkpointed(fitting.groupBy(*stack).agg(F.min("gid").alias("gid")))
-    renamed = salted_join(fitting, merged.withColumnRenamed("gid", "new"), stack)
-    return merged, renamed.select(F.col("gid").alias("old"), "new")
-
-
-def _merge_best_pairs(groups: DataFrame, layout: Layout) -> tuple[DataFrame, DataFrame]:
-    """One pass over large perimeters. Groups without any partner are final and drop out."""
-    joint, gid, partner = Box.named().joined(Box.named("other_")), F.col("gid"), F.col("partner")
-    choices = checkpointed(
-        nearby_boxes(groups, layout)
-        .where((gid != F.col("other_gid")) & ~is_oversize(joint, layout))
-        .groupBy("gid", "perimeter_id", *BOX_COLUMNS)
-        .agg(F.min(F.struct(joint.area, "other_gid"))["other_gid"].alias("partner"))
+    fitting = sheets.where(~is_oversize(Box.named(), layout))
+    groups = checkpointed(fitting.groupBy(*stack).agg(F.min("gid").alias("gid")))
+    members = salted_join(sheets, groups.withColumnRenamed("gid", "group_gid"), stack, "left")
+    return members.withColumn("group_gid", F.coalesce("group_gid", "gid")), groups
+
+
+def _offers(groups: DataFrame, layout: Layout) -> DataFrame:
+    joint = Box.named().joined(Box.named("other_"))
+    allowed = (F.col("gid") < F.col("other_gid")) & ~is_oversize(joint, layout)
+    return nearby_boxes(groups, layout).where(allowed).withColumn("area", joint.area)
+
+
+def _divided(offers: DataFrame, batch_size: int) -> DataFrame:
+    """Offers in batches, plus each group's best offer elsewhere, at which it ``pauses``."""
+    ranked = numbered_in_order(offers.orderBy("perimeter_id", Box.named().curve_position), "batch")
+    batched = ranked.withColumn("batch", F.ceil(F.col("batch") / batch_size))
+    best = (
+        batched.withColumn("pauses", F.explode(F.array("gid", "other_gid")))
+        .groupBy("perimeter_id", "batch", "pauses")
+        .agg(F.min(F.struct(*_RANK)).alias("best"))
+    )
+    batches = Window.partitionBy("pauses").orderBy("best")
+    runner_up = F.when(F.row_number().over(batches) == 1, F.lead("best").over(batches))
+    elsewhere = best.withColumn("best", runner_up.otherwise(F.first("best").over(batches)))
+    pauses = elsewhere.where(F.isnotnull("best")).select("*", "best.*").drop("best")
+    return batched.unionByName(pauses, allowMissingColumns=True)
+
+
+def _remaining_groups(offers: DataFrame, renaming: DataFrame) -> DataFrame:
+    """The groups after a pass. One that had no offer will never get one, and drops out."""
+    first, second = (
+        F.struct(F.col(f"{prefix}gid").alias("gid"), *Box.named(prefix).aliased())
+        for prefix in ("", "other_")
     )
-    chosen_by = choices.select(partner.alias("gid"), gid.alias("partner"), gid.alias("mutual"))
-    paired = choices.join(chosen_by, ["gid", "partner"], "left")
-    paired = paired.withColumn("new", F.least("gid", "mutual"))
-    merged = paired.groupBy("perimeter_id", F.col("new").alias("gid"))
-    merged = checkpointed(merged.agg(*Box.named().over_group().aliased()))
-    return merged, paired.select(gid.alias("old"), "new")
-
-
-def _finish_in_tasks(groups: DataFrame, layout: Layout) -> DataFrame:
-    """The final id of each group, for perimeters whose groups are known to be few."""
-    page = np.array([layout.ground_width, layout.ground_height])
-
-    @F.arrow_udf("array<bigint>")
-    def final_ids(perimeters: pa.Array) -> pa.Array:
-        gids, *bounds = (field.to_numpy() for field in perimeters.flatten().flatten())
-        boxes, starts = np.column_stack(bounds), list_starts(perimeters)
-        leaders = [a + _leaders(boxes[a:b], page) for a, b in zip(starts, starts[1:])]
-        return nested(pa.array(gids[np.concatenate(leaders)]), starts)
-
-    listed = F.sort_array(F.collect_list(F.struct("gid", *BOX_COLUMNS))).alias("groups")
-    several = groups.groupBy("perimeter_id").agg(listed).where(F.array_size("groups") > 1)
-    ids = F.arrays_zip(F.col("groups.gid").alias("old"), final_ids("groups").alias("new"))
-    return several.select(F.inline(ids))
-
-
-def _leaders(boxes: np.ndarray, page: np.ndarray) -> np.ndarray:
-    """For boxes in the order of their ids, the position of the first box of the final group."""
-    low, high = boxes[:, :2].copy(), boxes[:, 2:].copy()
-    leader, active = np.arange(len(boxes)), np.arange(len(boxes))
-    while len(active) > 1:
-        lows, highs, index = low[active], high[active], np.arange(len(active))
-        size = np.maximum(highs[:, None], highs) - np.minimum(lows[:, None], lows)
-        area = np.where((size <= page).all(axis=2), size[..., 0] * size[..., 1], np.inf)
-        area[index, index] = np.inf
-        partner = area.argmin(axis=1)
-        matched = area[index, partner] < np.inf
-        absorbed = matched & (partner[partner] == index) & (partner < index)
-        for gone, kept in zip(active[absorbed], active[partner[absorbed]]):
-            low[kept] = np.minimum(low[kept], low[gone])
-            high[kept] = np.maximum(high[kept], high[gone])
-            leader[leader == gone] = kept
-        active = active[matched & ~absorbed]
-    return leader
+    before = offers.select("perimeter_id", F.inline(F.array(first, second))).distinct()
+    after = relabel(before, "gid", [renaming]).groupBy("perimeter_id", "gid")
+    return checkpointed(after.agg(*Box.named().over_group().aliased()))
+
+
+def _merges(batched: DataFrame, layout: Layout) -> DataFrame:
+    """The ``old`` and ``new`` id of each group that is absorbed within its batch."""
+    page = layout.ground_width, layout.ground_height
+
+    @F.arrow_udf("array<struct<old: bigint, new: bigint>>")
+    def take_offers(batches: pa.Array) -> pa.Array:
+        rows = list(zip(*(field.to_pylist() for field in batches.flatten().flatten())))
+        merges = [_take_in_order(rows[a:b], *page) for a, b in pairwise(list_starts(batches))]
+        return pa.array(merges, pa.list_(pa.struct({"old": pa.int64(), "new": pa.int64()})))
+
+    listed = F.collect_list(F.struct(*_RANK, "pauses", *_BOXES)).alias("offers")
+    batches = batched.groupBy("perimeter_id", "batch").agg(listed)
+    return batches.select(F.inline(take_offers("offers")))
+
+
+def _take_in_order(rows: list[tuple], width: float, height: float) -> list[tuple[int, int]]:
+    boxes, partners, absorbed_by, paused, queue = {}, defaultdict(set), {}, set(), []
+    for area, a, b, pauses, *bounds in rows:
+        heapq.heappush(queue, (area, a, b, () if pauses is None else (pauses,)))
+        if pauses is None:
+            boxes[a], boxes[b] = bounds[:4], bounds[4:]
+            partners[a].add(b)
+            partners[b].add(a)
+
+    def current(group: int) -> int:
+        while group in absorbed_by:
+            absorbed_by[group] = absorbed_by.get(absorbed_by[group], absorbed_by[group])
+            group = absorbed_by[group]
+        return group
+
+    def joint_box(a: int, b: int) -> tuple[float, ...]:
+        return *map(min, boxes[a][:2], boxes[b][:2]), *map(max, boxes[a][2:], boxes[b][2:])
+
+    def joint_area(a: int, b: int) -> float | None:
+        west, south, east, north = joint_box(a, b)
+        fits = east - west <= width and north - south <= height
+        return (east - west) * (north - south) if fits else None
+
+    while queue:
+        area, a, b, pausing = heapq.heappop(queue)
+        if pausing:
+            paused.update(map(current, pausing))
+        elif a in absorbed_by or b in absorbed_by or joint_area(a, b) != area:
+            continue
+        elif a in paused or b in paused:
+            paused.update((a, b))
+        else:
+            boxes[a], absorbed_by[b] = joint_box(a, b), a
+            near = set(map(current, partners[a] | partners.pop(b))) - {a}
+            partners[a] = {other for other in near if joint_area(a, other) is not None}
+            for other in partners[a]:
+                heapq.heappush(queue, (joint_area(a, other), min(a, other), max(a, other), ()))
+    return [(group, current(group)) for group in absorbed_by]

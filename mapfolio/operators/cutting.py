@@ -96,6 +96,7 @@ def keep_polygons(cells: DataFrame) -> DataFrame:
 
 
 def drop_empty(pieces: DataFrame) -> DataFrame:
+    """Remove cells that lie in a hole or between islands, or that the outline only touches."""
     return pieces.where(F.col("polygons") > 0)
 
 
@@ -120,6 +121,7 @@ def number_sheets(pieces: DataFrame) -> DataFrame:
 
 
 def sort_grid(sheets: DataFrame) -> DataFrame:
+    """Sheets by perimeter, then from south to north and from west to east."""
     return sheets.orderBy("perimeter_id", *SHEET_ORDER)
 
 

@@ -19,6 +19,7 @@ def distinct_records(deliveries: DataFrame) -> DataFrame:
 
 
 def with_decoded(records: DataFrame) -> DataFrame:
+    """Add the fields that ``decoded`` finds in each payload."""
     return with_fields(records, decoded(F.col("payload_format"), F.col("payload")))
 
 

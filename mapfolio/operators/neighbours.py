@@ -113,7 +113,7 @@ def tints(perimeters: DataFrame, batch_size: int = TINT_BATCH) -> DataFrame:
     arcs = both_ways(shared_borders(perimeters)).select(
         "a.perimeter_id", F.col("b.perimeter_id").alias("neighbour")
     )
-    nodes = perimeters.select("perimeter_id", _curve_position(Box.named()).alias("position"))
+    nodes = perimeters.select("perimeter_id", Box.named().curve_position.alias("position"))
     arcs, nodes = concurrently(
         perimeters.sparkSession, lambda: checkpointed(arcs), lambda: checkpointed(nodes)
     )
@@ -132,15 +132,6 @@ def tints(perimeters: DataFrame, batch_size: int = TINT_BATCH) -> DataFrame:
     )
 
 
-def _curve_position(box: Box) -> Column:
-    """The place of a box on a Z-order curve: binary digits read in base 4 spread out the bits."""
-
-    def spread_bits(metres: Column) -> Column:
-        return F.conv(F.bin(F.pmod(F.floor(metres), F.lit(1 << 30))), 4, 10).cast("long")
-
-    return spread_bits(box.centre_x) + 2 * spread_bits(box.centre_y)
-
-
 def _tint_pass(waiting: DataFrame, tinted: DataFrame, arcs: DataFrame, size: int) -> DataFrame:
     """The waiting perimeters again, with a ``tint`` for those whose turn has come."""
     ranked = numbered_in_order(waiting.orderBy("position", "perimeter_id"), "batch")

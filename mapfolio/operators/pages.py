@@ -31,6 +31,7 @@ def as_pages(files: DataFrame, folders: DataFrame) -> DataFrame:
 
 
 def current_pages(log: DataFrame, folders: DataFrame) -> DataFrame:
+    """From a log of sightings, the pages that the listed folders hold now."""
     return current_files(as_pages(log, folders))
 
 

@@ -47,6 +47,7 @@ def sheet_counts(grid: DataFrame) -> DataFrame:
 
 
 def with_sheet_count(grid: DataFrame) -> DataFrame:
+    """Add :func:`sheet_counts` to each sheet, by a join that a large perimeter cannot skew."""
     return salted_join(grid, sheet_counts(grid), ["perimeter_id"])
 
 

@@ -30,6 +30,8 @@ _POINTS = ("xs", "ys")
 
 
 class Tiling(NamedTuple):
+    """Equal tiles over the whole plane, named by ``tile_x`` and ``tile_y``."""
+
     width: Column | float
     height: Column | float
 

@@ -19,6 +19,7 @@ def layers(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def sound_communes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The communes that can be cut, as perimeters."""
     return sound_rows(layer(spark, data_dir))
 
 

@@ -27,4 +27,5 @@ def with_shared(text: str) -> str:
 
 
 def statement(plan: str) -> str:
+    """The whole statement of a plan, ready to run."""
     return with_shared(statement_files()[plan].read_text("utf-8"))

@@ -28,6 +28,8 @@ _REVISION_NAME = re.compile(r"(?<=/)(\d+)-(full|update)-[0-9a-f]+(?=[,}])")
 
 
 class Revision(NamedTuple):
+    """One folder of an output. A ``full`` one stands alone; others amend those before them."""
+
     number: int
     full: bool
     path: str

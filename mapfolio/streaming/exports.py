@@ -26,6 +26,7 @@ def _progress_table(spark: SparkSession, target: str) -> Table:
 
 
 def read_progress(spark: SparkSession, target: str) -> DataFrame:
+    """The hourly figures that :func:`follow_progress` keeps at ``target``."""
     return _progress_table(spark, target).read()
 
 
@@ -69,6 +70,7 @@ def _run_table(spark: SparkSession, target: str) -> Table:
 
 
 def read_runs(spark: SparkSession, target: str) -> DataFrame:
+    """The runs that :func:`follow_runs` keeps at ``target``, the unfinished last one included."""
     return _run_table(spark, target).read()
 
 
@@ -121,6 +123,7 @@ def _readiness_table(spark: SparkSession, target: str) -> Table:
 
 
 def read_readiness(spark: SparkSession, target: str) -> DataFrame:
+    """Each bundle with pages so far, as :func:`watch_bundles` keeps it at ``target``."""
     return _readiness_table(spark, target).read()
 
 

@@ -7,10 +7,10 @@ from itertools import accumulate, pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from mapfolio.operators import binding, frames, neighbours, skew
-from mapfolio.operators.absorption import absorb_sheets
+from mapfolio.operators import absorption, binding, frames, neighbours, skew
 from mapfolio.operators.numbering import numbered_in_order, running_totals
 from mapfolio.operators.sheets import with_sheet_count
+from mapfolio.runtime import GROUP_ROWS_SETTING
 from tests.support import laws
 from tests.support.compare import assert_rows, rows_of
 from tests.support.geometry import BOX, frame_of, measures, plain
@@ -103,9 +103,23 @@ def test_every_sheet_learns_the_greatest_number_of_its_perimeter(crowded_grid):
     assert_rows(with_sheet_count(crowded_grid).select(*expected[0]), expected)
 
 
+def test_a_long_row_of_equal_sheets_is_absorbed_in_few_passes(spark, monkeypatch):
+    def counted_offers(groups, layout):
+        passes.append(groups)
+        return offers(groups, layout)
+
+    passes, offers = [], absorption._offers
+    monkeypatch.setattr(absorption, "_offers", counted_offers)
+    spark.conf.set(GROUP_ROWS_SETTING, "200")
+    row = grid_of(spark, [("row", 1, (2 * x, 0, 2 * x + 2, 2)) for x in range(400)])
+    groups = dict(absorption.absorb_sheets(row, TINY).select("gid", "new_num").collect())
+    assert groups == {gid: (gid + 1) // 2 for gid in range(1, 401)}
+    assert len(passes) == 2
+
+
 def test_absorption_in_passes_equals_pair_by_pair(crowded_grid):
     expected = laws.expected_absorption(boxed(crowded_grid), 4, 2)
-    assert_rows(absorb_sheets(crowded_grid, TINY), expected)
+    assert_rows(absorption.absorb_sheets(crowded_grid, TINY), expected)
 
 
 def test_the_union_of_frames_equals_jts(jts, crowded_grid):
