@@ -96,9 +96,7 @@ def layer_upsert(spark: SparkSession, data_dir: str, target: str | None = None)
 def grouping_dissolve(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store a layer of the federations of communes, each outline merged from its members."""
     members = sound_communes(spark, data_dir).where(F.isnotnull("grouping_code"))
-    counts = members.groupBy("grouping_code").agg(F.count("*").alias("members"))
-    outlines = groups.with_measures(groups.dissolve(members, ["grouping_code"]))
-    layer = with_srid(outlines.join(counts, "grouping_code"))
+    layer = with_srid(groups.dissolved_layer(members, "grouping_code"))
     return replace_table(layer, target or run_folder(spark, "groupings")).select(
         "grouping_code", "members", "polygons", "holes", "area_m2", "outline_m", *BOX_COLUMNS
     )

@@ -175,9 +175,11 @@ def test_groups_are_dissolved_and_cut_like_their_union(spark, jts, small_groups)
     layer = layer_of(spark, members, grouping_code=owners)
     perimeters = sound_rows(select_perimeters(layer, "grouping_code"))
 
-    merged = rows_of(groups.with_measures(groups.dissolve(perimeters, ["perimeter_id"])))
+    communes, sizes = sound_rows(select_perimeters(layer, "commune_code")), Counter(owners.values())
+    merged = rows_of(groups.dissolved_layer(communes, "grouping_code"))
     assert all(jts.is_valid(plain(row.pop("geom"))) for row in merged)
-    assert_rows(merged, ({"perimeter_id": g, **measures(geom)} for g, geom in unions.items()))
+    expected = ({"grouping_code": g, "members": sizes[g], **measures(unions[g])} for g in unions)
+    assert_rows(merged, expected)
     sheets = groups.merged_sheets(perimeters, TINY).select(*SHEET_COLUMNS)
     assert_rows(sheets, jts.grid(unions, 4, 2))
 
