@@ -14,7 +14,7 @@ from mapfolio.operators.pages import in_page_order
 from mapfolio.operators.perimeters import check_ids, select_perimeters, unsound_rows
 from mapfolio.operators.rendering import render_pages
 from mapfolio.operators.sheets import sheet_index
-from mapfolio.operators.skew import salted_join, spread
+from mapfolio.operators.skew import salted_join
 from mapfolio.runtime import checkpointed, concurrently
 from mapfolio.sources.bundles import write_bundles
 from mapfolio.sources.files import write_files
@@ -22,9 +22,13 @@ from mapfolio.sources.store import Output
 
 
 def export_pages(
-    index: DataFrame, target: str, layout: Layout = A4_LANDSCAPE, marks: DataFrame | None = None
+    index: DataFrame,
+    grid: DataFrame,
+    target: str,
+    layout: Layout = A4_LANDSCAPE,
+    marks: DataFrame | None = None,
 ) -> DataFrame:
-    """Publish one PDF per row of a sheet index that has ``geom``; the index with path and size.
+    """Publish one PDF per row of the grid's sheet index; return the index with path and size.
 
     Paths are relative to the published folder. Where a sheet number is used twice the lowest gid
     gets the name, and the others go below ``repeated``, where a merge does not pick them up.
@@ -34,7 +38,7 @@ def export_pages(
     aside = F.when(F.col("gid") != F.col("owner"), F.format_string("repeated/%d", "gid"))
     placed = salted_join(index, uses.where("uses > 1"), ["file_name"], "left")
     placed = placed.select(*index.columns, F.concat_ws("/", aside, name).alias("path"))
-    pages = render_pages(checkpointed(spread(placed, "gid")), layout, marks)
+    pages = render_pages(checkpointed(placed), grid, layout, marks)
 
     def write(folder: str) -> None:
         write_files(pages, folder).write.parquet(f"{folder}/index")
@@ -76,19 +80,14 @@ def make_atlas(
     def staged(name: str, compute: Callable[[], DataFrame]) -> DataFrame:
         return stage(spark, f"{target}/{name}", compute)
 
-    def draw() -> DataFrame:
-        drawn = render_pages(index, layout)
-        return drawn.select("perimeter_id", "file_name", "title", "file_bytes")
-
     _, grid = concurrently(
         spark,
         lambda: staged("set_aside", lambda: unsound_rows(chosen, srid)),
         lambda: staged("sheets", lambda: build_grid(chosen, layout=layout, srid=srid)),
     )
-    index = staged(
-        "index", lambda: sheet_index(grid, chosen, id_column, name_column, layout, keep=["geom"])
-    )
-    pages = staged("pages", draw).withColumns({"folder": F.lit(""), "theme": F.lit(theme)})
+    index = staged("index", lambda: sheet_index(grid, chosen, id_column, name_column, layout))
+    pages = staged("pages", lambda: render_pages(index, grid, layout))
+    pages = pages.withColumns({"folder": F.lit(""), "theme": F.lit(theme)})
     if id_length:
         pages = pages.withColumn("perimeter_id", naming.page_key(F.col("file_name"), id_length))
     bundles = staged("bundles", lambda: write_bundles(pages, target, order))

@@ -4,8 +4,6 @@ A *grid* has ``gid``, ``perimeter_id``, ``num`` and ``geom``. It may have been e
 numbers can repeat or have gaps.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -58,17 +56,12 @@ def with_attribute(grid: DataFrame, layer: DataFrame, id_column: str, *columns:
 
 
 def sheet_index(
-    grid: DataFrame,
-    layer: DataFrame,
-    id_column: str,
-    name_column: str,
-    layout: GroundMeasures,
-    keep: Sequence[str] = (),
+    grid: DataFrame, layer: DataFrame, id_column: str, name_column: str, layout: GroundMeasures
 ) -> DataFrame:
-    """One row per sheet with its count, name, title, export file name, frame and ``keep``."""
+    """One row per sheet with its count, name, title, export file name and frame."""
     names = layer.select(F.col(id_column).alias("perimeter_id"), name_column)
     facts = sheet_counts(grid).join(names, "perimeter_id", "left")
-    frames = with_frames(grid, layout).select("gid", "perimeter_id", "num", *FRAME_COLUMNS, *keep)
+    frames = with_frames(grid, layout).select("gid", "perimeter_id", "num", *FRAME_COLUMNS)
     num = F.col("num")
     return salted_join(frames, facts, ["perimeter_id"], hot=HotKeys(grid, ["perimeter_id"])).select(
         "gid",
@@ -79,7 +72,6 @@ def sheet_index(
         naming.sheet_title(F.col(name_column), num, F.col("sheet_count")).alias("title"),
         naming.page_name(F.col("perimeter_id"), num).alias("file_name"),
         *FRAME_COLUMNS,
-        *keep,
     )
 
 

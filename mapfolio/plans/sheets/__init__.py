@@ -57,8 +57,8 @@ def sheet_page_render(spark: SparkSession, data_dir: str, target: str | None = N
         .unionByName(rendering.site_marks(read_table(spark, data_dir, "theme_sites"), layout))
     )
     grid, names = _grid(spark, data_dir), read_table(spark, data_dir, "communes")
-    index = sheets.sheet_index(grid, names, "commune_code", "commune_name", layout, keep=["geom"])
-    written = export_pages(index, target or run_folder(spark, "pages"), layout, marks)
+    index = sheets.sheet_index(grid, names, "commune_code", "commune_name", layout)
+    written = export_pages(index, grid, target or run_folder(spark, "pages"), layout, marks)
     return written.select(*SHEET_KEYS, "title", "file_name", "path", "size_bytes")
 
 

@@ -5,13 +5,13 @@ import math
 import random
 import struct
 import zlib
+from collections.abc import Iterator
+from contextlib import suppress
 from io import BytesIO
 
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 
 from mapfolio.kernels.anchors import roomiest_points
 from mapfolio.kernels.arrays import Outlines
@@ -25,8 +25,6 @@ from tests.support.geometry import measures, plain, write_wkb
 from tests.support.inputs import block, mosaics, ring
 from tests.support.pdf import assemble, make_pdf, read_pdf, stream
 
-examples = settings(max_examples=60, deadline=None, derandomize=True, database=None)
-
 
 def batch(geoms: list) -> Outlines:
     return Outlines.from_lists([[list(map(np.array, rings)) for rings in geom] for geom in geoms])
@@ -37,16 +35,28 @@ def star(radii: list[float]) -> list:
     return ring(*((7e5 + r * math.cos(t), 6.6e6 + r * math.sin(t)) for r, t in zip(radii, turns)))
 
 
-@examples
-@given(st.lists(st.floats(200, 9000), min_size=6, max_size=40), st.floats(0, 1), st.booleans())
-def test_slices_are_valid_and_keep_the_area(jts, radii, offset, upright):
-    geom, middle = [[star(radii), star([100] * 7)]], 7e5 if upright else 6.6e6
-    lines = [middle + (step + offset) * 1500 for step in range(-8, 8)]
-    sliced = slice_outlines(batch([geom]).to_arrow(), pa.array([lines]), "yx"[upright], True)
-    pieces = [plain(band["shape"]["polygons"]) for band in sliced[0].as_py() if band["parts"]]
-    assert all(map(jts.is_valid, pieces))
-    total = sum(measures(piece)["area_m2"] for piece in pieces)
-    assert total == pytest.approx(measures(geom)["area_m2"], rel=1e-9)
+def damaged_copies(data: bytes, count: int) -> Iterator[bytes]:
+    """Copies that are corrupted on purpose, each in a few bytes."""
+    dice = random.Random(15)
+    for _ in range(count):
+        copy = bytearray(data)
+        for at in dice.sample(range(len(data)), dice.randint(1, 3)):
+            copy[at] = dice.choice((dice.choice(data), dice.randrange(256)))
+        yield bytes(copy)
+
+
+@pytest.mark.parametrize(("axis", "middle"), [("x", 7e5), ("y", 6.6e6)])
+def test_slices_are_valid_and_keep_the_area(jts, axis, middle):
+    dice = random.Random(16)
+    for offset in [0, *(dice.random() for _ in range(40))]:
+        radii = [dice.uniform(200, 9000) for _ in range(dice.randint(6, 40))]
+        geom = [[star(radii), star([100] * 7)]]
+        lines = [middle + (step + offset) * 1500 for step in range(-8, 8)]
+        sliced = slice_outlines(batch([geom]).to_arrow(), pa.array([lines]), axis, True)
+        pieces = [plain(band["shape"]["polygons"]) for band in sliced[0].as_py() if band["parts"]]
+        assert all(map(jts.is_valid, pieces))
+        total = sum(measures(piece)["area_m2"] for piece in pieces)
+        assert total == pytest.approx(measures(geom)["area_m2"], rel=1e-9)
 
 
 @pytest.mark.parametrize("towards", [-math.inf, math.inf])
@@ -127,10 +137,13 @@ def test_empty_members_and_heights_are_dropped():
         assert (name, kind, point.tolist()) == ("GeometryCollection", "Point", [[1, 2]])
 
 
-@examples
-@given(st.sampled_from(["wkb", "geojson"]), st.binary(max_size=60))
-def test_no_payload_raises(encoding, payload):
-    decode_payload(encoding, payload)
+@pytest.mark.parametrize(
+    ("encoding", "payload"),
+    [("wkb", SQUARE), ("geojson", b'{"type":"MultiPolygon","coordinates":[[[[0,1e1],[1,1]]],[]]}')],
+)
+def test_no_damaged_payload_raises(encoding, payload):
+    outcomes = {decode_payload(encoding, copy)[0] for copy in damaged_copies(payload, 5000)}
+    assert outcomes >= {None, "MultiPolygon"}
 
 
 # A made-up file with a nested page tree, and with text that looks like PDF syntax but is not.
@@ -166,6 +179,17 @@ def test_merged_pages_keep_content_paper_and_resources():
     assert contents == [page["content"] for page in merged]
 
 
+def test_a_damaged_file_is_refused_or_else_leaves_its_bundle_readable():
+    accepted, out = [], BytesIO()
+    for copy in damaged_copies(AWKWARD_PDF, 5000):
+        with suppress(*READ_ERRORS):
+            accepted.append(lift_pages(copy))
+    write_document(out, accepted)
+    bundle = Document(out.getvalue())
+    contents = [bundle.content(page.get(b"/Contents")) for _, page in bundle.pages()]
+    assert len(contents) == sum(pages for pages, _ in accepted) > 0
+
+
 def test_an_appended_update_replaces_the_older_object():
     base = make_pdf(b"old")
     update = b"4 0 obj %% a comment with 9 0 R in it\n%b\nendobj\n" % stream(b"new")
