@@ -147,47 +147,3 @@ def build_grid(
     ranged = chosen.select("perimeter_id", "srid", "geom", *keep).repartitionByRange("perimeter_id")
     sheets = cut_sheets(sound_rows(ranged.sortWithinPartitions("perimeter_id"), srid), layout)
     return numbered_in_order(sheets, "gid").select(*GRID_COLUMNS, *keep)
-
-
-def clip_to_box(df: DataFrame, box: Box) -> DataFrame:
-    """Add ``shape`` and ``parts``: all of ``geom`` that lies in the row's ``box``, edges included.
-
-    Rows need their own box columns, so that an outline wholly inside or outside is settled
-    without being cut.
-    """
-    nothing = F.struct(G.as_shape(F.array()), F.array()).cast(SLICE)
-    geom, own = F.col("geom"), Box.named()
-    common = own.shared(box)
-    near = geom.isNotNull() & (common.width >= 0) & (common.height >= 0)
-    crosses = near & ~box.covers(own)
-    strips = slices(geom, F.array(*box.span("y")), "y", crosses)
-    df = with_fields(df, F.when(crosses, strips[0]).when(near, uncut("geom")).otherwise(nothing))
-
-    shape = F.col("shape")
-    span = Box.around_boxes(F.col("parts"))
-    crosses = (span.xmin < box.xmin) | (span.xmax > box.xmax)
-    cells = slices(G.extract_polygons(shape), F.array(*box.span("x")), "x", crosses)
-    cell = F.when(crosses, cells[0]).otherwise(
-        F.struct(G.as_shape(G.extract_polygons(shape)).alias("shape"), "parts")
-    )
-    df = with_fields(df, F.struct(cell.alias("_cell")))
-    clipped = _with_level_contacts(F.col("_cell.shape"), shape, box)
-    return df.withColumns({"shape": clipped, "parts": F.col("_cell.parts")}).drop("_cell")
-
-
-def _with_level_contacts(cell: Column, strip: Column, box: Box) -> Column:
-    """A cell's shape plus those contacts of its strip, all level, that lie between its sides."""
-
-    def trimmed(contact: Column) -> Column:
-        common = Box.around_points(contact).shared(box)
-        return G.line(G.point(common.xmin, contact[0]["y"]), G.point(common.xmax, contact[0]["y"]))
-
-    contacts = F.concat(strip["lines"], F.transform(strip["points"], lambda lone: F.array(lone)))
-    kept = F.transform(contacts, trimmed)
-    lines = F.filter(kept, lambda ends: ends[0]["x"] < ends[1]["x"])
-    points = F.flatten(F.filter(kept, lambda ends: ends[0]["x"] == ends[1]["x"]))
-    lines, points = F.concat(cell["lines"], lines), F.concat(cell["points"], points)
-    polygons = G.extract_polygons(cell)
-    taken = F.concat(F.flatten(lines), G.vertices(polygons))
-    lone = F.when(F.array_size(points) > 0, F.array_except(points, taken)).otherwise(points)
-    return F.struct(polygons, lines, lone).cast(G.SHAPE)

@@ -10,16 +10,20 @@ from mapfolio.functions import geometry as G
 from mapfolio.functions.bands import Bands, is_oversize
 from mapfolio.functions.boxes import BOX_COLUMNS, Box
 from mapfolio.functions.edges import clamp
+from mapfolio.functions.slices import sheet_count
 from mapfolio.layout import GroundMeasures, Layout, RowLayout
-from mapfolio.operators.sizing import attach_layouts, with_sheet_total
+from mapfolio.operators.perimeters import sound_rows, with_fields
+from mapfolio.operators.sizing import attach_layouts
 from mapfolio.runtime import checkpointed
 
-# The allowed error spans this many standard deviations at least. By Bernstein's inequality an
-# estimate then misses it fewer than three times in a million.
-DEVIATIONS = 6
-_DRAWS = 1 << 40
+# A first sample has about this many perimeters per layout, however large the layer is.
+FIRST_SAMPLE = 6_000
+# An estimate stands once this many of its standard errors fit into the allowed error.
+STANDARD_ERRORS = 4.5
+# Outlines fill most of their box, so the first guess lies this far up from the fewest sheets.
+GUESS_SHARE = 0.75
 # Decimal sums do not depend on the order of the rows.
-_EXACT = "decimal(28,6)"
+_EXACT = "decimal(34,4)"
 
 
 def sheet_bounds(box: Box, layout: GroundMeasures) -> tuple[Column, Column]:
@@ -29,42 +33,52 @@ def sheet_bounds(box: Box, layout: GroundMeasures) -> tuple[Column, Column]:
 
 
 def estimate_sheet_totals(
-    perimeters: DataFrame, layouts: DataFrame, error: float = 0.02
+    layer: DataFrame, layouts: DataFrame, error: float = 0.02, first_sample: int = FIRST_SAMPLE
 ) -> DataFrame:
-    """Per valid layout, the number of sheets to within ``error``, from cutting a sample.
+    """Per valid layout, the sheets of all sound rows to within ``error``, from cutting a sample.
 
-    Boxes give a first guess for every perimeter. Perimeters are then drawn by a hash of their id,
-    in proportion to how far off that guess can be, and cut to correct it (Horvitz and Thompson).
-    The sample stops growing with the layer; a small layer is simply cut whole.
+    Boxes give a first guess for every perimeter. Perimeters are drawn by a hash of their id, in
+    proportion to how far off that guess can be, and cut to correct it (Horvitz and Thompson). The
+    sample tells its own standard error, and is enlarged until that is small enough. A small layer
+    is simply cut whole.
     """
+    rate = first_sample / max(layer.count(), 1)
+    while True:
+        totals = checkpointed(_sampled_totals(sound_rows(layer), layouts, rate))
+        # One draw stands for at most 1 / rate sheets; the addition allows for those never drawn.
+        margin = STANDARD_ERRORS * (F.sqrt("variance") + 2 / rate)
+        if rate >= 1 or totals.where(margin > error * F.col("estimated_sheets")).isEmpty():
+            return totals.drop("variance")
+        rate *= 4
+
+
+def _sampled_totals(perimeters: DataFrame, layouts: DataFrame, rate: float) -> DataFrame:
     layout = RowLayout()
     fewest, most = sheet_bounds(Box.named(), layout)
-    guess, doubt = (fewest + most) / 2, (most - fewest) / 2
-    allowed = error * F.sum(fewest)
-    doubt_per_draw = (allowed / DEVIATIONS) ** 2 / F.greatest(F.sum(doubt), allowed)
-    from_boxes = checkpointed(
-        attach_layouts(perimeters, layouts)
-        .where(F.isnotnull("layout_id"))
+    guess, chance = F.col("guess"), F.col("chance")
+    from_box = F.struct(
+        fewest.alias("fewest"),
+        (fewest + GUESS_SHARE * (most - fewest)).alias("guess"),
+        F.least(rate * (most - fewest), F.lit(1.0)).alias("chance"),
+    )
+    tried = with_fields(attach_layouts(perimeters, layouts).dropna(subset="layout_id"), from_box)
+    drawn = F.shiftrightunsigned(F.xxhash64("perimeter_id"), 11) / 2**53 < chance
+    outline = (F.when(drawn, F.col(name)).alias(f"drawn_{name}") for name in ("geom", *BOX_COLUMNS))
+    sample = with_fields(tried, F.struct(*outline))
+    sheets = sheet_count(F.col("drawn_geom"), Box.named("drawn_"), layout)
+    correction = F.col("correction")
+    estimate = F.round(F.sum((guess + correction).cast(_EXACT))).cast("long")
+    return (
+        sample.withColumn("correction", F.when(drawn, (sheets - guess) / chance).otherwise(0))
         .groupBy("layout_id")
         .agg(
             F.count("*").alias("perimeters"),
-            F.count_if(most == 1).alias("fitting"),
-            F.sum(guess).alias("guessed"),
-            doubt_per_draw.alias("doubt_per_draw"),
+            F.count_if(F.col("fewest") == 1).alias("fitting"),
+            F.greatest(estimate, F.sum("fewest")).alias("estimated_sheets"),
+            F.sum(((1 - chance) * correction**2).cast(_EXACT)).alias("variance"),
         )
     )
 
-    rates = layouts.join(from_boxes.select("layout_id", "doubt_per_draw"), "layout_id")
-    chance = F.least(doubt / F.col("doubt_per_draw"), F.lit(1.0))
-    drawn = F.shiftrightunsigned(F.xxhash64("perimeter_id"), 24) < chance * _DRAWS
-    sample = with_sheet_total(attach_layouts(perimeters, rates).where(drawn), layout)
-    correction = F.sum(((F.col("sheets") - guess) / chance).cast(_EXACT)).alias("correction")
-    estimate = F.round(F.col("guessed") + F.zeroifnull("correction")).cast("long")
-    floor = 2 * F.col("perimeters") - F.col("fitting")
-    return from_boxes.join(sample.groupBy("layout_id").agg(correction), "layout_id", "left").select(
-        "layout_id", "perimeters", "fitting", F.greatest(estimate, floor).alias("estimated_sheets")
-    )
-
 
 def outline_measures(perimeters: DataFrame, *kept: str) -> DataFrame:
     """What a quote is based on: the box, area, outline length and number of polygons."""

@@ -1,12 +1,13 @@
 """Map extracts: outlines clipped to requested rectangles."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mapfolio.functions import geometry as G
 from mapfolio.functions.boxes import BOX_COLUMNS, Box
-from mapfolio.operators.cutting import clip_to_box
+from mapfolio.functions.slices import SLICE, slices, uncut
 from mapfolio.operators.groups import with_measures
+from mapfolio.operators.perimeters import with_fields
 from mapfolio.operators.skew import fan_out_join
 
 # Each request gets its own copy of the outline, so a popular one is shared out early.
@@ -41,3 +42,47 @@ def clip_windows(windows: DataFrame, perimeters: DataFrame, id_column: str) -> D
     extract = F.when(has_area, G.extract_polygons(shape))
     clipped = clip_to_box(matched, window)
     return with_measures(clipped.select("window_id", status.alias("status"), extract.alias("geom")))
+
+
+def clip_to_box(df: DataFrame, box: Box) -> DataFrame:
+    """Replace ``geom`` by the ``shape`` and ``parts`` within the row's ``box``, edges included.
+
+    Rows need their own box columns, so that an outline wholly inside or outside is settled
+    without being cut or even carried along.
+    """
+    geom, own, shape = F.col("geom"), Box.named(), F.col("shape")
+    common, others = own.shared(box), df.drop("geom").columns
+    near = F.when((common.width >= 0) & (common.height >= 0), geom).alias("_near")
+    rows = with_fields(df, F.struct(near)).select(*others, F.col("_near").alias("geom"))
+
+    whole, nothing = uncut("geom"), F.struct(G.as_shape(F.array()), F.array()).cast(SLICE)
+    sticks_out = geom.isNotNull() & ~box.covers(own)
+    strips = slices(geom, F.array(*box.span("y")), "y", sticks_out)
+    strip = F.when(sticks_out, strips[0]).when(geom.isNotNull(), whole).otherwise(nothing)
+
+    polygons, span = G.extract_polygons(shape), Box.around_boxes(F.col("parts"))
+    too_wide = (span.xmin < box.xmin) | (span.xmax > box.xmax)
+    cells = slices(polygons, F.array(*box.span("x")), "x", too_wide)
+    narrow = F.struct(G.as_shape(polygons).alias("shape"), "parts")
+    cell = F.when(too_wide, cells[0]).otherwise(narrow).alias("_cell")
+    clipped = _with_level_contacts(F.col("_cell.shape"), shape, box).alias("shape")
+    rows = with_fields(with_fields(rows, strip), F.struct(cell))
+    return rows.select(*others, clipped, "_cell.parts")
+
+
+def _with_level_contacts(cell: Column, strip: Column, box: Box) -> Column:
+    """A cell's shape plus those contacts of its strip, all level, that lie between its sides."""
+
+    def trimmed(contact: Column) -> Column:
+        common = Box.around_points(contact).shared(box)
+        return G.line(G.point(common.xmin, contact[0]["y"]), G.point(common.xmax, contact[0]["y"]))
+
+    contacts = F.concat(strip["lines"], F.transform(strip["points"], lambda lone: F.array(lone)))
+    kept = F.transform(contacts, trimmed)
+    lines = F.filter(kept, lambda ends: ends[0]["x"] < ends[1]["x"])
+    points = F.flatten(F.filter(kept, lambda ends: ends[0]["x"] == ends[1]["x"]))
+    lines, points = F.concat(cell["lines"], lines), F.concat(cell["points"], points)
+    polygons = G.extract_polygons(cell)
+    taken = F.concat(F.flatten(lines), G.vertices(polygons))
+    lone = F.when(F.array_size(points) > 0, F.array_except(points, taken)).otherwise(points)
+    return F.struct(polygons, lines, lone).cast(G.SHAPE)

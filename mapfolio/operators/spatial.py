@@ -39,6 +39,12 @@ class Tiling(NamedTuple):
     def of_frames(cls, layout: Layout, frames: int = 1) -> "Tiling":
         return cls(frames * layout.frame_width, frames * layout.frame_height)
 
+    @property
+    def box(self) -> Box:
+        """The ground of the row's tile."""
+        x, y = map(F.col, TILE)
+        return Box(x * self.width, y * self.height, (x + 1) * self.width, (y + 1) * self.height)
+
     def column(self, x: Column) -> Column:
         return F.floor(x / self.width)
 
@@ -63,9 +69,8 @@ class Tiling(NamedTuple):
 
     def along(self, df: DataFrame, edge: Edge) -> DataFrame:
         """Repeat each row for every tile that its edge runs through."""
-        box, bottom = edge.box, F.col("tile_y") * self.height
-        south = clamp(bottom - SEARCH_SLACK_M, box.ymin, box.ymax)
-        north = clamp(bottom + self.height + SEARCH_SLACK_M, box.ymin, box.ymax)
+        box, row = edge.box, self.box.grown(0, SEARCH_SLACK_M)
+        south, north = (clamp(y, box.ymin, box.ymax) for y in row.span("y"))
         ends = F.coalesce(edge.x_at(south), edge.x0), F.coalesce(edge.x_at(north), edge.x1)
         in_row = Box(F.least(*ends), south, F.greatest(*ends), north).grown(SEARCH_SLACK_M, 0)
         return self.columns_over(self.rows_over(df, box), in_row)

@@ -33,8 +33,7 @@ def layout_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sheet_total_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each layout's page total to within 2%, cutting only a sample of communes."""
-    communes = sound_communes(spark, data_dir)
-    return estimates.estimate_sheet_totals(communes, _layouts(spark, data_dir))
+    return estimates.estimate_sheet_totals(layer(spark, data_dir), _layouts(spark, data_dir))
 
 
 def best_orientation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,8 +11,8 @@ from mapfolio import A4_LANDSCAPE, Layout
 from mapfolio.functions import geometry as G
 from mapfolio.functions.boxes import Box
 from mapfolio.operators import bands, groups
-from mapfolio.operators.cutting import SHEET_COLUMNS, build_grid, clip_to_box, cut_sheets
-from mapfolio.operators.extracts import clip_windows
+from mapfolio.operators.cutting import SHEET_COLUMNS, build_grid, cut_sheets
+from mapfolio.operators.extracts import clip_to_box, clip_windows
 from mapfolio.operators.perimeters import select_perimeters, sound_rows
 from mapfolio.operators.sizing import with_sheet_total
 from tests.support import laws

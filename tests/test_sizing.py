@@ -10,7 +10,7 @@ from mapfolio.functions import geometry as G
 from mapfolio.operators import estimates, sizing
 from mapfolio.operators.cover import fewest_sheets
 from mapfolio.operators.families import window_families
-from mapfolio.operators.perimeters import with_bounds
+from mapfolio.operators.perimeters import with_bounds, with_srid
 from tests.support import laws
 from tests.support.compare import rows_of
 from tests.support.inputs import TINY, block, mosaics, perimeters_of, table
@@ -40,16 +40,18 @@ def test_without_a_usable_layout_every_perimeter_still_gets_its_row(spark):
     assert best.collect() == [("a", 0, None, None, 2000)]
 
 
-def test_a_sample_estimates_the_total_within_the_error(spark):
+@pytest.mark.parametrize("error", [0.1, 0.02])
+def test_a_sample_grows_until_the_estimate_is_within_the_error(spark, error):
     number = F.col("id")
     corners = [(0, 0), (3 + number % 23, number % 5), (number % 7, 5 + number % 11), (0, 0)]
     triangle = G.multi(G.polygon(G.line(*(G.point(x, y) for x, y in corners))))
     outlines = {"perimeter_id": number.cast("string"), "geom": triangle}
-    perimeters = with_bounds(spark.range(6000).withColumns(outlines).where(G.area("geom") > 0))
+    layer = with_srid(spark.range(6000).withColumns(outlines).where(G.area("geom") > 0))
     layouts = table(spark, "layouts", USABLE)
-    truth = {r.layout_id: r.sheets for r in sizing.compare_layouts(perimeters, layouts).collect()}
-    for row in estimates.estimate_sheet_totals(perimeters, layouts, error=0.5).collect():
-        assert 0 < abs(row.estimated_sheets / truth[row.layout_id] - 1) < 0.1
+    exact = sizing.compare_layouts(with_bounds(layer), layouts)
+    truth = dict(exact.select("layout_id", "sheets").collect())
+    for row in estimates.estimate_sheet_totals(layer, layouts, error, first_sample=100).collect():
+        assert 0 < abs(row.estimated_sheets / truth[row.layout_id] - 1) < error
 
 
 def test_shifted_pages_cover_every_mosaic(spark, jts):
