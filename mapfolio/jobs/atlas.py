@@ -66,6 +66,7 @@ def make_atlas(
     by the first ``id_length`` characters of their name, or by the whole id if that is None.
     """
     spark, chosen = layer.sparkSession, select_perimeters(layer, id_column, where)
+    names = chosen.select("perimeter_id", F.col(name_column).alias("name"))
     check_ids(chosen)
     claim_target(
         target,
@@ -85,7 +86,7 @@ def make_atlas(
         lambda: staged("set_aside", lambda: unsound_rows(chosen, srid)),
         lambda: staged("sheets", lambda: build_grid(chosen, layout=layout, srid=srid)),
     )
-    index = staged("index", lambda: sheet_index(grid, chosen, id_column, name_column, layout))
+    index = staged("index", lambda: sheet_index(grid, names, "perimeter_id", "name", layout))
     pages = staged("pages", lambda: render_pages(index, grid, layout))
     pages = pages.withColumns({"folder": F.lit(""), "theme": F.lit(theme)})
     if id_length:

@@ -33,7 +33,7 @@ def session_builder(name: str = "mapfolio") -> SparkSession.Builder:
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder below ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a session on one machine may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
     with _folder_lock:
@@ -41,7 +41,7 @@ def shared_folder(spark: SparkSession) -> str:
         if configured and f"{urlsplit(configured).path.rstrip('/')}/" not in (in_use or ""):
             context.setCheckpointDir(configured)
         elif not in_use:
-            if context.master.partition("[")[0] != "local":
+            if not context.master.startswith("local"):
                 raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
             context.setCheckpointDir(tempfile.mkdtemp(prefix="mapfolio-"))
         return context.getCheckpointDir()

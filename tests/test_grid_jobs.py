@@ -2,8 +2,10 @@
 
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from mapfolio import A4_LANDSCAPE
@@ -12,6 +14,7 @@ from mapfolio.jobs import atlas, grids, national
 from mapfolio.operators.groups import with_measures
 from mapfolio.operators.perimeters import select_perimeters
 from mapfolio.sources.store import Table
+from tests.support.geometry import write_wkb
 from tests.support.inputs import block, change, layer_of, table
 from tests.support.pdf import read_pdf
 
@@ -45,6 +48,15 @@ def test_the_grid_command_stores_sheets_in_order_and_replaces_them(spark, layer,
     assert stored.collect() == [(1, "b", 1, 2154), (2, "b", 2, 2154)]
 
 
+def test_the_atlas_command_takes_wkb_and_bundles_by_id_length(spark, tmp_path, target):
+    encoded = {"code": ["a1", "a2"], "geom": [write_wkb(OUTLINES[code]) for code in "cd"]}
+    pq.write_table(pa.table(encoded), source := str(tmp_path / "layer.parquet"))
+    columns = ["--id-column", "code", "--name-column", "code", "--encoding", "wkb"]
+    main(["atlas", source, target, *columns, "--id-length", "1", "--theme=-all"])
+    (bundle,) = Path(target, "output").iterdir()
+    assert (bundle.name, len(read_pdf(bundle.read_bytes()))) == ("a-all.pdf", 3)
+
+
 def test_a_refresh_keeps_the_layout_of_a_grid_cut_from_a_derived_layer(spark, layer, target):
     derived = with_measures(layer.where("commune_code = 'c'")).withColumn("status", F.lit("draft"))
     grids.store_grid(derived, "commune_code", target, A4_LANDSCAPE.at_scale(50_000))
@@ -104,6 +116,12 @@ def test_an_atlas_goes_on_from_the_last_finished_stage(layer, target, monkeypatc
         assert f"<{title.encode('cp1252').hex()}> Tj" in page["content"].decode()
 
 
+def test_an_atlas_with_a_wrong_name_column_fails_before_any_work(layer, tmp_path):
+    with pytest.raises(AnalysisException):
+        atlas.make_atlas(layer, "commune_code", "misspelt", str(tmp_path))
+    assert not list(tmp_path.iterdir())
+
+
 def test_an_order_that_is_run_again_replaces_only_its_own_sheets(spark, layer, target):
     layouts = table(spark, "layouts", [{"layout_id": 1, **vars(A4_LANDSCAPE)}])
     layers = {"communes": select_perimeters(layer, "commune_code")}

@@ -64,6 +64,16 @@ def test_a_stopped_file_write_keeps_the_old_file(tmp_path):
     assert {file.name: file.read_bytes() for file in tmp_path.glob("*/*")} == {"é.pdf": b"whole"}
 
 
+def test_files_work_on_a_store_that_is_not_local():
+    # "mock" is PyArrow's in-memory file system.
+    folder = Folder("mock:///maps")
+    for path in ("a/1.pdf", "a/output/1.pdf"):
+        with folder.create(path) as out:
+            out.write(path.encode())
+    assert (list(folder.names("a")), list(folder.names("missing"))) == (["1.pdf"], [])
+    assert folder.read("/a/1.pdf") == b"a/1.pdf"
+
+
 def test_no_path_leads_out_of_its_folder(tmp_path):
     with pytest.raises(ValueError, match="leads out"):
         Folder(tmp_path.as_uri()).read("a/../../b")
