@@ -13,6 +13,7 @@ from mapfolio.functions.boxes import Box
 from mapfolio.operators import bands, groups
 from mapfolio.operators.cutting import SHEET_COLUMNS, build_grid, cut_sheets
 from mapfolio.operators.extracts import clip_to_box, clip_windows
+from mapfolio.operators.frames import adjoining_sheets
 from mapfolio.operators.perimeters import select_perimeters, sound_rows
 from mapfolio.operators.sizing import with_sheet_total
 from tests.support import laws
@@ -105,6 +106,34 @@ def test_sheets_come_in_gid_order_and_keep_their_shape(example_grid):
     assert len(sheets["kept hole"][0]["geom"][0]) == 2
 
 
+def test_a_family_of_block_shapes_has_its_known_totals(spark):
+    shapes = [
+        [[block(0, 0, 5, 5)]],
+        [[ring((0, 0), (5, 0), (5, 1), (1, 1), (1, 5), (0, 5))]],
+        [[ring((0, 0), (5, 0), (5, 5), (4, 5), (4, 1), (1, 1), (1, 5), (0, 5))]],
+        [[block(0, 0, 5, 5), block(1, 1, 4, 4)]],
+        [[block(0, 0, 1, 1)], [block(4, 4, 5, 5)]],
+        [[block(0, 0, 1, 1)]],
+    ]
+
+    def placed(k: int) -> list:
+        x, y = 300_000 + 40_000 * (k % 125), 6_000_000 + 40_000 * (k // 125)
+        wide, high = 175.0 * (1 + k % 31), 140.625 * (1 + k % 29)
+        return [[[(x + a * wide, y + b * high) for a, b in r] for r in p] for p in shapes[k % 6]]
+
+    grid = build_grid(layer_of(spark, {f"{k:05d}": placed(k) for k in range(1500)}), "commune_code")
+    totals = grid.agg(F.count("*"), F.max("gid"), F.max("num"), F.sum("area_m2")).first()
+    assert totals == (9072, 9072, 30, 97_309_037_109.375)
+
+
+def test_sheets_that_share_a_cut_overlap_by_at_least_the_layouts_overlap(spark):
+    grid = build_grid(layer_of(spark, {"a": [[block(0, 0, 25000, 12000)]]}), "commune_code")
+    pairs = {(r.gid, r.other_gid): r for r in adjoining_sheets(grid, A4_LANDSCAPE).collect()}
+    assert all(row.enough_overlap for row in pairs.values())
+    assert (pairs[7, 8].side, pairs[7, 8].overlap_x_mm) == ("east", 10)
+    assert {other for gid, other in pairs if gid == 7} == {1, 2, 3, 6, 8, 11, 12, 13}
+
+
 def test_grid_equals_jts_across_partitions_and_arrow_batches(spark, jts, outlines, mosaic_grid):
     session = spark.newSession()
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
