@@ -64,7 +64,7 @@ def delivery_geometry_types(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivery_topology_check(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Find and quarantine delivered outlines that are no valid multipolygons."""
+    """Find and quarantine delivered outlines that are not valid multipolygons."""
     records = read_table(spark, data_dir, "feature_deliveries")
     return jobs.check_topology(records, target or run_folder(spark, "topology"))
 

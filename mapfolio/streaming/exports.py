@@ -140,23 +140,30 @@ def watch_bundles(
     arrivals = Table(spark, f"{target}/arrivals", keys=FILE)
     readiness, notices = _readiness_table(spark, target), Table(spark, f"{target}/notices")
 
-    def apply(changed: DataFrame, number: int) -> None:
+    def apply(files: DataFrame, number: int) -> None:
+        changed = files.join(awaited, list(FILE))
         arrivals.update(changed, number)
-        pages = awaited.unionByName(arrivals.read(), allowMissingColumns=True)
-        wanted, arrived = F.count_if(F.isnull("arrived_at")), F.count("arrived_at")
-        touched = pages.join(changed.select(*BUNDLE).distinct(), list(BUNDLE), "left_semi")
-        states = touched.groupBy(*BUNDLE).agg(
-            wanted.alias("expected"),
-            arrived.alias("arrived"),
-            (arrived == wanted).alias("ready"),
-            F.when(arrived == wanted, F.max("arrived_at")).alias("ready_at"),
-        )
-        readiness.update(states, number)
+        states = _bundle_states(awaited, arrivals.read())
+        readiness.update(states.join(changed.select(*BUNDLE).distinct(), list(BUNDLE)), number)
         ready = readiness.read().where("ready").select(*BUNDLE, "ready_at")
         if (announced := notices.read_before(number)) is not None:
             ready = ready.join(announced, list(BUNDLE), "left_anti")
         notices.update(ready, number)
 
-    intact = log.where(is_intact(F.col("file_bytes"))).select(*FILE, "listed_at")
-    seen = intact.join(awaited, list(FILE)).groupBy(*FILE, "perimeter_id")
-    return start_stream(seen.agg(F.min("listed_at").alias("arrived_at")), target, apply, every)
+    intact = log.where(naming.is_page_name(F.col("file_name")) & is_intact(F.col("file_bytes")))
+    first_seen = intact.groupBy(*FILE).agg(F.min("listed_at").alias("arrived_at"))
+    return start_stream(first_seen, target, apply, every)
+
+
+def _bundle_states(awaited: DataFrame, arrivals: DataFrame) -> DataFrame:
+    wanted, arrived = F.count_if(F.isnull("arrived_at")), F.count("arrived_at")
+    return (
+        awaited.unionByName(arrivals, allowMissingColumns=True)
+        .groupBy(*BUNDLE)
+        .agg(
+            wanted.alias("expected"),
+            arrived.alias("arrived"),
+            (arrived == wanted).alias("ready"),
+            F.when(arrived == wanted, F.max("arrived_at")).alias("ready_at"),
+        )
+    )
