@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+import struct
 import zlib
 
 from tests.support.tables import grouped, is_intact
@@ -22,6 +23,43 @@ def stream(content: bytes, entries: bytes = b"") -> bytes:
     return b"<</Length %d%b>>\nstream\n%b\nendstream" % (len(content), entries, content)
 
 
+def compressed(data: bytes, predictor: bool = False, hybrid: bool = False) -> bytes:
+    """A file from :func:`assemble` again as PDF 1.5, with an object stream and an xref stream.
+
+    A ``hybrid`` file ends with an xref table too, which lists the packed objects as free.
+    """
+    objects, out = read_objects(data), b"%PDF-1.5\n"
+    pack, entries, index, packed = len(objects) + 1, [(0, 0, 0)], [], b""
+    for number, (text, raw) in objects.items():
+        if raw is None:
+            entries.append((2, pack, len(index)))
+            index.append(b"%d %d " % (number, len(packed)))
+            packed += text + b"\n"
+        else:
+            entries.append((1, len(out), 0))
+            out += b"%d 0 obj\n%b\nstream\n%b\nendstream\nendobj\n" % (number, text, raw)
+    head = b"".join(index)
+    about = b"/Type/ObjStm/Filter/FlateDecode/N %d/First %d" % (len(index), len(head))
+    entries.append((1, len(out), 0))
+    out += b"%d 0 obj\n%b\nendobj\n" % (pack, stream(zlib.compress(head + packed), about))
+
+    start = len(out)
+    rows = [struct.pack(">BHB", *entry) for entry in (*entries, (1, start, 0))]
+    trailer = b"/Size %d%b" % (len(rows), re.findall(rb"/Root \d+ 0 R", data)[-1])
+    about = b"/Type/XRef/Filter/FlateDecode/W[1 2 1]" + trailer
+    if predictor:
+        about += b"/DecodeParms<</Predictor 12/Columns 4>>/Index[0 2 2 %d]" % (len(rows) - 2)
+        pairs = zip(rows, [bytes(4), *rows])
+        rows = [bytes([2, *((a - b) % 256 for a, b in zip(*pair))]) for pair in pairs]
+    out += b"%d 0 obj\n%b\nendobj\n" % (pack + 1, stream(zlib.compress(b"".join(rows)), about))
+    if hybrid:
+        free = b"0000000000 65535 f \n"
+        table = b"".join(b"%010d 00000 n \n" % at if kind == 1 else free for kind, at, _ in entries)
+        start, trailer = len(out), b"trailer\n<<%b/XRefStm %d>>\n" % (trailer, start)
+        out += b"xref\n0 %d\n%b%b" % (len(entries), table, trailer)
+    return out + b"startxref\n%d\n%%%%EOF\n" % start
+
+
 def make_pdf(*contents: bytes, paper: bytes = b"842 595") -> bytes:
     """One page per content, with the paper size inherited from the page tree."""
     kids = b" ".join(b"%d 0 R" % (3 + 2 * page) for page in range(len(contents)))

@@ -23,7 +23,7 @@ from mapfolio.sources.files import FileSlices
 from tests.support import laws
 from tests.support.geometry import measures, plain, write_wkb
 from tests.support.inputs import block, mosaics, ring
-from tests.support.pdf import assemble, make_pdf, read_pdf, stream
+from tests.support.pdf import assemble, compressed, make_pdf, read_pdf, stream
 
 
 def batch(geoms: list) -> Outlines:
@@ -206,3 +206,15 @@ def test_an_appended_update_replaces_the_older_object():
 def test_unreadable_files_raise_a_read_error(data):
     with pytest.raises(READ_ERRORS):
         lift_pages(data)
+
+
+@pytest.mark.parametrize("predictor, hybrid", [(False, False), (True, False), (True, True)])
+def test_a_compressed_file_gives_the_same_pages_as_its_plain_form(predictor, hybrid):
+    for data in (make_pdf(b"a", b"b"), AWKWARD_PDF):
+        assert lift_pages(compressed(data, predictor, hybrid)) == lift_pages(data)
+
+
+def test_a_damaged_compressed_file_raises_only_read_errors():
+    for copy in damaged_copies(compressed(AWKWARD_PDF, predictor=True), 5000):
+        with suppress(*READ_ERRORS):
+            write_document(BytesIO(), [lift_pages(copy)])
