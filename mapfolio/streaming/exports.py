@@ -9,7 +9,7 @@ from mapfolio.functions.documents import is_intact
 from mapfolio.jobs.resuming import stage
 from mapfolio.operators.pages import BUNDLE, FILE
 from mapfolio.sources.store import Table
-from mapfolio.streaming.runner import start_stream, with_stored
+from mapfolio.streaming.runner import first_arrivals, start_stream, with_stored
 
 HOUR_SECONDS = 3600
 # A file that is listed more than this long after it was written counts as late.
@@ -51,8 +51,7 @@ def follow_progress(log: DataFrame, target: str, every: str | None = None) -> St
     )
     seen = F.isnotnull("seen")
     hours = (
-        sightings.select("*", F.inline(facts))
-        .dropDuplicates([*_HOUR, "seen", "reached"])
+        first_arrivals(sightings.select("*", F.inline(facts)), [*_HOUR, "seen", "reached"])
         .groupBy(*_HOUR)
         .agg(
             F.count("seen").alias("exports"),
@@ -97,7 +96,7 @@ def follow_runs(
 
     pages = log.where(naming.is_page_name(F.col("file_name")))
     sightings = pages.select("listing_id", "folder", "modified_at", "size_bytes")
-    return start_stream(sightings.dropDuplicates(["listing_id"]), target, apply, every)
+    return start_stream(first_arrivals(sightings, ["listing_id"]), target, apply, every)
 
 
 def _joined_runs(parts: DataFrame, gap_seconds: int) -> DataFrame:

@@ -11,7 +11,7 @@ from mapfolio.layout import A4_LANDSCAPE, Layout
 from mapfolio.operators import deliveries as records
 from mapfolio.runtime import concurrently
 from mapfolio.sources.store import Table
-from mapfolio.streaming.runner import start_stream, with_stored
+from mapfolio.streaming.runner import first_arrivals, start_stream, with_stored
 
 
 def _layer_table(spark: SparkSession, target: str) -> Table:
@@ -43,7 +43,7 @@ def import_deliveries(
             lambda: quarantine.update(records.rejected_records(vetted), number),
         )
 
-    new_records = deliveries.dropDuplicates(["record_id"])
+    new_records = first_arrivals(deliveries, ["record_id"])
     return start_stream(records.vet_records(new_records, srid), target, apply, every)
 
 

@@ -4,9 +4,11 @@ No job here sets a watermark, because no row may be dropped for being late. Stat
 with the ids seen, and is kept in RocksDB unless the session names another store.
 """
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -31,6 +33,23 @@ def stream_table(
     return reader.parquet(path)
 
 
+def first_arrivals(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per value of ``keys`` over the whole life of a stream.
+
+    Streaming deduplication has no partial step and would send every copy of a key to one task. So
+    each Arrow batch first drops its own repeats, before the shuffle.
+    """
+    keys = list(keys)
+
+    def drop_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(keys)).append_column("_row", [np.arange(len(batch))])
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(firsts["_row_min"].to_numpy())
+
+    return rows.mapInArrow(drop_repeats, rows.schema).dropDuplicates(keys)
+
+
 def start_stream(
     rows: DataFrame, target: str, apply: Callable[[DataFrame, int], None], every: str | None = None
 ) -> StreamingQuery:

@@ -90,6 +90,16 @@ def test_a_late_file_joins_two_runs(spark, play, target):
     ]
 
 
+def test_copies_are_dropped_before_they_reach_the_state(spark, tmp_path, target):
+    files = [sighting(0, "a.pdf", b"x")] * 3000 + [sighting(1, "a.pdf", b"x", 5)]
+    pq.write_table(table(spark, "page_files", files).toArrow(), tmp_path / "page_files.parquet")
+    query = exports.follow_runs(runner.stream_table(spark, str(tmp_path), "page_files"), target)
+    query.awaitTermination()
+    assert values(exports.read_runs(spark, target)) == [("/maps", at(0), at(5), 2, 2)]
+    (state,) = query.recentProgress[0].stateOperators
+    assert state.customMetrics["numDroppedDuplicateRows"] == 0
+
+
 def test_each_complete_bundle_is_announced_once(spark, play, target):
     names = [("/maps", f"{page}.pdf", page[0]) for page in "a_1 b_1 b_2 c_1 c_2 d_1".split()]
     expected = spark.createDataFrame(names, "folder string, file_name string, perimeter_id string")
