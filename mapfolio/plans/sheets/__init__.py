@@ -43,6 +43,11 @@ def locator_extents(spark: SparkSession, data_dir: str) -> DataFrame:
     return frames.locator_extents(_grid(spark, data_dir), A4_LANDSCAPE)
 
 
+def locator_inset_frames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place each page's frame in the locator inset that all pages of its perimeter share."""
+    return frames.inset_frames(_grid(spark, data_dir), A4_LANDSCAPE)
+
+
 def sheet_paper_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each sheet's outline from ground metres into millimetres on its page."""
     return sheets.paper_coordinates(_grid(spark, data_dir), A4_LANDSCAPE)

@@ -131,7 +131,7 @@ def test_the_union_of_frames_equals_jts(jts, crowded_grid):
     assert_rows(extents.select("perimeter_id", "framed_m2", *BOX), expected)
 
 
-def test_stacked_copies_name_each_other_as_redundant(crowded_grid):
+def assert_redundant_as_by_all_pairs(grid) -> None:
     def shows(page: dict, sheet: dict) -> bool:
         w, s, e, n = frame_of(page, 5, 3)
         inside = w <= sheet["xmin"] and s <= sheet["ymin"] and e >= sheet["xmax"]
@@ -139,11 +139,32 @@ def test_stacked_copies_name_each_other_as_redundant(crowded_grid):
 
     expected = [
         {"gid": sheet["gid"], "shown_on": len(others), "shown_on_gid": min(others)}
-        for own in grouped(boxed(crowded_grid), "perimeter_id").values()
+        for own in grouped(boxed(grid), "perimeter_id").values()
         for sheet in own
         if (others := [page["gid"] for page in own if shows(page, sheet)])
     ]
-    assert_rows(frames.redundant_sheets(crowded_grid, TINY).select(*expected[0]), expected)
+    assert_rows(frames.redundant_sheets(grid, TINY).select(*expected[0]), expected)
+
+
+def test_stacked_copies_name_each_other_as_redundant(crowded_grid):
+    assert_redundant_as_by_all_pairs(crowded_grid)
+
+
+def test_a_heap_of_different_boxes_is_settled_without_pairs(spark, monkeypatch):
+    def box() -> tuple:
+        """On half metres, so that many edges meet exactly; some boxes outgrow their own frame."""
+        x, y = (chance.randrange(-6, 9) / 2 for _ in "xy")
+        return x, y, x + chance.choice([0.5, 1, 2, 5, 6]), y + chance.choice([0.5, 1, 3, 4])
+
+    def noting_perimeters(boxes, layout):
+        paired.update(row.perimeter_id for row in boxes.collect())
+        return nearby_boxes(boxes, layout)
+
+    chance, paired, nearby_boxes = random.Random(5), set(), frames.nearby_boxes
+    sheets = [(code, 1, box()) for code in ["heap"] * 256 + ["pile"] * 90 + ["few"] * 8]
+    monkeypatch.setattr(frames, "nearby_boxes", noting_perimeters)
+    assert_redundant_as_by_all_pairs(grid_of(spark, sheets + chance.choices(sheets, k=120)))
+    assert paired == {"few"}
 
 
 def test_a_long_chain_becomes_one_block(spark):
