@@ -1,37 +1,47 @@
 """Totals over the frames that cover a box, where there are too many of them to list the pairs.
 
 All frames have one size, so in order of position those that cover a box form one run of places
-along x and one along y. A run is a few aligned blocks of 1, 2, 4, ... places. Frames are summed
-per x block and y block, and each box looks up its own blocks: N boxes take about N (log N)^2 rows
+along x and one along y. Each axis is divided into *slabs* of equally many places. A box is compared
+only with the frames of its own slab and of those in which its runs end. The slabs between are taken
+from sums over aligned *blocks* of 1, 2, 4, ... slabs. N boxes thus take about N (log N)^2 rows
 however closely they lie, and the result is exact because coordinates are only ever compared.
 """
 
 from collections.abc import Sequence
+from math import isqrt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mapfolio.functions.boxes import Box
 from mapfolio.operators.numbering import running_totals
-from mapfolio.operators.skew import salted_join, spread
-from mapfolio.runtime import checkpointed
+from mapfolio.operators.skew import fan_out_join, salted_join, spread
+from mapfolio.operators.spatial import PROBES_PER_LANE
+from mapfolio.runtime import checkpointed, group_rows
 
 _BLOCKS = ("x_block", "y_block")
+_PLACES = tuple(f"{axis}_{mark}" for axis in "xy" for mark in ("place", "first", "end"))
 # A block is named by its index times this, plus its level.
 _MOST_LEVELS = 64
 
 
-def covering_totals(
-    boxes: DataFrame, key: str, frame: Box, totals: Sequence[Column]
-) -> DataFrame:
+def covering_totals(boxes: DataFrame, key: str, frame: Box, totals: Sequence[Column]) -> DataFrame:
     """Partial ``totals`` over the other rows of a perimeter whose ``frame`` covers a row's box.
 
     ``key`` is unique in ``boxes``. Each key gets a few result rows, which between them take in
     every covering row once.
     """
-    placed = checkpointed(spread(boxes.join(_places(boxes, key, frame), key), key))
-    levels = range(placed.agg(F.zeroifnull(F.max("x_place")) + 1).first()[0].bit_length())
-    x_place, x_first, x_end = F.col("x_place"), F.col("x_first"), F.col("x_end")
+    size = F.lit(isqrt(group_rows(boxes.sparkSession)))
+    slabs = F.struct(*(F.call_function("div", F.col(name), size).alias(name) for name in _PLACES))
+    placed = boxes.join(_places(boxes, key, frame), key).withColumn("slabs", slabs)
+    placed = checkpointed(spread(placed, key))
+    return _inner_totals(placed, key, totals).unionByName(_rim_totals(placed, key, totals))
+
+
+def _inner_totals(placed: DataFrame, key: str, totals: Sequence[Column]) -> DataFrame:
+    """Totals over the slabs strictly within both runs of a row, leaving out its own x slab."""
+    x, x_first, x_end, y, y_first, y_end = (F.col("slabs")[name] for name in _PLACES)
+    levels = range(placed.agg(F.zeroifnull(F.max(x)) + 1).first()[0].bit_length())
 
     def in_blocks(along_x: Column, along_y: Column) -> DataFrame:
         listed = placed.withColumns(dict(zip(_BLOCKS, (along_x, along_y))))
@@ -39,24 +49,51 @@ def covering_totals(
             listed = listed.withColumn(block, F.explode(block))
         return listed
 
-    members = in_blocks(_blocks_around(x_place, levels), _blocks_around(F.col("y_place"), levels))
+    members = in_blocks(_blocks_around(x, levels), _blocks_around(y, levels))
     sums = members.groupBy("perimeter_id", *_BLOCKS).agg(*totals)
-    west = _blocks_of_run(x_first, F.least(x_end, x_place), levels)
-    east = _blocks_of_run(F.greatest(x_first, x_place + 1), x_end, levels)
-    along_y = _blocks_of_run(F.col("y_first"), F.col("y_end"), levels)
+    west = _blocks_of_run(x_first + 1, F.least(x_end, x), levels)
+    east = _blocks_of_run(F.greatest(x_first, x) + 1, x_end, levels)
+    along_y = _blocks_of_run(y_first + 1, y_end, levels)
     asked = in_blocks(F.concat(west, east), along_y).select(key, "perimeter_id", *_BLOCKS)
     # Spark takes the sums to be no larger than the boxes, and might broadcast them.
     found = salted_join(asked, sums.hint("merge"), ["perimeter_id", *_BLOCKS])
     return found.drop("perimeter_id", *_BLOCKS)
 
 
+def _rim_totals(placed: DataFrame, key: str, totals: Sequence[Column]) -> DataFrame:
+    """Totals over the covering frames in the at most five slabs that the sums leave out."""
+
+    def in_slabs(*names: str) -> DataFrame:
+        slabs = (
+            F.struct(F.lit(name[0]).alias("axis"), F.col("slabs")[name].alias("slab"))
+            for name in names
+        )
+        return placed.select("*", F.inline(F.array_distinct(F.array(*slabs))))
+
+    on, own = ["perimeter_id", "axis", "slab"], F.col("own")
+    x_rim = ("x_place", "x_first", "x_end")
+    asked = in_slabs(*x_rim, "y_first", "y_end")
+    asked = asked.select(*on, F.struct(key, *_PLACES, "slabs").alias("own"))
+    in_x, in_y = (
+        F.col(f"{axis}_place").between(own[f"{axis}_first"], own[f"{axis}_end"] - 1)
+        for axis in "xy"
+    )
+    met_along_x = F.col("slabs.x_place").isin(*(own["slabs"][name] for name in x_rim))
+    return (
+        fan_out_join(asked, in_slabs("x_place", "y_place"), on, PROBES_PER_LANE)
+        .where(in_x & in_y & (F.col(key) != own[key]) & ((F.col("axis") == "x") | ~met_along_x))
+        .groupBy(own[key].alias(key))
+        .agg(*totals)
+    )
+
+
 def _places(boxes: DataFrame, key: str, frame: Box) -> DataFrame:
     """Per axis, the ``place`` of a row's frame, and the ``first`` and ``end`` of its covering run.
 
     Places count from 0. The run starts after the frames that stop short of the box's high edge,
     and ends with the last frame that starts at or before its low edge.
     """
-    marks, names = [], []
+    marks = []
     for axis in "xy":
         (low, high), (frame_low, frame_high) = Box.named().span(axis), frame.span(axis)
         # Each scan lists its two kinds of edge in the order in which they settle a tie.
@@ -66,26 +103,25 @@ def _places(boxes: DataFrame, key: str, frame: Box) -> DataFrame:
         }
         for side, edges in scans.items():
             for turn, (edge, weight, name) in enumerate(edges):
-                order = F.struct(edge.alias("at"), F.lit(turn).alias("turn"), frame_high.alias("to"))
+                order = edge.alias("at"), F.lit(turn).alias("turn"), frame_high.alias("to")
                 facts = {"scan": f"{axis}_{side}", "weight": weight, "name": name}
                 fields = (F.lit(value).alias(field) for field, value in facts.items())
-                marks.append(F.struct(order.alias("edge"), *fields))
-                names += [name] if name else []
+                marks.append(F.struct(F.struct(*order).alias("edge"), *fields))
     rows = checkpointed(boxes.select("perimeter_id", key, F.inline(F.array(*marks))))
     weight = F.col("weight")
     counted = running_totals(rows, ["perimeter_id", "scan"], ["edge", key], {"frames": weight})
     passed = F.col("frames") - weight
-    picks = (F.max(F.when(F.col("name") == name, passed)).alias(name) for name in names)
+    picks = (F.max(F.when(F.col("name") == name, passed)).alias(name) for name in _PLACES)
     return counted.groupBy(key).agg(*picks)
 
 
-def _blocks_around(place: Column, levels: range) -> Column:
-    """The block of each level that holds ``place``."""
-    return F.array(*(F.shiftright(place, level) * _MOST_LEVELS + level for level in levels))
+def _blocks_around(slab: Column, levels: range) -> Column:
+    """The block of each level that holds ``slab``."""
+    return F.array(*(F.shiftright(slab, level) * _MOST_LEVELS + level for level in levels))
 
 
 def _blocks_of_run(first: Column, end: Column, levels: range) -> Column:
-    """The fewest blocks that fill the places from ``first`` to just before ``end``."""
+    """The fewest blocks that fill the slabs from ``first`` to just before ``end``."""
 
     def at_level(level: Column) -> Column:
         low = -F.call_function("shiftright", -first, level)
