@@ -58,7 +58,7 @@ def _merge(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     folder = [("", options.theme, options.id_length or naming.DEFAULT_ID_LENGTH)]
     folders = spark.createDataFrame(folder, "folder string, theme string, id_length int")
     records = options.records or run_folder(spark, "merge")
-    return merge_folders(folders, options.folder, records, options.order)
+    return merge_folders(folders, options.folder, records, options.order, options.part_files)
 
 
 def _atlas(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -110,6 +110,7 @@ def _parser() -> argparse.ArgumentParser:
     merge = command("merge", _merge, bundling)
     merge.add_argument("folder", help="the folder that holds the pages")
     merge.add_argument("--records", help="where to keep the report and the list of skipped files")
+    merge.add_argument("--part-files", type=int, help="split bundles after this many files")
     atlas = command("atlas", _atlas, cutting, bundling)
     atlas.add_argument("--name-column", default="commune_name")
     run = command("run", _run)

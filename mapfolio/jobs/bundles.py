@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mapfolio.functions.documents import is_intact
-from mapfolio.operators.pages import BUNDLE, as_pages, current_files, match_pages
+from mapfolio.operators.pages import BUNDLE, as_pages, current_files, in_parts, match_pages
 from mapfolio.runtime import checkpointed, concurrently
 from mapfolio.sources.bundles import (
     BUNDLE_KEYS,
@@ -50,9 +50,17 @@ def _withdraw(bundles: DataFrame, root: str, records: str) -> None:
     withdraw_bundles(bundles, root, f"{records}/withdrawn/{uuid.uuid4().hex}")
 
 
-def merge_folders(folders: DataFrame, root: str, records: str, order: str = "name") -> DataFrame:
-    """Merge the page files of the listed folders below ``root``, each into its ``output``."""
-    return merge_bundles(read_pages(folders, root), root, records, order)
+def merge_folders(
+    folders: DataFrame, root: str, records: str, order: str = "name", part_files: int | None = None
+) -> DataFrame:
+    """Merge the page files of the listed folders below ``root``, each into its ``output``.
+
+    With ``part_files``, a longer bundle is written as several files; see :func:`in_parts`.
+    """
+    pages = read_pages(folders, root)
+    if part_files is not None:
+        pages = in_parts(checkpointed(pages), part_files, order)
+    return merge_bundles(pages, root, records, order)
 
 
 def refresh_bundles(

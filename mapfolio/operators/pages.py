@@ -8,13 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mapfolio.functions import documents, naming
-from mapfolio.operators.numbering import numbered_within
+from mapfolio.operators.numbering import numbered_within, running_totals
 from mapfolio.operators.sheets import with_attribute
 from mapfolio.operators.skew import HotKeys, first_per_key, lookup_join, salted_join
 from mapfolio.runtime import checkpointed
 
 FILE = ("folder", "file_name")
 BUNDLE = ("folder", "perimeter_id")
+# A part of a bundle is closed at about this size, well below the 10 GB that PDF 1.4 can address.
+PART_BYTES = 1 << 30
 
 
 def current_files(log: DataFrame) -> DataFrame:
@@ -60,6 +62,28 @@ def order_pages(pages: DataFrame, order: str = "name", hot: HotKeys | None = Non
     return numbered_within(pages, BUNDLE, page_order(order), f"{order}_position", hot)
 
 
+def in_parts(
+    pages: DataFrame, most_files: int, order: str = "name", part_bytes: int = PART_BYTES
+) -> DataFrame:
+    """Divide long bundles into consecutive parts, by adding _2, _3, ... to later pages' ``theme``.
+
+    A part has at most ``most_files`` files, and all but its last total less than ``part_bytes``.
+    Every page is kept. Each part is a file of its own, so many tasks share a huge bundle.
+    """
+    if not 1 <= most_files <= part_bytes:
+        raise ValueError(f"a part must hold from 1 to {part_bytes} files, not {most_files}")
+    # A file counts for at least its even share of a part, and for no more than a whole one.
+    share = part_bytes // most_files
+    room = F.lit(share * most_files)
+    weight = F.least(F.greatest("size_bytes", F.lit(share)), room)
+    names = checkpointed(pages.select(*FILE, "perimeter_id", "size_bytes"))
+    filled = running_totals(names, BUNDLE, page_order(order), {"filled": weight})
+    part = F.call_function("div", F.col("filled") - weight, room) + 1
+    later = filled.select(*FILE, part.alias("_part")).where("_part > 1")
+    parted = lookup_join(pages, later, FILE, "left")
+    return parted.withColumn("theme", F.concat_ws("_", "theme", "_part")).drop("_part")
+
+
 def in_page_order(value: Column, order: str = "name") -> Column:
     """An aggregate that lists ``value`` for the pages of a bundle in order."""
     keyed = F.struct(F.struct(*page_order(order)).alias("key"), value.alias("value"))

@@ -13,6 +13,8 @@ from mapfolio.sources.tables import read_layer, read_spread, read_table, table_p
 from mapfolio.streaming import exports
 from mapfolio.streaming.runner import stream_table
 
+FILES_PER_PART = 50
+
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "page_files")
@@ -63,6 +65,15 @@ def bundle_merge_by_number(
     return bundle_merge(spark, data_dir, target, order="number")
 
 
+def bundle_merge_in_parts(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Merge in reading order into booklets of up to 50 files, so that no PDF grows too large."""
+    target = target or run_folder(spark, "merge")
+    parts = pages.in_parts(_pages(spark, data_dir), FILES_PER_PART, "number")
+    return merge_bundles(parts, f"{target}/bundles", target, "number")
+
+
 def page_order_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the pages that a merge by file name puts out of reading order."""
     return pages.misplaced_pages(_pages(spark, data_dir))

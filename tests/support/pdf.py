@@ -4,6 +4,7 @@ import hashlib
 import re
 import struct
 import zlib
+from collections.abc import Callable
 
 from tests.support.tables import grouped, is_intact
 
@@ -126,14 +127,19 @@ def read_pdf(data: bytes) -> list[dict]:
     return pages(linked(catalog, b"/Pages"), None, None)
 
 
-def expected_bundles(pages: list[dict], order: str) -> list[dict]:
-    """The bundles that page files should make, each with the ``pages`` that it should hold."""
+def place_by(order: str) -> Callable[[dict], tuple]:
+    """The sort key of a page file within its bundle."""
 
     def place(file: dict) -> tuple:
         number = order == "number" and re.search(r"_([0-9]{1,18})\.pdf\Z", file["file_name"])
         return not number, int(number[1]) if number else 0, file["file_name"]
 
-    bundles = []
+    return place
+
+
+def expected_bundles(pages: list[dict], order: str) -> list[dict]:
+    """The bundles that page files should make, each with the ``pages`` that it should hold."""
+    bundles, place = [], place_by(order)
     for (folder, prefix), files in grouped(pages, "folder", "perimeter_id").items():
         intact = sorted((file for file in files if is_intact(file["file_bytes"])), key=place)
         if merged := [page for file in intact for page in read_pdf(file["file_bytes"])]:
