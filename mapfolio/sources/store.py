@@ -9,8 +9,8 @@ may read an output, but only one at a time may write it.
 import json
 import re
 import uuid
-from collections.abc import Callable, Sequence
-from contextlib import closing
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import closing, contextmanager
 from functools import reduce
 from typing import NamedTuple
 
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from mapfolio.runtime import checkpointed
+from mapfolio.runtime import checkpointed, run_folder
 
 MARKER = "_PUBLISHED"
 # After this many updates a table is written in full again, which keeps reading it cheap.
@@ -52,6 +52,23 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return files.isDirectory(location)
 
 
+@contextmanager
+def scratch_table(rows: DataFrame, name: str) -> Iterator[DataFrame]:
+    """``rows`` as Parquet in a new shared folder, which is removed again when the block ends.
+
+    Unlike a checkpoint it is compact and can be read by column. Whatever is to outlast the block
+    must be stored inside it.
+    """
+    spark = rows.sparkSession
+    folder = run_folder(spark, name)
+    try:
+        rows.write.parquet(folder, compression="zstd")
+        yield spark.read.schema(rows.schema).parquet(folder)
+    finally:
+        files, location = _hadoop(spark, folder)
+        files.delete(location, True)
+
+
 class Output:
     """A folder of revisions with any content."""
 
