@@ -11,8 +11,8 @@ such steps (Berglund and van der Merwe, 2023). Either way the ids are SentencePi
 
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 from math import inf
-from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +26,7 @@ MARK = "▁"
 
 _UNKNOWN_PENALTY = 10.0
 _UNKNOWN_TEXT = " ⁇ "
-_CACHED_STEPS = 1 << 16
+_CACHED_STEPS = 1 << 17
 
 
 class PieceModel:
@@ -44,10 +44,15 @@ class PieceModel:
         if any(MARK in piece.lstrip(MARK) for piece in self._ids):
             raise ValueError("models whose pieces span several words are not supported")
         self._prefixes = {piece[:end] for piece in self._ids for end in range(len(piece) + 1)}
+        self._apart = np.ones((256, 256), bool)
+        self._apart[:, 0x80:0xC0] = False
+        for pair in {pair for piece in self._ids for pair in pairwise(piece.encode())}:
+            self._apart[pair] = False
         self._unknown_score = min(self._scores.values()) - _UNKNOWN_PENALTY
         self._merging = not _ranks_alternatives(library)
         self._step = lru_cache(_CACHED_STEPS)(self._ending_pieces)
         self._history = lru_cache(_CACHED_STEPS)(self._merge_history)
+        self._may_follow = lru_cache(_CACHED_STEPS)(self._stay_apart)
         self._memo = WordMemo(self.encode_words)
         self._surfaces = pa.array(map(self._surface, range(library.vocab_size())), pa.binary())
 
@@ -58,7 +63,10 @@ class PieceModel:
         first, second, third = MARK.encode()
         marks = (data[:-2] == first) & (data[1:-1] == second) & (data[2:] == third)
         marks[3:] &= ~marks[:-3]
-        ids, bounds = self._memo.encode(data, bounds, marks[1:])
+        # Punctuation that no piece joins to a word is a word of its own, so fewer are distinct.
+        cuts = self._apart[data[:-1], data[1:]]
+        cuts[:-2] |= marks[1:]
+        ids, bounds = self._memo.encode(data, bounds, cuts)
         return pa.ListArray.from_arrays(bounds, ids.astype(np.int32))
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
@@ -76,8 +84,11 @@ class PieceModel:
         states, pieces, forward = [""], [""], [0.0]
         step, choose = self._step, self._allowed_piece if self._merging else self._best_piece
         for place in sorted(range(len(words)), key=words.__getitem__):
-            word = words[place].decode()
-            shared = len(commonprefix([previous, word]))
+            word, shared = words[place].decode(), 0
+            for char, other in zip(word, previous):
+                if char != other:
+                    break
+                shared += 1
             del states[shared + 1 :], pieces[shared + 1 :], forward[shared + 1 :]
             for char in word[shared:]:
                 state, candidates = step(states[-1] + char)
@@ -115,7 +126,7 @@ class PieceModel:
             place = scores.index(best)
             symbols[place : place + 2] = [symbols[place] + symbols[place + 1]]
 
-    def _may_follow(self, left: str, right: str) -> bool:
+    def _stay_apart(self, left: str, right: str) -> bool:
         """Replay the merges of both pieces, best first; none across their border may come up."""
         rights = self._history(right)
         if rights[-1][0] != right or not left:

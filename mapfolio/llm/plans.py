@@ -116,8 +116,8 @@ def sentence_piece_round_trip(
     """Encode each document with SentencePiece, and check that decoding gives it back."""
     pieces = SentencePieces(tokenizer_file(PIECE_MODEL, tokenizers))
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", text_or_empty())
-    encoded = docs.withColumn("ids", pieces.encode(docs.text))
-    return encoded.withColumn("decoded", pieces.decode(encoded.ids)).select(
+    coded = docs.withColumn("coded", pieces.round_trip(docs.text)).select("*", "coded.*")
+    return coded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         "ids",

@@ -35,3 +35,14 @@ class SentencePieces:
             return model().decode(lists)
 
         return sliced_udf(decode_pieces, "string")(ids)
+
+    def round_trip(self, text: Column) -> Column:
+        """The ``ids`` of a text and what they are ``decoded`` to, from one Python worker."""
+        model = self._model
+
+        def encode_and_decode(texts: pa.Array) -> pa.Array:
+            ids = model().encode(texts)
+            return pa.StructArray.from_arrays([ids, model().decode(ids)], ["ids", "decoded"])
+
+        both = "struct<ids: array<int>, decoded: string>"
+        return sliced_udf(encode_and_decode, both)(text.cast("binary"))
