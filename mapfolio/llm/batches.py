@@ -13,10 +13,17 @@ from mapfolio.kernels.arrays import blocks, run_heads
 
 # Spark cuts batches by rows. Work on one needs many times its size, so they are cut again.
 SLICE_SIZE = 2 << 20
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * SLICE_SIZE
 
 Built = TypeVar("Built")
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have executors buffer less text for Python than by default, unless the session has a size."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def runs_of(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The start and the length of each run of equal keys."""
     heads = np.flatnonzero(run_heads(*keys))

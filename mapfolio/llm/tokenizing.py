@@ -12,13 +12,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from mapfolio.llm.batches import binary_column, flat_values, per_worker
+from mapfolio.llm.batches import binary_column, flat_values, mixed, per_worker
 
 # Ids travel in binary columns, as little-endian unsigned 32-bit integers.
 TOKEN = np.dtype("<u4")
 
-MEMO_WORDS = 1 << 20
-MEMO_WORD_BYTES = 48
+MEMO_BYTES = 32 << 20
+MEMO_SLOTS = 1 << 22
 
 # The settings under which no token reaches across the cuts that are made here.
 _NORMALIZERS = [
@@ -48,11 +48,15 @@ def packed_ids(ids: list[int]) -> bytes:
 
 
 class WordMemo:
-    """Encodes texts word by word, and remembers the ids of a bounded number of short words."""
+    """Encodes texts word by word, and remembers the ids of words in a fixed amount of memory.
+
+    A word's hash names the one place where it may be remembered, and its bytes are compared before
+    the ids there are trusted. A full memo starts again.
+    """
 
     def __init__(self, encode_words: Callable[[list[bytes]], Iterable[bytes]]):
         self._encode_words = encode_words
-        self._known: dict[bytes, bytes] = {}
+        self._forget()
 
     def encode(
         self, data: np.ndarray, bounds: np.ndarray, cuts: np.ndarray
@@ -63,18 +67,62 @@ class WordMemo:
         starts[bounds] = True
         starts = np.flatnonzero(starts)
         coded = pc.dictionary_encode(binary_column(data, starts))
-        words = coded.dictionary.to_numpy(zero_copy_only=False)
-        found = list(map(self._known.get, words))
-        new = [place for place, ids in enumerate(found) if ids is None]
-        if len(self._known) + len(new) > MEMO_WORDS:
-            self._known = {word: ids for word, ids in zip(words, found) if ids is not None}
-        for place, ids in zip(new, self._encode_words(words[new].tolist())):
-            found[place] = ids
-            if len(words[place]) <= MEMO_WORD_BYTES:
-                self._known[words[place]] = ids
-        ids, edges = flat_values(pa.array(found, pa.large_binary()).take(coded.indices), TOKEN)
+        ids, edges = flat_values(self._look_up(coded.dictionary).take(coded.indices), TOKEN)
         return ids, edges[np.searchsorted(starts, bounds)]
 
+    def _forget(self) -> None:
+        self._words, self._ids = _Strings(), _Strings()
+        self._places = np.zeros(MEMO_SLOTS, np.int32)
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        slots = _hashes(words) % len(self._places)
+        places = self._places[slots]
+        new = np.flatnonzero(pc.not_equal(self._words.take(places), words))
+        known, new_words = self._ids.take(places), words.take(new)
+        new_ids = pa.array(self._encode_words(new_words.to_pylist()), pa.binary())
+        if self._words.has_room(new_words) and self._ids.has_room(new_ids):
+            self._places[slots[new]] = self._words.extend(new_words)
+            self._ids.extend(new_ids)
+        else:
+            self._forget()
+        order = np.arange(len(words))
+        order[new] = len(words) + np.arange(len(new))
+        return pa.concat_arrays([known, new_ids]).take(order)
+
+
+class _Strings:
+    """Byte strings in buffers of fixed size. The first is empty, and so equals no word."""
+
+    def __init__(self):
+        self._data, self._bounds = np.empty(MEMO_BYTES, np.uint8), np.zeros(MEMO_SLOTS, np.int32)
+        self._count = 1
+
+    def take(self, places: np.ndarray) -> pa.Array:
+        buffers = [None, pa.py_buffer(self._bounds), pa.py_buffer(self._data)]
+        return pa.Array.from_buffers(pa.binary(), self._count, buffers).take(places)
+
+    def has_room(self, strings: pa.Array) -> bool:
+        free = len(self._data) - self._bounds[self._count]
+        return strings.nbytes <= free and self._count + len(strings) < len(self._bounds)
+
+    def extend(self, strings: pa.Array) -> np.ndarray:
+        """Append ``strings`` and give their places."""
+        (data, bounds), end = flat_values(strings), self._bounds[self._count]
+        places = self._count + np.arange(len(strings))
+        self._data[end : end + len(data)], self._bounds[places + 1] = data, end + bounds[1:]
+        self._count += len(strings)
+        return places
+
+
+def _hashes(words: pa.Array) -> np.ndarray:
+    """A hash of each word's length and its first and last eight bytes."""
+    data, bounds = flat_values(words)
+    padded = np.append(data, np.zeros(8, np.uint8))
+    eights, sizes = np.ndarray(len(data), "<u8", padded, strides=(1,)), np.diff(bounds)
+    beyond = (8 * np.maximum(8 - sizes, 0)).astype(np.uint64)
+    first, last = eights[bounds[:-1]], eights[np.maximum(bounds[1:] - 8, bounds[:-1])]
+    return mixed(mixed(first << beyond) + (last << beyond) + sizes.astype(np.uint64))
+
 
 class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.

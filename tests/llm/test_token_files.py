@@ -39,10 +39,12 @@ def test_word_by_word_gives_the_ids_of_the_whole_text(name, texts):
     assert found == [library_ids(text, name) for text in texts]
 
 
-def test_a_full_memo_starts_again(monkeypatch):
-    monkeypatch.setattr(tokenizing, "MEMO_WORDS", 3)
+@pytest.mark.parametrize("limit", ["MEMO_BYTES", "MEMO_SLOTS"])
+def test_a_full_memo_changes_no_ids(monkeypatch, limit):
+    monkeypatch.setattr(tokenizing, limit, 2)
+    encoder = Encoder(Path(tokenizer_file(plans.FILE_TOKENIZER)).read_text())
     for text in ("one two three four", "four five one", "one two"):
-        ids, _ = both_encoders(plans.FILE_TOKENIZER)[1].encode(pa.array([text]), 2)
+        ids, _ = encoder.encode(pa.array([text]), 2)
         assert ids.tolist() == library_ids(text)
 
 
