@@ -8,6 +8,7 @@ the largest; of repeated rows one stays; an empty table gives an empty result.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mapfolio.llm.batches import prefer_small_batches
 from mapfolio.llm.corpus import read_corpus_table
 from mapfolio.llm.exact_dedup import drop_exact_duplicates
 from mapfolio.llm.packing import pack_pieces
@@ -20,6 +21,7 @@ from mapfolio.runtime import run_folder
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model fitted to the labelled ones in ``sf_dir`` finds toxic."""
+    prefer_small_batches(spark)
     return drop_toxic(docs, toxicity_model(spark, sf_dir), TOXIC_FROM)
 
 
@@ -30,11 +32,13 @@ def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def simhash_near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each family of near copies."""
+    prefer_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def suffix_array_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut from each text what it repeats from an earlier document, and count it anew."""
+    prefer_small_batches(spark)
     trimmed = remove_repeated_passages(docs)
     if "n_chars" not in docs.columns:
         return trimmed
@@ -43,6 +47,7 @@ def suffix_array_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give the pieces of all documents, each with its ids and its place in a sequence."""
+    prefer_small_batches(spark)
     return pack_pieces(packing_pieces(docs)).withColumn("ids_crc32", F.crc32("ids"))
 
 
