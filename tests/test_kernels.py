@@ -218,3 +218,27 @@ def test_a_damaged_compressed_file_raises_only_read_errors():
     for copy in damaged_copies(compressed(AWKWARD_PDF, predictor=True), 5000):
         with suppress(*READ_ERRORS):
             write_document(BytesIO(), [lift_pages(copy)])
+
+
+def test_a_bundle_may_be_longer_than_an_xref_table_can_address():
+    class Hollow(BytesIO):
+        """A file that counts 12 GB for its header without holding them."""
+
+        hole = 12 * 10**9
+
+        def write(self, data: bytes) -> int:
+            return self.hole * (self.tell() == 0) + super().write(data)
+
+        def __len__(self) -> int:
+            return self.hole + self.tell()
+
+        def __getitem__(self, span: slice) -> bytes:
+            start, stop, _ = span.indices(len(self))
+            return self.getvalue()[max(start - self.hole, 0) : stop - self.hole]
+
+    write_document(out := Hollow(), [lift_pages(make_pdf(b"one", b"two"))])
+    document = Document(out)
+    contents = [document.content(page[b"/Contents"]) for _, page in document.pages()]
+    assert contents == [b"one", b"two"]
+    first_page = Hollow.hole + out.getvalue().index(b"3 0 obj")
+    assert struct.pack(">BQB", 1, first_page, 0) in out.getvalue()
