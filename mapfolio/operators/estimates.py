@@ -16,8 +16,8 @@ from mapfolio.operators.perimeters import sound_rows, with_fields
 from mapfolio.operators.sizing import attach_layouts
 from mapfolio.runtime import checkpointed
 
-# A first sample has about this many perimeters per layout, however large the layer is.
-FIRST_SAMPLE = 6_000
+# The share of its sheets by which a perimeter's first guess is expected to be off.
+GUESS_SPREAD = 1 / 3
 # An estimate stands once this many of its standard errors fit into the allowed error.
 STANDARD_ERRORS = 4.5
 # Outlines fill most of their box, so the first guess lies this far up from the fewest sheets.
@@ -32,17 +32,16 @@ def sheet_bounds(box: Box, layout: GroundMeasures) -> tuple[Column, Column]:
     return F.when(is_oversize(box, layout), 2).otherwise(1), most
 
 
-def estimate_sheet_totals(
-    layer: DataFrame, layouts: DataFrame, error: float = 0.02, first_sample: int = FIRST_SAMPLE
-) -> DataFrame:
+def estimate_sheet_totals(layer: DataFrame, layouts: DataFrame, error: float = 0.02) -> DataFrame:
     """Per valid layout, the sheets of all sound rows to within ``error``, from cutting a sample.
 
     Boxes give a first guess for every perimeter. Perimeters are drawn by a hash of their id, in
     proportion to how far off that guess can be, and cut to correct it (Horvitz and Thompson). The
-    sample tells its own standard error, and is enlarged until that is small enough. A small layer
-    is simply cut whole.
+    allowed error sets the size of the sample, by Cochran's formula. The sample then tells its own
+    standard error, and is enlarged until that is small enough.
     """
-    rate = first_sample / max(layer.count(), 1)
+    needed = (STANDARD_ERRORS * GUESS_SPREAD / error) ** 2
+    rate = needed / (needed + layer.count())
     while True:
         totals = checkpointed(_sampled_totals(sound_rows(layer), layouts, rate))
         # One draw stands for at most 1 / rate sheets; the addition allows for those never drawn.
