@@ -1,9 +1,8 @@
 """From sheets to books: tables of contents and bound volumes."""
 
-import unicodedata
-
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,8 +25,7 @@ def sort_name(name: Column) -> Column:
 
     @F.arrow_udf("string")
     def decomposed(names: pa.Array) -> pa.Array:
-        texts = [text and unicodedata.normalize("NFD", text) for text in names.to_pylist()]
-        return pa.array(texts, names.type)
+        return pc.utf8_normalize(names, "NFD")
 
     return F.lower(F.regexp_replace(decomposed(F.trim(name)), COMBINING_MARKS, ""))
 
