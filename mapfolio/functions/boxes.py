@@ -104,6 +104,10 @@ class Box(NamedTuple):
         lows = map(F.greatest, self[:2], other[:2])
         return Box(*lows, *map(F.least, self[2:], other[2:]))
 
+    def meets(self, other: "Box") -> Column:
+        across = (self.xmin <= other.xmax) & (self.xmax >= other.xmin)
+        return across & (self.ymin <= other.ymax) & (self.ymax >= other.ymin)
+
     def contains(self, x: Column, y: Column) -> Column:
         return x.between(self.xmin, self.xmax) & y.between(self.ymin, self.ymax)
 

@@ -48,12 +48,14 @@ def clip_to_box(df: DataFrame, box: Box) -> DataFrame:
     """Replace ``geom`` by the ``shape`` and ``parts`` within the row's ``box``, edges included.
 
     Rows need their own box columns, so that an outline wholly inside or outside is settled
-    without being cut or even carried along.
+    without being cut or even carried along. Nor are polygons that lie apart from the box.
     """
     geom, own, shape = F.col("geom"), Box.named(), F.col("shape")
-    common, others = own.shared(box), df.drop("geom").columns
-    near = F.when((common.width >= 0) & (common.height >= 0), geom).alias("_near")
-    rows = with_fields(df, F.struct(near)).select(*others, F.col("_near").alias("geom"))
+    in_reach = F.filter(geom, lambda rings: Box.around_points(rings[0]).meets(box))
+    polygons_near = F.when(F.array_size(geom) == 1, geom).otherwise(in_reach)
+    near, others = F.when(own.meets(box), polygons_near).alias("_near"), df.drop("geom").columns
+    unless_empty = F.when(F.array_size("_near") > 0, F.col("_near")).alias("geom")
+    rows = with_fields(df, F.struct(near)).select(*others, unless_empty)
 
     whole, nothing = uncut("geom"), F.struct(G.as_shape(F.array()), F.array()).cast(SLICE)
     sticks_out = geom.isNotNull() & ~box.covers(own)
