@@ -41,7 +41,7 @@ def shared_folder(spark: SparkSession) -> str:
         if configured and f"{urlsplit(configured).path.rstrip('/')}/" not in (in_use or ""):
             context.setCheckpointDir(configured)
         elif not in_use:
-            if not context.master.startswith("local"):
+            if context.master.partition("[")[0] != "local":
                 raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
             context.setCheckpointDir(tempfile.mkdtemp(prefix="mapfolio-"))
         return context.getCheckpointDir()
@@ -69,8 +69,10 @@ def task_count(spark: SparkSession) -> int:
     return int(configured or spark.sparkContext.defaultParallelism)
 
 
-def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
+def concurrently(
+    spark: SparkSession, *actions: Callable[[], object], at_once: int | None = None
+) -> list:
     """Run independent Spark actions side by side and return their results in order."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(at_once or len(actions)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

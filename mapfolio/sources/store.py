@@ -4,6 +4,8 @@ Each write goes to a new numbered subfolder, a *revision*, which counts only onc
 exists. A stopped job therefore leaves the output as it was, readers never see a mix, and nothing
 is ever deleted: :meth:`Output.superseded` lists what the owner may clear away. Any number of jobs
 may read an output, but only one at a time may write it.
+
+What other tools open needs a fixed path instead, and is an :class:`Edition`.
 """
 
 import json
@@ -69,6 +71,46 @@ def scratch_table(rows: DataFrame, name: str) -> Iterator[DataFrame]:
         files.delete(location, True)
 
 
+class Edition:
+    """A folder with a fixed path that holds only what was last published there.
+
+    A new edition is written beside it, in ``<path>.archive``, and then takes its place by renaming.
+    Earlier editions and abandoned attempts stay in that archive until their owner clears it.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, archive: str | None = None):
+        self.spark, self.path = spark, qualified(spark, path)
+        self._archive = archive or f"{self.path}.archive"
+        self._files, self._location = _hadoop(spark, self.path)
+        self._marker = self._location.suffix(f"/{MARKER}")
+
+    def exists(self) -> bool:
+        return self._files.exists(self._marker)
+
+    def note(self) -> dict:
+        """What was noted with the current edition, and its unique name in ``edition``."""
+        if not self.exists():
+            raise FileNotFoundError(f"nothing has been published at {self.path}")
+        with closing(self._files.open(self._marker)) as marker:
+            return json.loads(marker.readAllBytes())
+
+    def publish(self, write: Callable[[str], object], note: dict | None = None) -> str:
+        """Have ``write`` fill a new folder and put that in place. Foreign files are never moved."""
+        taken = self._files.exists(self._location)
+        if taken and not self.exists() and len(self._files.listStatus(self._location)):
+            raise FileExistsError(f"{self.path} holds files that were not published there")
+        name = uuid.uuid4().hex
+        _, draft = _hadoop(self.spark, f"{self._archive}/{name}")
+        write(draft.toString())
+        with closing(self._files.create(draft.suffix(f"/{MARKER}"))) as out:
+            out.write(json.dumps((note or {}) | {"edition": name}).encode())
+        self._files.mkdirs(self._location.getParent())
+        cleared = not taken or self._files.rename(self._location, draft.suffix("-replaced"))
+        if not (cleared and self._files.rename(draft, self._location)):
+            raise OSError(f"could not publish {self.path}")
+        return self.path
+
+
 class Output:
     """A folder of revisions with any content."""
 
@@ -169,7 +211,7 @@ class Table(Output):
         """Add ``rows`` in place of the stored rows with the same keys; without keys, just add."""
         live = self.revisions()
         if rewrite := len(live) > UPDATES_BEFORE_REWRITE:
-            rows = _overlaid([self.read(), checkpointed(rows)], self.keys)
+            rows = overlaid([self.read(), checkpointed(rows)], self.keys)
         self._write(rows, number, rewrite or not live, self.settings() if live else {})
 
     def read(self) -> DataFrame:
@@ -183,14 +225,14 @@ class Table(Output):
             return None
         note = self.note(live[-1].path)
         reader = self.spark.read.schema(StructType.fromJson(note["schema"]))
-        return _overlaid([reader.parquet(revision.path) for revision in live], note["keys"])
+        return overlaid([reader.parquet(revision.path) for revision in live], note["keys"])
 
     def _write(self, rows: DataFrame, number: int | None, full: bool, settings: dict) -> str:
         note = {"keys": self.keys, "settings": settings, "schema": rows.schema.jsonValue()}
         return self.publish(rows.write.parquet, number, full, note)
 
 
-def _overlaid(layers: list[DataFrame], keys: list[str]) -> DataFrame:
+def overlaid(layers: list[DataFrame], keys: list[str]) -> DataFrame:
     """For each key, the rows of the last layer that has it."""
     if not keys or len(layers) == 1:
         return reduce(DataFrame.unionByName, layers)
@@ -207,3 +249,9 @@ def _overlaid(layers: list[DataFrame], keys: list[str]) -> DataFrame:
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
     """Store ``rows`` at ``path`` in place of what was there, and return them as stored."""
     return Table(rows.sparkSession, path).replace(rows)
+
+
+def publish_parquet(rows: DataFrame, path: str, note: dict | None = None) -> DataFrame:
+    """Make ``rows`` the :class:`Edition` at ``path``, as plain Parquet; return them as stored."""
+    folder = Edition(rows.sparkSession, path).publish(rows.write.parquet, note)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from mapfolio.runtime import CHECKPOINT_SETTING, run_folder, shared_folder
 from mapfolio.sources import store
 from mapfolio.sources.files import Folder
-from mapfolio.sources.store import Table
+from mapfolio.sources.store import Edition, Table, scratch_table
 from mapfolio.sources.tables import read_layer
 
 
@@ -54,6 +54,26 @@ def test_updates_replace_whole_keys_once_and_are_folded_in_time(spark, target, m
     assert contents(table, before=2) == [("a", 4), ("b", 3), ("c", 5)]
 
 
+def test_an_edition_outlasts_a_failed_successor_and_moves_no_foreign_files(spark, tmp_path):
+    def write_and_stop(folder: str) -> None:
+        pairs(spark, ("b", 2)).write.parquet(folder)
+        raise InterruptedError
+
+    edition = Edition(spark, str(tmp_path / "fixed"))
+    edition.publish(pairs(spark, ("a", 1)).write.parquet)
+    with pytest.raises(InterruptedError):
+        edition.publish(write_and_stop)
+    assert spark.read.parquet(edition.path).collect() == [("a", 1)]
+    with pytest.raises(FileExistsError):
+        Edition(spark, str(tmp_path)).publish(write_and_stop)
+
+
+def test_a_scratch_table_is_gone_after_use(spark):
+    with scratch_table(pairs(spark, ("a", 1)), "passing") as stored:
+        assert stored.collect() == [("a", 1)]
+    assert not list(Path(spark.conf.get(CHECKPOINT_SETTING)).glob("*/passing-*"))
+
+
 def test_a_stopped_file_write_keeps_the_old_file(tmp_path):
     folder = Folder(tmp_path.as_uri())
     with folder.create("a b/é.pdf") as out:
