@@ -8,7 +8,7 @@ from mapfolio.functions import naming
 from mapfolio.functions.documents import is_intact
 from mapfolio.jobs.resuming import stage
 from mapfolio.operators.pages import BUNDLE, FILE
-from mapfolio.sources.store import Table
+from mapfolio.sources.store import Table, scratch_table
 from mapfolio.streaming.runner import first_arrivals, start_stream, with_stored
 
 HOUR_SECONDS = 3600
@@ -142,27 +142,26 @@ def watch_bundles(
     def apply(files: DataFrame, number: int) -> None:
         changed = files.join(awaited, list(FILE))
         arrivals.update(changed, number)
-        states = _bundle_states(awaited, arrivals.read())
-        readiness.update(states.join(changed.select(*BUNDLE).distinct(), list(BUNDLE)), number)
-        ready = readiness.read().where("ready").select(*BUNDLE, "ready_at")
-        if (announced := notices.read_before(number)) is not None:
-            ready = ready.join(announced, list(BUNDLE), "left_anti")
-        notices.update(ready, number)
+        pages = awaited.unionByName(arrivals.read(), allowMissingColumns=True)
+        touched = pages.join(changed.select(*BUNDLE).distinct(), list(BUNDLE), "left_semi")
+        with scratch_table(_bundle_states(touched), "states") as states:
+            readiness.update(states, number)
+            ready = states.where("ready").select(*BUNDLE, "ready_at")
+            if (announced := notices.read_before(number)) is not None:
+                ready = ready.join(announced, list(BUNDLE), "left_anti")
+            notices.update(ready, number)
 
     intact = log.where(naming.is_page_name(F.col("file_name")) & is_intact(F.col("file_bytes")))
     first_seen = intact.groupBy(*FILE).agg(F.min("listed_at").alias("arrived_at"))
     return start_stream(first_seen, target, apply, every)
 
 
-def _bundle_states(awaited: DataFrame, arrivals: DataFrame) -> DataFrame:
+def _bundle_states(pages: DataFrame) -> DataFrame:
+    """``pages`` has a row for each page that is awaited, and another once it has arrived."""
     wanted, arrived = F.count_if(F.isnull("arrived_at")), F.count("arrived_at")
-    return (
-        awaited.unionByName(arrivals, allowMissingColumns=True)
-        .groupBy(*BUNDLE)
-        .agg(
-            wanted.alias("expected"),
-            arrived.alias("arrived"),
-            (arrived == wanted).alias("ready"),
-            F.when(arrived == wanted, F.max("arrived_at")).alias("ready_at"),
-        )
+    return pages.groupBy(*BUNDLE).agg(
+        wanted.alias("expected"),
+        arrived.alias("arrived"),
+        (arrived == wanted).alias("ready"),
+        F.when(arrived == wanted, F.max("arrived_at")).alias("ready_at"),
     )

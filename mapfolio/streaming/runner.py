@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from mapfolio.runtime import task_count
-from mapfolio.sources.store import Table, is_folder
+from mapfolio.sources.store import Table, is_folder, scratch_table
 from mapfolio.sources.tables import SCHEMAS, table_path
 
 _STATE = "spark.sql.streaming.stateStore"
@@ -60,11 +60,11 @@ def start_stream(
     ``"1 minute"``, the stream works off what has arrived and ends.
     """
     spark = rows.sparkSession
-    intake = Table(spark, f"{target}/intake")
 
     def on_batch(batch: DataFrame, number: int) -> None:
         # Stored first, so that the state is updated once however often the batch is read.
-        apply(intake.replace(batch), number)
+        with scratch_table(batch, "intake") as stored:
+            apply(stored, number)
 
     writer = rows.writeStream.outputMode("update").foreachBatch(on_batch)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
