@@ -15,7 +15,7 @@ from mapfolio.layout import A4_LANDSCAPE, LAYOUT_COLUMNS, Layout
 from mapfolio.operators.perimeters import decode_layer
 from mapfolio.plans import grids, layers, pages, sheets, sizing
 from mapfolio.runtime import run_folder, session_builder
-from mapfolio.sources.store import replace_table
+from mapfolio.sources.store import Table, replace_table
 from mapfolio.sources.tables import read_layer
 
 PLANS: dict[str, Callable[..., DataFrame]] = {
@@ -58,7 +58,10 @@ def _merge(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     folder = [("", options.theme, options.id_length or naming.DEFAULT_ID_LENGTH)]
     folders = spark.createDataFrame(folder, "folder string, theme string, id_length int")
     records = options.records or run_folder(spark, "merge")
-    return merge_folders(folders, options.folder, records, options.order, options.part_files)
+    report = merge_folders(folders, options.folder, records, options.order, options.part_files)
+    skipped = Table(spark, f"{records}/skipped")
+    print(f"{skipped.read().count()} files were skipped; they are listed in {skipped.current()}")
+    return report
 
 
 def _atlas(spark: SparkSession, options: argparse.Namespace) -> DataFrame:

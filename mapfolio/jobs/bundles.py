@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from mapfolio.functions.documents import is_intact
 from mapfolio.operators.pages import BUNDLE, as_pages, current_files, in_parts, match_pages
+from mapfolio.operators.skew import LANES, HotKeys, spread
 from mapfolio.runtime import checkpointed, concurrently
 from mapfolio.sources.bundles import (
     BUNDLE_KEYS,
@@ -18,27 +19,59 @@ from mapfolio.sources.bundles import (
 from mapfolio.sources.files import read_pages
 from mapfolio.sources.store import Table, qualified, replace_table
 
+# The task that writes a bundle also parses its files, if there are no more than this.
+FILES_PARSED_TOGETHER = 5_000
+
 
 def scan_folders(folders: DataFrame, root: str, target: str) -> DataFrame:
     """Read the page files of the listed folders below ``root`` into the table ``pages``."""
     return replace_table(read_pages(folders, root), f"{target}/pages")
 
 
-def merge_bundles(pages: DataFrame, root: str, records: str, order: str = "name") -> DataFrame:
+def merge_bundles(
+    pages: DataFrame, root: str, records: str, order: str = "name", strict: bool = True
+) -> DataFrame:
     """Write each perimeter's bundle below ``root`` and return one row per bundle.
 
     The folder ``records`` gets that ``report`` and the list of ``skipped`` files with a reason.
     Bundles of the last report that have no pages any more are moved to ``withdrawn`` there.
     """
-    reports, written = Table(pages.sparkSession, f"{records}/report"), F.isnotnull("page_count")
-    earlier = reports.read_before(None)
-    report = checkpointed(write_bundles(pages, root, order))
+    return _recorded(write_bundles(pages, root, order, strict=strict), root, records)
+
+
+def merge_log(
+    log: DataFrame, folders: DataFrame, root: str, records: str, order: str = "name"
+) -> DataFrame:
+    """As :func:`merge_bundles`, for the pages that a log shows in the listed folders."""
+    return _recorded(write_logged_bundles(as_pages(log, folders), root, order), root, records)
+
+
+def write_logged_bundles(sightings: DataFrame, root: str, order: str = "name") -> DataFrame:
+    """Write bundles from the latest version of each page, shuffling the content once, by bundle.
+
+    Only the pages of very long bundles move twice, since all tasks first thin out and parse them.
+    """
+
+    def in_one_shuffle(rows: DataFrame) -> DataFrame:
+        current = current_files(spread(rows, *BUNDLE), *BUNDLE)
+        return write_bundles(current, root, order, gathered=True)
+
+    if not (long := HotKeys(sightings, BUNDLE, FILES_PARSED_TOGETHER)):
+        return in_one_shuffle(sightings)
+    tagged, is_long = long.tag(sightings), F.isnotnull(LANES)
+    shared_out = write_bundles(current_files(tagged.where(is_long)), root, order)
+    return shared_out.unionByName(in_one_shuffle(tagged.where(~is_long)))
+
+
+def _recorded(report: DataFrame, root: str, records: str) -> DataFrame:
+    reports, written = Table(report.sparkSession, f"{records}/report"), F.isnotnull("page_count")
+    earlier, report = reports.read_before(None), checkpointed(report.drop("titles"))
     if earlier is not None:
         gone = earlier.where(written).join(report.where(written), "bundle_path", "left_anti")
-        _withdraw(gone, root, records)
+        withdraw(gone, root, records)
     skipped_files = report.select(*BUNDLE, F.inline("skipped_files"))
     stored, _ = concurrently(
-        pages.sparkSession,
+        report.sparkSession,
         lambda: reports.replace(report),
         lambda: replace_table(skipped_files, f"{records}/skipped"),
     )
@@ -46,7 +79,8 @@ def merge_bundles(pages: DataFrame, root: str, records: str, order: str = "name"
     return stored.where(written).select(*BUNDLE_KEYS, "files", skipped, "page_count", "content_md5")
 
 
-def _withdraw(bundles: DataFrame, root: str, records: str) -> None:
+def withdraw(bundles: DataFrame, root: str, records: str) -> None:
+    """Move the bundles at ``bundle_path`` from ``root`` to ``withdrawn`` in ``records``."""
     withdraw_bundles(bundles, root, f"{records}/withdrawn/{uuid.uuid4().hex}")
 
 
@@ -60,7 +94,7 @@ def merge_folders(
     pages = read_pages(folders, root)
     if part_files is not None:
         pages = in_parts(checkpointed(pages), part_files, order)
-    return merge_bundles(pages, root, records, order)
+    return merge_bundles(pages, root, records, order, strict=False)
 
 
 def refresh_bundles(
@@ -80,7 +114,7 @@ def refresh_bundles(
     todo = plan.where("open OR action <> 'kept'")
     if not ledger.exists() or not todo.isEmpty():
         ledger.update(todo.select(*keys, "before.*", F.lit(True).alias("open")))
-        _withdraw(todo.where(F.isnull("input")), root, records)
+        withdraw(todo.where(F.isnull("input")), root, records)
         ledger.update(_carry_out(todo, sightings, qualified(spark, root), order))
 
     outcome = plan.join(ledger.read().select(*keys, "page_count"), keys)

@@ -15,21 +15,29 @@ from mapfolio.runtime import checkpointed
 
 FILE = ("folder", "file_name")
 BUNDLE = ("folder", "perimeter_id")
-# A part of a bundle is closed at about this size, well below the 10 GB that PDF 1.4 can address.
+# A part of a bundle is closed at about this size.
 PART_BYTES = 1 << 30
 
 
-def current_files(log: DataFrame) -> DataFrame:
-    """From a log of sightings, the latest version of each file."""
-    return first_per_key(log, FILE, [F.desc("modified_at"), F.desc("listing_id")])
+def current_files(log: DataFrame, *dealt_by: str) -> DataFrame:
+    """From a log of sightings, the latest version of each file.
+
+    If the log is already ``dealt_by`` columns that follow from a file's path, it is not shuffled.
+    """
+    keys = list(dict.fromkeys([*dealt_by, *FILE]))
+    return first_per_key(log, keys, [F.desc("modified_at"), F.desc("listing_id")])
 
 
 def as_pages(files: DataFrame, folders: DataFrame) -> DataFrame:
     """The PDF files directly in the listed folders, with their ``perimeter_id`` and ``theme``."""
-    listed = files.join(folders.select("folder", "theme", "id_length"), "folder")
+    return keyed_pages(files.join(folders.select("folder", "theme", "id_length"), "folder"))
+
+
+def keyed_pages(files: DataFrame) -> DataFrame:
+    """The PDF files, with their ``perimeter_id`` in place of their folder's ``id_length``."""
     name = F.col("file_name")
     key = naming.page_key(name, F.col("id_length"))
-    return listed.where(naming.is_page_name(name)).withColumn("perimeter_id", key).drop("id_length")
+    return files.where(naming.is_page_name(name)).withColumn("perimeter_id", key).drop("id_length")
 
 
 def current_pages(log: DataFrame, folders: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mapfolio.operators.pages import as_pages
+from mapfolio.operators.pages import keyed_pages
 from mapfolio.operators.skew import spread
 from mapfolio.sources.store import qualified
 
@@ -128,18 +128,19 @@ def write_files(files: DataFrame, root: str) -> DataFrame:
 
 
 def list_files(folders: DataFrame, root: str) -> DataFrame:
-    """``folder`` and ``file_name`` of the files directly in each ``folder`` below ``root``."""
+    """Each row of ``folders`` once for every ``file_name`` in its ``folder`` below ``root``."""
     root = qualified(folders.sparkSession, root)
 
     def list_names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store = Folder(root)
-        for folder in (name for batch in batches for name in batch["folder"].to_pylist()):
-            listing = store.names(folder)
-            while names := list(islice(listing, NAMES_PER_BATCH)):
-                yield pa.record_batch({"folder": [folder] * len(names), "file_name": names})
+        for batch in batches:
+            for row, folder in enumerate(batch["folder"].to_pylist()):
+                listing = store.names(folder)
+                while names := list(islice(listing, NAMES_PER_BATCH)):
+                    yield batch.take([row] * len(names)).append_column("file_name", pa.array(names))
 
-    listed = spread(folders.select("folder"), "folder")
-    return listed.mapInArrow(list_names, "folder string, file_name string")
+    schema = f"{folders.schema.toDDL()}, file_name string"
+    return spread(folders, "folder").mapInArrow(list_names, schema)
 
 
 def read_pages(folders: DataFrame, root: str) -> DataFrame:
@@ -162,8 +163,7 @@ def read_pages(folders: DataFrame, root: str) -> DataFrame:
                     yield named.append_column("file_bytes", pa.array(contents))
                     contents, size = [], 0
 
-    # Spark would take the listing to be as small as the table of folders, and broadcast it.
-    names = as_pages(list_files(folders, root), folders.hint("shuffle_hash"))
+    names = keyed_pages(list_files(folders.select("folder", "theme", "id_length"), root))
     paths = spread(names.withColumn("path", F.concat_ws("/", "folder", "file_name")), "path")
     pages = paths.mapInArrow(read, f"{paths.schema.toDDL()}, file_bytes binary")
     return pages.withColumn("size_bytes", F.length("file_bytes").cast("long"))
