@@ -1,24 +1,32 @@
 """Jobs that make the printed matter: page files for a grid, and a whole atlas from a layer."""
 
 from collections.abc import Callable
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mapfolio.functions import naming
 from mapfolio.functions.geometry import DEFAULT_SRID
-from mapfolio.jobs.resuming import claim_target, stage
+from mapfolio.jobs.bundles import withdraw
+from mapfolio.jobs.resuming import run_version, stage
 from mapfolio.layout import A4_LANDSCAPE, Layout
-from mapfolio.operators.cutting import build_grid
-from mapfolio.operators.pages import in_page_order
-from mapfolio.operators.perimeters import check_ids, select_perimeters, unsound_rows
-from mapfolio.operators.rendering import render_pages
-from mapfolio.operators.sheets import sheet_index
+from mapfolio.operators import rendering
+from mapfolio.operators.cutting import build_grid, with_gid
+from mapfolio.operators.groups import dissolved_layer, merged_sheets
+from mapfolio.operators.perimeters import (
+    check_ids,
+    select_perimeters,
+    sound_rows,
+    unsound_rows,
+    with_srid,
+)
+from mapfolio.operators.sheets import FRAME_COLUMNS, sheet_index, with_frames, with_page_names
 from mapfolio.operators.skew import salted_join
 from mapfolio.runtime import checkpointed, concurrently
 from mapfolio.sources.bundles import write_bundles
-from mapfolio.sources.files import write_files
-from mapfolio.sources.store import Output
+from mapfolio.sources.files import list_files, write_files
+from mapfolio.sources.store import Edition, Table, is_folder
 
 
 def export_pages(
@@ -38,12 +46,12 @@ def export_pages(
     aside = F.when(F.col("gid") != F.col("owner"), F.format_string("repeated/%d", "gid"))
     placed = salted_join(index, uses.where("uses > 1"), ["file_name"], "left")
     placed = placed.select(*index.columns, F.concat_ws("/", aside, name).alias("path"))
-    pages = render_pages(checkpointed(placed), grid, layout, marks)
+    pages = rendering.render_pages(checkpointed(placed), grid, layout, marks)
 
     def write(folder: str) -> None:
         write_files(pages, folder).write.parquet(f"{folder}/index")
 
-    published = Output(index.sparkSession, target).publish(write)
+    published = Edition(index.sparkSession, target).publish(write)
     return index.sparkSession.read.parquet(f"{published}/index")
 
 
@@ -61,40 +69,115 @@ def make_atlas(
 ) -> DataFrame:
     """From a layer to one PDF per perimeter in ``<target>/output``; one row per bundle.
 
-    The stages ``set_aside``, ``sheets``, ``index``, ``pages`` and ``bundles`` are stored as tables
-    in ``target``, and a run that was stopped goes on after the last finished one. Pages are bundled
-    by the first ``id_length`` characters of their name, or by the whole id if that is None.
+    The stages ``set_aside``, ``sheets``, ``index`` and ``bundles`` are stored as tables in
+    ``target``. A run that was stopped goes on after the last finished one; a run with another layer
+    or other settings does them all again, and moves bundles that are left over to ``withdrawn``.
+    Pages are bundled by the first ``id_length`` characters of their name, or else by the whole id.
     """
     spark, chosen = layer.sparkSession, select_perimeters(layer, id_column, where)
-    names = chosen.select("perimeter_id", F.col(name_column).alias("name"))
-    check_ids(chosen)
-    claim_target(
-        target,
-        layer,
-        columns=(id_column, name_column),
-        where=where,
-        layout=layout,
-        srid=srid,
-        bundling=(theme, id_length, order),
+    named = chosen.select("perimeter_id", F.col(name_column).alias("name"), "srid", "geom")
+    run = _Run.start(named, target, layout, theme, id_length, order, srid)
+    _, grid = concurrently(
+        spark,
+        lambda: run.stage("set_aside", lambda: unsound_rows(chosen, srid)),
+        lambda: run.stage("sheets", lambda: build_grid(chosen, layout=layout, srid=srid)),
     )
+    _, bundles = run.bind(grid, named)
+    name = naming.bundle_name(F.col("perimeter_id"), theme).alias("bundle_name")
+    return bundles.select("perimeter_id", name, "page_count", "files", "titles")
 
-    def staged(name: str, compute: Callable[[], DataFrame]) -> DataFrame:
-        return stage(spark, f"{target}/{name}", compute)
 
-    _, grid = concurrently(
+def make_group_atlas(
+    layer: DataFrame,
+    id_column: str,
+    group_column: str,
+    target: str,
+    id_length: int | None = None,
+    layout: Layout = A4_LANDSCAPE,
+    theme: str = naming.DEFAULT_THEME,
+    order: str = "name",
+    srid: int = DEFAULT_SRID,
+) -> DataFrame:
+    """As :func:`make_atlas`, for the groups that a layer's rows form; one row per page bound.
+
+    A group is titled by its code, and its merged outline is stored in ``outlines``.
+    """
+    spark, chosen = layer.sparkSession, select_perimeters(layer, id_column)
+    coded = chosen.select("perimeter_id", F.col(group_column).alias("name"), "srid", "geom")
+    run = _Run.start(coded, target, layout, theme, id_length, order, srid)
+    members = sound_rows(coded.where(F.isnotnull("name")), srid)
+    as_groups = members.withColumn("perimeter_id", F.col("name"))
+    _, outlines, grid = concurrently(
         spark,
-        lambda: staged("set_aside", lambda: unsound_rows(chosen, srid)),
-        lambda: staged("sheets", lambda: build_grid(chosen, layout=layout, srid=srid)),
+        lambda: run.stage("set_aside", lambda: unsound_rows(chosen, srid)),
+        lambda: run.stage("outlines", lambda: with_srid(dissolved_layer(members, "name"), srid)),
+        lambda: run.stage("sheets", lambda: with_srid(_numbered(as_groups, layout), srid)),
     )
-    index = staged("index", lambda: sheet_index(grid, names, "perimeter_id", "name", layout))
-    pages = staged("pages", lambda: render_pages(index, grid, layout))
-    pages = pages.withColumns({"folder": F.lit(""), "theme": F.lit(theme)})
-    if id_length:
-        pages = pages.withColumn("perimeter_id", naming.page_key(F.col("file_name"), id_length))
-    bundles = staged("bundles", lambda: write_bundles(pages, target, order))
-
-    titles = pages.groupBy("perimeter_id").agg(in_page_order(F.col("title"), order).alias("titles"))
-    name = naming.bundle_name(F.col("perimeter_id"), theme).alias("bundle_name")
-    return bundles.join(titles, "perimeter_id").select(
-        "perimeter_id", name, "page_count", "files", "titles"
+    index, bundles = run.bind(grid, outlines.withColumn("perimeter_id", F.col("name")))
+    below_target = F.regexp_replace("bundle_path", "^/", "").alias("bundle_path")
+    bound = bundles.select(below_target, "page_count", F.posexplode("files"))
+    described = index.join(grid.select("gid", "area_m2"), "gid")
+    return described.join(bound.withColumnRenamed("col", "file_name"), "file_name").select(
+        *("perimeter_id", "num", "file_name", "title", "bundle_path"),
+        (F.col("pos") + 1).cast("long").alias("page_no"),
+        *("page_count", "area_m2", *FRAME_COLUMNS),
     )
+
+
+def _numbered(members: DataFrame, layout: Layout) -> DataFrame:
+    return with_gid(merged_sheets(members, layout))
+
+
+class _Run(NamedTuple):
+    """One making of an atlas: where its stages go, what they stem from, and its settings."""
+
+    spark: SparkSession
+    target: str
+    version: str
+    layout: Layout
+    theme: str
+    id_length: int | None
+    order: str
+    srid: int
+
+    @classmethod
+    def start(cls, source: DataFrame, target: str, *settings: object) -> "_Run":
+        _, version = concurrently(
+            source.sparkSession, lambda: check_ids(source), lambda: run_version(source, *settings)
+        )
+        return cls(source.sparkSession, target, version, *settings)
+
+    def stage(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
+        return stage(self.spark, f"{self.target}/{name}", compute, self.version)
+
+    def bind(self, grid: DataFrame, names: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The stored sheet index, and the report on the bundles written from it."""
+        index = self.stage(
+            "index", lambda: sheet_index(grid, names, "perimeter_id", "name", self.layout)
+        )
+        # Any run that stored an index since may have overwritten bundles, even if it was stopped.
+        revision = Table(self.spark, f"{self.target}/index").current()
+        path = f"{self.target}/bundles"
+        return index, stage(self.spark, path, lambda: self._write(grid, index), revision)
+
+    def _write(self, grid: DataFrame, index: DataFrame) -> DataFrame:
+        """Shuffle outlines by perimeter, then draw and bind there, so that no page has to move."""
+        layout, large = self.layout, rendering.large_perimeters(index)
+        framed = with_frames(grid, layout).select("perimeter_id", "num", "geom", *FRAME_COLUMNS)
+        sheets = rendering.with_insets(framed, index, layout, large, "name", "sheet_count")
+        pages = rendering.with_page_files(with_page_names(sheets, "name"), layout)
+        pages = pages.withColumns({"folder": F.lit(""), "theme": F.lit(self.theme)})
+        if self.id_length:
+            key = naming.page_key(F.col("file_name"), self.id_length)
+            pages = pages.withColumn("perimeter_id", key)
+        gathered = not (large or self.id_length)
+        report = write_bundles(pages, self.target, self.order, title=pages.title, gathered=gathered)
+        if not is_folder(self.spark, f"{self.target}/{naming.BUNDLE_FOLDER}"):
+            return report
+        report = checkpointed(report)
+        folder = self.spark.range(1).select(F.lit(f"/{naming.BUNDLE_FOLDER}").alias("folder"))
+        present = list_files(folder, self.target).where(naming.is_page_name(F.col("file_name")))
+        paths = present.select(F.concat_ws("/", "folder", "file_name").alias("bundle_path"))
+        left_over = checkpointed(paths.join(report.hint("merge"), "bundle_path", "left_anti"))
+        withdraw(left_over, self.target, self.target)
+        return report

@@ -1,36 +1,37 @@
 """The grid of a whole country, built region by region so that a stopped run can go on.
 
-Regions are worked off in *waves*: a large region makes a wave of its own and small ones share one.
-A wave publishes its sheets, its unsound rows and the list of its regions together, so a region is
-either finished or absent. ``gid`` depends on all regions and is kept in a small table of its own.
+The layer is first checked and laid out by region. Each region is then cut from its own partition
+and published by a rename, so it is either finished or absent. ``gid`` depends on all regions and is
+kept in a small table of its own, which is written last and names the run that readers see.
 """
 
-from collections.abc import Iterator
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mapfolio.functions.geometry import DEFAULT_SRID, MULTIPOLYGON
 from mapfolio.functions.naming import path_label
-from mapfolio.jobs.resuming import claim_target, stage
+from mapfolio.jobs.resuming import run_version, stage
 from mapfolio.layout import A4_LANDSCAPE, Layout
 from mapfolio.operators.cutting import GRID_COLUMNS, cut_sheets
 from mapfolio.operators.numbering import numbered_in_order
-from mapfolio.operators.perimeters import check_ids, select_perimeters, sound_rows, unsound_rows
+from mapfolio.operators.perimeters import SOUND, check_ids, select_perimeters, with_status
 from mapfolio.runtime import concurrently
-from mapfolio.sources.store import Output, Table
+from mapfolio.sources.store import Edition, Table
 
-PERIMETERS_PER_WAVE = 1_000_000
-MOST_REGIONS_PER_WAVE = 1_000
+REGIONS_AT_ONCE = 8
 
-_OUTLINE = f"region_code string, perimeter_id string, srid int, geom {MULTIPOLYGON.simpleString()}"
-_WAVE_TABLES = {
-    "sheets": f"{_OUTLINE}, num bigint, band_row int, band_col int, xmin double, ymin double, "
-    "xmax double, ymax double, area_m2 double, polygons int, region string",
-    "set_aside": f"{_OUTLINE}, status string",
-    "regions": "region_code string",
-}
+_SET_ASIDE = "set-aside"
+_OUTLINE = (
+    f"region_code string, perimeter_id string, srid int, geom {MULTIPOLYGON.simpleString()}, "
+    "xmin double, ymin double, xmax double, ymax double"
+)
+_LAYER = f"{_OUTLINE}, status string, region string"
+_SHEETS = (
+    f"{_OUTLINE}, num bigint, band_row int, band_col int, area_m2 double, polygons int, "
+    "region string"
+)
 
 
 def store_national_grid(
@@ -39,72 +40,70 @@ def store_national_grid(
     target: str,
     layout: Layout = A4_LANDSCAPE,
     srid: int = DEFAULT_SRID,
-    perimeters_per_wave: int = PERIMETERS_PER_WAVE,
+    regions_at_once: int = REGIONS_AT_ONCE,
 ) -> DataFrame:
-    """Cut each ``region_code`` that ``target`` lacks, and return the whole stored grid."""
+    """Cut each ``region_code`` that ``target`` lacks, and return the whole stored grid.
+
+    A run with another layer or layout starts afresh, and takes over only once it is complete.
+    """
     spark, chosen = layer.sparkSession, select_perimeters(layer, id_column)
-    check_ids(chosen)
-    claim_target(target, layer, id_column=id_column, layout=layout, srid=srid)
-    waves, code = Output(spark, f"{target}/waves"), F.col("region_code")
-    pending = chosen.groupBy(code).count()
-    if waves.exists():
-        finished = _from_waves(spark, target, "regions").toDF("finished")
-        pending = pending.join(finished, code.eqNullSafe(F.col("finished")), "left_anti")
+    outlines = chosen.select("region_code", "perimeter_id", "srid", "geom")
+    _, version = concurrently(
+        spark, lambda: check_ids(chosen), lambda: run_version(outlines, layout, srid)
+    )
+    run = f"{target}/runs/{version}"
+    if not (laid_out := Edition(spark, f"{run}/layer")).exists():
+        laid_out.publish(partial(_lay_out, outlines, srid))
 
-    for regions in _waves(pending, perimeters_per_wave):
-        named = code.isin([region for region in regions if region is not None])
-        wave = chosen.where(named | code.isNull() if None in regions else named)
-        waves.publish(partial(_write_wave, wave, layout, srid), full=False)
-    if not waves.exists():
-        waves.publish(partial(_write_wave, chosen, layout, srid), full=False)
+    by_region = _layer_of(spark, run)
+    labels = by_region.select("region").where(F.col("region") != _SET_ASIDE).distinct()
+    regions = sorted(row.region for row in labels.collect()) or ["none"]
+    cuts = (partial(_cut_region, by_region, region, run, layout) for region in regions)
+    concurrently(spark, *cuts, at_once=regions_at_once)
 
-    sheets = _from_waves(spark, target, "sheets")
-    return _with_gid(sheets, stage(spark, f"{target}/numbering", lambda: _first_gids(sheets)))
+    sheets = _sheets_in(spark, f"{run}/sheets")
+    first_gids = stage(spark, f"{target}/numbering", lambda: _first_gids(sheets), version)
+    return _with_gid(sheets, first_gids)
 
 
 def read_region(spark: SparkSession, target: str, region_code: str | None) -> DataFrame:
-    """One region's sheets of a finished grid. The sheets of other regions are not opened."""
+    """One region's sheets of a finished grid. The sheets of other regions are not read."""
     own = F.col("region") == path_label(F.lit(region_code).cast("string"))
-    sheets = _from_waves(spark, target, "sheets").where(own)
+    sheets = _sheets_in(spark, f"{_finished_run(spark, target)}/sheets").where(own)
     return _with_gid(sheets, Table(spark, f"{target}/numbering").read())
 
 
 def read_set_aside(spark: SparkSession, target: str) -> DataFrame:
-    """The unsound rows of all finished regions, with the reason in ``status``."""
-    return _from_waves(spark, target, "set_aside")
-
-
-def _waves(pending: DataFrame, perimeters_per_wave: int) -> Iterator[list[str | None]]:
-    regions, size = [], 0
-    for region, perimeters in pending.orderBy(F.desc("count"), "region_code").toLocalIterator():
-        regions.append(region)
-        size += perimeters
-        if size >= perimeters_per_wave or len(regions) == MOST_REGIONS_PER_WAVE:
-            yield regions
-            regions, size = [], 0
-    if regions:
-        yield regions
-
-
-def _write_wave(wave: DataFrame, layout: Layout, srid: int, folder: str) -> None:
-    outlines = wave.select("region_code", "perimeter_id", "srid", "geom")
-    labelled = outlines.withColumn("region", path_label(F.col("region_code")))
-    # Ranges share a large region among tasks and still give each region few files.
-    ranged = labelled.repartitionByRange("region", "perimeter_id")
-    sheets = cut_sheets(sound_rows(ranged, srid), layout)
-    in_order = sheets.sortWithinPartitions("region", "perimeter_id", "num")
-    concurrently(
-        wave.sparkSession,
-        lambda: in_order.write.partitionBy("region").parquet(f"{folder}/sheets"),
-        lambda: unsound_rows(outlines, srid).write.parquet(f"{folder}/set_aside"),
-        lambda: wave.select("region_code").distinct().write.parquet(f"{folder}/regions"),
-    )
+    """The unsound rows of a finished grid's layer, with the reason in ``status``."""
+    rows = _layer_of(spark, _finished_run(spark, target)).where(F.col("region") == _SET_ASIDE)
+    return rows.select("region_code", "perimeter_id", "srid", "geom", "status")
+
+
+def _finished_run(spark: SparkSession, target: str) -> str:
+    version = Table(spark, f"{target}/numbering").settings()["version"]
+    return f"{target}/runs/{version}"
+
+
+def _lay_out(outlines: DataFrame, srid: int, folder: str) -> None:
+    label = F.when(F.col("status") == SOUND, path_label(F.col("region_code"))).otherwise(_SET_ASIDE)
+    labelled = with_status(outlines, srid).withColumn("region", label)
+    # Rebalancing gives a small region one file and shares a large one among tasks.
+    labelled.hint("rebalance", "region").write.partitionBy("region").parquet(folder)
+
+
+def _layer_of(spark: SparkSession, run: str) -> DataFrame:
+    return spark.read.schema(_LAYER).parquet(f"{run}/layer")
+
+
+def _cut_region(by_region: DataFrame, region: str, run: str, layout: Layout) -> None:
+    finished = Edition(by_region.sparkSession, f"{run}/sheets/{region}", f"{run}/attempts")
+    if not finished.exists():
+        own = by_region.where(F.col("region") == region).drop("status")
+        finished.publish(cut_sheets(own.sortWithinPartitions("perimeter_id"), layout).write.parquet)
 
 
-def _from_waves(spark: SparkSession, target: str, name: str) -> DataFrame:
-    reader = spark.read.schema(_WAVE_TABLES[name])
-    waves = Output(spark, f"{target}/waves").revisions()
-    return reduce(DataFrame.unionByName, (reader.parquet(f"{wave.path}/{name}") for wave in waves))
+def _sheets_in(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(_SHEETS).parquet(folder, recursiveFileLookup=True)
 
 
 def _first_gids(sheets: DataFrame) -> DataFrame:

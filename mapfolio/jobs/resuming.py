@@ -1,31 +1,29 @@
-"""Going on after a stop: finished stages are kept, but only for a run with the same settings."""
+"""Going on after a stop: finished stages are kept, but only for the same input and settings."""
 
 import hashlib
-import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from mapfolio.sources.files import Folder
-from mapfolio.sources.store import Table, qualified
+from mapfolio.sources.store import Table
 
-SETTINGS_FILE = "settings.json"
 
+def run_version(source: DataFrame, *settings: object) -> str:
+    """A name that changes with any value in ``source`` or any setting, but not with row order.
 
-def claim_target(target: str, source: DataFrame, **settings: object) -> None:
-    """Record the settings and input files of the run at ``target``, and refuse any others."""
-    files = hashlib.sha256("\n".join(sorted(source.inputFiles())).encode()).hexdigest()
-    wanted = {"input_files": files} | {name: str(value) for name, value in settings.items()}
-    folder = Folder(qualified(source.sparkSession, target))
-    if not folder.exists(SETTINGS_FILE):
-        with folder.create(SETTINGS_FILE) as out:
-            out.write(json.dumps(wanted, indent=2).encode())
-    recorded = json.loads(folder.read(SETTINGS_FILE))
-    if other := [name for name, value in wanted.items() if recorded.get(name) != value]:
-        raise ValueError(f"{target} holds a run with other {', '.join(other)}; use a new target")
+    It takes one scan, and unlike file names or dates it holds for any kind of source.
+    """
+    row_hash = F.xxhash64(F.struct("*"), *(source[name].isNull() for name in source.columns))
+    content = source.agg(F.count("*"), F.sum(row_hash.cast("decimal(38,0)"))).first()
+    return hashlib.sha256(repr((*content, *settings)).encode()).hexdigest()[:24]
 
 
-def stage(spark: SparkSession, path: str, compute: Callable[[], DataFrame]) -> DataFrame:
-    """The table at ``path``, which is computed and stored first unless an earlier run did so."""
+def stage(
+    spark: SparkSession, path: str, compute: Callable[[], DataFrame], version: str | None = None
+) -> DataFrame:
+    """The table at ``path``, computed and stored first unless a run of this ``version`` did so."""
     table = Table(spark, path)
-    return table.read() if table.exists() else table.replace(compute())
+    if table.exists() and table.settings().get("version") == version:
+        return table.read()
+    return table.replace(compute(), {"version": version})

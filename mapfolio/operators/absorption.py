@@ -4,18 +4,21 @@ The rule is greedy: of all *offers*, the pairs of groups that fit together, take
 smallest joint box, ties to the lowest ids, and repeat. A merge never improves an offer, so an offer
 that is the best of both its groups can be taken at once, whatever happens elsewhere.
 
-A task therefore works off one batch of offers. That is a whole perimeter as a rule. A large one is
-divided by place, a group pauses where an offer in another batch might come first, and what is left
-goes to another pass.
+As a rule a task gets just the boxes of a perimeter, and follows best offers from group to group
+until two choose each other; no offer is stored. Only a perimeter too large for that has its offers
+listed and divided by place. A group then pauses where an offer in another batch might come first,
+and what is left goes to another pass.
 """
 
 import heapq
 from collections import defaultdict
 from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from mapfolio.functions.bands import is_oversize
 from mapfolio.functions.boxes import BOX_COLUMNS, Box
@@ -24,18 +27,21 @@ from mapfolio.layout import Layout
 from mapfolio.operators.frames import nearby_boxes
 from mapfolio.operators.numbering import numbered_in_order, numbered_within
 from mapfolio.operators.sheets import with_sheet_box
-from mapfolio.operators.skew import relabel, salted_join, split_crowded
+from mapfolio.operators.skew import relabel, salted_join, split_crowded, spread
 from mapfolio.runtime import checkpointed, group_rows
 
 _RANK = ("area", "gid", "other_gid")
 _BOXES = (*BOX_COLUMNS, *(f"other_{name}" for name in BOX_COLUMNS))
+_MERGES = pa.list_(pa.struct({"old": pa.int64(), "new": pa.int64()}))
 
 
 def absorb_sheets(grid: DataFrame, layout: Layout) -> DataFrame:
     """Each sheet with its final group: the lowest gid, the size, the new number and the box."""
     sheets = checkpointed(with_sheet_box(grid).select("gid", "perimeter_id", *BOX_COLUMNS))
     members, groups = _merge_copies(sheets, layout)
-    batch_size, renamings = group_rows(grid.sparkSession), []
+    batch_size = group_rows(grid.sparkSession)
+    ordinary, groups = split_crowded(groups, ["perimeter_id"], batch_size)
+    renamings = [checkpointed(_chained_merges(ordinary, layout))]
     while groups is not None:
         offers = checkpointed(_offers(groups, layout))
         small, large = split_crowded(offers, ["perimeter_id"], batch_size)
@@ -64,6 +70,45 @@ def _merge_copies(sheets: DataFrame, layout: Layout) -> tuple[DataFrame, DataFra
     return members.withColumn("group_gid", F.coalesce("group_gid", "gid")), groups
 
 
+def _chained_merges(groups: DataFrame, layout: Layout) -> DataFrame:
+    """The ``old`` and ``new`` id of each absorbed group, for perimeters that fit one task."""
+    page = np.array([[layout.ground_width], [layout.ground_height]])
+
+    @F.arrow_udf(from_arrow_type(_MERGES))
+    def follow_offers(perimeters: pa.Array) -> pa.Array:
+        gids, *bounds = (field.to_numpy() for field in perimeters.flatten().flatten())
+        boxes, spans = np.stack(bounds), pairwise(list_starts(perimeters))
+        return pa.array([_follow_chains(gids[a:b], boxes[:, a:b], page) for a, b in spans], _MERGES)
+
+    listed = F.sort_array(F.collect_list(F.struct("gid", *BOX_COLUMNS))).alias("groups")
+    perimeters = spread(groups, "perimeter_id").groupBy("perimeter_id").agg(listed)
+    return perimeters.where(F.size("groups") > 1).select(F.inline(follow_offers("groups")))
+
+
+def _follow_chains(gids: np.ndarray, boxes: np.ndarray, page: np.ndarray) -> list[tuple[int, int]]:
+    """The nearest-neighbour chain method, for groups in order of id, one column of bounds each."""
+    lows, highs = boxes[:2], boxes[2:]
+    root, open_ = np.arange(len(gids)), np.ones(len(gids), bool)
+    chain = []
+    while open_.any():
+        chain = chain or [open_.argmax()]
+        last = chain[-1]
+        sides = np.maximum(highs, highs[:, [last]]) - np.minimum(lows, lows[:, [last]])
+        areas = np.where(open_ & (sides <= page).all(axis=0), sides[0] * sides[1], np.inf)
+        areas[last] = np.inf
+        best = areas.argmin()
+        if areas[best] == np.inf:
+            open_[chain.pop()] = False
+        elif chain[-2:-1] == [best]:
+            kept, gone = sorted((chain.pop(), chain.pop()))
+            lows[:, kept] = np.minimum(lows[:, kept], lows[:, gone])
+            highs[:, kept] = np.maximum(highs[:, kept], highs[:, gone])
+            root[root == gone], open_[gone] = kept, False
+        else:
+            chain.append(best)
+    return [(old, new) for old, new in zip(gids.tolist(), gids[root].tolist()) if old != new]
+
+
 def _offers(groups: DataFrame, layout: Layout) -> DataFrame:
     joint = Box.named().joined(Box.named("other_"))
     allowed = (F.col("gid") < F.col("other_gid")) & ~is_oversize(joint, layout)
@@ -101,11 +146,11 @@ def _merges(batched: DataFrame, layout: Layout) -> DataFrame:
     """The ``old`` and ``new`` id of each group that is absorbed within its batch."""
     page = layout.ground_width, layout.ground_height
 
-    @F.arrow_udf("array<struct<old: bigint, new: bigint>>")
+    @F.arrow_udf(from_arrow_type(_MERGES))
     def take_offers(batches: pa.Array) -> pa.Array:
         rows = list(zip(*(field.to_pylist() for field in batches.flatten().flatten())))
         merges = [_take_in_order(rows[a:b], *page) for a, b in pairwise(list_starts(batches))]
-        return pa.array(merges, pa.list_(pa.struct({"old": pa.int64(), "new": pa.int64()})))
+        return pa.array(merges, _MERGES)
 
     listed = F.collect_list(F.struct(*_RANK, "pauses", *_BOXES)).alias("offers")
     batches = batched.groupBy("perimeter_id", "batch").agg(listed)

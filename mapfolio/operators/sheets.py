@@ -36,7 +36,10 @@ def with_frames(grid: DataFrame, layout: GroundMeasures) -> DataFrame:
 
 def sheet_frames(grid: DataFrame, layout: GroundMeasures) -> DataFrame:
     """As :func:`with_frames`, with the frame also as a polygon in ``frame``."""
-    return with_frames(grid, layout).withColumn("frame", G.rectangle(Box.named("frame_")))
+    box, origin = Box.named(), F.lit(0.0)
+    window = G.rectangle(Box.centred(origin, origin, layout.frame_width, layout.frame_height))
+    frame = G.translate(G.multi(window), box.centre_x, box.centre_y)[0]
+    return with_frames(grid, layout).withColumn("frame", frame)
 
 
 def sheet_counts(grid: DataFrame) -> DataFrame:
@@ -44,11 +47,6 @@ def sheet_counts(grid: DataFrame) -> DataFrame:
     return grid.groupBy("perimeter_id").agg(F.max("num").alias("sheet_count"))
 
 
-def with_sheet_count(grid: DataFrame) -> DataFrame:
-    """Add :func:`sheet_counts` to each sheet, by a join that a large perimeter cannot skew."""
-    return salted_join(grid, sheet_counts(grid), ["perimeter_id"])
-
-
 def with_attribute(grid: DataFrame, layer: DataFrame, id_column: str, *columns: str) -> DataFrame:
     """Add columns of the layer row whose id is ``perimeter_id``; null if there is none."""
     attributes = layer.select(F.col(id_column).alias("perimeter_id"), *columns)
@@ -62,16 +60,19 @@ def sheet_index(
     names = layer.select(F.col(id_column).alias("perimeter_id"), name_column)
     facts = sheet_counts(grid).join(names, "perimeter_id", "left")
     frames = with_frames(grid, layout).select("gid", "perimeter_id", "num", *FRAME_COLUMNS)
+    pages = salted_join(frames, facts, ["perimeter_id"], hot=HotKeys(grid, ["perimeter_id"]))
+    described = "sheet_count", name_column, "title", "file_name", *FRAME_COLUMNS
+    return with_page_names(pages, name_column).select("gid", "perimeter_id", "num", *described)
+
+
+def with_page_names(sheets: DataFrame, name_column: str) -> DataFrame:
+    """Add ``title`` and ``file_name`` to sheets that have their name and ``sheet_count``."""
     num = F.col("num")
-    return salted_join(frames, facts, ["perimeter_id"], hot=HotKeys(grid, ["perimeter_id"])).select(
-        "gid",
-        "perimeter_id",
-        "num",
-        "sheet_count",
-        name_column,
-        naming.sheet_title(F.col(name_column), num, F.col("sheet_count")).alias("title"),
-        naming.page_name(F.col("perimeter_id"), num).alias("file_name"),
-        *FRAME_COLUMNS,
+    return sheets.withColumns(
+        {
+            "title": naming.sheet_title(F.col(name_column), num, F.col("sheet_count")),
+            "file_name": naming.page_name(F.col("perimeter_id"), num),
+        }
     )
 
 

@@ -83,17 +83,17 @@ def fan_out_join(
     left: DataFrame,
     right: DataFrame,
     keys: Sequence[str],
-    left_rows: int,
+    left_rows: int | HotKeys,
     right_rows: int | None = None,
     how: str = "inner",
 ) -> DataFrame:
     """A salted join whose matches weigh far more than its inputs.
 
     Input sizes say nothing here, so neither side is broadcast and partitions are not coalesced.
-    ``left_rows`` is how many left rows of one key a task should take. An inner join in which the
-    right side can be hot as well is also given ``right_rows``.
+    ``left_rows`` is how many left rows of one key a task should take, or the keys known to have
+    more. An inner join in which the right side can be hot as well is also given ``right_rows``.
     """
-    left_hot = HotKeys(left, keys, left_rows)
+    left_hot = left_rows if isinstance(left_rows, HotKeys) else HotKeys(left, keys, left_rows)
     right_hot = right_rows and HotKeys(right, keys, right_rows)
     lanes = []
     if left_hot:

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mapfolio.jobs.atlas import make_atlas
-from mapfolio.jobs.bundles import merge_bundles
+from mapfolio.jobs.atlas import make_atlas, make_group_atlas
+from mapfolio.jobs.bundles import merge_bundles, merge_log
 from mapfolio.operators import pages
 from mapfolio.operators.changes import deciding_changes
 from mapfolio.runtime import checkpointed, run_folder
@@ -14,6 +14,7 @@ from mapfolio.streaming import exports
 from mapfolio.streaming.runner import stream_table
 
 FILES_PER_PART = 50
+GROUPING_ID_LENGTH = 9
 
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,6 +41,15 @@ def atlas_end_to_end(spark: SparkSession, data_dir: str, target: str | None = No
     return make_atlas(communes, "commune_code", "commune_name", target)
 
 
+def grouping_atlas_end_to_end(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Run the whole workflow for the federations of communes, and list every page bound."""
+    communes = read_spread(spark, data_dir, "communes")
+    target = target or run_folder(spark, "grouping-atlas")
+    return make_group_atlas(communes, "commune_code", "grouping_code", target, GROUPING_ID_LENGTH)
+
+
 def folder_perimeters(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the perimeters that each export folder has pages for."""
     return pages.page_perimeters(pages.as_pages(_log(spark, data_dir), _folders(spark, data_dir)))
@@ -55,7 +65,8 @@ def bundle_merge(
 ) -> DataFrame:
     """Merge each perimeter's pages, by file name, into one PDF in its folder's ``output``."""
     target = target or run_folder(spark, "merge")
-    return merge_bundles(_pages(spark, data_dir), f"{target}/bundles", target, order)
+    log, folders = _log(spark, data_dir), _folders(spark, data_dir)
+    return merge_log(log, folders, f"{target}/bundles", target, order)
 
 
 def bundle_merge_by_number(

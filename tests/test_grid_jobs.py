@@ -13,7 +13,8 @@ from mapfolio.cli import PLANS, main
 from mapfolio.jobs import atlas, grids, national
 from mapfolio.operators.groups import with_measures
 from mapfolio.operators.perimeters import select_perimeters
-from mapfolio.sources.store import Table
+from mapfolio.sources import store
+from mapfolio.sources.store import Edition, Table
 from tests.support.geometry import write_wkb
 from tests.support.inputs import block, change, layer_of, table
 from tests.support.pdf import read_pdf
@@ -37,14 +38,14 @@ def layer(spark):
 def test_the_grid_command_stores_sheets_in_order_and_replaces_them(spark, layer, tmp_path, target):
     layer.write.parquet(source := str(tmp_path / "layer"))
     main(["grid", source, target])
-    files = sorted(Path(target).glob("sheets/*/*.parquet"))
+    files = sorted(Path(target).glob("sheets/*.parquet"))
     gids = [gid for file in files for gid in pq.read_table(file)["gid"].to_pylist()]
     assert gids == list(range(1, 20))
     set_aside = Table(spark, f"{target}/set_aside").read().select("commune_code", "status")
     assert set_aside.collect() == [("x", "open_ring")]
 
     main(["grid", source, target, "--where", "region_code = '8'", "--map-scale", "100000"])
-    stored = grids.read_grid(spark, target).select("gid", "perimeter_id", "num", "srid")
+    stored = spark.read.parquet(f"{target}/sheets").select("gid", "perimeter_id", "num", "srid")
     assert stored.collect() == [(1, "b", 1, 2154), (2, "b", 2, 2154)]
 
 
@@ -73,27 +74,57 @@ def test_every_plan_is_listed_with_its_purpose(capsys):
 
 
 def test_a_national_grid_goes_on_with_the_unfinished_regions(spark, layer, target, monkeypatch):
-    write_wave, started = national._write_wave, []
+    publish, published, stops = Edition.publish, [], ["code-8"]
 
-    def stop_in_the_second_wave(wave, *arguments):
-        started.append({row.region_code for row in wave.collect()})
-        write_wave(wave, *arguments)
-        if len(started) == 2:
-            raise InterruptedError
+    def stop_in_one_region(edition, *arguments):
+        if (name := Path(edition.path).name) in stops:
+            raise InterruptedError(stops.pop())
+        publish(edition, *arguments)
+        published.append(name)
 
-    monkeypatch.setattr(national, "_write_wave", stop_in_the_second_wave)
+    monkeypatch.setattr(Edition, "publish", stop_in_one_region)
     with pytest.raises(InterruptedError):
-        national.store_national_grid(layer, "commune_code", target, perimeters_per_wave=3)
+        national.store_national_grid(layer, "commune_code", target)
+    assert sorted(published) == ["code-08", "code-08+", "layer", "none"]
     stored = national.store_national_grid(layer, "commune_code", target)
-    assert started == [{"08", None}, {"8", "08 "}, {"8", "08 "}]
+    assert published[4:] == ["code-8"]
     numbered = stored.orderBy("gid").select("gid", "perimeter_id").collect()
     assert numbered == list(enumerate("a" + "b" * 15 + "ccd", 1))
     for region, gids in {"08": [1], "08 ": [17, 18], None: [19]}.items():
         own = national.read_region(spark, target, region)
         assert sorted(row.gid for row in own.collect()) == gids
     assert [row.status for row in national.read_set_aside(spark, target).collect()] == ["open_ring"]
-    with pytest.raises(ValueError, match="other layout"):
-        national.store_national_grid(layer, "commune_code", target, A4_LANDSCAPE.turned())
+    smaller = A4_LANDSCAPE.at_scale(100_000)
+    assert national.store_national_grid(layer, "commune_code", target, smaller).count() == 5
+
+
+def test_reruns_follow_a_layer_that_changed_in_place(spark, tmp_path):
+    source, ends = str(tmp_path / "layer.parquet"), ("commune_code", "commune_name")
+    for outlines in ({"a": OUTLINES["a"], "d": OUTLINES["d"]}, {"a": OUTLINES["c"]}):
+        layer = layer_of(spark, outlines, commune_name=dict(zip(outlines, outlines)))
+        pq.write_table(layer.toArrow(), source)
+        layer = spark.read.parquet(source)
+        sheets = national.store_national_grid(layer, ends[0], str(tmp_path / "grid"))
+        atlas.make_atlas(layer, *ends, str(tmp_path / "single"), theme="")
+        atlas.make_group_atlas(layer, *ends, str(tmp_path / "grouped"), theme="")
+    assert sorted(sheets.select("perimeter_id", "num").collect()) == [("a", 1), ("a", 2)]
+    for kind in ("single", "grouped"):
+        (bundle,) = (tmp_path / kind / "output").iterdir()
+        assert (bundle.name, len(read_pdf(bundle.read_bytes()))) == ("a.pdf", 2)
+
+
+def test_many_refreshes_never_rewrite_the_edition(spark, layer, target, monkeypatch):
+    monkeypatch.setattr(store, "UPDATES_BEFORE_REWRITE", 1)
+    grids.store_grid(layer, "commune_code", target)
+    edition = set(Path(target, "sheets").iterdir())
+    for number, kind in enumerate(("upsert", "delete", "upsert")):
+        feed = table(spark, "commune_changes", [change(number, "b", kind, number)])
+        grids.refresh_grid(feed, target)
+    stored = grids.read_grid(spark, target).select("gid", "perimeter_id")
+    assert sorted(stored.collect()) == [(1, "a"), (17, "c"), (18, "c"), (19, "d"), (21, "b")]
+    amendments = Path(target, "amendments").rglob("*.parquet")
+    assert sum(pq.read_metadata(file).num_rows for file in amendments) == 3
+    assert set(Path(target, "sheets").iterdir()) == edition
 
 
 def test_an_atlas_goes_on_from_the_last_finished_stage(layer, target, monkeypatch):
@@ -103,7 +134,7 @@ def test_an_atlas_goes_on_from_the_last_finished_stage(layer, target, monkeypatc
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(atlas, "write_bundles", stop)
         atlas.make_atlas(layer, "commune_code", "commune_name", target, theme="Map")
-    for finished in ("build_grid", "sheet_index", "render_pages"):
+    for finished in ("build_grid", "sheet_index", "unsound_rows"):
         monkeypatch.setattr(atlas, finished, stop)
     report = atlas.make_atlas(layer, "commune_code", "commune_name", target, theme="Map")
 
@@ -116,6 +147,11 @@ def test_an_atlas_goes_on_from_the_last_finished_stage(layer, target, monkeypatc
         assert f"<{title.encode('cp1252').hex()}> Tj" in page["content"].decode()
 
 
+def test_a_perimeter_drawn_by_many_tasks_is_bound_whole(layer, target, small_groups):
+    report = atlas.make_atlas(layer, "commune_code", "commune_name", target)
+    assert sorted(row.page_count for row in report.collect()) == [1, 1, 2, 15]
+
+
 def test_an_atlas_with_a_wrong_name_column_fails_before_any_work(layer, tmp_path):
     with pytest.raises(AnalysisException):
         atlas.make_atlas(layer, "commune_code", "misspelt", str(tmp_path))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from mapfolio.operators import absorption, binding, frames, neighbours, skew
 from mapfolio.operators.numbering import numbered_in_order, running_totals
-from mapfolio.operators.sheets import with_sheet_count
+from mapfolio.operators.sheets import sheet_index
 from mapfolio.runtime import GROUP_ROWS_SETTING
 from tests.support import laws
 from tests.support.compare import assert_rows, rows_of
@@ -100,7 +100,9 @@ def test_every_sheet_learns_the_greatest_number_of_its_perimeter(crowded_grid):
         for own in grouped(boxed(crowded_grid), "perimeter_id").values()
         for sheet in own
     ]
-    assert_rows(with_sheet_count(crowded_grid).select(*expected[0]), expected)
+    names = crowded_grid.limit(0).select("perimeter_id", F.lit("").alias("name"))
+    index = sheet_index(crowded_grid, names, "perimeter_id", "name", TINY)
+    assert_rows(index.select(*expected[0]), expected)
 
 
 def test_a_long_row_of_equal_sheets_is_absorbed_in_few_passes(spark, monkeypatch):
@@ -122,6 +124,15 @@ def test_absorption_in_passes_equals_pair_by_pair(crowded_grid):
     assert_rows(absorption.absorb_sheets(crowded_grid, TINY), expected)
 
 
+def test_a_heap_of_boxes_is_absorbed_without_listing_its_pairs(spark, monkeypatch):
+    monkeypatch.delattr(absorption, "_offers")
+    spark.conf.set(GROUP_ROWS_SETTING, "200")
+    dice = random.Random(21)
+    corners = [(dice.randrange(14) / 2, dice.randrange(8) / 2) for _ in range(80)]
+    heap = grid_of(spark, [("heap", 1, (x, y, x + dice.choice((1, 2)), y + 1)) for x, y in corners])
+    assert_rows(absorption.absorb_sheets(heap, TINY), laws.expected_absorption(boxed(heap), 4, 2))
+
+
 def test_the_union_of_frames_equals_jts(jts, crowded_grid):
     expected = []
     for code, own in grouped(boxed(crowded_grid), "perimeter_id").items():
