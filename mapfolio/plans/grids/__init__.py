@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mapfolio.functions import geometry as G
 from mapfolio.functions.boxes import BOX_COLUMNS
 from mapfolio.functions.naming import page_name
 from mapfolio.jobs import grids
+from mapfolio.jobs.exports import publish_grid_table, table_name
 from mapfolio.jobs.national import store_national_grid
 from mapfolio.jobs.resuming import stage
 from mapfolio.layout import A4_LANDSCAPE, Layout
@@ -14,7 +16,7 @@ from mapfolio.operators.cutting import GRID_COLUMNS, SHEET_COLUMNS, SHEET_ORDER
 from mapfolio.operators.extracts import clip_windows
 from mapfolio.operators.perimeters import select_perimeters, sound_rows, with_extents, with_srid
 from mapfolio.plans.inputs import layers, sound_communes
-from mapfolio.runtime import run_folder
+from mapfolio.runtime import checkpointed, concurrently, run_folder
 from mapfolio.sources.store import replace_table
 from mapfolio.sources.tables import read_layer, read_spread, read_table, table_path
 from mapfolio.streaming.layers import keep_grid
@@ -53,6 +55,40 @@ def national_grid_build(spark: SparkSession, data_dir: str, target: str | None =
     return stored.select("gid", "region_code", *SHEET_COLUMNS)
 
 
+def grid_table_publish(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    schema: str = "default",
+    table: str = "sheet_grid",
+) -> DataFrame:
+    """Publish the grid in print and then a fresh cut under one name; tell what readers see."""
+    target = target or run_folder(spark, "published-grid")
+    folder = f"{target}/{table}"
+
+    def published(edition: int, grid: DataFrame) -> DataFrame:
+        publish_grid_table(grid, schema, table, folder)
+        by_name = spark.table(table_name(schema, table)).withColumn("read_by", F.lit("name"))
+        by_folder = spark.read.parquet(folder).withColumn("read_by", F.lit("folder"))
+        seen = by_name.unionByName(by_folder).withColumn("edition", F.lit(edition))
+        totals = seen.groupBy("edition", "read_by", "perimeter_id").agg(
+            F.count("*").alias("sheets"),
+            F.min("gid").alias("min_gid"),
+            F.max("gid").alias("max_gid"),
+            F.max("num").alias("max_num"),
+            F.sum(G.area("geom")).alias("area_m2"),
+        )
+        return checkpointed(totals)
+
+    communes = read_table(spark, data_dir, "communes")
+    first, fresh = concurrently(
+        spark,
+        lambda: published(1, read_table(spark, data_dir, "stored_sheets")),
+        lambda: grids.store_grid(communes, "commune_code", f"{folder}.cut"),
+    )
+    return first.unionByName(published(2, fresh))
+
+
 def atlas_orders_run(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store a grid for every order, each with its own layer, filter and layout, and report."""
     orders, layouts = (read_table(spark, data_dir, name) for name in ("atlas_orders", "layouts"))
@@ -126,7 +162,9 @@ def stored_band_grid(spark: SparkSession, data_dir: str, target: str | None = No
     """Cut all communes stage by stage along a stored table of bands, which may have been edited."""
     target = target or run_folder(spark, "band-grid")
     rows = stage(spark, f"{target}/bands", lambda: _band_table(spark, data_dir))
-    sheets = bands.cut_along_bands(sound_communes(spark, data_dir), rows, A4_LANDSCAPE)
+    communes = sound_communes(spark, data_dir)
+    faults = replace_table(bands.faulty_stacks(communes, rows, A4_LANDSCAPE), f"{target}/set_aside")
+    sheets = bands.cut_along_bands(communes, rows, A4_LANDSCAPE, faults)
     stored = grids.write_grid(sheets.select(*GRID_COLUMNS), target, A4_LANDSCAPE)
     return stored.select("gid", *SHEET_COLUMNS)
 

@@ -220,6 +220,27 @@ def test_an_edited_band_moves_the_cut(spark):
     assert sheets.collect() == [(1, 0, 2500), (2, 2500, 6000)]
 
 
+def test_faulty_bands_are_reported_and_lose_no_ground(spark):
+    edges = {
+        "no_bands": [],
+        "gap": [(0, 2000), (2500, 6000)],
+        "overlap": [(0, 4000), (2500, 6000)],
+        "bad_band": [(0, 5000), (5000, 6000)],
+        "too_small": [(0, 2000), (2000, 5999)],
+    }
+    rows = [
+        (code, row, 0.0, float(south), 3000.0, float(north))
+        for code, stack in edges.items()
+        for row, (south, north) in enumerate(stack, 1)
+    ]
+    stored = spark.createDataFrame(rows, "perimeter_id band_row xmin ymin xmax ymax".split())
+    perimeters = perimeters_of(spark, dict.fromkeys(edges, [[block(0, 0, 3000, 6000)]]))
+    faults = bands.faulty_stacks(perimeters, stored, A4_LANDSCAPE)
+    assert dict(faults.collect()) == dict(zip(edges, edges))
+    sheets = bands.cut_along_bands(perimeters, stored, A4_LANDSCAPE).select("ymin", "ymax")
+    assert sheets.collect() == [(0, 3000), (3000, 6000)] * len(edges)
+
+
 def test_the_cut_needs_no_shuffle_and_filters_reach_the_scan(spark, target, capsys):
     layer_of(spark, {"fits": EXAMPLES["fits"][0]}).write.parquet(target)
     chosen = select_perimeters(spark.read.parquet(target), "commune_code", "region_code = '28'")
