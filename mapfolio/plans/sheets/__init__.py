@@ -1,23 +1,31 @@
 """The grid in print: describing, drawing, exporting, checking and indexing its sheets."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mapfolio.functions import geometry as G
 from mapfolio.functions.boxes import BOX_COLUMNS, Box
+from mapfolio.functions.naming import DEFAULT_ID_LENGTH
 from mapfolio.jobs import exports
 from mapfolio.jobs.atlas import export_pages
 from mapfolio.jobs.exports import SHEET_KEYS
 from mapfolio.layout import A4_LANDSCAPE, Layout
 from mapfolio.operators import binding, editions, frames, lookups, rendering, sheets
 from mapfolio.operators.absorption import absorb_sheets
+from mapfolio.operators.naming_rules import NamingRule, name_sheets
 from mapfolio.operators.perimeters import sound_rows, with_bounds
 from mapfolio.plans.inputs import by_commune, layer, sound_communes
 from mapfolio.runtime import run_folder
-from mapfolio.sources.store import replace_table
+from mapfolio.sources.store import publish_parquet, replace_table
 from mapfolio.sources.tables import read_spread, read_table
 
 DEPARTMENT_LAYOUT = A4_LANDSCAPE.at_scale(100_000)
+NAMING_RULES = {
+    "padded": NamingRule(page="{id}-{num}", file="{id}_{num3}"),
+    "named": NamingRule(page="{name} {num}/{count}", file="{name}_{num}"),
+}
 
 
 def _grid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,6 +41,20 @@ def sheet_index(
     return replace_table(index, target or run_folder(spark, "index"))
 
 
+def sheet_naming_rules(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    rules: Mapping[str, NamingRule] = NAMING_RULES,
+    id_length: int = DEFAULT_ID_LENGTH,
+) -> DataFrame:
+    """Name pages and files by chosen patterns, and tell where names clash or break the merge."""
+    grid, communes = _grid(spark, data_dir), read_table(spark, data_dir, "communes")
+    index = sheets.sheet_index(grid, communes, "commune_code", "commune_name", A4_LANDSCAPE)
+    names = name_sheets(index, "commune_name", rules, id_length)
+    return publish_parquet(names, target or run_folder(spark, "names"))
+
+
 def sheet_locator(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the frames in each page's locator inset, with the page's own marked."""
     return sheets.locator(_grid(spark, data_dir), A4_LANDSCAPE)
