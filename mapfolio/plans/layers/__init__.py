@@ -10,7 +10,15 @@ from mapfolio.functions.outlines import label_anchor, thinned
 from mapfolio.jobs import layers as jobs
 from mapfolio.layout import A4_LANDSCAPE
 from mapfolio.operators import deliveries, groups, neighbours
-from mapfolio.operators.perimeters import select_perimeters, with_fields, with_sound_area, with_srid
+from mapfolio.operators.changes import changed_outlines
+from mapfolio.operators.overlaps import overlaps
+from mapfolio.operators.perimeters import (
+    select_perimeters,
+    sound_rows,
+    with_fields,
+    with_sound_area,
+    with_srid,
+)
 from mapfolio.plans.inputs import LAYER_IDS, by_commune, sound_communes
 from mapfolio.runtime import concurrently, run_folder
 from mapfolio.sources.store import replace_table
@@ -93,6 +101,19 @@ def layer_upsert(spark: SparkSession, data_dir: str, target: str | None = None)
     return stored.drop("srid", "geom", "effective_at")
 
 
+def layer_overlap_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the communes that overlap after the boundary changes, and by how much."""
+    communes, changes = (read_table(spark, data_dir, n) for n in ("communes", "commune_changes"))
+    changed = sound_rows(select_perimeters(changed_outlines(communes, changes), "commune_code"))
+    return overlaps(changed, F.isnotnull("change_id"), "change_id").select(
+        F.col("perimeter_id").alias("commune_code"),
+        F.col("other_perimeter_id").alias("other_code"),
+        *("change_id", "other_change_id", "overlap_m2"),
+        (F.col("overlap_m2") / F.col("area_m2")).alias("area_share"),
+        (F.col("overlap_m2") / F.col("other_area_m2")).alias("other_area_share"),
+    )
+
+
 def grouping_dissolve(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store a layer of the federations of communes, each outline merged from its members."""
     members = sound_communes(spark, data_dir).where(F.isnotnull("grouping_code"))

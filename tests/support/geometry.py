@@ -130,6 +130,9 @@ class Jts:
     def area_outside(self, geom: list, cover: list) -> float:
         return self._overlay(self.load(geom), self._union(self.load(cover)), 3).getArea()
 
+    def shared_area(self, geom: list, other: list) -> float:
+        return self._overlay(self.load(geom), self.load(other), 1).getArea()
+
     def greatest_clearance(self, geom: list) -> float:
         circles = (self._inscribed(self.load([polygon]), 0.1) for polygon in geom)
         return max(circle.getRadiusLine().getLength() for circle in circles)

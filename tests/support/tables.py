@@ -95,12 +95,17 @@ class Tables:
         return self._jts.grid(self.communes)
 
     @cached_property
-    def changed_grid(self) -> list[dict]:
-        """The grid after all changes, with the ``change_id`` behind each sheet."""
+    def deciding_changes(self) -> dict[str, dict]:
         usable = [row for row in self.sound("commune_changes") if row["change_kind"] == "upsert"]
         usable += [row for row in self.rows("commune_changes") if row["change_kind"] == "delete"]
         deciding = latest(usable, ["commune_code"], ["effective_at", "change_id"])
         deciding.pop(None, None)
+        return deciding
+
+    @cached_property
+    def changed_grid(self) -> list[dict]:
+        """The grid after all changes, with the ``change_id`` behind each sheet."""
+        deciding = self.deciding_changes
         redrawn = {code: c["geom"] for code, c in deciding.items() if c["change_kind"] == "upsert"}
         kept = [sheet for sheet in self.commune_grid if sheet["perimeter_id"] not in deciding]
         return [

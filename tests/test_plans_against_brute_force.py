@@ -4,10 +4,12 @@ import re
 import statistics
 import struct
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
 
+from mapfolio.operators.sheets import FRAME_COLUMNS
 from mapfolio.plans import grids, layers, pages, sheets, sizing
 from mapfolio.plans.statements import statement
 from tests.support import laws
@@ -56,6 +58,59 @@ def test_grouping_grid_build(result, tables, jts):
     assert_rows(result.rows, expected)
 
 
+@pytest.mark.plan(run=pages.grouping_atlas_end_to_end)
+def test_grouping_atlas_end_to_end(result, tables, jts):
+    expected = []
+    for code, own in grouped(jts.grid(tables.unions("grouping_code")), "perimeter_id").items():
+        path = f"output/{code}Territoire.pdf"
+        written = read_pdf((result.target / path).read_bytes())
+        in_order = sorted(own, key=lambda sheet: f"{sheet['num']}.")
+        for place, (sheet, page) in enumerate(zip(in_order, written, strict=True), 1):
+            title, name = f"{code} ({sheet['num']}/{len(own)})", f"{code}_{sheet['num']}.pdf"
+            assert f"<{title.encode().hex()}> Tj" in page["content"].decode()
+            frame = dict(zip(FRAME_COLUMNS, frame_of(sheet, 5675, 4328.125)))
+            bound = {"bundle_path": path, "page_no": place, "page_count": len(own)}
+            expected.append(sheet | frame | bound | {"title": title, "file_name": name})
+    assert_rows(result.rows, expected)
+
+
+@pytest.mark.plan(run=grids.grid_table_publish)
+def test_grid_table_publish(result, tables):
+    expected = [
+        {
+            "edition": edition,
+            "read_by": read_by,
+            "perimeter_id": code,
+            "sheets": len(own),
+            "min_gid": min(sheet["gid"] for sheet in own),
+            "max_gid": max(sheet["gid"] for sheet in own),
+            "max_num": max(sheet["num"] for sheet in own),
+            "area_m2": sum(measures(sheet["geom"])["area_m2"] for sheet in own),
+        }
+        for edition, grid in enumerate((tables.rows("stored_sheets"), tables.commune_grid), 1)
+        for code, own in grouped(grid, "perimeter_id").items()
+        for read_by in ("name", "folder")
+    ]
+    assert_rows(result.rows, expected)
+
+
+@pytest.mark.plan(run=layers.layer_overlap_check)
+def test_layer_overlap_check(result, tables, jts):
+    changes = tables.deciding_changes
+    outlines = {code: geom for code, geom in tables.communes.items() if code not in changes}
+    outlines |= {code: c["geom"] for code, c in changes.items() if c["change_kind"] == "upsert"}
+    sizes, expected = {code: measures(geom) for code, geom in outlines.items()}, []
+    for pair in combinations(sorted(outlines), 2):
+        a, b = map(sizes.get, pair)
+        near = all(a[f"{v}min"] < b[f"{v}max"] and b[f"{v}min"] < a[f"{v}max"] for v in "xy")
+        if near and changes.keys() & pair:
+            shared = jts.shared_area(*map(outlines.get, pair))
+            ids = (changes.get(code, {}).get("change_id") for code in pair)
+            row = *pair, *ids, shared, shared / a["area_m2"], shared / b["area_m2"]
+            expected += [dict(zip(result.columns, row))] * (shared > 1)
+    assert_rows(result.rows, expected)
+
+
 @pytest.mark.plan(run=grids.region_overview_grid)
 def test_region_overview_grid(result, tables, jts):
     expected = jts.grid(tables.unions("region_code"), 10 * W, 10 * H)
@@ -183,6 +238,11 @@ def test_outline_generalise(result, tables):
         laws.check_thinned(original, row["geom"], 100)
         assert row["points_before"] == measures(original)["points"]
         assert row["points_after"] == measures(plain(row["geom"]))["points"]
+    # Trying every shortcut is slow, so the least number of points is found for a part only.
+    small = [row for row in rows if row["points_before"] <= 60][:200]
+    rings = (ring for row in small for ring in rings_of(tables.communes[row["commune_code"]]))
+    fewest = sum(laws.fewest_points(ring, 100) for ring in rings)
+    assert sum(row["points_after"] for row in small) <= 1.25 * fewest
 
 
 @pytest.mark.plan(run=layers.label_anchors)
@@ -258,7 +318,7 @@ def test_department_sheet_lookup(result, tables, jts):
 @pytest.mark.plan(run=sheets.sheet_page_render)
 def test_sheet_page_render(result, duck):
     rows = result.rows
-    (folder,) = result.target.iterdir()
+    folder = result.target
     assert len(list(folder.rglob("*.pdf"))) == len(rows)
     assert {row["file_name"] for row in rows} == {file.name for file in folder.glob("*.pdf")}
     for row in rows:
