@@ -115,7 +115,7 @@ def stitch(edges: Edges, owner_count: int) -> Outlines:
     starts = offsets(sizes[order])[np.append(heads, len(order))]
     points = np.insert(corners, starts[1:], corners[starts[:-1]])
     ring_starts = starts + np.arange(len(starts))
-    return _nest_rings(points, ring_starts, leaving.owner[order[heads]], owner_count)
+    return nest_rings(points, ring_starts, leaving.owner[order[heads]], owner_count)
 
 
 def _walk(group: np.ndarray, leaving: Edges, arriving: Edges, hug_exterior: bool):
@@ -140,7 +140,7 @@ def _walk(group: np.ndarray, leaving: Edges, arriving: Edges, hug_exterior: bool
     return cycle, steps, len(nodes) < len(group)
 
 
-def _nest_rings(points, ring_starts, owner, owner_count: int) -> Outlines:
+def nest_rings(points, ring_starts, owner, owner_count: int) -> Outlines:
     """Put each hole behind the smallest shell around it, and leave out rings without area."""
     area = ring_areas(points, ring_starts)
     shells = np.flatnonzero(area > 0)
