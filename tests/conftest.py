@@ -1,4 +1,5 @@
 import inspect
+import json
 import os
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -23,6 +24,8 @@ QUICK_START = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 PLANS_AT_ONCE = 4
+# The names and types of the columns that each plan promises.
+PLAN_COLUMNS = json.loads(Path(__file__).with_name("plan_columns.json").read_text())
 
 
 def pytest_addoption(parser):
@@ -103,6 +106,7 @@ def plan_runs(request, spark, data_dir, tmp_path_factory) -> Iterator[dict]:
         target = folder / plan.__name__
         writes = {"target": str(target)} if "target" in inspect.signature(plan).parameters else {}
         result = plan(session, data_dir, **writes)
+        assert ", ".join(map(" ".join, result.dtypes)) == PLAN_COLUMNS[plan.__name__]
         return PlanResult(result.toArrow().to_pylist(), result.columns, target)
 
     marks = filter(None, (item.get_closest_marker("plan") for item in request.session.items))
