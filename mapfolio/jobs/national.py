@@ -1,37 +1,33 @@
 """The grid of a whole country, built region by region so that a stopped run can go on.
 
-The layer is first checked and laid out by region. Each region is then cut from its own partition
-and published by a rename, so it is either finished or absent. ``gid`` depends on all regions and is
-kept in a small table of its own, which is written last and names the run that readers see.
+Each region is a *part* of the work, and a large one several. A task cuts one part and commits its
+one file by itself, without waiting for the job, so a part is either finished or absent and the
+folders are the record of progress. ``gid`` depends on all regions and is kept in a small table of
+its own, which is written last and names the run that readers see.
 """
 
-from functools import partial
-
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mapfolio.functions.geometry import DEFAULT_SRID, MULTIPOLYGON
 from mapfolio.functions.naming import path_label
 from mapfolio.jobs.resuming import run_version, stage
+from mapfolio.kernels.arrays import offsets
 from mapfolio.layout import A4_LANDSCAPE, Layout
 from mapfolio.operators.cutting import GRID_COLUMNS, cut_sheets
 from mapfolio.operators.numbering import numbered_in_order
-from mapfolio.operators.perimeters import SOUND, check_ids, select_perimeters, with_status
-from mapfolio.runtime import concurrently
-from mapfolio.sources.store import Edition, Table
-
-REGIONS_AT_ONCE = 8
+from mapfolio.operators.perimeters import check_ids, select_perimeters, sound_rows, unsound_rows
+from mapfolio.operators.skew import lookup_join
+from mapfolio.runtime import concurrently, group_rows
+from mapfolio.sources.store import Table, is_folder
 
-_SET_ASIDE = "set-aside"
-_OUTLINE = (
-    f"region_code string, perimeter_id string, srid int, geom {MULTIPOLYGON.simpleString()}, "
-    "xmin double, ymin double, xmax double, ymax double"
-)
-_LAYER = f"{_OUTLINE}, status string, region string"
 _SHEETS = (
-    f"{_OUTLINE}, num bigint, band_row int, band_col int, area_m2 double, polygons int, "
-    "region string"
+    f"region_code string, perimeter_id string, srid int, geom {MULTIPOLYGON.simpleString()}, "
+    "num bigint, band_row int, band_col int, xmin double, ymin double, xmax double, ymax double, "
+    "area_m2 double, polygons int, region string, part int"
 )
+_COMMIT_BY_TASK = {"mapreduce.fileoutputcommitter.algorithm.version": 2, "maxRecordsPerFile": 0}
 
 
 def store_national_grid(
@@ -40,7 +36,6 @@ def store_national_grid(
     target: str,
     layout: Layout = A4_LANDSCAPE,
     srid: int = DEFAULT_SRID,
-    regions_at_once: int = REGIONS_AT_ONCE,
 ) -> DataFrame:
     """Cut each ``region_code`` that ``target`` lacks, and return the whole stored grid.
 
@@ -48,62 +43,56 @@ def store_national_grid(
     """
     spark, chosen = layer.sparkSession, select_perimeters(layer, id_column)
     outlines = chosen.select("region_code", "perimeter_id", "srid", "geom")
-    _, version = concurrently(
-        spark, lambda: check_ids(chosen), lambda: run_version(outlines, layout, srid)
+    labelled = outlines.withColumn("region", path_label(F.col("region_code")))
+    parts = F.ceil(F.count("*") / group_rows(spark)).alias("parts")
+    _, version, regions = concurrently(
+        spark,
+        lambda: check_ids(chosen),
+        lambda: run_version(outlines, layout, srid, group_rows(spark)),
+        lambda: labelled.groupBy("region").agg(parts).toArrow().sort_by("region"),
     )
-    run = f"{target}/runs/{version}"
-    if not (laid_out := Edition(spark, f"{run}/layer")).exists():
-        laid_out.publish(partial(_lay_out, outlines, srid))
-
-    by_region = _layer_of(spark, run)
-    labels = by_region.select("region").where(F.col("region") != _SET_ASIDE).distinct()
-    regions = sorted(row.region for row in labels.collect()) or ["none"]
-    cuts = (partial(_cut_region, by_region, region, run, layout) for region in regions)
-    concurrently(spark, *cuts, at_once=regions_at_once)
-
-    sheets = _sheets_in(spark, f"{run}/sheets")
+    folder = f"{target}/sheets/{version}"
+    concurrently(
+        spark,
+        lambda: _cut_missing_parts(labelled, regions, folder, layout, srid),
+        lambda: stage(spark, f"{target}/set_aside", lambda: unsound_rows(outlines, srid), version),
+    )
+    sheets = _sheets_in(spark, folder)
     first_gids = stage(spark, f"{target}/numbering", lambda: _first_gids(sheets), version)
     return _with_gid(sheets, first_gids)
 
 
 def read_region(spark: SparkSession, target: str, region_code: str | None) -> DataFrame:
-    """One region's sheets of a finished grid. The sheets of other regions are not read."""
+    """One region's sheets of a finished grid. The sheets of other regions are not opened."""
+    numbering = Table(spark, f"{target}/numbering")
+    sheets = _sheets_in(spark, f"{target}/sheets/{numbering.settings()['version']}")
     own = F.col("region") == path_label(F.lit(region_code).cast("string"))
-    sheets = _sheets_in(spark, f"{_finished_run(spark, target)}/sheets").where(own)
-    return _with_gid(sheets, Table(spark, f"{target}/numbering").read())
+    return _with_gid(sheets.where(own), numbering.read())
 
 
 def read_set_aside(spark: SparkSession, target: str) -> DataFrame:
-    """The unsound rows of a finished grid's layer, with the reason in ``status``."""
-    rows = _layer_of(spark, _finished_run(spark, target)).where(F.col("region") == _SET_ASIDE)
-    return rows.select("region_code", "perimeter_id", "srid", "geom", "status")
-
-
-def _finished_run(spark: SparkSession, target: str) -> str:
-    version = Table(spark, f"{target}/numbering").settings()["version"]
-    return f"{target}/runs/{version}"
-
-
-def _lay_out(outlines: DataFrame, srid: int, folder: str) -> None:
-    label = F.when(F.col("status") == SOUND, path_label(F.col("region_code"))).otherwise(_SET_ASIDE)
-    labelled = with_status(outlines, srid).withColumn("region", label)
-    # Rebalancing gives a small region one file and shares a large one among tasks.
-    labelled.hint("rebalance", "region").write.partitionBy("region").parquet(folder)
-
-
-def _layer_of(spark: SparkSession, run: str) -> DataFrame:
-    return spark.read.schema(_LAYER).parquet(f"{run}/layer")
-
-
-def _cut_region(by_region: DataFrame, region: str, run: str, layout: Layout) -> None:
-    finished = Edition(by_region.sparkSession, f"{run}/sheets/{region}", f"{run}/attempts")
-    if not finished.exists():
-        own = by_region.where(F.col("region") == region).drop("status")
-        finished.publish(cut_sheets(own.sortWithinPartitions("perimeter_id"), layout).write.parquet)
+    """The unsound rows of the layer, with the reason in ``status``."""
+    return Table(spark, f"{target}/set_aside").read()
+
+
+def _cut_missing_parts(
+    labelled: DataFrame, regions: pa.Table, folder: str, layout: Layout, srid: int
+) -> None:
+    spark, firsts = labelled.sparkSession, offsets(regions["parts"].to_numpy())
+    plan = spark.createDataFrame(regions.append_column("first", pa.array(firsts[:-1])))
+    part = (F.col("first") + F.pmod(F.xxhash64("perimeter_id"), F.col("parts"))).cast("int")
+    pending = labelled.join(plan, "region").select(*labelled.columns, part.alias("part"))
+    if is_folder(spark, folder):
+        finished = _sheets_in(spark, folder).select("part").distinct()
+        pending = lookup_join(pending, finished, ["part"], "left_anti")
+    dealt = pending.repartitionById(max(int(firsts[-1]), 1), "part")
+    sheets = cut_sheets(sound_rows(dealt, srid), layout)
+    in_order = sheets.sortWithinPartitions("region", "part", "perimeter_id", "num")
+    in_order.write.options(**_COMMIT_BY_TASK).parquet(folder, "append", ["region", "part"])
 
 
 def _sheets_in(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.schema(_SHEETS).parquet(folder, recursiveFileLookup=True)
+    return spark.read.schema(_SHEETS).parquet(folder)
 
 
 def _first_gids(sheets: DataFrame) -> DataFrame:

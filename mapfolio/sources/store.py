@@ -78,9 +78,8 @@ class Edition:
     Earlier editions and abandoned attempts stay in that archive until their owner clears it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, archive: str | None = None):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, qualified(spark, path)
-        self._archive = archive or f"{self.path}.archive"
         self._files, self._location = _hadoop(spark, self.path)
         self._marker = self._location.suffix(f"/{MARKER}")
 
@@ -100,7 +99,7 @@ class Edition:
         if taken and not self.exists() and len(self._files.listStatus(self._location)):
             raise FileExistsError(f"{self.path} holds files that were not published there")
         name = uuid.uuid4().hex
-        _, draft = _hadoop(self.spark, f"{self._archive}/{name}")
+        _, draft = _hadoop(self.spark, f"{self.path}.archive/{name}")
         write(draft.toString())
         with closing(self._files.create(draft.suffix(f"/{MARKER}"))) as out:
             out.write(json.dumps((note or {}) | {"edition": name}).encode())

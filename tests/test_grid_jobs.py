@@ -1,5 +1,6 @@
 """Jobs that store grids and atlases: what they leave on file, and how they go on after a stop."""
 
+import time
 from pathlib import Path
 
 import pyarrow as pa
@@ -11,10 +12,11 @@ from pyspark.sql import functions as F
 from mapfolio import A4_LANDSCAPE
 from mapfolio.cli import PLANS, main
 from mapfolio.jobs import atlas, grids, national
+from mapfolio.operators.cutting import cut_sheets
 from mapfolio.operators.groups import with_measures
 from mapfolio.operators.perimeters import select_perimeters
 from mapfolio.sources import store
-from mapfolio.sources.store import Edition, Table
+from mapfolio.sources.store import Table
 from tests.support.geometry import write_wkb
 from tests.support.inputs import block, change, layer_of, table
 from tests.support.pdf import read_pdf
@@ -74,20 +76,28 @@ def test_every_plan_is_listed_with_its_purpose(capsys):
 
 
 def test_a_national_grid_goes_on_with_the_unfinished_regions(spark, layer, target, monkeypatch):
-    publish, published, stops = Edition.publish, [], ["code-8"]
+    def finished() -> set[Path]:
+        return set(Path(target).glob("sheets/*/region=*/part=*/*.parquet"))
+
+    @F.udf("string")
+    def stop_once_alone(region: str | None) -> str | None:
+        if region != "8":
+            return region
+        deadline = time.monotonic() + 60
+        while len(finished()) < 3 and time.monotonic() < deadline:
+            time.sleep(0.1)
+        raise InterruptedError
 
-    def stop_in_one_region(edition, *arguments):
-        if (name := Path(edition.path).name) in stops:
-            raise InterruptedError(stops.pop())
-        publish(edition, *arguments)
-        published.append(name)
+    def cut_and_stop(*arguments):
+        return cut_sheets(*arguments).withColumn("region_code", stop_once_alone("region_code"))
 
-    monkeypatch.setattr(Edition, "publish", stop_in_one_region)
-    with pytest.raises(InterruptedError):
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="InterruptedError"):
+        patch.setattr(national, "cut_sheets", cut_and_stop)
         national.store_national_grid(layer, "commune_code", target)
-    assert sorted(published) == ["code-08", "code-08+", "layer", "none"]
+    before = finished()
     stored = national.store_national_grid(layer, "commune_code", target)
-    assert published[4:] == ["code-8"]
+    assert len(before) == 3 and before < finished()
+    assert [file.parts[-3] for file in finished() - before] == ["region=code-8"]
     numbered = stored.orderBy("gid").select("gid", "perimeter_id").collect()
     assert numbered == list(enumerate("a" + "b" * 15 + "ccd", 1))
     for region, gids in {"08": [1], "08 ": [17, 18], None: [19]}.items():
