@@ -11,6 +11,9 @@ from mapfolio.operators import estimates, sizing
 from mapfolio.operators.cover import fewest_sheets
 from mapfolio.operators.families import window_families
 from mapfolio.operators.perimeters import with_bounds, with_srid
+from mapfolio.plans import inputs
+from mapfolio.plans.statements import statement
+from mapfolio.sources.tables import read_table
 from tests.support import laws
 from tests.support.compare import rows_of
 from tests.support.inputs import TINY, block, mosaics, perimeters_of, table
@@ -41,7 +44,7 @@ def test_without_a_usable_layout_every_perimeter_still_gets_its_row(spark):
 
 
 @pytest.mark.parametrize("error", [0.1, 0.02])
-def test_a_sample_grows_until_the_estimate_is_within_the_error(spark, error):
+def test_a_sample_grows_until_the_estimate_is_within_the_error(spark, error, monkeypatch):
     number = F.col("id")
     corners = [(0, 0), (3 + number % 23, number % 5), (number % 7, 5 + number % 11), (0, 0)]
     triangle = G.multi(G.polygon(G.line(*(G.point(x, y) for x, y in corners))))
@@ -50,10 +53,20 @@ def test_a_sample_grows_until_the_estimate_is_within_the_error(spark, error):
     layouts = table(spark, "layouts", USABLE)
     exact = sizing.compare_layouts(with_bounds(layer), layouts)
     truth = dict(exact.select("layout_id", "sheets").collect())
-    for row in estimates.estimate_sheet_totals(layer, layouts, error, first_sample=100).collect():
+    # Far too hopeful a spread: the first sample has about 100 rows and must grow.
+    monkeypatch.setattr(estimates, "GUESS_SPREAD", 10 * error / estimates.STANDARD_ERRORS)
+    for row in estimates.estimate_sheet_totals(layer, layouts, error).collect():
         assert 0 < abs(row.estimated_sheets / truth[row.layout_id] - 1) < error
 
 
+def test_a_sample_of_the_communes_is_within_its_error(spark, data_dir, duck):
+    totals = duck.sql(statement("layout_comparison")).select("layout_id, sheets")
+    truth = dict(totals.fetchall())
+    tables = inputs.layer(spark, data_dir), read_table(spark, data_dir, "layouts")
+    rows = estimates.estimate_sheet_totals(*tables, error=0.1).collect()
+    assert 0 < max(abs(row.estimated_sheets / truth[row.layout_id] - 1) for row in rows) < 0.1
+
+
 def test_shifted_pages_cover_every_mosaic(spark, jts):
     outlines = mosaics(jts, 60, seed=12) | {"exact": [[block(0, 0, 8, 4)]]}
     covers = grouped(rows_of(fewest_sheets(perimeters_of(spark, outlines), TINY)), "perimeter_id")
