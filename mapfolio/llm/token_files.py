@@ -1,6 +1,6 @@
 """A tokenised corpus as binary files, from which any range of ids can be read directly.
 
-A folder holds ``part-<n>.pfor`` files and a Parquet ``manifest`` that lists them with the number of
+A folder holds ``part-*.pfor`` files and a Parquet ``manifest`` that lists them with the number of
 ids before each. The manifest is written last, and only what it lists counts. A file holds:
 
     blocks          the ids of its documents end to end, in patched frame-of-reference blocks
@@ -94,8 +94,8 @@ def write_tokens(
     """Encode every document, add ``end_id``, and write the ids to ``target`` in order of doc_id.
 
     Null ids come last, and rows with one id in a fixed order; a null or empty text is just the end
-    id. Each task streams one range of ids to one file and renames it when complete, so a repeated
-    task writes the same file again. A target that already has a manifest is refused.
+    id. Each attempt of a task streams its range of ids to a file of its own, and only those that
+    succeed are listed. A target that already has a manifest is refused.
     """
     spark = docs.sparkSession
     root, encoder = qualified(spark, target), shipped_encoder(tokenizer_path)
@@ -108,7 +108,8 @@ def write_tokens(
             for batch in small_batches(batches, "text")
         )
         if (first := next(parts, None)) is not None:
-            name = f"part-{TaskContext.get().partitionId():08d}.pfor"
+            task = TaskContext.get()
+            name = f"part-{task.partitionId():08d}-{task.taskAttemptId()}.pfor"
             with Folder(root).create(name) as out:
                 count = write_token_file(out, chain([first], parts), percentile)
             yield pa.record_batch({"file": [name], "n_tokens": [count]})
