@@ -18,6 +18,8 @@ from mapfolio.llm.dom import CONTAINERS, Element, Page
 
 # A container with this many links, which hold this share of its text, is a menu.
 MENU_LINKS, MENU_SHARE = 3, 0.7
+# A box beside the article with less than this share of its density sum is a notice or the like.
+LAYOUT_BOXES, MINOR_SHARE = {"center", "div", "td", "tr"}, 0.2
 
 
 def main_text(html: Column) -> Column:
@@ -108,13 +110,15 @@ def _select(elements: list[Element]) -> set[Element]:
     if path[-1].tag == "article":
         return {path[-1]}
     threshold = min(density[element] for element in path)
+
+    def is_content(element: Element) -> bool:
+        minor = element.tag in LAYOUT_BOXES and best[element][0] < MINOR_SHARE * best[root][0]
+        dense = density[element] >= threshold and not minor
+        return not element.furniture and (dense or element.tag == "h1")
+
     chosen, waiting = set(), [path[-1]]
     while waiting:
         element = waiting.pop()
         chosen.add(best[element][1])
-        waiting += (
-            child
-            for child in element.children
-            if not child.furniture and (density[child] >= threshold or child.tag == "h1")
-        )
+        waiting += filter(is_content, element.children)
     return chosen

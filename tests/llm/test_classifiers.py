@@ -89,7 +89,8 @@ def test_flat_trees_learn_an_interaction_and_match_a_plain_descent():
 
 @pytest.mark.parametrize(("train", "name"), [(train_toxicity, "toxic"), (train_quality, "quality")])
 @pytest.mark.parametrize(
-    "marks", [[], [(5, 1), (30, 1)], [(5, 1), (5, 0), (None, 1), (1, 0), (2, None), (3, 7), (99, 1)]]
+    "marks",
+    [[], [(5, 1), (30, 1)], [(5, 1), (5, 0), (None, 1), (1, 0), (2, None), (3, 7), (99, 1)]],
 )
 def test_awkward_rows_and_labels(spark, train, name, marks):
     docs = documents(spark, awkward_rows(2000))

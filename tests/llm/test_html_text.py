@@ -19,6 +19,7 @@ def test_density_alone_finds_the_article_of_an_unmarked_page():
     page = (
         f"<body><div><a href='/'>Home</a> Hello</div><div><div><ul>{LINKS}</ul></div>"
         f"<div><h1>Title</h1>{BODY}</div></div><div>© Site <a href='/a'>About</a></div>"
+        f"<div><p>{prose(4, 20)}</p></div>"
     )
     assert extract(page) == TEXT
 
