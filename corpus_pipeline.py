@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mapfolio.llm.batches import prefer_small_batches
-from mapfolio.llm.corpus import read_corpus_table
 from mapfolio.llm.exact_dedup import drop_exact_duplicates
 from mapfolio.llm.packing import pack_pieces
 from mapfolio.llm.passages import remove_repeated_passages
@@ -17,6 +16,7 @@ from mapfolio.llm.plans import TOXIC_FROM, packing_pieces, toxicity_model
 from mapfolio.llm.simhash import drop_near_duplicates
 from mapfolio.llm.toxicity import drop_toxic
 from mapfolio.runtime import run_folder
+from mapfolio.sources.tables import table_path
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,7 +66,7 @@ def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFram
     ``target`` defaults to a new folder below ``spark.checkpoint.dir``.
     """
     target = target or run_folder(spark, "corpus")
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    docs = spark.read.parquet(table_path(sf_dir, "documents"))
     for name, stage in STAGES:
         result = stage(spark, docs, sf_dir)
         result.write.parquet(f"{target}/{name}")
