@@ -184,8 +184,8 @@ def _repeats_among(stretches: pa.RecordBatch, length: int) -> pa.RecordBatch:
     rows, starts, ends = _merged(windows, windows + length, bounds)
     origins, edges = flat_values(stretches["spans"], np.int64)
     places = np.diff(edges)[rows] // 2
-    shifts = origins[::2][ranges(edges[rows] // 2, places)] - np.repeat(bounds[rows], places)
-    spans = np.repeat(np.stack([starts, ends], 1), places, axis=0) + shifts[:, None]
+    margins = np.stack([starts - bounds[rows], ends - bounds[rows + 1]], axis=1)
+    spans = origins.reshape(-1, 2)[ranges(edges[rows] // 2, places)] + margins.repeat(places, 0)
     packed = binary_column(spans, 2 * offsets(places))
     return pa.record_batch({"block": stretches["block"].take(rows), "spans": packed})
 
@@ -262,7 +262,8 @@ class _Block:
     def _distinct(self, routes: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Table:
         """A row for each distinct text, with its spans in the first document that has it.
 
-        The spans in later documents follow in one row without text.
+        The spans in later documents follow in one row without text. A single window is repeated
+        wholly or not at all, so its overlapping spans, as in a text that loops, count as one.
         """
         ends, ids = starts + sizes, self.ids[self._rows_at(starts)]
         texts = binary_column(self.data[ranges(starts, sizes)], offsets(sizes))
@@ -271,9 +272,12 @@ class _Block:
         leaders = order[runs_of(kinds[order])[0]]
         later = ids > ids[leaders][kinds]
         own = order[~later[order]]
+        apart = (starts[own] >= np.roll(ends[own], 1)) | (routes[own] != _BY_WINDOW)
+        heads, counts = runs_of(kinds[own], np.cumsum(apart))
+        origins = starts[own[heads]], ends[own[heads + counts - 1]]
         _, *copied = _merged(starts[later], ends[later], self.bounds)
-        spans = np.concatenate([np.stack([starts[own], ends[own]], 1), np.stack(copied, 1)])
-        places = np.append(np.bincount(kinds[own]), len(copied[0]))
+        spans = np.concatenate([np.stack(origins, axis=1), np.stack(copied, axis=1)])
+        places = np.append(np.bincount(kinds[own[heads]]), len(copied[0]))
         found = {
             "route": np.append(routes[leaders], _BY_WINDOW),
             "text": pa.concat_arrays([texts.take(leaders), pa.nulls(1, pa.binary())]),
