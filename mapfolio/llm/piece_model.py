@@ -44,7 +44,8 @@ class PieceModel:
         if any(MARK in piece.lstrip(MARK) for piece in self._ids):
             raise ValueError("models whose pieces span several words are not supported")
         self._prefixes = {piece[:end] for piece in self._ids for end in range(len(piece) + 1)}
-        self._apart = np.ones((256, 256), bool)
+        # Without byte pieces a run of unknown characters is one id, and so must not be cut.
+        self._apart = np.full((256, 256), library.is_byte(library.piece_to_id("<0x00>")))
         self._apart[:, 0x80:0xC0] = False
         for pair in {pair for piece in self._ids for pair in pairwise(piece.encode())}:
             self._apart[pair] = False

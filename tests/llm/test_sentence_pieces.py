@@ -5,7 +5,7 @@ from itertools import product
 from pathlib import Path
 
 import pyarrow as pa
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
@@ -62,6 +62,7 @@ def test_long_runs_of_one_character():
 
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.text("abc abcxy", max_size=12), min_size=1))
+@example(["xx ayxb"])
 def test_unigram_model_agrees_with_the_library(texts):
     assert_like_the_library(unigram_models(), texts)
 
