@@ -44,6 +44,8 @@ _ENDED_BY = {
 # Classes such as "has-sidebar" or "tag-social" describe an element without saying what it is.
 _DESCRIPTION = re.compile(r"(?<!\S)(?:has|no|with|tag|category)-\S*")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# Python refuses numbers of thousands of digits, and eight already name no character.
+_DECIMAL_REFERENCE = re.compile("&#0*([0-9]{1,8})[0-9]*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
@@ -83,7 +85,7 @@ class Page(HTMLParser):
         self.elements, self.texts = [Element("html", None)], []
         self._open, self._open_blocks = self.elements[:], self.elements[:]
         self._open_tags, self._block = Counter(), 0
-        self.feed(html.removeprefix("\N{BYTE ORDER MARK}"))
+        self.feed(_DECIMAL_REFERENCE.sub(r"&#\1", html).removeprefix("\N{BYTE ORDER MARK}"))
         self.close()
 
     def handle_starttag(self, tag: str, attrs: list) -> None:

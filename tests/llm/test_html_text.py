@@ -70,6 +70,10 @@ def test_odd_markup(html, text):
     assert extract(html) == text
 
 
+def test_overlong_character_references():
+    assert extract(f"&#{'0' * 5000}65;&#{'9' * 5000};") == "A\N{REPLACEMENT CHARACTER}"
+
+
 def test_null_deep_and_long_pages(spark):
     rows = [(0, None), (1, "<div>" * 20_000 + "deep"), (2, "<p>line" * 30_000), (2, "")]
     pages = documents(spark, rows)
