@@ -75,7 +75,7 @@ def insult(reading: frozenset | None, symbol: Symbol) -> Arc:
     if symbol.kind == Kind.INSULT:
         reading = _plainer(reading, symbol.marks)
     plain = reading == frozenset()
-    return reading, symbol.marked("insulting", plain), _verdict("insult", reading, symbol)
+    return reading, symbol.marked("insulting", plain), _closing("insult", reading, symbol)
 
 
 def threat(state: tuple | None, symbol: Symbol) -> Arc:
@@ -84,7 +84,7 @@ def threat(state: tuple | None, symbol: Symbol) -> Arc:
     if symbol.kind == Kind.VIOLENCE and reach:
         reading = _plainer(reading, symbol.marks - {"insulting"})
     # A weak or softened threat must not excuse a plain insult in the same clause.
-    weights = () if "insulting" in symbol.marks else _verdict("threat", reading, symbol)
+    weights = () if "insulting" in symbol.marks else _closing("threat", reading, symbol)
     return (_reach_after(symbol, Kind.INTENT, reach), reading), symbol, weights
 
 
@@ -96,7 +96,7 @@ def _plainer(reading: frozenset | None, marks: frozenset) -> frozenset:
     return marks if reading is None or len(marks) < len(reading) else reading
 
 
-def _verdict(name: str, reading: frozenset | None, symbol: Symbol) -> tuple[str, ...]:
+def _closing(name: str, reading: frozenset | None, symbol: Symbol) -> tuple[str, ...]:
     return (name, *sorted(reading)) if symbol.kind == Kind.END and reading is not None else ()
 
 

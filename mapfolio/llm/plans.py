@@ -73,7 +73,7 @@ def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each document for toxicity, having learnt from three quarters of the labels."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    return _verdicts(docs, toxicity_model(spark, data_dir).score(docs.text), TOXIC_FROM)
+    return _predictions(docs, toxicity_model(spark, data_dir).score(docs.text), TOXIC_FROM)
 
 
 def exact_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,7 +138,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each document for quality, having learnt from three quarters of the labels."""
     docs = read_corpus_table(spark, data_dir, "documents")
     model = train_quality(docs, _training_labels(spark, data_dir))
-    return _verdicts(docs, model.score(docs.text), GOOD_FROM)
+    return _predictions(docs, model.score(docs.text), GOOD_FROM)
 
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
@@ -154,7 +154,7 @@ def _training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "labels").where(~held_out())
 
 
-def _verdicts(docs: DataFrame, score: Column, threshold: float) -> DataFrame:
+def _predictions(docs: DataFrame, score: Column, threshold: float) -> DataFrame:
     scored = docs.select("doc_id", held_out(), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 

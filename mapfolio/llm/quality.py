@@ -1,6 +1,7 @@
 """A quality classifier: boosted trees over statistics of each whole text."""
 
 import string
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -48,19 +49,15 @@ STATISTICS = (
 def document_statistics(texts: pa.Array) -> np.ndarray:
     """A row of :data:`STATISTICS` for each text; zeros if it is null or empty."""
     data, bounds = flat_values(texts)
-    count, sizes = len(texts), np.diff(bounds)
-    texts = binary_column(data, bounds).view(pa.string())
-    classes = np.full(256, len(_CLASSES))
-    for number, members in enumerate(_CLASSES.values()):
-        classes[list(members)] = number
-    kinds = len(_CLASSES) + 1
-    tally = np.bincount(owners(bounds) * kinds + classes[data], minlength=count * kinds)
-    shares = tally.reshape(count, kinds) / np.maximum(sizes, 1)[:, None]
+    texts, sizes = binary_column(data, bounds).view(pa.string()), np.diff(bounds)
+    by_byte = [np.bincount(data[start:end], minlength=256) for start, end in pairwise(bounds)]
+    by_byte = np.reshape(by_byte, (-1, 256))
+    classed = [by_byte[:, list(members)].sum(axis=1) for members in _CLASSES.values()]
     words, lines = _Parts(pc.ascii_split_whitespace(texts)), _Parts(pc.split_pattern(texts, "\n"))
     mean = words.mean(words.lengths)
     columns = [
         sizes,
-        *shares.T,
+        *(count / np.maximum(sizes, 1) for count in [*classed, sizes - sum(classed)]),
         words.counts,
         mean,
         np.sqrt(words.mean((words.lengths - mean[words.rows]) ** 2)),
