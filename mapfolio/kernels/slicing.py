@@ -27,15 +27,22 @@ ON_LINE_M = 1e-8
 
 
 def slice_outlines(geoms: pa.Array, cuts: pa.Array, axis: str, with_outlines: bool) -> pa.Array:
-    """For each row, what lies between each two consecutive ``cuts``, the lines included.
-
-    Lines are ``row + i * height``. They are numbered through the whole batch, and a band goes by
-    the number of its lower line.
-    """
+    """For each row, what lies between each two consecutive ``cuts``, the lines included."""
     # A quarter turn, which is exact, makes lines of constant x horizontal.
     turn, turn_back = (1j, -1j) if axis == "x" else (1, 1)
     outlines = Outlines.from_arrow(geoms)
     edges = directed_edges(outlines._replace(points=outlines.points * turn))
+    return slice_edges(edges, cuts, with_outlines, turn_back)
+
+
+def slice_edges(
+    edges: Edges, cuts: pa.Array, with_outlines: bool = True, turn_back: complex = 1
+) -> pa.Array:
+    """Slice along horizontal ``cuts``. Edges beyond a row's outer lines may be left out.
+
+    Lines are ``row + i * height``. They are numbered through the whole batch, and a band goes by
+    the number of its lower line.
+    """
     cut_starts = list_starts(cuts)
     lines = paired(owners(cut_starts), cuts.flatten().to_numpy())
     # The last line of a row starts no band; whatever lies outside a row's lines falls on these.

@@ -1,17 +1,26 @@
 """Map extracts: outlines clipped to requested rectangles."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from mapfolio.functions import geometry as G
 from mapfolio.functions.boxes import BOX_COLUMNS, Box
-from mapfolio.functions.slices import SLICE, slices, uncut
+from mapfolio.functions.slices import POINTS_PER_BLOCK, SLICE, slices, uncut
+from mapfolio.kernels.arrays import list_starts, owners, row_blocks
+from mapfolio.kernels.clipping import clip_outlines
 from mapfolio.operators.groups import with_measures
 from mapfolio.operators.perimeters import with_fields
-from mapfolio.operators.skew import fan_out_join
+from mapfolio.operators.skew import listed_join
+
+# This many requests share one copy of their outline, so a popular one goes to many tasks.
+WINDOWS_PER_COPY = 256
 
-# Each request gets its own copy of the outline, so a popular one is shared out early.
-WINDOWS_PER_LANE = 64
+_CONTACTS = StructType([G.SHAPE["lines"], G.SHAPE["points"]])
 
 
 def clip_windows(windows: DataFrame, perimeters: DataFrame, id_column: str) -> DataFrame:
@@ -20,28 +29,41 @@ def clip_windows(windows: DataFrame, perimeters: DataFrame, id_column: str) -> D
     A window names its outline in ``id_column``. The other statuses are ``bad_window`` (no proper
     rectangle), ``no_commune``, ``outside`` and ``contact`` (only lines or points are shared).
     """
-    box, window = Box.named(), Box.named("window_")
+    box = Box(*(bound.cast("double") for bound in Box.named()))
     proper = (box.is_finite & (box.xmin < box.xmax) & (box.ymin < box.ymax)).eqNullSafe(True)
-    requests = windows.select(
-        "window_id",
-        proper.alias("proper"),
-        F.when(proper, F.col(id_column)).alias("perimeter_id"),
-        *box.aliased("window_"),
-    )
-    outlines = perimeters.select("perimeter_id", "geom", *BOX_COLUMNS)
-    matched = fan_out_join(requests, outlines, ["perimeter_id"], WINDOWS_PER_LANE, how="left")
-
-    shape, has_area = F.col("shape"), F.array_size("parts") > 0
+    refused = windows.where(~proper).select("window_id", F.lit("bad_window").alias("status"))
+    named = F.col(id_column).alias("perimeter_id")
+    requests = windows.where(proper).select(named, "window_id", *box.aliased())
+    outlines = perimeters.select("perimeter_id", "geom")
+    lists = listed_join(requests, outlines, ["perimeter_id"], "windows", WINDOWS_PER_COPY)
+    schema = requests.drop("perimeter_id").schema.toNullable().add("known", "boolean")
+    cut = lists.mapInArrow(_clip_lists, schema.add("strip", _CONTACTS).add("cell", G.SHAPE))
+
+    polygons = G.extract_polygons(F.col("cell"))
+    shared, has_area = _with_level_contacts(cut.cell, cut.strip, box), F.array_size(polygons) > 0
     status = (
-        F.when(~F.col("proper"), "bad_window")
-        .when(box.xmin.isNull(), "no_commune")
+        F.when(~F.col("known"), "no_commune")
         .when(has_area, "clipped")
-        .when(G.geometry_type(shape).isNull(), "outside")
+        .when(G.geometry_type(shared).isNull(), "outside")
         .otherwise("contact")
     )
-    extract = F.when(has_area, G.extract_polygons(shape))
-    clipped = clip_to_box(matched, window)
-    return with_measures(clipped.select("window_id", status.alias("status"), extract.alias("geom")))
+    extract = F.when(has_area, polygons)
+    served = cut.select("window_id", status.alias("status"), extract.alias("geom"))
+    return with_measures(served).unionByName(refused, allowMissingColumns=True)
+
+
+def _clip_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From outlines with their ``windows`` to a row for each window, in batches of bounded size."""
+    parts = (b[rows] for b in batches for rows in row_blocks(b["geom"], POINTS_PER_BLOCK))
+    for part in parts:
+        windows = pa.RecordBatch.from_struct_array(part["windows"].flatten())
+        outline = owners(list_starts(part["windows"]))
+        windows = windows.append_column("known", part["geom"].is_valid().take(outline))
+        boxes = np.column_stack([windows[name].to_numpy() for name in BOX_COLUMNS])
+        for block, strips, cells in clip_outlines(part["geom"], outline, boxes):
+            fields = [strips.field(name) for name in _CONTACTS.names]
+            contacts = pa.StructArray.from_arrays(fields, _CONTACTS.names)
+            yield windows[block].append_column("strip", contacts).append_column("cell", cells)
 
 
 def clip_to_box(df: DataFrame, box: Box) -> DataFrame:

@@ -106,6 +106,23 @@ def fan_out_join(
     return spread(left, *on).join(spread(right, *on).hint("merge"), on, how).drop(*lanes)
 
 
+def listed_join(
+    many: DataFrame, few: DataFrame, keys: Sequence[str], name: str, most_rows: int
+) -> DataFrame:
+    """A left join in which up to ``most_rows`` light rows share one copy of their heavy partner.
+
+    The columns of ``many``, but for the keys, come as an array of structs called ``name``.
+    """
+    item, on = F.struct(*many.drop(*keys).columns), list(keys)
+    if hot := HotKeys(many, keys, most_rows):
+        on.append("_lane")
+        many, few = _in_lanes(hot, many, few, "_lane")
+    place = F.row_number().over(Window.partitionBy(*on).orderBy(item))
+    numbered = spread(many, *on).withColumn("_list", F.ceil(place / most_rows))
+    lists = numbered.groupBy(*on, "_list").agg(F.collect_list(item).alias(name))
+    return lists.join(spread(few, *on).hint("merge"), on, "left").drop("_lane", "_list")
+
+
 def lookup_join(
     many: DataFrame, few: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -177,6 +177,23 @@ def test_extracts_equal_jts(spark, jts, outlines, small_groups):
     assert_rows(extracts, expected)
 
 
+def test_many_windows_on_one_outline_of_many_points_equal_jts(spark, jts):
+    angles = [math.tau * step / 3000 for step in range(3000)]
+    petals = [(100 + 30 * math.sin(9 * a)) * complex(math.cos(a), math.sin(a)) for a in angles]
+    outlines = {"flower": [[ring(*((p.real, p.imag) for p in petals)), block(-20, -20, 20, 20)]]}
+    dice, windows = random.Random(4), []
+    for number in range(300):
+        x, y, side = dice.randint(-180, 130), dice.randint(-180, 130), dice.choice([5, 40, 90, 400])
+        box = dict(zip(BOX, (x, y, x + side, y + side)))
+        windows.append({"window_id": number, "commune_code": "flower", **box})
+    requests = table(spark, "clip_windows", windows)
+    extracts = clip_windows(requests, perimeters_of(spark, outlines), "commune_code").drop("geom")
+    found = {row["window_id"]: row for row in rows_of(extracts)}
+    assert len(found) == len(windows)
+    expected = [laws.expected_extract(jts, window, outlines) for window in windows[::5]]
+    assert_rows([found[window["window_id"]] for window in windows[::5]], expected)
+
+
 def test_a_clip_names_its_geometry_type(spark):
     notched = ring((0, 0), (4, 0), (4, 1), (1, 1), (1, 2), (0, 2))
     expected = {

@@ -43,6 +43,15 @@ def test_a_fan_out_join_spreads_a_key_that_is_hot_on_both_sides(facts):
     assert max(Counter(row[2] for row in rows).values()) < len(rows) / 4
 
 
+def test_a_listed_join_sends_a_partner_once_for_each_bounded_list(spark, facts):
+    few = spark.createDataFrame([("hot", 1), ("5", 3), (None, 4)], "key string, n int")
+    lists = skew.listed_join(facts, few, ["key"], "own", 10).collect()
+    found = Counter((row.key, item.id, row.n) for row in lists for item in row.own)
+    assert found == Counter(map(tuple, facts.join(few, "key", "left").collect()))
+    assert max(len(row.own) for row in lists) == 10
+    assert sum(row.key == "hot" for row in lists) < 40
+
+
 def test_running_totals_carry_across_stretches(facts):
     expected = [
         row | {"total": total}
