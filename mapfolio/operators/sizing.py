@@ -138,24 +138,32 @@ def scale_for_page_budget(
 ) -> DataFrame:
     """Per perimeter, the first scale from the layout's own upwards that needs at most ``pages``.
 
-    The count does not fall steadily, so every step is tried, up to one at which the box alone
-    guarantees success. Steps at which the area alone rules it out are skipped.
+    Most perimeters stop at the layout's own scale. For the others the count does not fall steadily,
+    so they try each step from the first that their area allows to the first that their box assures.
     """
-    box, scale, first = Box.named(), F.col("map_scale"), int(layout.map_scale)
+    scale, first = F.col("map_scale"), F.lit(int(layout.map_scale)).cast("long")
+    base_sheets = F.col("base_sheets")
     # Once the box spans less than k sheets each way, it has at most k rows of k columns.
-    certain = needed_scale(box, layout) / int(pages**0.5) * (1 + 1e-9)
-    last = F.greatest(F.lit(first), F.ceil(certain) + scale_step)
-    scales = F.sequence(F.lit(first).cast("long"), last, F.lit(scale_step))
+    certain = needed_scale(Box.named(), layout) / int(pages**0.5) * (1 + 1e-9)
+    room = pages * layout.ground_width * layout.ground_height
+    possible = layout.map_scale * F.sqrt(G.area("geom") / room) * (1 - 1e-9)
+    steps = (F.greatest(F.ceil((at - first) / scale_step), F.lit(1)) for at in (possible, certain))
+    further = F.explode_outer(F.when(base_sheets > pages, F.sequence(*steps))).alias("_step")
+    tried = with_sheet_total(perimeters, layout, "base_sheets").select("*", further)
+    # A perimeter that has stopped goes on without a box, so it is not cut again.
+    boxes = {name: F.when(base_sheets > pages, F.col(name)) for name in BOX_COLUMNS}
+    tried = tried.withColumns({"map_scale": first + F.zeroifnull("_step") * scale_step, **boxes})
     trial = RowLayout(layout.width_mm, layout.height_mm, layout.overlap_mm, scale)
-    has_room = F.col("area_m2") * (1 - 1e-9) <= pages * trial.ground_width * trial.ground_height
-    tried = with_area(perimeters).withColumn("map_scale", F.explode(scales))
-    counted = with_sheet_total(tried.where((scale == first) | has_room), trial)
-    sheets = F.col("sheets")
+    sheets = F.when(base_sheets > pages, F.col("sheets")).otherwise(base_sheets)
     enough = F.when(sheets <= pages, scale)
-    return counted.groupBy("perimeter_id").agg(
-        F.min(enough).alias("map_scale"),
-        F.min_by(sheets, enough).alias("sheets"),
-        F.min_by(sheets, scale).alias("base_sheets"),
+    return (
+        with_sheet_total(tried, trial)
+        .groupBy("perimeter_id")
+        .agg(
+            F.min(enough).alias("map_scale"),
+            F.min_by(sheets, enough).alias("sheets"),
+            F.min(base_sheets).alias("base_sheets"),
+        )
     )
 
 
