@@ -46,6 +46,18 @@ def keep_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
     return single.join(keys.select("key").hint("merge"), "key", "left_semi").select("row.*")
 
 
+def dealt(rows: DataFrame, name: str, parts: int, content: Column, by_place: bool) -> DataFrame:
+    """Add ``name``, one of ``parts`` even parts, which a repeated task arrives at again.
+
+    Rows go by the hash ``content``, so repeats of a row stay together. Where these would overfill a
+    part, rows go ``by_place`` instead, and are stored because places can change between attempts.
+    """
+    if not by_place:
+        return rows.withColumn(name, F.pmod(content, F.lit(parts)))
+    place = F.xxhash64(F.monotonically_increasing_id())
+    return checkpointed(rows.withColumn(name, F.pmod(place, F.lit(parts))))
+
+
 def held_out() -> Column:
     """Whether a document is in the quarter that is kept for testing. One without id is not."""
     fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS

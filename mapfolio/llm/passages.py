@@ -36,7 +36,7 @@ from mapfolio.llm.batches import (
     whole_groups,
 )
 from mapfolio.llm.bwt import NO_DOCUMENT, held_earlier
-from mapfolio.llm.corpus import doc_id, text_or_empty
+from mapfolio.llm.corpus import dealt, doc_id, text_or_empty
 from mapfolio.llm.minimizers import Runs, minimizer_runs
 from mapfolio.operators.skew import spread
 from mapfolio.runtime import task_count
@@ -101,7 +101,10 @@ def _without_repeats(
     passed_on = docs.select(rest).schema.toNullable()
     rest = rest.cast(passed_on["rest"].dataType).alias("rest")
     rows = docs.select(doc_id(), text_or_empty().cast("binary").alias("text"), rest)
-    total = rows.agg(F.sum(F.length("text") + _ROW_BYTES)).first()[0] or 1
+    content, size = F.xxhash64("doc_id", "text"), F.length("text") + _ROW_BYTES
+    alike = rows.groupBy(content).agg(F.sum(size).alias("bytes"), F.max(size).alias("first"))
+    total, repeated = alike.agg(F.sum("bytes"), F.max(alike.bytes - alike["first"])).first()
+    total, repeated = total or 1, repeated or 0
     busy = min(task_count(docs.sparkSession), ceil(total / _SMALLEST_BLOCK))
     count = max(ceil(total / block_bytes), busy)
     buckets = ceil(count / _BLOCKS_PER_BUCKET)
@@ -109,8 +112,7 @@ def _without_repeats(
     hot_uses = min(max(total // count // (3 * length), _RARE_USES), _MOST_USES - 1)
 
     # Spark shuffles the texts once and reads that exchange in all three steps.
-    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count))
-    blocks = spread(rows.withColumn("block", block), "block")
+    blocks = spread(dealt(rows, "block", count, content, repeated > block_bytes), "block")
 
     def tally(own: pa.Table) -> pa.Table:
         return _Block(own).tallies(length, buckets)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from mapfolio.kernels.arrays import list_starts
 from mapfolio.llm.batches import slices
+from mapfolio.llm.corpus import dealt
 from mapfolio.operators.skew import spread
 from mapfolio.runtime import task_count
 
@@ -58,24 +59,24 @@ def top_inner_products(
     """
     queries, vectors = _usable(queries), _usable(vectors)
     tasks = task_count(vectors.sparkSession)
-    (asked, query_width), (rows, width) = _extent(queries), _extent(vectors)
+    content = F.xxhash64("vec_id", "vector")
+    asked, query_width, query_repeats = _extent(queries, content)
+    rows, width, repeats = _extent(vectors, content)
     files = max(ceil(rows * width / file_components), min(tasks, rows // _SMALLEST_FILE), 1)
     blocks = max(ceil(asked * query_width / query_components), 1)
     shelves = max(ceil(files / FILES_PER_SHELF), min(files, ceil(tasks / blocks)))
 
-    def dealt(count: int) -> Column:
-        return F.pmod(F.xxhash64("vec_id", "vector"), F.lit(count))
-
     def each(count: int) -> Column:
         return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1)))
 
     def search(block: pa.Table, shelf: pa.Table) -> pa.Table:
         return _search(block, shelf, k)
 
-    filed = spread(vectors.withColumn("file", dealt(files)), "file")
-    built = filed.groupBy("file").applyInArrow(approximate, _FILES)
+    filed = dealt(vectors, "file", files, content, repeats * width > file_components)
+    built = spread(filed, "file").groupBy("file").applyInArrow(approximate, _FILES)
     shelved = built.withColumn("shelf", F.col("file") % shelves).withColumn("block", each(blocks))
-    blocked = queries.withColumn("block", dealt(blocks)).withColumn("shelf", each(shelves))
+    crowded = query_repeats * query_width > query_components
+    blocked = dealt(queries, "block", blocks, content, crowded).withColumn("shelf", each(shelves))
     tile = "block", "shelf"
     tiles = spread(blocked, *tile).groupBy(*tile).cogroup(shelved.groupBy(*tile))
     best_first = Window.partitionBy("block", "place").orderBy(F.desc("score"), "vec_id")
@@ -87,9 +88,12 @@ def _usable(rows: DataFrame) -> DataFrame:
     return rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>")).dropna()
 
 
-def _extent(rows: DataFrame) -> tuple[int, int]:
-    count, width = rows.agg(F.count("*"), F.max(F.size("vector"))).first()
-    return count, width or 1
+def _extent(rows: DataFrame, content: Column) -> tuple[int, int, int]:
+    """The number of rows, the most components of one, and the most repeats of one."""
+    width = F.max(F.size("vector")).alias("width")
+    alike = rows.groupBy(content).agg(F.count("*").alias("copies"), width)
+    count, widest, copies = alike.agg(F.sum("copies"), F.max("width"), F.max("copies")).first()
+    return count or 0, widest or 1, (copies or 1) - 1
 
 
 def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:

@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from mapfolio.llm import plans
+from mapfolio.llm import plans, vector_search
 from mapfolio.llm.vector_search import (
     ApproximationFile,
     approximate,
@@ -36,6 +36,19 @@ def test_many_ties_and_a_hot_vector_over_many_files_and_blocks(spark):
     assert_like_brute_force(spark, rows[::7], rows, 5, file_components=60, query_components=100)
 
 
+def test_a_row_repeated_over_and_over_fills_no_file_or_block(spark, monkeypatch):
+    def noting_sizes(table, name, *settings):
+        parts = dealt(table, name, *settings)
+        fullest[name] = max(bag(parts.select(name)).values())
+        return parts
+
+    dealt, fullest = vector_search.dealt, {}
+    monkeypatch.setattr(vector_search, "dealt", noting_sizes)
+    rows = [(n, [n % 7, -n % 5]) for n in range(100)] + [(3, [4, 4])] * 200
+    assert_like_brute_force(spark, rows[::2], rows, 4, file_components=40, query_components=40)
+    assert fullest["file"] < 50 and fullest["block"] < 50
+
+
 def test_awkward_rows(spark):
     rows = [
         (0, [1, 2]),
