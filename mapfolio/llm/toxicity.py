@@ -2,6 +2,9 @@
 
 A matched clause has the log-odds of its strongest insult plus the weights on its path through the
 grammar. A document is toxic if any one of its clauses is, so their chances combine by noisy-or.
+
+The lexicon holds words and *stems*, which end in a hyphen and stand for all their inflected forms.
+Forms that are each too rare to learn thus share their evidence, and unseen ones are caught too.
 """
 
 from collections.abc import Iterator, Mapping
@@ -25,10 +28,16 @@ MAX_CANDIDATES = 20_000
 # The log-likelihood ratio that makes a word an insult by itself, and the lower one that is enough
 # if the word explains toxic examples that nothing else does.
 STRONG_EVIDENCE, EXPLAINING_EVIDENCE = 14.0, 10.0
+# The letters of a stem and of its endings, and the fewest toxic forms that it must have.
+SHORTEST_STEM, LONGEST_ENDING, FEWEST_FORMS = 3, 4, 5
+# A learnt insult may have innocent uses. Labels set a weight for it as such, one for being the only
+# insult of its text, and one for each tenfold of words per insult there.
+UNTRAINED_WEIGHTS = PRIOR_WEIGHTS | {"learnt": 0.0, "alone": 0.0, "diluted": 0.0}
 
 _CLAUSE_ENDS = ".!?;\n"
 _TOKEN = rf"[\p{{L}}\p{{M}}]++(?:'\p{{L}}++)?|[{_CLAUSE_ENDS}]"
 _SHINGLE_WORDS = 5
+_STEM_MARK = "-"
 # Toxic and clean examples that are imagined before any is seen: for a listed insult, for any other
 # word, and for a document without a match.
 _LISTED_PRIOR, _LEARNT_PRIOR, _UNMATCHED_PRIOR = (2.0, 1.0), (0.5, 1.5), (1.0, 49.0)
@@ -54,6 +63,24 @@ def tokens(text: Column) -> Column:
     return F.regexp_extract_all(plain, F.lit(_TOKEN), 0)
 
 
+def _entries(word: Column) -> Column:
+    """What may stand for a word in the lexicon: itself and its stems."""
+    stems = F.array(*(F.left(word, F.length(word) - cut) for cut in range(LONGEST_ENDING + 1)))
+    usable = F.filter(stems, lambda stem: F.length(stem) >= SHORTEST_STEM)
+    return F.array_append(F.transform(usable, lambda stem: F.concat(stem, F.lit(_STEM_MARK))), word)
+
+
+def _look_up(words: pa.Array, lexicon: pa.Array) -> np.ndarray:
+    """The place in ``lexicon`` of each word, or else of its longest stem, or else -1."""
+    coded = words.dictionary_encode()
+    places, stems = pc.index_in(coded.dictionary, lexicon), coded.dictionary
+    for _ in range(LONGEST_ENDING + 1):
+        marked = pc.binary_join_element_wise(stems, _STEM_MARK, "")
+        places = pc.coalesce(places, pc.index_in(marked, lexicon))
+        stems = pc.utf8_slice_codeunits(stems, 0, -1)
+    return places.fill_null(-1).take(coded.indices).to_numpy()
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """Log-odds of insults, of the grammar's arcs, and of a document in which nothing matches.
@@ -62,13 +89,13 @@ class ToxicityModel:
     """
 
     insults: Mapping[str, float] = field(default_factory=_listed_insults)
-    weights: Mapping[str, float] = field(default_factory=PRIOR_WEIGHTS.copy)
+    weights: Mapping[str, float] = field(default_factory=UNTRAINED_WEIGHTS.copy)
     unmatched: float = _log_odds(0, 0, _UNMATCHED_PRIOR)
     grammar: Grammar = field(default_factory=Grammar, repr=False, compare=False)
 
     def score(self, text: Column) -> Column:
         """The chance that a whole text is toxic. Null and empty texts get that of no match."""
-        weights = np.array([self.weights[name] for name in PRIOR_WEIGHTS])
+        weights = np.array([self.weights[name] for name in UNTRAINED_WEIGHTS])
 
         def score_clauses(texts: pa.ListArray) -> pa.Array:
             rows, lexical, arcs = self.clauses(texts)
@@ -78,11 +105,11 @@ class ToxicityModel:
         return sliced_udf(score_clauses, "double")(tokens(text))
 
     def clauses(self, texts: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each matched clause: its text, its strongest insult, and its count of each arc."""
+        """For each matched clause: its text, its strongest insult, and each weight's factor."""
         lexicon = dict.fromkeys(self.insults, Kind.INSULT) | dict.fromkeys(_CLAUSE_ENDS, Kind.END)
         for kind in WORDS.keys() - {Kind.INSULT}:
             lexicon |= dict.fromkeys(WORDS[kind].split(), kind)
-        entries = pc.index_in(texts.flatten(), pa.array(lexicon.keys())).fill_null(-1).to_numpy()
+        entries = _look_up(texts.flatten(), pa.array(lexicon.keys()))
         kinds = np.array([*lexicon.values(), Kind.OTHER], np.int8)[entries]
         strengths = np.array([self.insults.get(word, -np.inf) for word in [*lexicon, None]])
         bounds = list_starts(texts)
@@ -93,10 +120,16 @@ class ToxicityModel:
         for clause in np.unique(np.searchsorted(edges, triggers, "right")):
             words = slice(edges[clause - 1], edges[clause])
             if path := self.grammar.match(kinds[words][kinds[words] != Kind.END].tolist()):
-                lexical = strengths[entries[words]].max() if "insult" in path else 0.0
-                found.append([words.start, lexical, *map(path.count, PRIOR_WEIGHTS)])
-        found = np.array(found, np.float64).reshape(-1, 2 + len(PRIOR_WEIGHTS))
-        return np.searchsorted(bounds, found[:, 0], "right") - 1, found[:, 1], found[:, 2:]
+                strongest = entries[words][strengths[entries[words]].argmax()]
+                found.append([words.start, strongest, *map(path.count, PRIOR_WEIGHTS)])
+        starts, strongest, *arcs = np.array(found, int).reshape(-1, 2 + len(PRIOR_WEIGHTS)).T
+        rows = np.searchsorted(bounds, starts, "right") - 1
+        insulting = dict(zip(PRIOR_WEIGHTS, arcs))["insult"] > 0
+        learnt = insulting & ~np.isin([*lexicon, ""], [*_listed_insults()])[strongest]
+        insults = np.diff(np.searchsorted(np.flatnonzero(kinds == Kind.INSULT), bounds))[rows]
+        doubts = insults == 1, np.log10(np.diff(bounds)[rows] / np.maximum(insults, 1))
+        factors = np.stack([*arcs, learnt, *(learnt * doubt for doubt in doubts)], axis=1)
+        return rows, np.where(insulting, strengths[strongest], 0.0), factors
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataFrame:
@@ -138,18 +171,30 @@ def _evidence(toxic: int, clean: int, rate: float) -> float:
 
 
 def _learn_insults(examples: DataFrame, toxic: Mapping[int, int]) -> dict[str, float]:
-    """Weigh the listed insults, and add the words that mark toxic examples beyond chance."""
+    """Weigh the listed insults; add the words and stems that mark toxic examples beyond chance."""
     listed = _listed_insults()
     uses = examples.select("doc_id", "label", F.explode(F.array_distinct("words")).alias("word"))
-    totals = uses.groupBy("word").agg(
+    forms = uses.groupBy("word").agg(
         F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean")
     )
-    is_listed = F.col("word").isin(*listed)
-    likely = totals.where(is_listed | F.expr("toxic >= 2 AND toxic >= 2 * clean"))
+    entry, leans_toxic = F.explode(_entries(F.col("word"))), forms.toxic > forms.clean
+    totals = forms.withColumn("word", entry).groupBy("word")
+    totals = totals.agg(
+        F.sum("toxic").alias("toxic"),
+        F.sum("clean").alias("clean"),
+        F.count_if(leans_toxic).alias("toxic_forms"),
+        F.count_if(~leans_toxic).alias("clean_forms"),
+    )
+    # Forms are counted as well as uses, so that one common insult cannot taint its neighbours.
+    inflected = F.expr(f"toxic_forms >= greatest({FEWEST_FORMS}, 2 * clean_forms)")
+    is_listed, is_stem = F.col("word").isin(*listed), F.col("word").endswith(_STEM_MARK)
+    marks_toxic = F.expr("toxic >= 2 AND toxic >= 2 * clean") & (inflected | ~is_stem)
+    likely = totals.where(is_listed | marks_toxic)
     top = checkpointed(likely.orderBy(~is_listed, F.desc("toxic"), "word").limit(MAX_CANDIDATES))
     clean = dict(top.select("word", "clean").collect())
-    hits = uses.where("label = 1").join(F.broadcast(top), "word", "left_semi")
-    holders = dict(hits.groupBy("word").agg(F.collect_list("doc_id")).collect())
+    toxic_uses = uses.where("label = 1").withColumn("word", entry)
+    hits = toxic_uses.join(F.broadcast(top), "word", "left_semi")
+    holders = dict(hits.groupBy("word").agg(F.collect_set("doc_id")).collect())
     chosen = _choose_words(holders, clean, toxic, set(listed))
     priors = dict.fromkeys(sorted(chosen), _LEARNT_PRIOR) | dict.fromkeys(listed, _LISTED_PRIOR)
     return {
@@ -168,6 +213,7 @@ def _choose_words(
     unexplained = {example for example, label in toxic.items() if label}
     rate, clean_examples = len(unexplained) / (len(toxic) or 1), len(toxic) - len(unexplained)
     evidence = {word: _evidence(len(holders[word]), clean[word], rate) for word in sorted(holders)}
+    evidence = _best_stems(evidence)
     chosen = listed | {word for word in evidence if evidence[word] >= STRONG_EVIDENCE}
     unexplained.difference_update(*(holders.get(word, ()) for word in chosen))
     while useful := {word: own for word in evidence if (own := unexplained & {*holders[word]})}:
@@ -182,17 +228,30 @@ def _choose_words(
     return chosen
 
 
+def _best_stems(evidence: Mapping[str, float]) -> dict[str, float]:
+    """All words, and of stems that begin one another the one with most evidence, or the longest."""
+    beaten = set()
+    for stem in (entry for entry in evidence if entry.endswith(_STEM_MARK)):
+        for shorter in (stem[:end] + _STEM_MARK for end in range(SHORTEST_STEM, len(stem) - 1)):
+            if shorter in evidence:
+                beaten.add(stem if evidence[shorter] > evidence[stem] else shorter)
+    return {entry: strength for entry, strength in evidence.items() if entry not in beaten}
+
+
 def _fit_weights(
     model: ToxicityModel, examples: DataFrame, toxic: Mapping[int, int]
 ) -> ToxicityModel:
-    """Move the arc weights from their priors to where they explain the labels best."""
+    """Move the weights from their priors to where they explain the labels best.
+
+    The grammar's arcs are fitted first, so the other weights get only what clauses cannot explain.
+    """
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "words"):
             rows, lexical, arcs = model.clauses(batch["words"])
             yield pa.record_batch([batch["doc_id"].take(rows), lexical, *arcs.T], names)
 
-    names = ["doc_id", "lexical", *PRIOR_WEIGHTS]
+    names = ["doc_id", "lexical", *UNTRAINED_WEIGHTS]
     schema = ", ".join(["doc_id long", *(f"{name} double" for name in names[1:])])
     found = examples.mapInArrow(match, schema).groupBy(*names).count().toArrow()
     ids, lexical, *arcs, repeats = (
@@ -203,15 +262,17 @@ def _fit_weights(
     missed = sum(toxic.values()) - is_toxic.sum()
     unmatched = _log_odds(missed, len(toxic) - len(matched) - missed, _UNMATCHED_PRIOR)
 
-    prior = np.array(list(PRIOR_WEIGHTS.values()))
+    prior = np.array(list(UNTRAINED_WEIGHTS.values()))
     weights, squares = prior.copy(), np.ones(len(prior))
-    for _ in range(_FIT_STEPS):
+    of_grammar = np.arange(len(prior)) < len(PRIOR_WEIGHTS)
+    for free in [of_grammar] * _FIT_STEPS + [~of_grammar] * _FIT_STEPS:
         log_odds = lexical + arcs @ weights
         each = _hazard(log_odds)
         hazards = np.bincount(rows, repeats * each, len(matched)) + _hazard(unmatched)
         pull = np.where(is_toxic, np.exp(-hazards) / -np.expm1(-hazards), -1)[rows]
         gradient = (pull * repeats * np.exp(log_odds - each)) @ arcs
-        gradient -= _PRIOR_STRENGTH * (weights - prior)
+        gradient = free * (gradient - _PRIOR_STRENGTH * (weights - prior))
         squares += gradient**2
         weights += gradient / np.sqrt(squares)
-    return replace(model, weights=dict(zip(PRIOR_WEIGHTS, weights.tolist())), unmatched=unmatched)
+    fitted = dict(zip(UNTRAINED_WEIGHTS, weights.tolist()))
+    return replace(model, weights=fitted, unmatched=unmatched)

@@ -61,6 +61,28 @@ def test_training_learns_insults_and_what_context_does(spark):
     assert model.weights["negated"] > PRIOR_WEIGHTS["negated"] + 2
 
 
+def test_rare_forms_share_a_stem_but_a_common_insult_taints_no_neighbour(spark):
+    forms = [f"grümpf{ending}" for ending in "a e i o u en er es ung".split()]
+    cases = [(form, 1) for form in forms] + [("idiot", 1)] * 20 + [("idiom", 0)] + [("", 0)] * 170
+    rows = [(n, f"{prose(n, 30)}. {word}") for n, (word, _) in enumerate(cases)]
+    marks = [(n, label) for n, (_, label) in enumerate(cases)]
+    model = train_toxicity(documents(spark, rows), labels(spark, marks, "toxic"))
+    assert model.insults.keys() - ToxicityModel().insults.keys() == {"grümpf-"}
+    clean = ["an idiom", "grümp", "a grümpfometer", "never grümpfy"]
+    kept = drop_toxic(documents(spark, enumerate(["Grümpfy", "grümpf", *clean])), model, 0.3)
+    assert bag(kept.select("text")) == bag((text,) for text in clean)
+
+
+def test_a_learnt_word_that_is_innocent_alone_counts_only_when_repeated(spark):
+    cases = [("grmpf. grmpf. grmpf", 1)] * 40 + [("grmpf", 0)] * 18 + [("", 0)] * 200
+    rows = [(n, f"{prose(n, 60)}. {ending}") for n, (ending, _) in enumerate(cases)]
+    marks = [(n, label) for n, (_, label) in enumerate(cases)]
+    model = train_toxicity(documents(spark, rows), labels(spark, marks, "toxic"))
+    texts = [f"{prose(999, 60)}. {ending}" for ending in ("grmpf", "grmpf. grmpf", "You idiot")]
+    kept = drop_toxic(documents(spark, enumerate(texts)), model, 0.3)
+    assert [row.doc_id for row in kept.collect()] == [0]
+
+
 def test_document_statistics():
     rows = document_statistics(pa.array(["a b a b a b.\n\nGo! ###\nGo! ###", None, "b a b"]))
     found = dict(zip(STATISTICS, rows[0]))
