@@ -20,7 +20,7 @@ from mapfolio.llm.batches import binary_column, small_batches
 from mapfolio.llm.corpus import doc_id, text_or_empty
 from mapfolio.llm.tokenizing import TOKEN, packed_ids, shipped_encoder
 from mapfolio.operators.skew import LANES_PER_TASK
-from mapfolio.runtime import checkpointed, task_count
+from mapfolio.runtime import checkpointed, group_rows, task_count
 
 SEQUENCE_LENGTH = 1024
 
@@ -96,10 +96,11 @@ def shortest_pack_first(histogram: Mapping[int, int], max_length: int) -> list[S
 def pack_pieces(pieces: DataFrame, max_length: int = SEQUENCE_LENGTH) -> DataFrame:
     """Give each row a ``sequence_id``, from 0, and an ``offset`` there, going by its ``length``.
 
-    Offsets in a sequence leave no gap. Other columns are passed on and break ties, so the same
-    pieces and session settings give the same packing.
+    Offsets in a sequence leave no gap, and each repeat of a row gets a place of its own. Other
+    columns are passed on and break ties, so the same input and settings give the same packing.
     """
-    pieces = checkpointed(pieces.select("length", F.struct("*").alias("piece")))
+    row_number = F.monotonically_increasing_id().alias("row")
+    pieces = checkpointed(pieces.select("length", F.struct("*").alias("piece"), row_number))
     histogram = dict(pieces.groupBy("length").count().collect())
     # Each length adds at most a few patterns, so the plan is bounded by the sequence length.
     slots = np.array(shortest_pack_first(histogram, max_length), np.int64)
@@ -114,14 +115,9 @@ def pack_pieces(pieces: DataFrame, max_length: int = SEQUENCE_LENGTH) -> DataFra
 
 def _ranked(pieces: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
     """Number the pieces of each length from 0, a frequent length in many lanes side by side."""
-    per_lane = ceil(sum(histogram.values()) / (LANES_PER_TASK * task_count(pieces.sparkSession)))
-    lengths = range(max(histogram, default=-1) + 1)
-    lanes = [ceil(histogram.get(length, 1) / per_lane) for length in lengths]
-    own_lanes = F.get(F.from_json(F.lit(str(lanes)), "array<int>"), F.col("length").cast("int"))
-    dealt = pieces.withColumn("lane", F.pmod(F.xxhash64("piece"), own_lanes))
-    # There are at most a few lanes for each task, and one more for each length.
+    dealt, sizes = _in_lanes(pieces, histogram)
     so_far = F.sum("count").over(Window.partitionBy("length").orderBy("lane"))
-    sizes = dealt.groupBy("length", "lane").count()
+    # There are at most a few lanes for each task, and one more for each length.
     before = sizes.select("length", "lane", (so_far - F.col("count")).alias("before"))
     within = F.row_number().over(Window.partitionBy("length", "lane").orderBy("piece")) - 1
     return dealt.join(F.broadcast(before), ["length", "lane"]).select(
@@ -129,6 +125,25 @@ def _ranked(pieces: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
     )
 
 
+def _in_lanes(pieces: DataFrame, histogram: Mapping[int, int]) -> tuple[DataFrame, DataFrame]:
+    """The pieces with a ``lane`` among those of their length, and the ``count`` of each lane.
+
+    Pieces go by their content, or by their ``row`` if the repeats of one would overfill a lane.
+    """
+    spark = pieces.sparkSession
+    per_lane = ceil(sum(histogram.values()) / (LANES_PER_TASK * task_count(spark)))
+    lengths = range(max(histogram, default=-1) + 1)
+    lanes = [ceil(histogram.get(length, 1) / per_lane) for length in lengths]
+    own_lanes = F.get(F.from_json(F.lit(str(lanes)), "array<int>"), F.col("length").cast("int"))
+    by_content, by_row = (
+        pieces.withColumn("lane", F.pmod(F.xxhash64(name), own_lanes)) for name in ("piece", "row")
+    )
+    sizes = checkpointed(by_content.groupBy("length", "lane").count())
+    if sizes.where(F.col("count") > 2 * per_lane + group_rows(spark)).isEmpty():
+        return by_content, sizes
+    return by_row, by_row.groupBy("length", "lane").count()
+
+
 def sequences(placed: DataFrame, pad_id: int, max_length: int = SEQUENCE_LENGTH) -> DataFrame:
     """Join packed pieces into ``sequence_id``, ``n_tokens``, ``doc_ids``, ``offsets`` and ``ids``.
 
