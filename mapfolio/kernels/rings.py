@@ -96,6 +96,36 @@ def _touches(edges: Edges) -> np.ndarray:
     return np.concatenate(found, axis=1)
 
 
+def chained(edges: Edges, own: np.ndarray, inner: np.ndarray) -> Edges:
+    """Of all edges that reach one tile, those that start in it (``own``), linked into chains.
+
+    Only an ``inner`` edge, which ends in the tile too, can continue a chain, and only if it neither
+    starts on another edge nor has one start on it. Any fork or touch is thus one between heads.
+    """
+    plain = inner.copy()
+    plain[_touches(edges).ravel()] = False
+    by_start = np.flatnonzero(own)[np.lexsort((edges.end[own], edges.start[own]))]
+    edges, plain, index = edges.take(by_start), plain[by_start], np.arange(len(by_start))
+    after = np.minimum(np.searchsorted(edges.start, edges.end), len(index) - 1)
+    linked = (edges.start[after] == edges.end) & plain[after]
+    before = index.copy()
+    before[after[linked]] = index[linked]
+
+    head, _, lowest = _trace_back(before)
+    opens_loop = (before[head] != head) & (lowest == index)
+    head, steps, _ = _trace_back(np.where(opens_loop, index, before))
+    return edges._replace(head=steps == 0).take(np.lexsort((steps, head)))
+
+
+def _trace_back(before: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where following ``before`` leads each item, in how many steps, and the lowest on the way."""
+    hop, lowest = before, np.arange(len(before))
+    steps = (before != lowest).astype(np.int64)
+    for _ in range(len(before).bit_length()):
+        hop, steps, lowest = hop[hop], steps + steps[hop], np.minimum(lowest, lowest[hop])
+    return hop, steps, lowest
+
+
 def stitch(edges: Edges, owner_count: int) -> Outlines:
     """One multipolygon per owner, with simple rings and one polygon per connected interior.
 
