@@ -17,6 +17,7 @@ from mapfolio.functions.edges import EDGE_COLUMNS, Edge, ring_edges
 from mapfolio.functions.reuse import built_once
 from mapfolio.operators.groups import enclosed_by
 from mapfolio.operators.perimeters import with_fields
+from mapfolio.operators.skew import fan_out_join
 from mapfolio.operators.spatial import RING, TILE, Tiling, ring_rows, undirected_edges, with_sense
 from mapfolio.runtime import checkpointed
 
@@ -32,6 +33,8 @@ FAULTS = (
 RING_FAULTS = FAULTS[:2]
 # The side of a tile, in mean edge lengths of its outline.
 EDGES_PER_TILE = 4
+# How many edges of one tile, or row of tiles, a task tests before these are shared among several.
+EDGES_PER_LANE = 1_000
 # Crossing points are rounded to this fraction of a metre, so that equal ones compare equal.
 CROSSING_STEPS_PER_M = 1 << 20
 
@@ -125,9 +128,9 @@ def _same(names: tuple[str, ...]) -> Column:
 
 
 def _beside(rows: DataFrame, others: DataFrame, on: list[str]) -> DataFrame:
-    """An equi-join that prefixes the second side ``other_``; exploded rows are never broadcast."""
+    """An equi-join that prefixes the second side ``other_`` and salts the crowded tiles."""
     renamed = {name: f"other_{name}" for name in others.columns if name not in on}
-    return rows.join(others.withColumnsRenamed(renamed).hint("merge"), on)
+    return fan_out_join(rows, others.withColumnsRenamed(renamed), on, EDGES_PER_LANE)
 
 
 def _meetings(edges: DataFrame, key: str) -> DataFrame:

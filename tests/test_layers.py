@@ -106,6 +106,18 @@ def test_validity_equals_jts(spark, jts):
         assert found == laws.expected_validity(jts, geom), geom
 
 
+def test_crowded_tiles_are_shared_without_losing_a_fault(spark, jts, small_groups):
+    teeth = [point for x in range(60) for point in ((x / 64, 1 / 64), (x / 64 + 1 / 128, 1))]
+    far = [(5000, 0), (0, -5000)]
+    crossed = [*teeth[:61], (0.52, 1), *teeth[62:]]
+    outlines = {"comb": [[ring(*teeth, *far)]], "crossed": [[ring(*crossed, *far)]]}
+    outlines["holed"] = [[*outlines["comb"][0], block(1, -3, 2, -2)]]
+    outlines["stray"] = [[*outlines["comb"][0], block(1, 2, 2, 3)]]
+    faults = dict(outline_faults(layer_of(spark, outlines), "commune_code").collect())
+    assert faults == {"crossed": "self_intersection", "stray": "misplaced_hole"}
+    assert {code for code, geom in outlines.items() if not jts.is_valid(geom)} == faults.keys()
+
+
 def test_repairs_are_valid_and_cover_the_right_ground(spark, jts, target):
     broken = {
         "open": [[SQUARE[:4]]],
