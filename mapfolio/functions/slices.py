@@ -15,7 +15,7 @@ from mapfolio.functions import geometry as G
 from mapfolio.functions.bands import Bands, is_oversize
 from mapfolio.functions.boxes import BOX_COLUMNS, Box
 from mapfolio.functions.reuse import column_or_name
-from mapfolio.kernels.arrays import Outlines, blocks, list_starts
+from mapfolio.kernels.arrays import Outlines, blocks, list_starts, nested
 from mapfolio.kernels.slicing import ON_LINE_M, slice_outlines
 from mapfolio.layout import GroundMeasures
 
@@ -34,15 +34,33 @@ def slices(geom: Column, lines: Column, axis: str, wanted: Column, outlines: boo
 
     @F.arrow_udf(ArrayType(SLICE))
     def slice_between(geoms: pa.Array, cuts: pa.Array) -> pa.Array:
-        costs = np.diff(Outlines.from_arrow(geoms).row_point_starts() + list_starts(cuts))
-        return pa.concat_arrays(
-            slice_outlines(geoms[rows], cuts[rows], axis, outlines)
-            for rows in blocks(costs, POINTS_PER_BLOCK)
-        )
+        return _sliced(geoms, cuts, axis, outlines)
 
     return slice_between(F.when(wanted, geom), F.when(wanted, lines))
 
 
+def slices_of_each(geoms: Column, lines: Column, axis: str, outlines: bool = True) -> Column:
+    """The :func:`slices` of an array of outlines, each with its own array in ``lines``.
+
+    An outline whose lines are null stays in the JVM and gets an empty array.
+    """
+
+    @F.arrow_udf(ArrayType(ArrayType(SLICE)))
+    def slice_each(lists: pa.Array, cuts: pa.Array) -> pa.Array:
+        return nested(_sliced(lists.flatten(), cuts.flatten(), axis, outlines), list_starts(lists))
+
+    wanted = F.zip_with(geoms, lines, lambda geom, own: F.when(F.isnotnull(own), geom))
+    return slice_each(wanted, lines)
+
+
+def _sliced(geoms: pa.Array, cuts: pa.Array, axis: str, outlines: bool) -> pa.Array:
+    costs = np.diff(Outlines.from_arrow(geoms).row_point_starts() + list_starts(cuts))
+    return pa.concat_arrays(
+        slice_outlines(geoms[rows], cuts[rows], axis, outlines)
+        for rows in blocks(costs, POINTS_PER_BLOCK)
+    )
+
+
 @column_or_name
 def uncut(geom: Column) -> Column:
     """A whole multipolygon as one slice."""

@@ -13,9 +13,9 @@ from mapfolio.functions import geometry as G
 from mapfolio.functions.bands import Bands, is_wide
 from mapfolio.functions.boxes import BOX_COLUMNS, Box
 from mapfolio.functions.reuse import built_once
-from mapfolio.functions.slices import SLICE, slice_box, slices, uncut
+from mapfolio.functions.slices import SLICE, slice_box, slices, slices_of_each, uncut
 from mapfolio.layout import A4_LANDSCAPE, GroundMeasures
-from mapfolio.operators.numbering import numbered_in_order, numbered_within, place_in_run
+from mapfolio.operators.numbering import numbered_in_order, numbered_within
 from mapfolio.operators.perimeters import select_perimeters, sound_rows, with_fields
 from mapfolio.runtime import checkpointed
 
@@ -100,21 +100,52 @@ def drop_empty(pieces: DataFrame) -> DataFrame:
     return pieces.where(F.col("polygons") > 0)
 
 
-def cut_sheets(
-    perimeters: DataFrame,
-    layout: GroundMeasures,
-    keys: Sequence[str] = ("perimeter_id",),
-    outlines: bool = True,
-) -> DataFrame:
+def cut_sheets(perimeters: DataFrame, layout: GroundMeasures, outlines: bool = True) -> DataFrame:
     """Both cuts: one row per piece with area, with its ``num`` among those of its outline.
 
-    ``keys`` tell the outlines apart. Without ``outlines`` there is no ``geom``.
+    An outline stays one row through both cuts, so a piece's number is its place in the array of
+    kept pieces. Without ``outlines`` there is no ``geom``.
     """
-    cells = cut_columns(cut_rows(perimeters, layout), layout, outlines=outlines)
-    sheets = drop_empty(keep_polygons(cells)).withColumn("num", place_in_run(*keys))
+    strips, lines, each, fields = _both_cuts(layout, outlines)
+    cut = with_fields(perimeters.select("*", strips).drop("geom"), lines).select("*", each)
+    sheets = keep_polygons(cut.withColumns(fields).drop("_strips", "_lines", "_place", "_piece"))
     return sheets if outlines else sheets.drop("geom")
 
 
+@built_once
+def _both_cuts(layout: GroundMeasures, outlines: bool):
+    """An outline's strips, the lines across the wide ones, its kept pieces and their columns."""
+    rows, strips = Bands.rows(Box.named(), layout), F.col("_strips")
+    in_rows = slices(F.col("geom"), rows.lines(), rows.axis, rows.size > 1)
+
+    def lines_across(strip_box: Column) -> Column:
+        columns = Bands.columns(Box.of(strip_box), layout)
+        return F.when(columns.size > 1, columns.lines())
+
+    def box_of(strip: Column) -> Column:
+        return F.struct(*slice_box(strip["shape"], strip["parts"]).aliased())
+
+    def cells_of(strip: Column, sliced: Column) -> Column:
+        return F.when(F.array_size(sliced) > 0, sliced).otherwise(F.array(strip))
+
+    def pieces_of(cells: Column, row: Column) -> Column:
+        def placed(cell: Column, column: Column) -> Column:
+            place = ((index + 1).alias(name) for index, name in zip((row, column), SHEET_ORDER))
+            return F.struct(*place, *(cell[name].alias(name) for name in SLICE.names))
+
+        return F.filter(F.transform(cells, placed), lambda cell: F.array_size(cell["parts"]) > 0)
+
+    in_columns = slices_of_each(G.extract_polygons(strips["shape"]), F.col("_lines"), "x", outlines)
+    pieces = F.flatten(F.transform(F.zip_with(strips, in_columns, cells_of), pieces_of))
+    fields = {name: F.col("_piece")[name] for name in (*SHEET_ORDER, *SLICE.names)}
+    return (
+        F.when(rows.size > 1, in_rows).otherwise(F.array(uncut("geom"))).alias("_strips"),
+        F.struct(F.transform(F.transform(strips, box_of), lines_across).alias("_lines")),
+        F.posexplode(pieces).alias("_place", "_piece"),
+        fields | {"num": (F.col("_place") + 1).cast("long")},
+    )
+
+
 def number_sheets(pieces: DataFrame) -> DataFrame:
     """Add ``num``, from south to north and then west to east, to pieces that come in any order."""
     return numbered_within(checkpointed(pieces), ["perimeter_id"], SHEET_ORDER, "num")

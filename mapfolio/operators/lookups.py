@@ -44,7 +44,7 @@ def parent_sheets(
     Both tables name the parent in ``parent_column``. Of pages that show about as much, the first
     is the best.
     """
-    sheets = cut_sheets(parents, layout, [parent_column], outlines=False)
+    sheets = cut_sheets(parents, layout, outlines=False)
     frames = checkpointed(with_frames(sheets, layout).select(parent_column, "num", *FRAME_COLUMNS))
     outlines = perimeters.select("perimeter_id", parent_column, "geom")
     shown = areas_in_frames(frames, outlines, layout, same=[parent_column])

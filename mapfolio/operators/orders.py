@@ -62,7 +62,7 @@ def ordered_sheets(
     covered = checkpointed(salted_join(offers, orders.select(*_REQUEST).distinct(), _FILTER))
     cuts = covered.select(*_CUT).distinct()
     cuts = cuts.join(layouts.select("layout_id", *LAYOUT_COLUMNS), "layout_id")
-    sheets = cut_sheets(sound_rows(outlines.join(cuts, list(_OUTLINE))), RowLayout(), _CUT)
+    sheets = cut_sheets(sound_rows(outlines.join(cuts, list(_OUTLINE))), RowLayout())
     sheets = checkpointed(sheets.drop(*LAYOUT_COLUMNS))
 
     sizes = sheets.groupBy(*_CUT).agg(F.count("*").alias("size"))

@@ -264,7 +264,8 @@ def test_the_cut_needs_no_shuffle_and_filters_reach_the_scan(spark, target, caps
     cut_sheets(sound_rows(chosen), A4_LANDSCAPE).select(*SHEET_COLUMNS).explain("formatted")
     plan = capsys.readouterr().out
     assert "Exchange" not in plan and "BatchEvalPython" not in plan
-    assert plan.count("slice_between(") == 2
+    assert plan.count("slice_between(") == plan.count("slice_each(") == 1
+    assert plan.count(") ArrowEvalPython") == 2
     assert "EqualTo(region_code,28)" in plan and "commune_name" not in plan
 
 
