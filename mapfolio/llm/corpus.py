@@ -12,6 +12,7 @@ SCHEMAS = {
     "labels": "doc_id bigint, quality int, toxic int",
     "pages": "page_id bigint, url string, html string",
     "embeddings": "vec_id bigint, embedding array<float>",
+    "benchmark": "item_id bigint, text string",
 }
 
 FOLDS, HELD_OUT_FOLD = 4, 2

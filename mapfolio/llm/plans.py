@@ -3,7 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mapfolio.llm.alignment import align_tokens, group_text
 from mapfolio.llm.corpus import held_out, read_corpus_table, text_or_empty
+from mapfolio.llm.decontamination import benchmark_overlap
 from mapfolio.llm.exact_dedup import exact_duplicates
 from mapfolio.llm.html_text import main_text
 from mapfolio.llm.packing import document_pieces, pack_pieces
@@ -12,18 +14,23 @@ from mapfolio.llm.quality import train_quality
 from mapfolio.llm.sentence_pieces import SentencePieces
 from mapfolio.llm.simhash import near_duplicates
 from mapfolio.llm.token_files import read_tokens, write_tokens
+from mapfolio.llm.token_pairs import link_support, pair_counts
 from mapfolio.llm.tokenizing import tokenizer_file
 from mapfolio.llm.toxicity import ToxicityModel, train_toxicity
 from mapfolio.llm.vector_search import integer_vector, top_inner_products
-from mapfolio.runtime import run_folder
+from mapfolio.llm.whitening import Centre, fit_whitening, identity_error, usable
+from mapfolio.runtime import checkpointed, run_folder
+from mapfolio.sources.store import scratch_table
 
 TOXIC_FROM, GOOD_FROM = 0.3, 0.7
 VECTOR_SCALE, QUERY_EVERY, NEIGHBOURS = 1024, 100, 10
 FILE_TOKENIZER, FILE_END_ID = "word_bpe_49k.json", 2
 PACKING_TOKENIZER, PACKING_END_ID = "byte_bpe_50k.json", 0
 PIECE_MODEL = "piece_bpe_32k.model"
+VECTOR_OFFSET, WHITENED_COMPONENTS = 100_000, 8
+ALIGNED_TOKENIZERS = ("byte_bpe_50k.json", PIECE_MODEL)
 
-# DuckDB statements of what two of the plans return.
+# DuckDB statements of what three of the plans return.
 EXACT_DEDUP_SQL = r"""
 WITH normalised AS (
     SELECT doc_id, regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]+', ' ', 'g') AS text
@@ -56,6 +63,40 @@ FROM scored
 QUALIFY rank <= 10
 """
 
+BENCHMARK_OVERLAP_SQL = r"""
+WITH texts AS (
+    SELECT false AS is_item, doc_id AS id, text FROM documents
+    UNION ALL
+    SELECT true, item_id, text FROM benchmark
+), split AS MATERIALIZED (
+    SELECT is_item, id, row_number() OVER () AS line, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM texts
+), sizes AS (
+    SELECT DISTINCT least(len(words), 10) AS size FROM split WHERE is_item AND len(words) > 0
+), runs AS (
+    SELECT is_item, id, line, size, unnest(range(1, len(words) - size + 2)) AS place, unnest(
+        [array_to_string(words[n:n + size - 1], ' ') FOR n IN range(1, len(words) - size + 2)]
+    ) AS run
+    FROM split, sizes
+    WHERE NOT is_item OR size = least(len(words), 10)
+), hits AS (
+    SELECT d.line, i.id::VARCHAR AS item, unnest(range(d.place, d.place + d.size)) AS place
+    FROM runs d JOIN runs i USING (run)
+    WHERE i.is_item AND NOT d.is_item
+)
+SELECT any_value(id) AS doc_id,
+       any_value(len(words)) AS n_words,
+       count(DISTINCT place) AS n_hit,
+       count(DISTINCT item) AS n_items,
+       sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256,
+       count(place) > 0 AS contaminated
+FROM split LEFT JOIN hits USING (line)
+WHERE NOT is_item
+GROUP BY line
+"""
+
 
 def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each document its fingerprint and the first document of its family of near copies."""
@@ -141,6 +182,56 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _predictions(docs, model.score(docs.text), GOOD_FROM)
 
 
+def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell how many words of each document repeat a benchmark, and which of its items."""
+    tables = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return benchmark_overlap(*tables).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def embedding_whitening(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whiten the embeddings, as integers, and give each one's value on eight components."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    scaled = integer_vector(embeddings.embedding, VECTOR_SCALE)
+    shifted = F.transform(scaled, lambda x: F.try_add(x, F.lit(VECTOR_OFFSET)))
+    # As a generator's output the vector is computed once, and not again in each filter.
+    vectors = embeddings.select("vec_id", F.explode(F.array(shifted)).alias("vector"))
+    vectors = vectors.where(usable(vectors.vector))
+    model = fit_whitening(vectors, "vector", WHITENED_COMPONENTS, fill=VECTOR_OFFSET)
+    deviation = _deviation(vectors.vector, model.centre).alias("deviation")
+    white = model.whiten(vectors.vector).alias("white")
+    rows = checkpointed(vectors.select("vec_id", deviation, white))
+    explained = F.lit(model.explained.tolist()).cast("array<double>")
+    return rows.select("*", F.posexplode("white")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(model.centre.count).cast("long").alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        explained[F.col("pos")].alias("explained"),
+        F.lit(identity_error(rows, "white")).alias("identity_error"),
+    )
+
+
+def tokenizer_alignment(
+    spark: SparkSession, data_dir: str, tokenizers: str | None = None
+) -> DataFrame:
+    """Align two tokenizers on each document, and tell how usual its links are in the corpus."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    paths = (tokenizer_file(name, tokenizers) for name in ALIGNED_TOKENIZERS)
+    sizes = "doc_id", "n_a", "n_b", "n_groups", "n_links"
+    digest = F.when(F.col("n_a") > 0, F.sha2(group_text(), 256)).otherwise("")
+    with scratch_table(align_tokens(docs, *paths), "alignments") as aligned:
+        scored = link_support(aligned, pair_counts(aligned), *sizes, digest.alias("groups_sha256"))
+        return checkpointed(scored.select(*sizes, "n_best", "count_sum", "groups_sha256"))
+
+
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     docs = read_corpus_table(spark, data_dir, "documents")
     return train_toxicity(docs, _training_labels(spark, data_dir))
@@ -159,5 +250,21 @@ def _predictions(docs: DataFrame, score: Column, threshold: float) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
+def _deviation(vector: Column, centre: Centre) -> Column:
+    """The exact sum of (n x - S) squared over the dimensions; null if it exceeds 64 bits."""
+    parts = [divmod(total, centre.count) for total in centre.sums]
+    wholes, rests = (F.lit([part[n] for part in parts]).cast("array<long>") for n in range(2))
+
+    def gap(whole: Column, place: Column) -> Column:
+        x = F.coalesce(F.get(vector, place), F.lit(VECTOR_OFFSET))
+        scaled = F.try_multiply(F.try_subtract(x, whole), F.lit(centre.count))
+        return F.try_subtract(scaled, rests[place])
+
+    def add_square(total: Column, value: Column) -> Column:
+        return F.try_add(total, F.try_multiply(value, value))
+
+    return F.aggregate(F.transform(wholes, gap), F.lit(0).cast("long"), add_square)
+
+
 def _checksum() -> Column:
     return F.crc32("ids").alias("ids_crc32")
