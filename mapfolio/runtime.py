@@ -3,8 +3,9 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from urllib.parse import urlsplit
 
 from pyspark import inheritable_thread_target
@@ -30,6 +31,19 @@ def session_builder(name: str = "mapfolio") -> SparkSession.Builder:
     )
 
 
+@contextmanager
+def session_defaults(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Fill in the settings that the session leaves unset, until the block ends."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    try:
+        for name in unset:
+            spark.conf.set(name, settings[name])
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder below ``spark.checkpoint.dir``, which every executor can reach.
 

@@ -4,15 +4,14 @@ No job here sets a watermark, because no row may be dropped for being late. Stat
 with the ids seen, and is kept in RocksDB unless the session names another store.
 """
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from mapfolio.runtime import task_count
+from mapfolio.runtime import session_defaults, task_count
 from mapfolio.sources.store import Table, is_folder, scratch_table
 from mapfolio.sources.tables import SCHEMAS, table_path
 
@@ -75,23 +74,11 @@ def start_stream(
         ),
         f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
     }
-    with _defaults(spark, state_settings):
+    # A stream takes its own copy of the settings when it starts.
+    with session_defaults(spark, state_settings):
         return writer.option("checkpointLocation", f"{target}/progress").start()
 
 
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Fill in unset settings for a moment; a stream takes its own copy when it starts."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    try:
-        for name in unset:
-            spark.conf.set(name, settings[name])
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
-
-
 def with_stored(batch: DataFrame, table: Table, number: int) -> DataFrame:
     """A batch together with what the table held for the batch's keys before batch ``number``."""
     stored = table.read_before(number)
