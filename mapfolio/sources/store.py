@@ -37,7 +37,7 @@ class Revision(NamedTuple):
     path: str
 
 
-def _hadoop(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
     """The file system that Spark itself would use for ``path``, and the path as it takes it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -45,12 +45,12 @@ def _hadoop(spark: SparkSession, path: str):
 
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` with its scheme, so that it means the same place in every task."""
-    files, location = _hadoop(spark, path)
+    files, location = hadoop_path(spark, path)
     return files.makeQualified(location).toString()
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
-    files, location = _hadoop(spark, path)
+    files, location = hadoop_path(spark, path)
     return files.isDirectory(location)
 
 
@@ -67,7 +67,7 @@ def scratch_table(rows: DataFrame, name: str) -> Iterator[DataFrame]:
         rows.write.parquet(folder, compression="zstd")
         yield spark.read.schema(rows.schema).parquet(folder)
     finally:
-        files, location = _hadoop(spark, folder)
+        files, location = hadoop_path(spark, folder)
         files.delete(location, True)
 
 
@@ -80,7 +80,7 @@ class Edition:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, qualified(spark, path)
-        self._files, self._location = _hadoop(spark, self.path)
+        self._files, self._location = hadoop_path(spark, self.path)
         self._marker = self._location.suffix(f"/{MARKER}")
 
     def exists(self) -> bool:
@@ -90,19 +90,25 @@ class Edition:
         """What was noted with the current edition, and its unique name in ``edition``."""
         if not self.exists():
             raise FileNotFoundError(f"nothing has been published at {self.path}")
-        with closing(self._files.open(self._marker)) as marker:
+        return self._read_note(self._marker)
+
+    def _read_note(self, location) -> dict:
+        with closing(self._files.open(location)) as marker:
             return json.loads(marker.readAllBytes())
 
+    def _write_note(self, location, note: dict) -> None:
+        with closing(self._files.create(location)) as out:
+            out.write(json.dumps(note).encode())
+
     def publish(self, write: Callable[[str], object], note: dict | None = None) -> str:
         """Have ``write`` fill a new folder and put that in place. Foreign files are never moved."""
         taken = self._files.exists(self._location)
         if taken and not self.exists() and len(self._files.listStatus(self._location)):
             raise FileExistsError(f"{self.path} holds files that were not published there")
         name = uuid.uuid4().hex
-        _, draft = _hadoop(self.spark, f"{self.path}.archive/{name}")
+        _, draft = hadoop_path(self.spark, f"{self.path}.archive/{name}")
         write(draft.toString())
-        with closing(self._files.create(draft.suffix(f"/{MARKER}"))) as out:
-            out.write(json.dumps((note or {}) | {"edition": name}).encode())
+        self._write_note(draft.suffix(f"/{MARKER}"), (note or {}) | {"edition": name})
         self._files.mkdirs(self._location.getParent())
         cleared = not taken or self._files.rename(self._location, draft.suffix("-replaced"))
         if not (cleared and self._files.rename(draft, self._location)):
@@ -115,7 +121,7 @@ class Output:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self._files, self._location = _hadoop(spark, path)
+        self._files, self._location = hadoop_path(spark, path)
         self.path = self._files.makeQualified(self._location).toString()
 
     def _folders(self) -> list[Revision]:
