@@ -10,16 +10,17 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager, suppress
 from itertools import islice
+from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mapfolio.operators.pages import keyed_pages
 from mapfolio.operators.skew import spread
-from mapfolio.sources.store import qualified
+from mapfolio.sources.store import hadoop_path, qualified
 
 NAMES_PER_BATCH = 10_000
 BYTES_PER_BATCH = 32 << 20
@@ -28,30 +29,40 @@ _SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
 class FileSlices:
-    """A large file that slices like bytes without being read whole."""
+    """A large file that slices like bytes without being read whole.
 
-    def __init__(self, file: pa.NativeFile):
-        self._file, self._size = file, file.size()
+    Each read fetches ``ahead`` bytes more than asked, which serve the slices that follow closely.
+    """
+
+    def __init__(self, file: pa.NativeFile, ahead: int = 0):
+        self._file, self._size, self._ahead = file, file.size(), ahead
+        self._start, self._held = 0, b""
 
     def __len__(self) -> int:
         return self._size
 
     def __getitem__(self, span: slice) -> bytes:
         start, stop, _ = span.indices(self._size)
-        return self._file.read_at(stop - start, start)
+        if start < self._start or stop > self._start + len(self._held):
+            size = max(min(stop + self._ahead, self._size) - start, 0)
+            self._start, self._held = start, self._file.read_at(size, start)
+        return self._held[start - self._start : stop - self._start]
 
 
 class Folder:
-    """The files below a root given with its scheme. No path may lead out of the root."""
+    """The files below a root given with its scheme. No path may lead out of the root.
+
+    Unfinished files lie in the subfolder ``staging``, or without one beside their final place.
+    """
 
-    def __init__(self, root: str):
+    def __init__(self, root: str, staging: str | None = None):
         scheme, _, rest = root.partition(":")
         if scheme == "file":
             self._store, self._root = fs.LocalFileSystem(), "/" + rest.lstrip("/")
         else:
             uri = f"{_SCHEMES.get(scheme, scheme)}:{rest}"
             self._store, self._root = fs.FileSystem.from_uri(uri)
-        self._made = set()
+        self._made, self._staging = set(), staging
 
     def _locate(self, path: str) -> str:
         if ".." in path.split("/"):
@@ -82,16 +93,24 @@ class Folder:
         with self._store.open_input_file(self._locate(path)) as file:
             return file.read(limit)
 
+    def chunks(self, path: str) -> Iterator[bytes]:
+        with self._store.open_input_file(self._locate(path)) as file:
+            while chunk := file.read(min(BYTES_PER_BATCH, file.size())):
+                yield chunk
+
     @contextmanager
-    def sliceable(self, path: str) -> Iterator[bytes | FileSlices]:
+    def sliceable(
+        self, path: str, whole: int = BYTES_PER_BATCH, ahead: int = 0
+    ) -> Iterator[bytes | FileSlices]:
+        """The bytes of a file of up to ``whole`` bytes, and else its :class:`FileSlices`."""
         with self._store.open_input_file(self._locate(path)) as file:
-            yield file.read() if file.size() <= BYTES_PER_BATCH else FileSlices(file)
+            yield file.read() if file.size() <= whole else FileSlices(file, ahead)
 
     @contextmanager
     def create(self, path: str) -> Iterator[pa.NativeFile]:
         """Write under a passing name and rename at the end, so that no file is ever half there."""
-        final = self._prepare(path)
-        draft = posixpath.join(posixpath.dirname(final), f".{uuid.uuid4().hex}.part")
+        final, drafts = self._prepare(path), self._staging or posixpath.dirname(path)
+        draft = self._prepare(f"{drafts}/.{uuid.uuid4().hex}.part")
         try:
             with self._store.open_output_stream(draft, buffer_size=1 << 16) as out:
                 yield out
@@ -107,6 +126,44 @@ class Folder:
             self._store.move(self._locate(path), archive._prepare(path))
 
 
+class Destination(NamedTuple):
+    """A root to write files below, and its hidden subfolder for what is not finished."""
+
+    root: str
+    staging: str
+
+    def folder(self) -> Folder:
+        return Folder(self.root, self.staging)
+
+
+@contextmanager
+def staged(spark: SparkSession, root: str) -> Iterator[Destination]:
+    """``root`` with a new staging folder, which goes when the block ends.
+
+    Whatever lost tasks had begun to write goes with it, so it never lies among the finished files.
+    """
+    place = Destination(qualified(spark, root), f".staging-{uuid.uuid4().hex}")
+    try:
+        yield place
+    finally:
+        files, location = hadoop_path(spark, f"{place.root}/{place.staging}")
+        files.delete(location, True)
+
+
+def archive_files(paths: DataFrame, root: str, archive: str) -> None:
+    """Move the files at ``paths``, a single column, from ``root`` to ``archive`` if they exist."""
+    root, archive = (qualified(paths.sparkSession, path) for path in (root, archive))
+
+    def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        folder, kept = Folder(root), Folder(archive)
+        for batch in batches:
+            for path in batch[0].to_pylist():
+                folder.archive(path, kept)
+            yield batch
+
+    paths.mapInArrow(move, paths.schema).write.format("noop").mode("append").save()
+
+
 def write_files(files: DataFrame, root: str) -> DataFrame:
     """Write each row's ``file_bytes`` to its ``path`` below ``root`` when the result is computed.
 
@@ -143,13 +200,22 @@ def list_files(folders: DataFrame, root: str) -> DataFrame:
     return spread(folders, "folder").mapInArrow(list_names, schema)
 
 
-def read_pages(folders: DataFrame, root: str) -> DataFrame:
-    """The page files directly in each ``folder`` below ``root``, with size and content.
+def list_pages(folders: DataFrame, root: str) -> DataFrame:
+    """The names of the page files directly in each ``folder`` below ``root``.
 
-    ``folders`` also gives ``theme`` and ``id_length``. Only names are shuffled, so the files of one
-    large folder are read by all tasks.
+    ``folders`` also gives ``theme`` and ``id_length``.
     """
-    root = qualified(folders.sparkSession, root)
+    return keyed_pages(list_files(folders.select("folder", "theme", "id_length"), root))
+
+
+def read_pages(folders: DataFrame, root: str) -> DataFrame:
+    """The pages of :func:`list_pages`, with size and content."""
+    return with_content(list_pages(folders, root), root)
+
+
+def with_content(names: DataFrame, root: str) -> DataFrame:
+    """Read listed files. Only names are shuffled, so all tasks share one large folder."""
+    root = qualified(names.sparkSession, root)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store = Folder(root)
@@ -163,7 +229,6 @@ def read_pages(folders: DataFrame, root: str) -> DataFrame:
                     yield named.append_column("file_bytes", pa.array(contents))
                     contents, size = [], 0
 
-    names = keyed_pages(list_files(folders.select("folder", "theme", "id_length"), root))
     paths = spread(names.withColumn("path", F.concat_ws("/", "folder", "file_name")), "path")
     pages = paths.mapInArrow(read, f"{paths.schema.toDDL()}, file_bytes binary")
     return pages.withColumn("size_bytes", F.length("file_bytes").cast("long"))
