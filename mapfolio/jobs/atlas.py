@@ -1,6 +1,7 @@
-"""Jobs that make the printed matter: page files for a grid, and a whole atlas from a layer."""
+"""Jobs that make a whole atlas from a layer: its grid, its sheet index and its bundles."""
 
 from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,9 +10,9 @@ from pyspark.sql import functions as F
 from mapfolio.functions import naming
 from mapfolio.functions.geometry import DEFAULT_SRID
 from mapfolio.jobs.bundles import withdraw
+from mapfolio.jobs.printing import Bundling, bind_sheets
 from mapfolio.jobs.resuming import run_version, stage
 from mapfolio.layout import A4_LANDSCAPE, Layout
-from mapfolio.operators import rendering
 from mapfolio.operators.cutting import build_grid, with_gid
 from mapfolio.operators.groups import dissolved_layer, merged_sheets
 from mapfolio.operators.perimeters import (
@@ -21,38 +22,10 @@ from mapfolio.operators.perimeters import (
     unsound_rows,
     with_srid,
 )
-from mapfolio.operators.sheets import FRAME_COLUMNS, sheet_index, with_frames, with_page_names
-from mapfolio.operators.skew import salted_join
+from mapfolio.operators.sheets import FRAME_COLUMNS, sheet_index
 from mapfolio.runtime import checkpointed, concurrently
-from mapfolio.sources.bundles import write_bundles
-from mapfolio.sources.files import list_files, write_files
-from mapfolio.sources.store import Edition, Table, is_folder
-
-
-def export_pages(
-    index: DataFrame,
-    grid: DataFrame,
-    target: str,
-    layout: Layout = A4_LANDSCAPE,
-    marks: DataFrame | None = None,
-) -> DataFrame:
-    """Publish one PDF per row of the grid's sheet index; return the index with path and size.
-
-    Paths are relative to the published folder. Where a sheet number is used twice the lowest gid
-    gets the name, and the others go below ``repeated``, where a merge does not pick them up.
-    """
-    index, name = checkpointed(index), F.col("file_name")
-    uses = index.groupBy(name).agg(F.min("gid").alias("owner"), F.count("*").alias("uses"))
-    aside = F.when(F.col("gid") != F.col("owner"), F.format_string("repeated/%d", "gid"))
-    placed = salted_join(index, uses.where("uses > 1"), ["file_name"], "left")
-    placed = placed.select(*index.columns, F.concat_ws("/", aside, name).alias("path"))
-    pages = rendering.render_pages(checkpointed(placed), grid, layout, marks)
-
-    def write(folder: str) -> None:
-        write_files(pages, folder).write.parquet(f"{folder}/index")
-
-    published = Edition(index.sparkSession, target).publish(write)
-    return index.sparkSession.read.parquet(f"{published}/index")
+from mapfolio.sources.files import Destination, list_files, staged
+from mapfolio.sources.store import Table, is_folder
 
 
 def make_atlas(
@@ -157,21 +130,14 @@ class _Run(NamedTuple):
         )
         # Any run that stored an index since may have overwritten bundles, even if it was stopped.
         revision = Table(self.spark, f"{self.target}/index").current()
-        path = f"{self.target}/bundles"
-        return index, stage(self.spark, path, lambda: self._write(grid, index), revision)
-
-    def _write(self, grid: DataFrame, index: DataFrame) -> DataFrame:
-        """Shuffle outlines by perimeter, then draw and bind there, so that no page has to move."""
-        layout, large = self.layout, rendering.large_perimeters(index)
-        framed = with_frames(grid, layout).select("perimeter_id", "num", "geom", *FRAME_COLUMNS)
-        sheets = rendering.with_insets(framed, index, layout, large, "name", "sheet_count")
-        pages = rendering.with_page_files(with_page_names(sheets, "name"), layout)
-        pages = pages.withColumns({"folder": F.lit(""), "theme": F.lit(self.theme)})
-        if self.id_length:
-            key = naming.page_key(F.col("file_name"), self.id_length)
-            pages = pages.withColumn("perimeter_id", key)
-        gathered = not (large or self.id_length)
-        report = write_bundles(pages, self.target, self.order, title=pages.title, gathered=gathered)
+        with staged(self.spark, self.target) as place:
+            write = partial(self._write, grid, index, place)
+            return index, stage(self.spark, f"{self.target}/bundles", write, revision)
+
+    def _write(self, grid: DataFrame, index: DataFrame, place: Destination) -> DataFrame:
+        """Write the bundles, and withdraw those of an earlier run that are left over."""
+        bundling = Bundling(self.theme, self.id_length, self.order)
+        report = bind_sheets(grid, index, "name", place, self.layout, bundling)
         if not is_folder(self.spark, f"{self.target}/{naming.BUNDLE_FOLDER}"):
             return report
         report = checkpointed(report)

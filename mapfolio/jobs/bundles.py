@@ -9,19 +9,18 @@ from mapfolio.functions.documents import is_intact
 from mapfolio.operators.pages import BUNDLE, as_pages, current_files, in_parts, match_pages
 from mapfolio.operators.skew import LANES, HotKeys, spread
 from mapfolio.runtime import checkpointed, concurrently
-from mapfolio.sources.bundles import (
-    BUNDLE_KEYS,
-    stamped_pages,
-    with_bundle_path,
-    withdraw_bundles,
-    write_bundles,
+from mapfolio.sources.binding import BUNDLE_KEYS, long_bundles, with_bundle_path
+from mapfolio.sources.bundles import file_binder, stamped_pages, write_bundles
+from mapfolio.sources.files import (
+    Destination,
+    archive_files,
+    list_pages,
+    read_pages,
+    staged,
+    with_content,
 )
-from mapfolio.sources.files import read_pages
 from mapfolio.sources.store import Table, qualified, replace_table
 
-# The task that writes a bundle also parses its files, if there are no more than this.
-FILES_PARSED_TOGETHER = 5_000
-
 
 def scan_folders(folders: DataFrame, root: str, target: str) -> DataFrame:
     """Read the page files of the listed folders below ``root`` into the table ``pages``."""
@@ -29,38 +28,49 @@ def scan_folders(folders: DataFrame, root: str, target: str) -> DataFrame:
 
 
 def merge_bundles(
-    pages: DataFrame, root: str, records: str, order: str = "name", strict: bool = True
+    pages: DataFrame,
+    root: str,
+    records: str,
+    order: str = "name",
+    strict: bool = True,
+    long: HotKeys | None = None,
 ) -> DataFrame:
     """Write each perimeter's bundle below ``root`` and return one row per bundle.
 
     The folder ``records`` gets that ``report`` and the list of ``skipped`` files with a reason.
     Bundles of the last report that have no pages any more are moved to ``withdrawn`` there.
+    Many tasks share each of the ``long`` bundles, as found by :func:`long_bundles`.
     """
-    return _recorded(write_bundles(pages, root, order, strict=strict), root, records)
+    with staged(pages.sparkSession, root) as place:
+        report = write_bundles(pages, place, long, order=order, strict=strict)
+        return _recorded(report, root, records)
 
 
 def merge_log(
     log: DataFrame, folders: DataFrame, root: str, records: str, order: str = "name"
 ) -> DataFrame:
     """As :func:`merge_bundles`, for the pages that a log shows in the listed folders."""
-    return _recorded(write_logged_bundles(as_pages(log, folders), root, order), root, records)
+    with staged(log.sparkSession, root) as place:
+        return _recorded(write_logged_bundles(as_pages(log, folders), place, order), root, records)
 
 
-def write_logged_bundles(sightings: DataFrame, root: str, order: str = "name") -> DataFrame:
+def write_logged_bundles(
+    sightings: DataFrame, place: Destination, order: str = "name"
+) -> DataFrame:
     """Write bundles from the latest version of each page, shuffling the content once, by bundle.
 
-    Only the pages of very long bundles move twice, since all tasks first thin out and parse them.
+    Only the pages of long bundles move twice: all tasks thin them out, and then share them again.
     """
+    binder = file_binder(place, order)
 
     def in_one_shuffle(rows: DataFrame) -> DataFrame:
-        current = current_files(spread(rows, *BUNDLE), *BUNDLE)
-        return write_bundles(current, root, order, gathered=True)
+        return binder.bind_whole(current_files(spread(rows, *BUNDLE), *BUNDLE), gathered=True)
 
-    if not (long := HotKeys(sightings, BUNDLE, FILES_PARSED_TOGETHER)):
+    if not (long := long_bundles(sightings)):
         return in_one_shuffle(sightings)
     tagged, is_long = long.tag(sightings), F.isnotnull(LANES)
-    shared_out = write_bundles(current_files(tagged.where(is_long)), root, order)
-    return shared_out.unionByName(in_one_shuffle(tagged.where(~is_long)))
+    manifest = binder.stage_segments(current_files(tagged.where(is_long)))
+    return binder.join_segments(manifest).unionByName(in_one_shuffle(tagged.where(~is_long)))
 
 
 def _recorded(report: DataFrame, root: str, records: str) -> DataFrame:
@@ -68,7 +78,7 @@ def _recorded(report: DataFrame, root: str, records: str) -> DataFrame:
     earlier, report = reports.read_before(None), checkpointed(report.drop("titles"))
     if earlier is not None:
         gone = earlier.where(written).join(report.where(written), "bundle_path", "left_anti")
-        withdraw(gone, root, records)
+        withdraw(gone.select("bundle_path"), root, records)
     skipped_files = report.select(*BUNDLE, F.inline("skipped_files"))
     stored, _ = concurrently(
         report.sparkSession,
@@ -79,9 +89,9 @@ def _recorded(report: DataFrame, root: str, records: str) -> DataFrame:
     return stored.where(written).select(*BUNDLE_KEYS, "files", skipped, "page_count", "content_md5")
 
 
-def withdraw(bundles: DataFrame, root: str, records: str) -> None:
-    """Move the bundles at ``bundle_path`` from ``root`` to ``withdrawn`` in ``records``."""
-    withdraw_bundles(bundles, root, f"{records}/withdrawn/{uuid.uuid4().hex}")
+def withdraw(paths: DataFrame, root: str, records: str) -> None:
+    """Move the files at ``paths``, one column, from ``root`` to ``withdrawn`` in ``records``."""
+    archive_files(paths, root, f"{records}/withdrawn/{uuid.uuid4().hex}")
 
 
 def merge_folders(
@@ -91,10 +101,12 @@ def merge_folders(
 
     With ``part_files``, a longer bundle is written as several files; see :func:`in_parts`.
     """
-    pages = read_pages(folders, root)
-    if part_files is not None:
-        pages = in_parts(checkpointed(pages), part_files, order)
-    return merge_bundles(pages, root, records, order, strict=False)
+    names = checkpointed(list_pages(folders, root))
+    pages = with_content(names, root)
+    if part_files is None:
+        return merge_bundles(pages, root, records, order, strict=False, long=long_bundles(names))
+    parts = in_parts(checkpointed(pages), part_files, order)
+    return merge_bundles(parts, root, records, order, strict=False)
 
 
 def refresh_bundles(
@@ -114,7 +126,7 @@ def refresh_bundles(
     todo = plan.where("open OR action <> 'kept'")
     if not ledger.exists() or not todo.isEmpty():
         ledger.update(todo.select(*keys, "before.*", F.lit(True).alias("open")))
-        withdraw(todo.where(F.isnull("input")), root, records)
+        withdraw(todo.where(F.isnull("input")).select("bundle_path"), root, records)
         ledger.update(_carry_out(todo, sightings, qualified(spark, root), order))
 
     outcome = plan.join(ledger.read().select(*keys, "page_count"), keys)
@@ -159,7 +171,10 @@ def _carry_out(todo: DataFrame, sightings: DataFrame, root: str, order: str) ->
     on_file = stamped_pages(root, F.col("bundle_path"), stamp).alias("page_count")
     found = checkpointed(todo.where(stamp.isNotNull()).select(*keys, stamp, on_file))
     missing = found.where(F.isnull("page_count")).select(*BUNDLE, stamp)
-    written = write_bundles(current_files(match_pages(sightings, missing)), root, order, stamp)
-    counts = found.unionByName(written, allowMissingColumns=True).select(*keys, "page_count")
-    entries = todo.join(checkpointed(counts.where(F.isnotnull("page_count"))), keys, "left")
+    due = match_pages(sightings, missing)
+    with staged(todo.sparkSession, root) as place:
+        long = long_bundles(due)
+        written = write_bundles(current_files(due), place, long, order=order, stamp=stamp)
+        counts = found.unionByName(written, allowMissingColumns=True).select(*keys, "page_count")
+        entries = todo.join(checkpointed(counts.where(F.isnotnull("page_count"))), keys, "left")
     return entries.select(*keys, stamp, "files", "page_count", F.lit(False).alias("open"))

@@ -13,7 +13,7 @@ MOST_HOT_KEYS = 4096
 # Lanes are hashed to tasks, so it takes many lanes per task for the tasks to come out even.
 LANES_PER_TASK = 16
 
-LANES = "_lanes"
+LANES, LANE = "_lanes", "_lane"
 _KEY_HASH = "_key_hash"
 
 
@@ -123,6 +123,17 @@ def listed_join(
     return lists.join(spread(few, *on).hint("merge"), on, "left").drop("_lane", "_list")
 
 
+def side_by_side(many: DataFrame, few: DataFrame, keys: Sequence[str], hot: HotKeys) -> DataFrame:
+    """The rows of both, unjoined, with those of each key and ``LANE`` in one partition.
+
+    The ``few`` rows of a hot key are repeated in each of its lanes, and not for each row.
+    """
+    if hot:
+        many, few = _in_lanes(hot, many, few, LANE)
+    rows = many.unionByName(few, allowMissingColumns=True)
+    return spread(rows, *keys, LANE) if hot else spread(rows, *keys).withColumn(LANE, F.lit(0))
+
+
 def lookup_join(
     many: DataFrame, few: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

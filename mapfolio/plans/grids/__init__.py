@@ -7,7 +7,8 @@ from mapfolio.functions import geometry as G
 from mapfolio.functions.boxes import BOX_COLUMNS
 from mapfolio.functions.naming import page_name
 from mapfolio.jobs import grids
-from mapfolio.jobs.exports import publish_grid_table, table_name
+from mapfolio.jobs.exports import publish_grid_table
+from mapfolio.jobs.map_layers import OVERVIEW_LAYOUT, publish_map_layers, published_extents
 from mapfolio.jobs.national import store_national_grid
 from mapfolio.jobs.resuming import stage
 from mapfolio.layout import A4_LANDSCAPE, Layout
@@ -17,13 +18,12 @@ from mapfolio.operators.extracts import clip_windows
 from mapfolio.operators.perimeters import select_perimeters, sound_rows, with_extents, with_srid
 from mapfolio.plans.inputs import layers, sound_communes
 from mapfolio.runtime import checkpointed, concurrently, run_folder
-from mapfolio.sources.store import replace_table
+from mapfolio.sources.catalog import table_name
+from mapfolio.sources.store import publish_parquet, replace_table
 from mapfolio.sources.tables import read_layer, read_spread, read_table, table_path
 from mapfolio.streaming.layers import keep_grid
 from mapfolio.streaming.runner import stream_table
 
-OVERVIEW_LAYOUT = A4_LANDSCAPE.at_scale(250_000)
-
 
 def region_grid_build(
     spark: SparkSession,
@@ -89,6 +89,17 @@ def grid_table_publish(
     return first.unionByName(published(2, fresh))
 
 
+def map_layers_publish(
+    spark: SparkSession, data_dir: str, target: str | None = None, schema: str = "default"
+) -> DataFrame:
+    """Publish perimeters, federation and overview grids and the index; tell what readers see."""
+    target = target or run_folder(spark, "map-layers")
+    deliveries = read_table(spark, data_dir, "feature_deliveries")
+    grid = read_table(spark, data_dir, "stored_sheets")
+    publish_map_layers(deliveries, read_spread(spark, data_dir, "communes"), grid, schema, target)
+    return checkpointed(published_extents(spark, schema, target))
+
+
 def atlas_orders_run(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store a grid for every order, each with its own layer, filter and layout, and report."""
     orders, layouts = (read_table(spark, data_dir, name) for name in ("atlas_orders", "layouts"))
@@ -104,7 +115,7 @@ def _members(spark: SparkSession, data_dir: str, code: str) -> DataFrame:
 def grouping_grid_build(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store the grid of the federations of communes, with the borders between members removed."""
     sheets = groups.merged_sheets(_members(spark, data_dir, "grouping_code"), A4_LANDSCAPE)
-    stored = replace_table(with_srid(sheets), target or run_folder(spark, "grouping-grid"))
+    stored = publish_parquet(with_srid(sheets), target or run_folder(spark, "grouping-grid"))
     name = page_name(F.col("perimeter_id"), F.col("num")).alias("file_name")
     return stored.select(*SHEET_COLUMNS, name)
 
@@ -115,7 +126,7 @@ def region_overview_grid(
     """Store the overview sheets of whole regions at 1:250,000."""
     sheets = groups.overview_sheets(_members(spark, data_dir, "region_code"), OVERVIEW_LAYOUT)
     described = sheets.select("perimeter_id", "num", *SHEET_ORDER, *BOX_COLUMNS, "area_m2")
-    return replace_table(described, target or run_folder(spark, "overview-grid"))
+    return publish_parquet(described, target or run_folder(spark, "overview-grid"))
 
 
 def grid_incremental_refresh(

@@ -1,10 +1,15 @@
 """Exported pages: checking them, following the export, and merging them into bundles."""
 
+from collections.abc import Sequence
+from datetime import datetime, timezone
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mapfolio.jobs.atlas import make_atlas, make_group_atlas
 from mapfolio.jobs.bundles import merge_bundles, merge_log
+from mapfolio.jobs.upkeep import PublishedAtlas
 from mapfolio.operators import pages
 from mapfolio.operators.changes import deciding_changes
 from mapfolio.runtime import checkpointed, run_folder
@@ -15,6 +20,7 @@ from mapfolio.streaming.runner import stream_table
 
 FILES_PER_PART = 50
 GROUPING_ID_LENGTH = 9
+REFRESH_DATES = (datetime(2024, 4, 1, tzinfo=timezone.utc),)
 
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,6 +56,27 @@ def grouping_atlas_end_to_end(
     return make_group_atlas(communes, "commune_code", "grouping_code", target, GROUPING_ID_LENGTH)
 
 
+def atlas_change_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    schema: str = "default",
+    dates: Sequence[datetime] = REFRESH_DATES,
+) -> DataFrame:
+    """Publish the atlas; refresh it with the changes received by each date, then with the rest."""
+    atlas = PublishedAtlas(spark, target or run_folder(spark, "kept-atlas"), schema)
+    if not atlas.exists():
+        atlas.publish(read_table(spark, data_dir, "communes"))
+    changes = read_table(spark, data_dir, "commune_changes")
+    turn = sum(((F.col("received_at") >= date).cast("int") for date in dates), F.lit(1))
+
+    def refreshed(number: int) -> DataFrame:
+        actions = atlas.refresh(changes.where(turn == number))
+        return atlas.inventory(actions.select(F.lit(number).alias("refresh_no"), "*"))
+
+    return reduce(DataFrame.unionByName, map(refreshed, range(1, len(dates) + 2)))
+
+
 def folder_perimeters(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the perimeters that each export folder has pages for."""
     return pages.page_perimeters(pages.as_pages(_log(spark, data_dir), _folders(spark, data_dir)))

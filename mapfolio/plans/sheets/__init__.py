@@ -9,8 +9,8 @@ from mapfolio.functions import geometry as G
 from mapfolio.functions.boxes import BOX_COLUMNS, Box
 from mapfolio.functions.naming import DEFAULT_ID_LENGTH
 from mapfolio.jobs import exports
-from mapfolio.jobs.atlas import export_pages
 from mapfolio.jobs.exports import SHEET_KEYS
+from mapfolio.jobs.printing import export_named_pages, export_pages
 from mapfolio.layout import A4_LANDSCAPE, Layout
 from mapfolio.operators import binding, editions, frames, lookups, rendering, sheets
 from mapfolio.operators.absorption import absorb_sheets
@@ -38,7 +38,7 @@ def sheet_index(
     """Store each page's title, "n of N" count, ground frame and file name for a renderer."""
     grid, communes = _grid(spark, data_dir), read_table(spark, data_dir, "communes")
     index = sheets.sheet_index(grid, communes, "commune_code", "commune_name", layout)
-    return replace_table(index, target or run_folder(spark, "index"))
+    return publish_parquet(index, target or run_folder(spark, "index"))
 
 
 def sheet_naming_rules(
@@ -75,18 +75,39 @@ def sheet_paper_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     return sheets.paper_coordinates(_grid(spark, data_dir), A4_LANDSCAPE)
 
 
-def sheet_page_render(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Draw each sheet with borders, names, sites, title and locator, and write it as a PDF."""
-    layout, communes = A4_LANDSCAPE, sound_communes(spark, data_dir)
-    marks = (
+def _marks(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame:
+    communes = sound_communes(spark, data_dir)
+    return (
         rendering.border_marks(communes, layout)
         .unionByName(rendering.name_marks(communes, "commune_name", layout))
-        .unionByName(rendering.site_marks(read_table(spark, data_dir, "theme_sites"), layout))
+        .unionByName(rendering.site_marks(read_table(spark, data_dir, "theme_sites")))
     )
+
+
+def sheet_page_render(
+    spark: SparkSession, data_dir: str, target: str | None = None, layout: Layout = A4_LANDSCAPE
+) -> DataFrame:
+    """Draw each sheet with borders, names, sites, title and locator, and write it as a PDF."""
     grid, names = _grid(spark, data_dir), read_table(spark, data_dir, "communes")
     index = sheets.sheet_index(grid, names, "commune_code", "commune_name", layout)
-    written = export_pages(index, grid, target or run_folder(spark, "pages"), layout, marks)
-    return written.select(*SHEET_KEYS, "title", "file_name", "path", "size_bytes")
+    target, marks = target or run_folder(spark, "pages"), _marks(spark, data_dir, layout)
+    return export_pages(index, grid, target, layout, marks).select(
+        *(*SHEET_KEYS, "title", "file_name", "file_path"),
+        *("page_count", "sites", "locator_frames", *sheets.FRAME_COLUMNS),
+    )
+
+
+def named_page_export(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    rules: Mapping[str, NamingRule] = NAMING_RULES,
+    layout: Layout = A4_LANDSCAPE,
+) -> DataFrame:
+    """Export the pages under chosen names, hold back those that clash, and bind what can be."""
+    named = read_table(spark, data_dir, "communes"), "commune_code", "commune_name"
+    target, marks = target or run_folder(spark, "named-pages"), _marks(spark, data_dir, layout)
+    return export_named_pages(_grid(spark, data_dir), *named, rules, target, layout, marks=marks)
 
 
 def grid_export_geojson(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -127,6 +127,24 @@ def read_pdf(data: bytes) -> list[dict]:
     return pages(linked(catalog, b"/Pages"), None, None)
 
 
+def locator_frames(page: dict) -> list[str]:
+    """The rectangles in the forms that a page shows."""
+    assert page["content"].count(b"/Shared Do") == 1
+    forms = (raw for text, raw in page["uses"] if b"/Form" in text and b"FlateDecode" in text)
+    return re.findall(r"(?:-?\d+ ){4}re", b" ".join(map(zlib.decompress, forms)).decode())
+
+
+def page_labels(data: bytes) -> list[str]:
+    entries = re.findall(rb"(\d+)<</P<(\w+)>>>", data[data.rindex(b"/PageLabels") :])
+    assert [int(place) for place, _ in entries] == list(range(len(entries)))
+    return [bytes.fromhex(text.decode()).decode("utf-16") for _, text in entries]
+
+
+def texts_on(page: dict) -> list[str]:
+    texts = re.findall(r"/ActualText<(\w+)>", page["content"].decode())
+    return [bytes.fromhex(text).decode("utf-16") for text in texts]
+
+
 def place_by(order: str) -> Callable[[dict], tuple]:
     """The sort key of a page file within its bundle."""
 

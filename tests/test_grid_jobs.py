@@ -123,18 +123,15 @@ def test_reruns_follow_a_layer_that_changed_in_place(spark, tmp_path):
         assert (bundle.name, len(read_pdf(bundle.read_bytes()))) == ("a.pdf", 2)
 
 
-def test_many_refreshes_never_rewrite_the_edition(spark, layer, target, monkeypatch):
+def test_many_refreshes_never_give_out_a_gid_twice(spark, layer, target, monkeypatch):
     monkeypatch.setattr(store, "UPDATES_BEFORE_REWRITE", 1)
     grids.store_grid(layer, "commune_code", target)
-    edition = set(Path(target, "sheets").iterdir())
     for number, kind in enumerate(("upsert", "delete", "upsert")):
         feed = table(spark, "commune_changes", [change(number, "b", kind, number)])
         grids.refresh_grid(feed, target)
-    stored = grids.read_grid(spark, target).select("gid", "perimeter_id")
-    assert sorted(stored.collect()) == [(1, "a"), (17, "c"), (18, "c"), (19, "d"), (21, "b")]
-    amendments = Path(target, "amendments").rglob("*.parquet")
-    assert sum(pq.read_metadata(file).num_rows for file in amendments) == 3
-    assert set(Path(target, "sheets").iterdir()) == edition
+    stored = sorted(grids.read_grid(spark, target).collect())
+    assert [row[:2] for row in stored] == [(1, "a"), (17, "c"), (18, "c"), (19, "d"), (21, "b")]
+    assert sorted(spark.read.parquet(f"{target}/sheets").collect()) == stored
 
 
 def test_an_atlas_goes_on_from_the_last_finished_stage(layer, target, monkeypatch):
@@ -142,7 +139,7 @@ def test_an_atlas_goes_on_from_the_last_finished_stage(layer, target, monkeypatc
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(atlas, "write_bundles", stop)
+        patch.setattr(atlas, "bind_sheets", stop)
         atlas.make_atlas(layer, "commune_code", "commune_name", target, theme="Map")
     for finished in ("build_grid", "sheet_index", "unsound_rows"):
         monkeypatch.setattr(atlas, finished, stop)

@@ -16,7 +16,8 @@ import pytest
 from mapfolio.kernels.anchors import roomiest_points
 from mapfolio.kernels.arrays import Outlines
 from mapfolio.kernels.payloads import decode_payload
-from mapfolio.kernels.pdf import READ_ERRORS, Document, lift_pages, write_document
+from mapfolio.kernels.pdf import READ_ERRORS, Document, lift_pages
+from mapfolio.kernels.pdf_writer import write_document
 from mapfolio.kernels.slicing import slice_outlines
 from mapfolio.kernels.thinning import thin_outlines
 from mapfolio.sources.files import FileSlices
@@ -187,7 +188,7 @@ def test_a_damaged_file_is_refused_or_else_leaves_its_bundle_readable():
     write_document(out, accepted)
     bundle = Document(out.getvalue())
     contents = [bundle.content(page.get(b"/Contents")) for _, page in bundle.pages()]
-    assert len(contents) == sum(pages for pages, _ in accepted) > 0
+    assert len(contents) == sum(pages for pages, *_ in accepted) > 0
 
 
 def test_an_appended_update_replaces_the_older_object():

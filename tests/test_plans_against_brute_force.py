@@ -7,6 +7,7 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from mapfolio.operators.sheets import FRAME_COLUMNS
@@ -15,7 +16,7 @@ from mapfolio.plans.statements import statement
 from tests.support import laws
 from tests.support.compare import assert_rows
 from tests.support.geometry import BOX, H, W, frame_of, measures, members, plain, rings_of
-from tests.support.pdf import expected_bundles, read_pdf
+from tests.support.pdf import expected_bundles, locator_frames, read_pdf, texts_on
 from tests.support.tables import grouped, is_intact, latest
 
 
@@ -117,11 +118,18 @@ def test_region_overview_grid(result, tables, jts):
     assert_rows(result.rows, expected)
 
 
+def on_file(result) -> list[dict]:
+    """The stored sheets as a plain Parquet reader finds them."""
+    columns = [name for name in result.columns if name != "recut"]
+    return pq.read_table(result.target / "sheets", columns=columns).to_pylist()
+
+
 @pytest.mark.plan(run=grids.grid_incremental_refresh)
 def test_grid_incremental_refresh(result, tables):
     rows = result.rows
     expected = [sheet | {"recut": sheet["change_id"] is not None} for sheet in tables.changed_grid]
     assert_rows([r for r in rows if not r["recut"]], (s for s in expected if not s["recut"]))
+    assert_rows(on_file(result), rows)
     assert len({row.pop("gid") for row in rows}) == len(rows)
     assert_rows(rows, expected)
 
@@ -129,6 +137,7 @@ def test_grid_incremental_refresh(result, tables):
 @pytest.mark.plan(run=grids.stream_grid_upkeep)
 def test_stream_grid_upkeep(result, tables):
     assert_rows(result.rows, tables.changed_grid)
+    assert_rows(on_file(result), result.rows)
 
 
 @pytest.mark.plan(run=grids.row_strips)
@@ -316,19 +325,22 @@ def test_department_sheet_lookup(result, tables, jts):
 
 
 @pytest.mark.plan(run=sheets.sheet_page_render)
-def test_sheet_page_render(result, duck):
-    rows = result.rows
-    folder = result.target
-    assert len(list(folder.rglob("*.pdf"))) == len(rows)
-    assert {row["file_name"] for row in rows} == {file.name for file in folder.glob("*.pdf")}
-    for row in rows:
-        data = (folder / row.pop("path")).read_bytes()
-        (page,) = read_pdf(data)
-        assert len(data) == row.pop("size_bytes") and page["paper"] == (842, 595)
-        texts = re.findall(r"/ActualText<(\w+)>", page["content"].decode())
-        shown = [bytes.fromhex(text).decode("utf-16") for text in texts]
-        assert row["title"] is None or row["title"] in shown
-    assert_rows(rows, duck.sql(statement("sheet_index")).to_arrow_table().to_pylist())
+def test_sheet_page_render(result, tables, duck):
+    expected = duck.sql(statement("sheet_index")).to_arrow_table().to_pylist()
+    owners = {row["file_name"]: row["gid"] for row in sorted(expected, key=lambda row: -row["gid"])}
+    frames = Counter(row["perimeter_id"] for row in expected)
+    sites = np.array([(site["x"], site["y"]) for site in tables.rows("theme_sites")], float)
+    for row in expected:
+        low, high = np.reshape([row[name] for name in FRAME_COLUMNS], (2, 2))
+        aside = "" if owners[row["file_name"]] == row["gid"] else f"repeated/{row['gid']}/"
+        row.update(file_path=aside + row["file_name"], locator_frames=frames[row["perimeter_id"]])
+        row.update(page_count=1, sites=int(((low <= sites) & (sites <= high)).all(axis=1).sum()))
+        (page,) = read_pdf((result.target / row["file_path"]).read_bytes())
+        assert page["paper"] == (842, 595) and row["title"] in (None, *texts_on(page))
+        assert len(locator_frames(page)) == row["locator_frames"]
+        assert page["content"].count(b"RG 150 w") == row["sites"]
+    assert len(list(result.target.rglob("*.pdf"))) == len(expected)
+    assert_rows(result.rows, expected)
 
 
 @pytest.mark.parametrize(
