@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 from dataclasses import dataclass, field
+from enum import IntEnum
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -21,7 +22,7 @@ PARAGRAPHS = set("address caption dd dt figcaption hr legend li p pre summary th
 BLOCKS = CONTAINERS | HEADINGS | PARAGRAPHS
 
 # Tags, roles, and words in classes and ids, by which pages mark what surrounds an article.
-FURNITURE_TAGS = {"aside", "dialog", "footer", "form", "menu", "nav"}
+FURNITURE_TAGS = {"aside", "dialog", "footer", "menu", "nav"}
 FURNITURE_ROLES = set(
     "alert alertdialog banner complementary contentinfo dialog menu navigation search".split()
 )
@@ -31,6 +32,11 @@ FURNITURE_WORDS = set(
     "pagination popup promo related replies reply share sharing sidebar social sponsor sponsored "
     "subscribe widget".split()
 )
+# Words that say no more than where a box lies or what shape it has.
+BOX_WORDS = set(
+    "area bar block body bottom box buttons container item left links list main page panel posts "
+    "right section site slot top unit wrap wrapper".split()
+)
 
 # Elements whose end tag may be left out, by the start tags that then end them.
 _ENDED_BY = {
@@ -49,15 +55,24 @@ _DECIMAL_REFERENCE = re.compile("&#0*([0-9]{1,8})[0-9]*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
+class Mark(IntEnum):
+    """How clearly markup declares furniture: "ad-slot" is firm, "comments-open" is doubtful."""
+
+    NONE = 0
+    DOUBTFUL = 1
+    FIRM = 2
+
+
 @dataclass(slots=True, eq=False, repr=False)
 class Element:
     """An element with the counts of everything below it."""
 
     tag: str
     parent: "Element | None"
-    furniture: bool = False
+    mark: Mark = Mark.NONE
     unseen: bool = False
     linked: bool = False
+    furniture: bool = False
     children: list["Element"] = field(default_factory=list)
     own_chars: int = 0
     chars: int = 0
@@ -103,7 +118,7 @@ class Page(HTMLParser):
         elif tag not in ("html", "head"):
             unseen = parent.unseen or tag in UNSEEN or (tag != "body" and _is_hidden(named))
             linked = parent.linked or (tag == "a" and "href" in named)
-            self._enter(Element(tag, parent, self._is_furniture(tag, named), unseen, linked))
+            self._enter(Element(tag, parent, self._mark(tag, named), unseen, linked))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
@@ -135,18 +150,25 @@ class Page(HTMLParser):
         if element.tag in BLOCKS:
             self._open_blocks.append(element)
 
-    def _is_furniture(self, tag: str, attrs: dict[str, str]) -> bool:
-        if tag not in BLOCKS or tag in ("body", "main"):
-            return False
-        names = attrs.get("class", "") + (" " + attrs.get("id", "")) * (tag not in HEADINGS)
-        words = {word.lower() for word in _NAME_WORD.findall(_DESCRIPTION.sub("", names))}
+    def _mark(self, tag: str, attrs: dict[str, str]) -> Mark:
+        # Highlighted source code has classes such as "comment".
+        if tag in ("body", "main") or self._open_tags["pre"] or self._open_tags["code"]:
+            return Mark.NONE
         in_article = self._open_tags["article"] or self._open_tags["main"]
-        return (
-            tag in FURNITURE_TAGS
-            or attrs.get("role") in FURNITURE_ROLES
-            or not FURNITURE_WORDS.isdisjoint(words)
-            or ("header" in {tag, *words} and not in_article)
-        )
+        if tag in FURNITURE_TAGS or attrs.get("role") in FURNITURE_ROLES:
+            return Mark.FIRM
+        if tag == "header" and not in_article:
+            return Mark.FIRM
+        mark = Mark.DOUBTFUL if tag == "form" else Mark.NONE
+        names = attrs.get("class", "") + (" " + attrs.get("id", "")) * (tag not in HEADINGS)
+        for name in _DESCRIPTION.sub("", names).split():
+            words = {word.lower() for word in _NAME_WORD.findall(name)}
+            others = words - FURNITURE_WORDS - (set() if in_article else {"header"})
+            if others != words and others <= BOX_WORDS:
+                return Mark.FIRM
+            if others != words and tag in BLOCKS:
+                mark = Mark.DOUBTFUL
+        return mark
 
 
 def _is_hidden(attrs: dict[str, str]) -> bool:

@@ -3,30 +3,39 @@
 Articles have many characters for each tag and few links; menus and the like have the opposite. Each
 element gets a density that says so, and the container whose children have the greatest sum of
 densities is the heart of the page. The lowest density on its path to the body is the threshold that
-any further content must reach. What the markup itself declares to be furniture, such as a footer or
-a comment, is weighed as link text and never returned.
+any further part must reach. Of equal sums, the container that opens first wins.
+
+What the markup declares to be furniture, such as a footer or a comment, is weighed as link text and
+left out, unless that would erase the bulk of the page. Density says little about short blocks, so
+headings, leads and lists beside a part go with it, and small boxes at its edges do not.
 """
 
-from itertools import groupby
+from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby, islice
 from math import e, log
 
 import pyarrow as pa
 from pyspark.sql import Column
 
 from mapfolio.llm.batches import decoded, sliced_udf
-from mapfolio.llm.dom import CONTAINERS, Element, Page
+from mapfolio.llm.dom import CONTAINERS, HEADINGS, Element, Mark, Page
 
 # A container with this many links, which hold this share of its text, is a menu.
 MENU_LINKS, MENU_SHARE = 3, 0.7
 # A box beside the article with less than this share of its density sum is a notice or the like.
 LAYOUT_BOXES, MINOR_SHARE = {"center", "div", "td", "tr"}, 0.2
+# A doubtful mark is ignored on an element that holds this share of the page's plain text.
+BULK_SHARE = 0.8
+# The blocks that an article's own text is set in.
+PROSE = HEADINGS | set("blockquote dl figure header ol p pre table ul".split())
 
 
 def main_text(html: Column) -> Column:
     """The article of a whole page, one line for each block, with white space collapsed.
 
     Character references are decoded and ``<br>`` starts a new line. Broken markup is read as far as
-    it goes. A null page, or one that is all furniture, gives an empty text.
+    it goes. A null page, or one that is all furniture, gives an empty text. A page needs up to 100
+    times its size in memory, if it is nearly all tags.
     """
 
     def extract_articles(pages: pa.Array) -> pa.Array:
@@ -40,10 +49,7 @@ def extract(html: str) -> str:
     elements = page.elements
     _add_up(elements)
     _settle_furniture(elements)
-    content = _select(elements)
-    for element in elements:
-        if element.parent in content and not element.furniture:
-            content.add(element)
+    content = _content(elements, Densities(elements))
     blocks = groupby((run for run in page.texts if run.element in content), lambda run: run.block)
     lines = (" ".join("".join(run.text for run in runs).split()) for _, runs in blocks)
     return "\n".join(filter(None, lines))
@@ -71,54 +77,127 @@ def _add_up(elements: list[Element]) -> None:
             parent.link_tags += element.link_tags + (element.tag == "a")
 
 
+def _plain_chars(element: Element) -> int:
+    return element.chars - element.link_chars
+
+
+def _mostly_links(element: Element) -> bool:
+    return element.link_chars > MENU_SHARE * element.chars
+
+
+def _with_ancestors(elements: Iterable[Element]) -> set[Element]:
+    found = set()
+    for element in elements:
+        while element and element not in found:
+            found.add(element)
+            element = element.parent
+    return found
+
+
 def _settle_furniture(elements: list[Element]) -> None:
-    """Add unmarked menus, clear the wrappers of the article, and count the rest as link text."""
-    root, headed = elements[0], set()
-    for element in reversed(elements):
-        if element.tag in ("h1", "main") or element in headed:
-            headed.add(element.parent)
+    """Find menus and marked furniture, but spare the article's wrappers; count it as link text."""
+    root = elements[0]
+    titled = _with_ancestors(own.parent for own in elements if own.tag in ("h1", "main"))
+
+    def holds(element: Element, share: float) -> bool:
+        return _plain_chars(element) > share * _plain_chars(root)
+
+    def is_firm(element: Element) -> bool:
+        if element.mark == Mark.FIRM:
+            return not (element in titled and holds(element, 0.5))
+        listed = element.tag in CONTAINERS and element.link_tags >= MENU_LINKS
+        return listed and _mostly_links(element) and not holds(element, 0.5)
+
+    def is_doubtful(element: Element) -> bool:
+        share = 0.5 if element in titled or element.tag == "article" else BULK_SHARE
+        return element.mark == Mark.DOUBTFUL and not holds(element, share)
+
+    _set_apart(elements, is_firm)
+    if any(element.mark == Mark.DOUBTFUL for element in elements):
+        _set_apart(elements, is_doubtful)
+
+
+def _set_apart(elements: list[Element], is_furniture: Callable[[Element], bool]) -> None:
     for element in elements[1:]:
-        linked = element.link_chars > MENU_SHARE * element.chars
-        menu = element.tag in CONTAINERS and element.link_tags >= MENU_LINKS and linked
-        most_text = 2 * (element.chars - element.link_chars) > root.chars - root.link_chars
-        marked = element.furniture and not (most_text and element in headed)
-        element.furniture = element.parent.furniture or marked or (menu and not most_text)
+        element.furniture = element.furniture or element.parent.furniture or is_furniture(element)
     for element in reversed(elements):
         own = element.own_chars * (element.linked or element.furniture)
         element.link_chars = own + sum(child.link_chars for child in element.children)
 
 
-def _select(elements: list[Element]) -> set[Element]:
-    """The roots of the subtrees that make up the article."""
-    root = elements[0]
-    link_share = root.link_chars / (root.chars or 1)
-    density = {element: composite_density(element, link_share) for element in elements}
-    # For each element, the greatest density sum in its subtree and the container that has it.
-    best: dict[Element, tuple[float, Element]] = {}
-    for element in reversed(elements):
-        total = -1.0
-        if element.tag in CONTAINERS and not element.furniture:
-            loose_text = Element("", element, chars=element.own_chars * (not element.linked))
-            total = composite_density(loose_text, link_share)
-            total += sum(density[child] for child in element.children if not child.furniture)
-        below = (best[child] for child in element.children)
-        best[element] = max([(total, element), *below], key=lambda pair: pair[0])
-
-    path = [best[root][1]]
-    while path[-1].parent and path[-1].tag not in ("article", "body"):
-        path.append(path[-1].parent)
-    if path[-1].tag == "article":
-        return {path[-1]}
-    threshold = min(density[element] for element in path)
-
-    def is_content(element: Element) -> bool:
-        minor = element.tag in LAYOUT_BOXES and best[element][0] < MINOR_SHARE * best[root][0]
-        dense = density[element] >= threshold and not minor
-        return not element.furniture and (dense or element.tag == "h1")
-
-    chosen, waiting = set(), [path[-1]]
-    while waiting:
-        element = waiting.pop()
-        chosen.add(best[element][1])
-        waiting += filter(is_content, element.children)
-    return chosen
+class Densities:
+    """The ``heart`` of a page, and the ``threshold`` on its path to the body."""
+
+    def __init__(self, elements: list[Element]):
+        link_share = elements[0].link_chars / (elements[0].chars or 1)
+        self._density = {element: composite_density(element, link_share) for element in elements}
+        # For each element, the greatest density sum in its subtree and the container that has it.
+        self._best: dict[Element, tuple[float, Element]] = {}
+        for element in reversed(elements):
+            total = -1.0
+            if element.tag in CONTAINERS and not element.furniture:
+                loose_text = Element("", element, chars=element.own_chars * (not element.linked))
+                total = composite_density(loose_text, link_share)
+                total += sum(self._density[own] for own in element.children if not own.furniture)
+            below = (self._best[child] for child in element.children)
+            self._best[element] = max([(total, element), *below], key=lambda pair: pair[0])
+
+        self._greatest, self.heart = self._best[elements[0]]
+        path = [self.heart]
+        while path[-1].parent and path[-1].tag != "body":
+            path.append(path[-1].parent)
+        self._body, self.threshold = path[-1], min(map(self._density.get, path))
+
+    def passes(self, element: Element) -> bool:
+        """Whether an element reaches the threshold, and is more than a small box."""
+        minor = self._best[element][0] < MINOR_SHARE * self._greatest
+        dense = self._density[element] >= self.threshold
+        return dense and not element.furniture and not (minor and element.tag in LAYOUT_BOXES)
+
+    def parts(self) -> set[Element]:
+        """The best container in every subtree that passes, from the body down."""
+        found, waiting = {self.heart}, [self._body]
+        while waiting:
+            found.add(self._best[element := waiting.pop()][1])
+            containers = (own for own in element.children if own.tag in CONTAINERS)
+            waiting += filter(self.passes, containers)
+        return found
+
+
+def _content(elements: list[Element], densities: Densities) -> set[Element]:
+    """Every element whose own text belongs to the article."""
+    content = densities.parts()
+    titles = (own for own in elements if own.tag == "h1" and _is_prose(own))
+    content.update(islice(titles, 1))
+    holders = _with_ancestors(content)
+    for parent in (element for element in elements if element.children):
+        if parent in content:
+            content.update(_without_trimmings(parent, densities))
+        elif parent in holders:
+            content.update(_companions(parent, holders))
+    return content
+
+
+def _is_prose(element: Element) -> bool:
+    return element.tag in PROSE and not element.furniture and not _mostly_links(element)
+
+
+def _companions(parent: Element, holders: set[Element]) -> list[Element]:
+    """The prose beside an article's parts, but for lone paragraphs that open or close the page."""
+    row = [own for own in parent.children if own in holders or _is_prose(own)]
+    if parent.tag in ("body", "html"):
+        firm = [place for place, own in enumerate(row) if own.tag != "p" or own in holders]
+        row = row[firm[0] : None if row[firm[-1]].tag in HEADINGS else firm[-1] + 1]
+    return list(filter(_is_prose, row))
+
+
+def _without_trimmings(parent: Element, densities: Densities) -> Iterator[Element]:
+    """The children of a part, less rows of links and the weak boxes around its paragraphs."""
+    prose = [place for place, own in enumerate(parent.children) if _is_prose(own)]
+    has_paragraphs = any(own.tag == "p" for own in parent.children)
+    for place, child in enumerate(parent.children):
+        at_edge = has_paragraphs and prose and not prose[0] < place < prose[-1]
+        box = child.tag == "div" and all(own.tag not in PROSE - {"p"} for own in child.children)
+        links = child.tag in ("div", "p") and child.link_tags > 1 and _mostly_links(child)
+        if not child.furniture and (not (links or (box and at_edge)) or densities.passes(child)):
+            yield child

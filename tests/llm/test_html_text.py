@@ -1,11 +1,14 @@
 """All pages here are made up."""
 
+import random
 import re
 from html import unescape
+from math import e, log
 
 import pytest
 
-from mapfolio.llm import plans
+from mapfolio.llm import html_text, plans
+from mapfolio.llm.dom import Page
 from mapfolio.llm.html_text import extract, main_text
 from tests.llm.support import documents, prose
 
@@ -70,6 +73,69 @@ def test_odd_markup(html, text):
     assert extract(html) == text
 
 
+SHARING = "<div><a href=a>Share</a> <a href=b>Post</a></div><div>This site uses cookies.</div>"
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<article class='post comments-open'><h2>Title</h2>{BODY}</article>",
+        f"<form><nav>Menu</nav><div><h2>Title</h2>{BODY}</div></form><aside>{ASIDE}</aside>",
+        f"<h1>Title</h1><div class='entry-content share-enabled'>{BODY}</div>",
+        f"<article><h1>Title<span class='advert'> Buy now</span></h1>{BODY}</article>",
+        f"<article><h1>Title</h1>{BODY}{SHARING}</article>",
+        f"<article><h1>Title</h1><div>{BODY}</div>{SHARING}</article>",
+        f"<p>Welcome</p><div><h1>Title</h1></div><div>{BODY}</div><p>© Site</p>",
+    ],
+)
+def test_marks_neither_erase_the_article_nor_are_needed_to_trim_it(page):
+    assert extract(f"<body><ul>{LINKS}</ul>{page}</body>") == TEXT
+
+
+@pytest.mark.parametrize("wrapper", ["body", "div", "article"])
+def test_short_blocks_beside_the_heart_belong_to_it(wrapper):
+    after = "<h2>More</h2><ul><li>One<li>Two</ul><h2>Last</h2><p>End."
+    page = f"<{wrapper}><h1>Head</h1><p>Lead.</p><h2>Title</h2><div>{BODY}</div>{after}"
+    assert extract(f"<nav>Menu</nav>{page}") == f"Head\nLead.\n{TEXT}\nMore\nOne\nTwo\nLast\nEnd."
+
+
+def test_heart_and_threshold_equal_a_plain_recursion():
+    def grown(depth: int) -> tuple:
+        if not depth or dice.random() < 0.3:
+            return dice.choice("ppa"), dice.choice([5, 40, 300]), []
+        # Repeated children make ties.
+        return "div", 0, [grown(depth - 1) for _ in range(dice.randint(1, 2))] * dice.randint(1, 2)
+
+    def markup(node: tuple) -> str:
+        return f"<{node[0]} href=x>{'x' * node[1]}{''.join(map(markup, node[2]))}</{node[0]}>"
+
+    def paths(*path: tuple) -> list[tuple]:
+        return [path, *(own for child in path[-1][2] for own in paths(*path, child))]
+
+    def counts(node: tuple) -> tuple:
+        below = [path[-1] for path in paths(node)]
+        links = [own for own in below if own[0] == "a"]
+        chars = (sum(own[1] for own in nodes) for nodes in (below, links))
+        return *chars, len(below) - 1, len(links) - (node[0] == "a")
+
+    def density(node: tuple) -> float:
+        (chars, linked, tags, links), (all_chars, all_linked, *_) = counts(node), whole
+        ratio = chars / (linked or 1) * (tags or 1) / (links or 1)
+        weight = chars / (chars - linked or 1) * (linked or 1) + all_linked / all_chars * chars
+        return chars / (tags or 1) * log(ratio, log(weight + e))
+
+    dice = random.Random(0)
+    for _ in range(200):
+        body = "body", 0, [grown(3), grown(3)] * dice.randint(1, 2)
+        whole, every = counts(body), paths(("html", 0, [body]))
+        sums = [sum(map(density, path[-1][2])) if path[-1][2] else -1 for path in every]
+        heart = sums.index(max(sums))
+        html_text._add_up(elements := Page(markup(body)).elements)
+        found = html_text.Densities(elements)
+        assert elements.index(found.heart) == heart
+        assert found.threshold == pytest.approx(min(map(density, every[heart][heart > 0 :])))
+
+
 def test_overlong_character_references():
     assert extract(f"&#{'0' * 5000}65;&#{'9' * 5000};") == "A\N{REPLACEMENT CHARACTER}"
 
