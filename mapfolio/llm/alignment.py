@@ -28,6 +28,11 @@ from mapfolio.llm.piece_model import MARK, PieceModel
 from mapfolio.llm.tokenizing import TOKEN, Encoder
 
 ALIGNMENT = ("a_ids", "b_ids", "moves")
+# An alignment is four times as long as its text, and Spark's usual batches of them crowd executors.
+ALIGNMENT_BATCHES = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": 4 << 20,
+    "spark.sql.parquet.columnarReaderBatchSize": 256,
+}
 _SCHEMA = pa.schema(
     dict.fromkeys(("doc_id", "n_a", "n_b", "n_groups", "n_links"), pa.int64())
     | dict.fromkeys(ALIGNMENT, pa.binary())

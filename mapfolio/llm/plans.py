@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mapfolio.llm.alignment import align_tokens, group_text
+from mapfolio.llm.alignment import ALIGNMENT_BATCHES, align_tokens, group_text
 from mapfolio.llm.corpus import held_out, read_corpus_table, text_or_empty
 from mapfolio.llm.decontamination import benchmark_overlap
 from mapfolio.llm.exact_dedup import exact_duplicates
@@ -19,7 +19,7 @@ from mapfolio.llm.tokenizing import tokenizer_file
 from mapfolio.llm.toxicity import ToxicityModel, train_toxicity
 from mapfolio.llm.vector_search import integer_vector, top_inner_products
 from mapfolio.llm.whitening import Centre, fit_whitening, identity_error, usable
-from mapfolio.runtime import checkpointed, run_folder
+from mapfolio.runtime import checkpointed, run_folder, session_defaults
 from mapfolio.sources.store import scratch_table
 
 TOXIC_FROM, GOOD_FROM = 0.3, 0.7
@@ -227,7 +227,10 @@ def tokenizer_alignment(
     paths = (tokenizer_file(name, tokenizers) for name in ALIGNED_TOKENIZERS)
     sizes = "doc_id", "n_a", "n_b", "n_groups", "n_links"
     digest = F.when(F.col("n_a") > 0, F.sha2(group_text(), 256)).otherwise("")
-    with scratch_table(align_tokens(docs, *paths), "alignments") as aligned:
+    with (
+        session_defaults(spark, ALIGNMENT_BATCHES),
+        scratch_table(align_tokens(docs, *paths), "alignments") as aligned,
+    ):
         scored = link_support(aligned, pair_counts(aligned), *sizes, digest.alias("groups_sha256"))
         return checkpointed(scored.select(*sizes, "n_best", "count_sum", "groups_sha256"))
 
