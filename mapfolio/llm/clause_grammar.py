@@ -1,8 +1,8 @@
 """A grammar of abusive clauses: five small weighted transducers, composed into one.
 
 The input is a clause as a sequence of word classes. The first three transducers mark words with
-their context, and the last two match insults and threats and weigh them by those marks. Weights are
-log-odds that add up along the path; arcs carry their names, so that labels can set their values.
+their context, and the last two match insults and threats and weigh them by those marks. Arcs carry
+the names of their weights, so that labels can set the values.
 """
 
 from collections.abc import Callable, Hashable, Iterable
@@ -22,15 +22,28 @@ class Kind(IntEnum):
     TARGET = 4
     NEGATOR = 5
     REPORT = 6
-    END = 7
-
-
+    BREAK = 7
+    OWN_INTENT = 8
+    END = 9
+
+
+# Common English insults, and words that insult someone they are aimed at but have plain uses too.
+INSULTS = (
+    "arsehole asshole bastard bitch cretin dickhead dimwit dipshit douchebag dumbass halfwit idiot "
+    "idiots imbecile jackass lowlife moron morons nitwit numbskull scumbag slut twat wanker whore"
+)
+SLIGHTS = (
+    "brainless clown coward creep despicable disgusting dumb filth fool freak garbage hideous "
+    "ignorant incompetent jerk liar loser losers parasite pathetic pig rat repulsive scum stupid "
+    "swine trash ugly useless vermin vile worthless"
+)
 # The English words of each class. Insults in any language are added by training.
 WORDS = {
-    Kind.INSULT: "asshole bastard bitch clown cretin disgusting dumb dumbass fool idiot idiots "
-    "imbecile jerk loser losers moron morons pathetic scum scumbag stupid trash vermin worthless",
+    Kind.INSULT: f"{INSULTS} {SLIGHTS}",
     Kind.VIOLENCE: "hurt kill murder punch shoot stab strangle torture",
-    Kind.INTENT: "going gonna i'll shall wanna want we'll will",
+    Kind.INTENT: "going gonna shall wanna want will",
+    Kind.OWN_INTENT: "i'll we'll",
+    Kind.BREAK: ", : although and because but he i i'm if she so then they unless we we're while",
     Kind.TARGET: "you you're your yours yourself yourselves",
     Kind.NEGATOR: "ain't aren't don't isn't never no nobody not wasn't weren't won't wouldn't",
     Kind.REPORT: "accused alleged called claimed claims quoted reported said says shouted wrote",
@@ -38,6 +51,8 @@ WORDS = {
 
 # Arc weights before any training.
 PRIOR_WEIGHTS = {"insult": 0.0, "threat": -1.5, "targeted": 2.5, "negated": -6.0, "reported": -5.0}
+# The weights that scale a clause's chance down, however strong its words. The others add log-odds.
+SOFTENERS = ("negated", "reported")
 
 
 class Symbol(NamedTuple):
@@ -54,8 +69,10 @@ Transducer = Callable[[Hashable, Symbol], Arc]
 
 
 def negation(reach: int | None, symbol: Symbol) -> Arc:
-    """Marks the few words after a negator: "you are *not* an idiot"."""
-    return _reach_after(symbol, Kind.NEGATOR, reach), symbol.marked("negated", reach), ()
+    """Marks the few words after a negator, up to a comma, a conjunction or a new subject."""
+    if symbol.kind in (Kind.BREAK, Kind.OWN_INTENT):
+        return None, symbol, ()
+    return _reach_after(symbol, reach, Kind.NEGATOR), symbol.marked("negated", reach), ()
 
 
 def reported_speech(reporting: bool | None, symbol: Symbol) -> Arc:
@@ -71,35 +88,34 @@ def target(addressed: bool | None, symbol: Symbol) -> Arc:
 
 
 def insult(reading: frozenset | None, symbol: Symbol) -> Arc:
-    """Matches an insulting word, and tells later transducers if nothing softens it."""
+    """Matches an insulting word. A softened one is passed on, for a plainer threat to overrule."""
     if symbol.kind == Kind.INSULT:
-        reading = _plainer(reading, symbol.marks)
-    plain = reading == frozenset()
-    return reading, symbol.marked("insulting", plain), _closing("insult", reading, symbol)
+        reading = _plainer(reading, symbol.marks | {"insult"})
+    if symbol.kind != Kind.END:
+        return reading, symbol, ()
+    return None, Symbol(Kind.END, reading or frozenset()), ("insult",) * (reading == {"insult"})
 
 
 def threat(state: tuple | None, symbol: Symbol) -> Arc:
     """Matches intent followed soon by violence: "I *will* *hurt* you"."""
     reach, reading = state or (None, None)
     if symbol.kind == Kind.VIOLENCE and reach:
-        reading = _plainer(reading, symbol.marks - {"insulting"})
-    # A weak or softened threat must not excuse a plain insult in the same clause.
-    weights = () if "insulting" in symbol.marks else _closing("threat", reading, symbol)
-    return (_reach_after(symbol, Kind.INTENT, reach), reading), symbol, weights
+        reading = _plainer(reading, symbol.marks | {"threat"})
+    if symbol.kind != Kind.END:
+        return (_reach_after(symbol, reach, Kind.INTENT, Kind.OWN_INTENT), reading), symbol, ()
+    # A clause is weighed once, by its plainest reading; a plain insult has been weighed already.
+    plainest = min(filter(None, (symbol.marks, reading)), key=len, default=frozenset())
+    return None, symbol, () if plainest == {"insult"} else tuple(sorted(plainest))
 
 
-def _reach_after(symbol: Symbol, opener: Kind, reach: int | None) -> int | None:
-    return SCOPE if symbol.kind == opener else (reach and reach - 1) or None
+def _reach_after(symbol: Symbol, reach: int | None, *openers: Kind) -> int | None:
+    return SCOPE if symbol.kind in openers else (reach and reach - 1) or None
 
 
 def _plainer(reading: frozenset | None, marks: frozenset) -> frozenset:
     return marks if reading is None or len(marks) < len(reading) else reading
 
 
-def _closing(name: str, reading: frozenset | None, symbol: Symbol) -> tuple[str, ...]:
-    return (name, *sorted(reading)) if symbol.kind == Kind.END and reading is not None else ()
-
-
 def compose(first: Transducer, second: Transducer) -> Transducer:
     """The transducer that feeds the output of one to another and collects the weights of both."""
 

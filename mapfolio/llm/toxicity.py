@@ -1,7 +1,8 @@
 """Toxicity scores from a weighted clause grammar whose lexicon and weights are learnt from labels.
 
 A matched clause has the log-odds of its strongest insult plus the weights on its path through the
-grammar. A document is toxic if any one of its clauses is, so their chances combine by noisy-or.
+grammar. Negation and reported speech then scale its chance, so no word is strong enough to outweigh
+them. A document is toxic if any one of its clauses is, so their chances combine by noisy-or.
 
 The lexicon holds words and *stems*, which end in a hyphen and stand for all their inflected forms.
 Forms that are each too rare to learn thus share their evidence, and unseen ones are caught too.
@@ -14,20 +15,27 @@ from math import log
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from mapfolio.kernels.arrays import list_starts
 from mapfolio.llm.batches import sliced_udf, small_batches
-from mapfolio.llm.clause_grammar import PRIOR_WEIGHTS, WORDS, Grammar, Kind
+from mapfolio.llm.clause_grammar import (
+    INSULTS,
+    PRIOR_WEIGHTS,
+    SLIGHTS,
+    SOFTENERS,
+    WORDS,
+    Grammar,
+    Kind,
+)
 from mapfolio.llm.corpus import MAX_EXAMPLES, labelled_sample
+from mapfolio.operators.skew import first_per_key, lookup_join
 from mapfolio.runtime import checkpointed
 
-# The most words that training weighs as possible insults: those in most toxic examples.
-MAX_CANDIDATES = 20_000
-# The log-likelihood ratio that makes a word an insult by itself, and the lower one that is enough
-# if the word explains toxic examples that nothing else does.
-STRONG_EVIDENCE, EXPLAINING_EVIDENCE = 14.0, 10.0
+# The accepted chance that any innocent word is taken for an insult on its counts alone. It is the
+# strictest of the usual levels, since such a word would cost every clean document that has it.
+SIGNIFICANCE = 0.001
 # The letters of a stem and of its endings, and the fewest toxic forms that it must have.
 SHORTEST_STEM, LONGEST_ENDING, FEWEST_FORMS = 3, 4, 5
 # A learnt insult may have innocent uses. Labels set a weight for it as such, one for being the only
@@ -35,13 +43,16 @@ SHORTEST_STEM, LONGEST_ENDING, FEWEST_FORMS = 3, 4, 5
 UNTRAINED_WEIGHTS = PRIOR_WEIGHTS | {"learnt": 0.0, "alone": 0.0, "diluted": 0.0}
 
 _CLAUSE_ENDS = ".!?;\n"
-_TOKEN = rf"[\p{{L}}\p{{M}}]++(?:'\p{{L}}++)?|[{_CLAUSE_ENDS}]"
+_TOKEN = rf"[\p{{L}}\p{{M}}]++(?:'\p{{L}}++)?|[,:{_CLAUSE_ENDS}]"
 _SHINGLE_WORDS = 5
 _STEM_MARK = "-"
-# Toxic and clean examples that are imagined before any is seen: for a listed insult, for any other
-# word, and for a document without a match.
+# Toxic and clean examples that are imagined before any is seen: for a listed insult, for a slight
+# or any other word, and for a document without a match.
 _LISTED_PRIOR, _LEARNT_PRIOR, _UNMATCHED_PRIOR = (2.0, 1.0), (0.5, 1.5), (1.0, 49.0)
 _PRIOR_STRENGTH, _FIT_STEPS = 0.25, 200
+_PRIORS = dict.fromkeys(INSULTS.split(), _LISTED_PRIOR)
+_PRIORS |= dict.fromkeys(SLIGHTS.split(), _LEARNT_PRIOR)
+_SOFTENS = np.isin(list(UNTRAINED_WEIGHTS), SOFTENERS)
 
 
 def _log_odds(toxic: float, clean: float, prior: tuple[float, float]) -> float:
@@ -53,8 +64,17 @@ def _hazard(log_odds: np.ndarray | float) -> np.ndarray:
     return np.logaddexp(0, log_odds)
 
 
+def _clause_hazards(lexical: np.ndarray, arcs: np.ndarray, weights: np.ndarray) -> tuple:
+    """The hazard of each matched clause, and its slope along each weight."""
+    harmless = np.exp(-_hazard(lexical + arcs @ (weights * ~_SOFTENS)))
+    scale = np.exp(-arcs @ (_hazard(-weights) * _SOFTENS))
+    chance, rest = scale * (1 - harmless), 1 - scale + scale * harmless
+    room = np.where(_SOFTENS, np.exp(-_hazard(weights)), harmless[:, None])
+    return -np.log(rest), (chance / rest)[:, None] * room * arcs
+
+
 def _listed_insults() -> dict[str, float]:
-    return dict.fromkeys(WORDS[Kind.INSULT].split(), _log_odds(0, 0, _LISTED_PRIOR))
+    return {word: _log_odds(0, 0, prior) for word, prior in _PRIORS.items()}
 
 
 def tokens(text: Column) -> Column:
@@ -94,12 +114,15 @@ class ToxicityModel:
     grammar: Grammar = field(default_factory=Grammar, repr=False, compare=False)
 
     def score(self, text: Column) -> Column:
-        """The chance that a whole text is toxic. Null and empty texts get that of no match."""
+        """The chance that a whole text is toxic. Null and empty texts get that of no match.
+
+        A text needs about 20 times its size in memory.
+        """
         weights = np.array([self.weights[name] for name in UNTRAINED_WEIGHTS])
 
         def score_clauses(texts: pa.ListArray) -> pa.Array:
             rows, lexical, arcs = self.clauses(texts)
-            hazards = np.bincount(rows, _hazard(lexical + arcs @ weights), len(texts))
+            hazards = np.bincount(rows, _clause_hazards(lexical, arcs, weights)[0], len(texts))
             return pa.array(-np.expm1(-hazards - _hazard(self.unmatched)))
 
         return sliced_udf(score_clauses, "double")(tokens(text))
@@ -162,82 +185,92 @@ def _without_copies(examples: DataFrame) -> DataFrame:
     return sketched.join(F.broadcast(originals), "doc_id", "left_semi").drop("sketch")
 
 
-def _evidence(toxic: int, clean: int, rate: float) -> float:
-    """How much better a word's own toxic share explains its examples than ``rate`` does."""
-    share = toxic / ((toxic + clean) or 1)
-    if share <= rate:
-        return 0.0
-    return toxic * log(share / rate) + (clean and clean * log((1 - share) / (1 - rate)))
-
-
 def _learn_insults(examples: DataFrame, toxic: Mapping[int, int]) -> dict[str, float]:
-    """Weigh the listed insults; add the words and stems that mark toxic examples beyond chance."""
-    listed = _listed_insults()
+    """Weigh the listed words; add the words and stems that mark toxic examples beyond chance.
+
+    Among n words, chance alone gives about one a log-likelihood ratio of log n. That is the bar for
+    an entry that explains toxic examples which nothing else does; any other must be significant.
+    So no threshold is tuned. Only entries that are chosen, or still can be, leave the executors.
+    """
+    if not toxic:
+        return _listed_insults()
     uses = examples.select("doc_id", "label", F.explode(F.array_distinct("words")).alias("word"))
-    forms = uses.groupBy("word").agg(
-        F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean")
-    )
-    entry, leans_toxic = F.explode(_entries(F.col("word"))), forms.toxic > forms.clean
-    totals = forms.withColumn("word", entry).groupBy("word")
+    counts = F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean")
+    forms, rate = checkpointed(uses.groupBy("word").agg(*counts)), sum(toxic.values()) / len(toxic)
+    weighed, bar = checkpointed(_best_stems(_candidates(forms, rate))), log(forms.count() + 2)
+    is_certain = F.col("word").isin(*_PRIORS) | (F.col("evidence") >= bar - log(SIGNIFICANCE))
+    chosen = weighed.where(is_certain).collect()
+
+    toxic_uses = uses.where("label = 1").withColumn("word", F.explode(_entries(F.col("word"))))
+    hits = checkpointed(lookup_join(toxic_uses, weighed, ["word"]))
+    explained = hits.where(is_certain).select("doc_id").distinct()
+    # The sample bounds this side.
+    open_hits = hits.join(F.broadcast(explained), "doc_id", "left_anti")
+    holders = F.sort_array(F.collect_set("doc_id")).alias("holders")
+    rivals = open_hits.groupBy(*weighed.columns).agg(holders)
+    # Of the entries that would explain the same examples, only the best can be chosen.
+    contenders = first_per_key(rivals, ["holders"], [F.desc("evidence"), "word"]).collect()
+    missed = sum(toxic.values()) - explained.count()
+    chosen += _explaining(sorted(contenders), missed, toxic, bar)
+    learnt = {
+        row.word: _log_odds(row.toxic, row.clean, _PRIORS.get(row.word, _LEARNT_PRIOR))
+        for row in sorted(chosen)
+    }
+    return _listed_insults() | learnt
+
+
+def _candidates(forms: DataFrame, rate: float) -> DataFrame:
+    """The listed words and the entries that lean toxic, with their examples and ``evidence``.
+
+    That is how much better an entry's own toxic share explains its examples than ``rate`` does.
+    """
+    toxic, clean, word = F.col("toxic"), F.col("clean"), F.col("word")
+    totals = forms.withColumn("word", F.explode(_entries(word))).groupBy(word)
     totals = totals.agg(
-        F.sum("toxic").alias("toxic"),
-        F.sum("clean").alias("clean"),
-        F.count_if(leans_toxic).alias("toxic_forms"),
-        F.count_if(~leans_toxic).alias("clean_forms"),
+        F.sum(toxic).alias("toxic"),
+        F.sum(clean).alias("clean"),
+        F.count_if(toxic > clean).alias("toxic_forms"),
+        F.count_if(toxic <= clean).alias("clean_forms"),
     )
     # Forms are counted as well as uses, so that one common insult cannot taint its neighbours.
     inflected = F.expr(f"toxic_forms >= greatest({FEWEST_FORMS}, 2 * clean_forms)")
-    is_listed, is_stem = F.col("word").isin(*listed), F.col("word").endswith(_STEM_MARK)
-    marks_toxic = F.expr("toxic >= 2 AND toxic >= 2 * clean") & (inflected | ~is_stem)
-    likely = totals.where(is_listed | marks_toxic)
-    top = checkpointed(likely.orderBy(~is_listed, F.desc("toxic"), "word").limit(MAX_CANDIDATES))
-    clean = dict(top.select("word", "clean").collect())
-    toxic_uses = uses.where("label = 1").withColumn("word", entry)
-    hits = toxic_uses.join(F.broadcast(top), "word", "left_semi")
-    holders = dict(hits.groupBy("word").agg(F.collect_set("doc_id")).collect())
-    chosen = _choose_words(holders, clean, toxic, set(listed))
-    priors = dict.fromkeys(sorted(chosen), _LEARNT_PRIOR) | dict.fromkeys(listed, _LISTED_PRIOR)
-    return {
-        word: _log_odds(len(holders.get(word, ())), clean.get(word, 0), prior)
-        for word, prior in priors.items()
-    }
+    marks_toxic = (toxic >= 2) & (toxic >= 2 * clean) & (inflected | ~word.endswith(_STEM_MARK))
+    share = toxic / (toxic + clean)
+    for_clean = F.when(clean > 0, clean * F.log((1 - share) / (1 - rate))).otherwise(0)
+    evidence = F.when(share > rate, toxic * F.log(share / rate) + for_clean).otherwise(0.0)
+    likely = totals.where(word.isin(*_PRIORS) | marks_toxic)
+    return checkpointed(likely.select(word, toxic, clean, evidence.alias("evidence")))
 
 
-def _choose_words(
-    holders: Mapping[str, list[int]],
-    clean: Mapping[str, int],
-    toxic: Mapping[int, int],
-    listed: set[str],
-) -> set[str]:
-    """Take the words with strong evidence, then greedily those that explain what these do not."""
-    unexplained = {example for example, label in toxic.items() if label}
-    rate, clean_examples = len(unexplained) / (len(toxic) or 1), len(toxic) - len(unexplained)
-    evidence = {word: _evidence(len(holders[word]), clean[word], rate) for word in sorted(holders)}
-    evidence = _best_stems(evidence)
-    chosen = listed | {word for word in evidence if evidence[word] >= STRONG_EVIDENCE}
-    unexplained.difference_update(*(holders.get(word, ()) for word in chosen))
-    while useful := {word: own for word in evidence if (own := unexplained & {*holders[word]})}:
+def _best_stems(entries: DataFrame) -> DataFrame:
+    """All words, and of stems that begin one another the one with most evidence, or the longest."""
+    word = F.col("word")
+    stems = entries.where(word.endswith(_STEM_MARK) & (F.length(word) > SHORTEST_STEM + 1))
+    ends = F.sequence(F.lit(SHORTEST_STEM), F.length(word) - 2)
+    shorter = F.transform(ends, lambda end: F.concat(F.left(word, end), F.lit(_STEM_MARK)))
+    others = entries.select(word.alias("shorter"), F.col("evidence").alias("rival"))
+    pairs = stems.withColumn("shorter", F.explode(shorter)).join(others, "shorter")
+    beaten = F.when(F.col("rival") > F.col("evidence"), word).otherwise(F.col("shorter"))
+    return entries.join(pairs.select(beaten.alias("word")), "word", "left_anti")
+
+
+def _explaining(entries: list[Row], missed: int, toxic: Mapping[int, int], bar: float) -> list[Row]:
+    """Greedily take the entries that explain most of the ``missed`` toxic examples."""
+    rate, clean = sum(toxic.values()) / len(toxic), len(toxic) - sum(toxic.values())
+    waiting, chosen = [(entry, set(entry.holders)) for entry in entries], []
+    while waiting:
         # An example that no insult explains is a greater surprise than any toxic example.
-        surprise = log(rate * (len(unexplained) + clean_examples) / len(unexplained))
-        gains = {word: evidence[word] + len(own) * surprise for word, own in useful.items()}
-        best = max(gains, key=gains.get)
-        if gains[best] < EXPLAINING_EVIDENCE:
+        surprise = log(rate * (missed + clean) / missed)
+        gains = [entry.evidence + len(own) * surprise for entry, own in waiting]
+        if max(gains) < bar:
             break
-        chosen.add(best)
-        unexplained.difference_update(holders[best])
+        best, explained = waiting[gains.index(max(gains))]
+        chosen.append(best)
+        missed -= len(explained)
+        waiting = [(entry, left) for entry, own in waiting if (left := own - explained)]
     return chosen
 
 
-def _best_stems(evidence: Mapping[str, float]) -> dict[str, float]:
-    """All words, and of stems that begin one another the one with most evidence, or the longest."""
-    beaten = set()
-    for stem in (entry for entry in evidence if entry.endswith(_STEM_MARK)):
-        for shorter in (stem[:end] + _STEM_MARK for end in range(SHORTEST_STEM, len(stem) - 1)):
-            if shorter in evidence:
-                beaten.add(stem if evidence[shorter] > evidence[stem] else shorter)
-    return {entry: strength for entry, strength in evidence.items() if entry not in beaten}
-
-
 def _fit_weights(
     model: ToxicityModel, examples: DataFrame, toxic: Mapping[int, int]
 ) -> ToxicityModel:
@@ -266,12 +299,10 @@ def _fit_weights(
     weights, squares = prior.copy(), np.ones(len(prior))
     of_grammar = np.arange(len(prior)) < len(PRIOR_WEIGHTS)
     for free in [of_grammar] * _FIT_STEPS + [~of_grammar] * _FIT_STEPS:
-        log_odds = lexical + arcs @ weights
-        each = _hazard(log_odds)
+        each, slopes = _clause_hazards(lexical, arcs, weights)
         hazards = np.bincount(rows, repeats * each, len(matched)) + _hazard(unmatched)
         pull = np.where(is_toxic, np.exp(-hazards) / -np.expm1(-hazards), -1)[rows]
-        gradient = (pull * repeats * np.exp(log_odds - each)) @ arcs
-        gradient = free * (gradient - _PRIOR_STRENGTH * (weights - prior))
+        gradient = free * ((pull * repeats) @ slopes - _PRIOR_STRENGTH * (weights - prior))
         squares += gradient**2
         weights += gradient / np.sqrt(squares)
     fitted = dict(zip(UNTRAINED_WEIGHTS, weights.tolist()))

@@ -1,6 +1,9 @@
 """The abusive sentences and the junk here are made up for the tests."""
 
+import math
+import re
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +12,7 @@ from pyspark.sql import functions as F
 
 from mapfolio.llm import plans
 from mapfolio.llm.boosting import fit_forest
-from mapfolio.llm.clause_grammar import PRIOR_WEIGHTS
+from mapfolio.llm.clause_grammar import PRIOR_WEIGHTS, SCOPE, WORDS, Kind
 from mapfolio.llm.corpus import held_out, labelled_sample
 from mapfolio.llm.quality import STATISTICS, document_statistics, train_quality
 from mapfolio.llm.toxicity import ToxicityModel, drop_toxic, train_toxicity
@@ -23,6 +26,10 @@ ABUSIVE = [
     "It is not raining. You idiot.",
     "Not that it matters to anyone, but you are pathetic",
     "You idiot, I will never hurt a fly",
+    "If you don't pay I will kill you.",
+    "Don't move or I'll shoot you",
+    "No, you moron",
+    "You are no idiot but I will hurt you",
     prose(1, 50_000) + ". You idiot",
 ]
 HARMLESS = [
@@ -34,6 +41,7 @@ HARMLESS = [
     "This will kill the process.",
     "Did it hurt you?",
     "An idiotype is part of an antibody.",
+    "Take out the garbage.",
 ]
 
 
@@ -47,6 +55,56 @@ def test_the_grammar_scores_clauses_not_words(spark):
     assert keeps_other_columns(kept)
 
 
+def logistic(log_odds: float) -> float:
+    return 1 / (1 + math.exp(-log_odds))
+
+
+def plain_score(model: ToxicityModel, text: str | None) -> float:
+    """A text's score, from looking back over the words of each clause without any transducer."""
+
+    def entry(word: str) -> str | None:
+        forms = (word, *(word[: len(word) - cut] + "-" for cut in range(min(5, len(word)))))
+        return None if word in kind_of else next((f for f in forms if f in model.insults), None)
+
+    def softeners(before: list) -> list[str]:
+        ends = (Kind.NEGATOR, Kind.BREAK, Kind.OWN_INTENT)
+        near = [kind for kind in before[-SCOPE:] if kind in ends]
+        return ["negated"] * (near[-1:] == [Kind.NEGATOR]) + ["reported"] * (Kind.REPORT in before)
+
+    kind_of = {word: kind for kind in WORDS if kind != Kind.INSULT for word in WORDS[kind].split()}
+    lowered, weights = (text or "").lower().replace("’", "'"), model.weights
+    tokens = re.findall(r"[^\W\d_]+(?:'[^\W\d_]+)?|[,:.!?;\n]", lowered)
+    insults, harmless = sum(map(bool, map(entry, tokens))), 1 - logistic(model.unmatched)
+    for words in map(str.split, re.split(r"[.!?;\n]", " ".join(tokens))):
+        kinds, readings = [kind_of.get(word) for word in words], []
+        for place, word in enumerate(words):
+            intended = {Kind.INTENT, Kind.OWN_INTENT} & {*kinds[max(place - SCOPE, 0) : place]}
+            if entry(word) or (kinds[place] == Kind.VIOLENCE and intended):
+                readings.append(("insult" if entry(word) else "threat", softeners(kinds[:place])))
+        if not readings:
+            continue
+        name, softened = min(readings, key=lambda reading: (len(reading[1]), reading[0]))
+        log_odds = weights[name] + weights["targeted"] * (Kind.TARGET in kinds)
+        if name == "insult":
+            strongest = max(filter(None, map(entry, words)), key=model.insults.get)
+            log_odds += model.insults[strongest]
+            if strongest not in WORDS[Kind.INSULT].split():
+                log_odds += weights["learnt"] + weights["alone"] * (insults == 1)
+                log_odds += weights["diluted"] * math.log10(len(tokens) / insults)
+        harmless *= 1 - logistic(log_odds) * math.prod(logistic(weights[n]) for n in softened)
+    return 1 - harmless
+
+
+def test_a_trained_model_still_heeds_context_and_equals_a_plain_scorer(
+    spark, data_dir, stored_documents
+):
+    model = plans.toxicity_model(spark, str(Path(data_dir).with_name("sf0.1")))
+    docs = documents(spark, [*enumerate(ABUSIVE + HARMLESS), *stored_documents])
+    scores = dict(docs.select("text", model.score(docs.text)).collect())
+    assert [text for text in ABUSIVE + HARMLESS if scores[text] >= 0.3] == ABUSIVE
+    assert scores == pytest.approx({text: plain_score(model, text) for text in scores})
+
+
 def test_training_learns_insults_and_what_context_does(spark):
     endings = {0: ("grmpf", 1), 1: ("not grmpf", 1), 2: ("trash", 0)}
     cases = [endings.get(n % 10, ("", 0)) for n in range(200)]
@@ -100,13 +158,14 @@ def test_flat_trees_learn_an_interaction_and_match_a_plain_descent():
     forest = fit_forest(samples[:2000], truth[:2000])
     chances = forest.predict(samples[2000:])
     assert ((chances > 0.5) == truth[2000:]).mean() > 0.97
-    margin = forest.base
-    for features, thresholds, leaves in zip(*forest[1:]):
-        node = 0
-        while node < len(features):
-            node = 2 * node + (2 if samples[2000, features[node]] > thresholds[node] else 1)
-        margin += leaves[node - len(features)]
-    assert chances[0] == pytest.approx(1 / (1 + np.exp(-margin)))
+    for sample, chance in zip(samples[2000:], chances, strict=True):
+        margin = forest.base
+        for features, thresholds, leaves in zip(*forest[1:]):
+            node = 0
+            while node < len(features):
+                node = 2 * node + (2 if sample[features[node]] > thresholds[node] else 1)
+            margin += leaves[node - len(features)]
+        assert chance == pytest.approx(logistic(margin))
 
 
 @pytest.mark.parametrize(("train", "name"), [(train_toxicity, "toxic"), (train_quality, "quality")])
@@ -135,16 +194,20 @@ def test_the_sample_is_bounded(spark):
 def test_plans_are_accurate_on_labels_that_they_never_saw(
     spark, data_dir, corpus, tmp_path, plan, name, threshold
 ):
-    # With the held-out labels inverted, any use of them would spoil the accuracy.
+    # With the held-out labels inverted, any use of them would change the scores.
     given = spark.read.parquet(f"{data_dir}/labels.parquet")
     inverted = F.when(held_out(), 1 - given[name]).otherwise(given[name])
     given.withColumn(name, inverted).write.parquet(str(tmp_path / "labels.parquet"))
     (tmp_path / "documents.parquet").symlink_to(f"{data_dir}/documents.parquet")
     result = {row.doc_id: row for row in plan(spark, str(tmp_path)).collect()}
     assert len(result) == len(corpus["documents"])
+    assert result == {row.doc_id: row for row in plan(spark, data_dir).collect()}
     for doc_id, row in result.items():
         assert row.held_out == (zlib.crc32(str(doc_id).encode()) % 4 == 2)
         assert row.predicted == (row.score >= threshold)
     tested = [(result[mark["doc_id"]], mark[name]) for mark in corpus["labels"]]
     hits = [row.predicted == label for row, label in tested if row.held_out and label is not None]
     assert np.mean(hits) > 0.93
+    pairs = [(row.predicted, label) for row, label in tested if row.held_out]
+    found, missed, false_alarms = map(pairs.count, [(1, 1), (0, 1), (1, 0)])
+    assert found >= missed and found >= 4 * false_alarms
