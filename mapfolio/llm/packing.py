@@ -98,6 +98,7 @@ def pack_pieces(pieces: DataFrame, max_length: int = SEQUENCE_LENGTH) -> DataFra
 
     Offsets in a sequence leave no gap, and each repeat of a row gets a place of its own. Other
     columns are passed on and break ties, so the same input and settings give the same packing.
+    Columns that already have one of the two names are replaced, so packed rows can be packed anew.
     """
     row_number = F.monotonically_increasing_id().alias("row")
     pieces = checkpointed(pieces.select("length", F.struct("*").alias("piece"), row_number))

@@ -74,6 +74,8 @@ def repeated_passages(
     ``min_length`` bytes that a document with a smaller id holds too, before any removal. Repeats
     within a document, or among documents with the same id, stay; a null id is the largest. Spans
     are the maximal removed runs, in order, each from ``start`` up to but not including ``end``.
+
+    A null id ties with the largest 64-bit one. A text needs some tens of times its size in memory.
     """
     found = _without_repeats(docs.select(doc_id(), "text"), min_length, block_bytes, False)
     return found.select("rest.doc_id", "n_bytes", "spans", "kept")
