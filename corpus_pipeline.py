@@ -2,20 +2,27 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus tables. All
 but the last return the columns that they are given. A null text counts as empty and a null id as
-the largest; of repeated rows one stays; an empty table gives an empty result.
+the largest; of repeated rows one stays; an empty table gives an empty result. Further columns may
+have any name. A text is taken whole, and needs some tens of times its size in one task's memory.
+
+A stage that is called on its own leaves the session with small Arrow batches, which its result
+needs when it is computed. :func:`run` puts that setting back.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mapfolio.llm.batches import prefer_small_batches
+from mapfolio.jobs.resuming import run_version
+from mapfolio.llm.batches import BATCH_BYTES, BATCH_SETTING, prefer_small_batches
+from mapfolio.llm.corpus import read_corpus_table
 from mapfolio.llm.exact_dedup import drop_exact_duplicates
 from mapfolio.llm.packing import pack_pieces
 from mapfolio.llm.passages import remove_repeated_passages
 from mapfolio.llm.plans import TOXIC_FROM, packing_pieces, toxicity_model
 from mapfolio.llm.simhash import drop_near_duplicates
 from mapfolio.llm.toxicity import drop_toxic
-from mapfolio.runtime import run_folder
+from mapfolio.runtime import run_folder, session_defaults
+from mapfolio.sources.store import Edition, publish_parquet
 from mapfolio.sources.tables import table_path
 
 
@@ -63,12 +70,19 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
     """Apply all stages to ``documents``. Each is stored below ``target`` and read by the next.
 
-    ``target`` defaults to a new folder below ``spark.checkpoint.dir``.
+    ``target`` defaults to a new folder below ``spark.checkpoint.dir``. A run into a given one goes
+    on after the last stage that was finished there, if documents and labels are still the same.
     """
-    target = target or run_folder(spark, "corpus")
-    docs = spark.read.parquet(table_path(sf_dir, "documents"))
-    for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{target}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{target}/{name}")
+    docs, version = spark.read.parquet(table_path(sf_dir, "documents")), None
+    if target:
+        version = run_version(docs, run_version(read_corpus_table(spark, sf_dir, "labels")))
+    target, done = target or run_folder(spark, "corpus"), []
+    with session_defaults(spark, {BATCH_SETTING: BATCH_BYTES}):
+        for name, stage in STAGES:
+            done.append(name)
+            stored, note = Edition(spark, f"{target}/{name}"), {"made": [version, *done]}
+            if stored.exists() and stored.note()["made"] == note["made"]:
+                docs = spark.read.parquet(stored.path)
+            else:
+                docs = publish_parquet(stage(spark, docs, sf_dir), stored.path, note)
     return docs
