@@ -40,11 +40,18 @@ def row_key() -> Column:
 
 
 def keep_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """One whole row of ``docs`` for each :func:`row_key` in the ``key`` column of ``keys``."""
-    keyed = docs.select(row_key(), F.struct("*").alias("row"))
+    """One whole row of ``docs`` for each :func:`row_key` in the ``key`` column of ``keys``.
+
+    Texts cross one shuffle, which both the choice among repeated rows and the join use. The key is
+    taken apart for that, since Spark would cast a struct and then shuffle by it anew.
+    """
+    key, names = F.col("key"), ["unnamed", "doc_id", "content"]
+    parts = key["unnamed"], F.zeroifnull(key["doc_id"]), key["content"]
+    flat = [part.alias(name) for part, name in zip(parts, names)]
+    keyed = docs.select(row_key(), F.struct("*").alias("row")).select(*flat, "row")
     other_columns = F.col("row").dropFields("text").cast("string")
-    single = first_per_key(keyed, ["key"], [other_columns])
-    return single.join(keys.select("key").hint("merge"), "key", "left_semi").select("row.*")
+    single = first_per_key(keyed, names, [other_columns])
+    return single.join(keys.select(*flat).distinct().hint("merge"), names).select("row.*")
 
 
 def dealt(rows: DataFrame, name: str, parts: int, content: Column, by_place: bool) -> DataFrame:

@@ -1,7 +1,8 @@
 import pytest
 
 import corpus_pipeline
-from mapfolio.llm.corpus import SCHEMAS
+from mapfolio.llm.batches import BATCH_SETTING
+from mapfolio.llm.corpus import SCHEMAS, keep_rows, row_key
 from tests.llm.support import assert_gapless, awkward_rows, documents, keeps_other_columns, prose
 
 
@@ -35,6 +36,37 @@ def test_each_stage_removes_its_own_kind_and_nothing_else(spark, tmp_path, targe
     assert_gapless(pieces, 1024)
 
 
+def test_a_stopped_run_goes_on_unless_its_input_has_changed(spark, tmp_path, target, monkeypatch):
+    def stage(name: str) -> tuple:
+        def apply(_, docs, __):
+            calls.append(name)
+            if calls == ["one", "two", "three"]:
+                raise InterruptedError
+            return docs.withColumn("n_chars", docs.n_chars + 1)
+
+        return name, apply
+
+    calls, session = [], spark.newSession()
+    monkeypatch.setattr(corpus_pipeline, "STAGES", list(map(stage, ("one", "two", "three"))))
+    first, second = (write_tables(spark, tmp_path / text, [(1, text)]) for text in ("a", "bb"))
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run(session, first, target)
+    assert corpus_pipeline.run(session, first, target).first().n_chars == 4
+    assert corpus_pipeline.run(session, second, target).first().n_chars == 5
+    assert calls[3:] == ["three", "one", "two", "three"]
+    assert session.conf.get(BATCH_SETTING, None) is None
+
+
+def test_kept_texts_cross_one_shuffle(spark, tmp_path):
+    folder = write_tables(spark, tmp_path, [(1, "a"), (1, "a"), (None, "b"), (0, "b"), (2, "c")])
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    docs.where("doc_id IS NULL OR doc_id = 1").select(row_key()).write.parquet(f"{folder}/keys")
+    kept = keep_rows(docs, spark.read.parquet(f"{folder}/keys"))
+    # One shuffle is of the texts, and the other of the keys.
+    assert kept._jdf.queryExecution().executedPlan().toString().count("Exchange") == 2
+    assert sorted(kept.select("text", "doc_id").collect()) == [("a", 1), ("b", None)]
+
+
 @pytest.mark.parametrize("rows", [awkward_rows(2000), []], ids=["awkward", "empty"])
 def test_stages_take_any_table(spark, tmp_path, rows):
     docs, folder = documents(spark, rows), write_tables(spark, tmp_path, [])
