@@ -290,3 +290,12 @@ def test_layout_measures_are_not_rounded():
 def test_an_impossible_layout_is_refused(numbers):
     with pytest.raises(ValueError):
         Layout(*numbers)
+
+
+def test_a_stack_of_bands_is_centred_on_the_box_and_not_on_the_ground(spark):
+    outlines = {"wedge": [[ring((0, 0), (6, 0), (0, 5))]], "bar": [[block(10, 1, 11, 4)]]}
+    stacks = bands.row_bands(perimeters_of(spark, outlines), TINY)
+    edges = stacks.where("perimeter_id = 'wedge'").select("ymin", "ymax")
+    assert sorted(edges.collect()) == [(-0.5, 1.5), (1.5, 3.5), (3.5, 5.5)]
+    centres = sorted(bands.band_group_centre(stacks).collect())
+    assert centres == [("bar", 10.5, 2.5), ("wedge", 3.0, 2.5)]

@@ -1,6 +1,5 @@
 """The plans that SQL cannot state, checked on the input tables with JTS and plain Python."""
 
-import re
 import statistics
 import struct
 from collections import Counter
