@@ -149,7 +149,7 @@ def test_an_import_keeps_the_newest_record_and_a_rerun_replaces_both_outputs(spa
     assert [plain(row["geom"]) for row in rows_of(layer)] == [[[SQUARE]]]
 
     layers.import_layer(table(spark, "feature_deliveries", [junk]), target)
-    assert layer.read().count() == 0
+    assert spark.read.parquet(f"{target}/layer").count() == 0
     rejected = quarantine.read().select("reason", "payload")
     assert rejected.collect() == [("unreadable", junk["payload"])]
 
