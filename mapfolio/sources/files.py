@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 
 from mapfolio.operators.pages import keyed_pages
 from mapfolio.operators.skew import spread
+from mapfolio.sources.listing import NAMES_PER_BATCH, Pager, default_pager, list_in_ranges
 from mapfolio.sources.store import hadoop_path, qualified
 
-NAMES_PER_BATCH = 10_000
 BYTES_PER_BATCH = 32 << 20
 # Hadoop's names for stores that PyArrow knows by another.
 _SCHEMES = {"s3a": "s3", "s3n": "s3"}
@@ -184,9 +184,15 @@ def write_files(files: DataFrame, root: str) -> DataFrame:
     return files.mapInArrow(write, f"{kept.schema.toDDL()}, size_bytes bigint")
 
 
-def list_files(folders: DataFrame, root: str) -> DataFrame:
-    """Each row of ``folders`` once for every ``file_name`` in its ``folder`` below ``root``."""
+def list_files(folders: DataFrame, root: str, pager: Pager | None = None) -> DataFrame:
+    """Each row of ``folders`` once for every ``file_name`` in its ``folder`` below ``root``.
+
+    With a ``pager``, which S3 has by default, many tasks share a large folder. Otherwise one task
+    lists it: as a stream if it is mounted, and else in one piece.
+    """
     root = qualified(folders.sparkSession, root)
+    if pager := pager or default_pager(root):
+        return list_in_ranges(folders, pager)
 
     def list_names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store = Folder(root)
@@ -200,17 +206,17 @@ def list_files(folders: DataFrame, root: str) -> DataFrame:
     return spread(folders, "folder").mapInArrow(list_names, schema)
 
 
-def list_pages(folders: DataFrame, root: str) -> DataFrame:
+def list_pages(folders: DataFrame, root: str, pager: Pager | None = None) -> DataFrame:
     """The names of the page files directly in each ``folder`` below ``root``.
 
     ``folders`` also gives ``theme`` and ``id_length``.
     """
-    return keyed_pages(list_files(folders.select("folder", "theme", "id_length"), root))
+    return keyed_pages(list_files(folders.select("folder", "theme", "id_length"), root, pager))
 
 
-def read_pages(folders: DataFrame, root: str) -> DataFrame:
+def read_pages(folders: DataFrame, root: str, pager: Pager | None = None) -> DataFrame:
     """The pages of :func:`list_pages`, with size and content."""
-    return with_content(list_pages(folders, root), root)
+    return with_content(list_pages(folders, root, pager), root)
 
 
 def with_content(names: DataFrame, root: str) -> DataFrame:
