@@ -1,43 +1,45 @@
 """Gap-free numbers and running totals that never send a whole table or hot group to one task."""
 
 from collections.abc import Iterator, Mapping, Sequence
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
 from mapfolio.kernels.arrays import ranges, run_heads
 from mapfolio.operators.skew import LANES, HotKeys
-from mapfolio.runtime import checkpointed, task_count
+from mapfolio.runtime import checkpointed, checkpointed_with, task_count
 
 STRETCH = "_stretch"
 # monotonically_increasing_id keeps a row's place in its partition in this many low bits.
 _PLACE_BITS = 33
+_MOST_PARTITIONS = 1 << (63 - _PLACE_BITS)
+_IN_RUN = "_in_run"
 
 
-def place_in_run(*keys: str) -> Column:
-    """A row's place, from 1, among the adjacent rows of its partition that have the same keys.
+def _place_in_run(key: str) -> Column:
+    """A row's ``place``, from 1, among adjacent rows of its key, and whether it ``ends`` its task.
 
     For rows that already come in order this stands in for a window, which would shuffle and sort
     them again.
     """
 
-    @F.arrow_udf(LongType())
+    @F.arrow_udf("place bigint, ends boolean")
     def count_along(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         last_key, last_place = None, 0
-        for batch in batches:
-            heads = run_heads(*(key.to_numpy(zero_copy_only=False) for key in batch.flatten()))
+        for batch, following in pairwise(chain(batches, [None])):
+            heads = run_heads(batch.dictionary_encode("encode").indices.to_numpy())
             sizes = np.diff(np.flatnonzero(heads), append=len(batch))
             firsts = np.ones_like(sizes)
             firsts[0] += last_place if batch[0].as_py() == last_key else 0
-            places = ranges(firsts, sizes)
-            last_key, last_place = batch[-1].as_py(), places[-1]
-            yield pa.array(places)
+            places, ends = ranges(firsts, sizes), np.zeros(len(batch), bool)
+            last_key, last_place, ends[-1] = batch[-1].as_py(), places[-1], following is None
+            yield pa.StructArray.from_arrays([places, ends], ["place", "ends"])
 
     # The result depends on the rows around, so no filter may be moved below it.
-    return count_along.asNondeterministic()(F.struct(*keys))
+    return count_along.asNondeterministic()(key)
 
 
 def numbered_in_order(
@@ -46,24 +48,32 @@ def numbered_in_order(
     """Number rows from 1 that are already sorted within and across partitions. No shuffle.
 
     Given the leading sort column as ``key``, also number each key's rows in ``name_in_key``. Rows
-    are counted within their partition and then raised by what the earlier partitions hold.
+    are counted within their partition and then raised by what the earlier partitions hold. That is
+    noted while they are stored, so they are not read again until the result is.
     """
-    tagged = ordered.withColumn(name_in_key, place_in_run(key)) if key else ordered
-    tagged = checkpointed(tagged.withColumn(name, F.monotonically_increasing_id()))
     partition = F.shiftright(name, _PLACE_BITS).cast("int")
     place = F.col(name).bitwiseAND((1 << _PLACE_BITS) - 1) + 1
-    ends = [F.min(key), F.max(key), F.max_by(name_in_key, name)] if key else []
-    summaries = sorted(tagged.groupBy(partition).agg(F.count("*"), *ends).collect())
-
-    slots = summaries[-1][0] + 1 if summaries else 0
+    # With a bin to spare for every partition, the histogram is an exact count of their rows.
+    notes = {"sizes": F.histogram_numeric(partition, F.lit(_MOST_PARTITIONS))}
+    if key:
+        ordered = ordered.withColumn(_IN_RUN, _place_in_run(key))
+        ordered = ordered.withColumn(name_in_key, F.col(_IN_RUN)["place"])
+        end = F.struct(partition.alias("x"), F.col(key).alias("key"), F.col(name_in_key).alias("n"))
+        notes["firsts"] = F.collect_list(F.when(place == 1, end))
+        notes["lasts"] = F.collect_list(F.when(F.col(_IN_RUN)["ends"], end))
+    tagged = ordered.withColumn(name, F.monotonically_increasing_id())
+    tagged, noted = checkpointed_with(tagged, **notes)
+    sizes = {own["x"]: int(own["y"]) for own in noted["sizes"] or ()}
+    firsts, lasts = ({own["x"]: own for own in noted.get(side, ())} for side in ("firsts", "lasts"))
+
+    slots = max(sizes, default=-1) + 1
     rows_before, run_before = [0] * slots, [0] * slots
     rows, run_key, run_rows = 0, None, 0
-    for index, size, *run in summaries:
+    for index, size in sorted(sizes.items()):
         rows_before[index], rows = rows, rows + size
         if key:
-            first_key, last_key, last_place = run
-            run_before[index] = run_rows if first_key == run_key else 0
-            run_key = last_key
+            run_before[index] = run_rows if firsts[index]["key"] == run_key else 0
+            run_key, last_place = lasts[index]["key"], lasts[index]["n"]
             run_rows = last_place + (run_before[index] if last_place == size else 0)
 
     def carried(values: list[int]) -> Column:
@@ -74,7 +84,7 @@ def numbered_in_order(
         in_first_run = F.col(name_in_key) == place
         raised_by = F.when(in_first_run, carried(run_before)).otherwise(0)
         numbers[name_in_key] = F.col(name_in_key) + raised_by
-    return tagged.withColumns(numbers)
+    return tagged.withColumns(numbers).drop(_IN_RUN)
 
 
 def in_stretches(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:

@@ -1,5 +1,6 @@
 """What the jobs need from the Spark session: a shared work folder, task sizes, parallel actions."""
 
+import json
 import tempfile
 import threading
 import uuid
@@ -9,7 +10,7 @@ from contextlib import contextmanager
 from urllib.parse import urlsplit
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 GROUP_ROWS_SETTING = "spark.mapfolio.groupRows"
@@ -72,6 +73,18 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def checkpointed_with(df: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """A checkpoint, and small aggregates that are gathered while it is written, as JSON values.
+
+    They are taken in the last stage, where Spark counts each partition once however often it runs.
+    They are read from the finished query, since an ``Observation`` would wait for a listener.
+    """
+    name = f"checkpoint-{uuid.uuid4().hex}"
+    watched = df.observe(name, *(value.alias(label) for label, value in aggregates.items()))
+    stored = checkpointed(watched)
+    return stored, json.loads(watched._jdf.queryExecution().observedMetrics().apply(name).json())
+
+
 def group_rows(spark: SparkSession) -> int:
     """The most rows of one key that a single task is trusted with; larger groups are split."""
     return int(spark.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
