@@ -107,7 +107,8 @@ def row_blocks(geoms: pa.Array, points_per_block: int) -> Iterator[slice]:
 def ring_areas(points: np.ndarray, ring_starts: np.ndarray) -> np.ndarray:
     """Signed areas of closed rings, summed from each ring's first point to keep precision."""
     local = points - np.repeat(points[ring_starts[:-1]], np.diff(ring_starts))
-    return np.add.reduceat(cross(local[:-1], local[1:]), ring_starts[:-1]) / 2
+    # The last ring gets a closing zero term like the others, so that it is rounded like them.
+    return np.add.reduceat(cross(local, np.roll(local, -1)), ring_starts[:-1]) / 2
 
 
 def encloses(start: np.ndarray, end: np.ndarray, point) -> np.ndarray:

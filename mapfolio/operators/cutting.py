@@ -15,6 +15,7 @@ from mapfolio.functions.boxes import BOX_COLUMNS, Box
 from mapfolio.functions.reuse import built_once
 from mapfolio.functions.slices import SLICE, slice_box, slices, slices_of_each, uncut
 from mapfolio.layout import A4_LANDSCAPE, GroundMeasures
+from mapfolio.operators.balancing import in_even_ranges
 from mapfolio.operators.numbering import numbered_in_order, numbered_within
 from mapfolio.operators.perimeters import select_perimeters, sound_rows, with_fields
 from mapfolio.runtime import checkpointed
@@ -23,6 +24,11 @@ SHEET_ORDER = ("band_row", "band_col")
 SHEET_COLUMNS = ("perimeter_id", "num", *SHEET_ORDER, *BOX_COLUMNS, "area_m2", "polygons")
 GRID_COLUMNS = ("gid", *SHEET_COLUMNS, "srid", "geom")
 
+# Work is counted in points. A cell costs about this many, and a task is worth starting for so many.
+CELL_WORK = 20
+LEAST_TASK_WORK = 50_000
+_MOST_WORK = 1e12
+
 
 def cut_rows(
     perimeters: DataFrame, layout: GroundMeasures, around: str = "", outlines: bool = True
@@ -161,6 +167,20 @@ def with_gid(sheets: DataFrame) -> DataFrame:
     return numbered_in_order(sort_grid(sheets), "gid")
 
 
+@built_once
+def cutting_work(layout: GroundMeasures) -> Column:
+    """About what it costs to cut ``geom``: its points, and its row bands times its column bands.
+
+    The two add up, because the cut takes all lines of an outline in one pass over its points.
+    An outline without a finite box is never cut and costs one cell.
+    """
+    points = G.vertices("geom")
+    box = Box.around_points(points)
+    cells = (box.height / layout.ground_height + 1) * (box.width / layout.ground_width + 1)
+    in_cells = CELL_WORK * F.when(box.is_finite, cells).otherwise(1)
+    return F.least(F.zeroifnull(F.array_size(points)) + in_cells, F.lit(_MOST_WORK)).cast("long")
+
+
 def build_grid(
     layer: DataFrame,
     id_column: str = "perimeter_id",
@@ -171,10 +191,12 @@ def build_grid(
 ) -> DataFrame:
     """The numbered sheets of a layer's sound rows, in the order of ``gid``.
 
-    The layer is shuffled once, to sort it by id. The cut keeps that order, so both numberings
-    come without another shuffle. ``keep`` names columns to copy to each sheet.
+    The layer is shuffled once, to sort it into id ranges of equal :func:`cutting_work`; a huge
+    outline gets a task to itself. The cut keeps that order, so both numberings come without another
+    shuffle. ``keep`` names columns to copy to each sheet.
     """
     chosen = select_perimeters(layer, id_column, where)
-    ranged = chosen.select("perimeter_id", "srid", "geom", *keep).repartitionByRange("perimeter_id")
-    sheets = cut_sheets(sound_rows(ranged.sortWithinPartitions("perimeter_id"), srid), layout)
+    outlines = chosen.select("perimeter_id", "srid", "geom", *keep)
+    ranged = in_even_ranges(outlines, "perimeter_id", cutting_work(layout), LEAST_TASK_WORK)
+    sheets = cut_sheets(sound_rows(ranged, srid), layout)
     return numbered_in_order(sheets, "gid").select(*GRID_COLUMNS, *keep)
