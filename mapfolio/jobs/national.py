@@ -1,9 +1,9 @@
 """The grid of a whole country, built region by region so that a stopped run can go on.
 
-Each region is a *part* of the work, and a large one several. A task cuts one part and commits its
-one file by itself, without waiting for the job, so a part is either finished or absent and the
-folders are the record of progress. ``gid`` depends on all regions and is kept in a small table of
-its own, which is written last and names the run that readers see.
+Each region is a *part* of the work, and one with many points or sheets several. A task cuts one
+part and commits its one file by itself, without waiting for the job, so a part is either finished
+or absent and the folders are the record of progress. ``gid`` depends on all regions and is kept in
+a small table of its own, which is written last and names the run that readers see.
 """
 
 import pyarrow as pa
@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from mapfolio.functions.geometry import DEFAULT_SRID, MULTIPOLYGON
 from mapfolio.functions.naming import path_label
-from mapfolio.jobs.resuming import run_version, stage
+from mapfolio.jobs.resuming import content_summary, stage, version_of
 from mapfolio.kernels.arrays import offsets
 from mapfolio.layout import A4_LANDSCAPE, Layout
-from mapfolio.operators.cutting import GRID_COLUMNS, cut_sheets
+from mapfolio.operators.cutting import GRID_COLUMNS, cut_sheets, cutting_work
 from mapfolio.operators.numbering import numbered_in_order
 from mapfolio.operators.perimeters import check_ids, select_perimeters, sound_rows, unsound_rows
 from mapfolio.operators.skew import lookup_join
@@ -28,6 +28,8 @@ _SHEETS = (
     "area_m2 double, polygons int, region string, part int"
 )
 _COMMIT_BY_TASK = {"mapreduce.fileoutputcommitter.algorithm.version": 2, "maxRecordsPerFile": 0}
+# The cutting work of an ordinary outline. A part has as much as a full group of those.
+_ORDINARY_WORK = 100
 
 
 def store_national_grid(
@@ -44,14 +46,13 @@ def store_national_grid(
     spark, chosen = layer.sparkSession, select_perimeters(layer, id_column)
     outlines = chosen.select("region_code", "perimeter_id", "srid", "geom")
     labelled = outlines.withColumn("region", path_label(F.col("region_code")))
-    parts = F.ceil(F.count("*") / group_rows(spark)).alias("parts")
-    _, version, regions = concurrently(
-        spark,
-        lambda: check_ids(chosen),
-        lambda: run_version(outlines, layout, srid, group_rows(spark)),
-        lambda: labelled.groupBy("region").agg(parts).toArrow().sort_by("region"),
+    parts = F.ceil(F.sum(cutting_work(layout)) / (group_rows(spark) * _ORDINARY_WORK))
+    by_region = labelled.groupBy("region").agg(parts.alias("parts"), *content_summary(labelled))
+    _, summary = concurrently(
+        spark, lambda: check_ids(chosen), lambda: by_region.toArrow().sort_by("region")
     )
-    folder = f"{target}/sheets/{version}"
+    version = version_of(summary.to_pylist(), layout, srid)
+    folder, regions = f"{target}/sheets/{version}", summary.select(["region", "parts"])
     concurrently(
         spark,
         lambda: _cut_missing_parts(labelled, regions, folder, layout, srid),

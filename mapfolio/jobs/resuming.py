@@ -3,20 +3,30 @@
 import hashlib
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mapfolio.sources.store import Table
 
 
+def content_summary(source: DataFrame) -> tuple[Column, Column]:
+    """Aggregates for ``rows`` and a ``digest`` that changes with any value, but not with order."""
+    values = [source[name] for name in source.columns]
+    row_hash = F.xxhash64(F.struct(*values), *(value.isNull() for value in values))
+    return F.count("*").alias("rows"), F.sum(row_hash.cast("decimal(38,0)")).alias("digest")
+
+
+def version_of(*facts: object) -> str:
+    """A short name for summaries and settings."""
+    return hashlib.sha256(repr(facts).encode()).hexdigest()[:24]
+
+
 def run_version(source: DataFrame, *settings: object) -> str:
     """A name that changes with any value in ``source`` or any setting, but not with row order.
 
     It takes one scan, and unlike file names or dates it holds for any kind of source.
     """
-    row_hash = F.xxhash64(F.struct("*"), *(source[name].isNull() for name in source.columns))
-    content = source.agg(F.count("*"), F.sum(row_hash.cast("decimal(38,0)"))).first()
-    return hashlib.sha256(repr((*content, *settings)).encode()).hexdigest()[:24]
+    return version_of(*source.agg(*content_summary(source)).first(), *settings)
 
 
 def stage(
