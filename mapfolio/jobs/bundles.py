@@ -9,22 +9,25 @@ from mapfolio.functions.documents import is_intact
 from mapfolio.operators.pages import BUNDLE, as_pages, current_files, in_parts, match_pages
 from mapfolio.operators.skew import LANES, HotKeys, spread
 from mapfolio.runtime import checkpointed, concurrently
-from mapfolio.sources.binding import BUNDLE_KEYS, long_bundles, with_bundle_path
-from mapfolio.sources.bundles import file_binder, stamped_pages, write_bundles
+from mapfolio.sources.binding import BUNDLE_KEYS, file_work, long_bundles, with_bundle_path
+from mapfolio.sources.bundles import file_binder, folder_binder, stamped_pages, write_bundles
 from mapfolio.sources.files import (
     Destination,
     archive_files,
     list_pages,
     read_pages,
     staged,
-    with_content,
+    with_sizes,
 )
+from mapfolio.sources.listing import Pager
 from mapfolio.sources.store import Table, qualified, replace_table
 
 
-def scan_folders(folders: DataFrame, root: str, target: str) -> DataFrame:
+def scan_folders(
+    folders: DataFrame, root: str, target: str, pager: Pager | None = None
+) -> DataFrame:
     """Read the page files of the listed folders below ``root`` into the table ``pages``."""
-    return replace_table(read_pages(folders, root), f"{target}/pages")
+    return replace_table(read_pages(folders, root, pager), f"{target}/pages")
 
 
 def merge_bundles(
@@ -66,7 +69,7 @@ def write_logged_bundles(
     def in_one_shuffle(rows: DataFrame) -> DataFrame:
         return binder.bind_whole(current_files(spread(rows, *BUNDLE), *BUNDLE), gathered=True)
 
-    if not (long := long_bundles(sightings)):
+    if not (long := long_bundles(sightings, file_work())):
         return in_one_shuffle(sightings)
     tagged, is_long = long.tag(sightings), F.isnotnull(LANES)
     manifest = binder.stage_segments(current_files(tagged.where(is_long)))
@@ -95,18 +98,25 @@ def withdraw(paths: DataFrame, root: str, records: str) -> None:
 
 
 def merge_folders(
-    folders: DataFrame, root: str, records: str, order: str = "name", part_files: int | None = None
+    folders: DataFrame,
+    root: str,
+    records: str,
+    order: str = "name",
+    part_files: int | None = None,
+    pager: Pager | None = None,
 ) -> DataFrame:
     """Merge the page files of the listed folders below ``root``, each into its ``output``.
 
-    With ``part_files``, a longer bundle is written as several files; see :func:`in_parts`.
+    Only names and sizes are shuffled; see :func:`folder_binder`. With ``part_files``, a longer
+    bundle is written as several files; see :func:`in_parts`. A ``pager`` lists large folders.
     """
-    names = checkpointed(list_pages(folders, root))
-    pages = with_content(names, root)
+    pages = checkpointed(with_sizes(list_pages(folders, root, pager), root))
     if part_files is None:
-        return merge_bundles(pages, root, records, order, strict=False, long=long_bundles(names))
-    parts = in_parts(checkpointed(pages), part_files, order)
-    return merge_bundles(parts, root, records, order, strict=False)
+        long = long_bundles(pages, file_work())
+    else:
+        pages, long = in_parts(pages, part_files, order), None
+    with staged(folders.sparkSession, root) as place:
+        return _recorded(folder_binder(place, order).bind(pages, long), root, records)
 
 
 def refresh_bundles(
@@ -173,7 +183,7 @@ def _carry_out(todo: DataFrame, sightings: DataFrame, root: str, order: str) ->
     missing = found.where(F.isnull("page_count")).select(*BUNDLE, stamp)
     due = match_pages(sightings, missing)
     with staged(todo.sparkSession, root) as place:
-        long = long_bundles(due)
+        long = long_bundles(due, file_work())
         written = write_bundles(current_files(due), place, long, order=order, stamp=stamp)
         counts = found.unionByName(written, allowMissingColumns=True).select(*keys, "page_count")
         entries = todo.join(checkpointed(counts.where(F.isnotnull("page_count"))), keys, "left")

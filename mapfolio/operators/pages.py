@@ -65,6 +65,13 @@ def page_order(order: str) -> list[Column]:
     return orders[order]
 
 
+def page_order_text(order: str) -> Column:
+    """One text that sorts as the keys of :func:`page_order` do."""
+    *numbers, name = page_order(order)
+    padded = (F.format_string("%019d", F.zeroifnull(key.cast("long"))) for key in numbers)
+    return F.concat(*padded, name)
+
+
 def order_pages(pages: DataFrame, order: str = "name", hot: HotKeys | None = None) -> DataFrame:
     """Add ``<order>_position``: each page's place in its bundle, from 1."""
     return numbered_within(pages, BUNDLE, page_order(order), f"{order}_position", hot)

@@ -29,16 +29,23 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | s
 
 
 class HotKeys:
-    """The keys of ``df`` that have more than ``rows`` rows, found by one count of key hashes."""
+    """The keys of ``df`` that have more than ``rows`` rows, found by one count of key hashes.
 
-    def __init__(self, df: DataFrame, keys: Sequence[str], rows: int | None = None):
+    A row counts ``weight`` times. A key with a single row cannot be split and is never hot.
+    """
+
+    def __init__(
+        self, df: DataFrame, keys: Sequence[str], rows: int | None = None, weight: Column | int = 1
+    ):
         spark = df.sparkSession
         rows = min(rows or group_rows(spark), group_rows(spark))
         self._hash = F.xxhash64(*keys).alias(_KEY_HASH)
         most_lanes = F.lit(LANES_PER_TASK * task_count(spark))
-        lanes = F.least(F.ceil(F.col("count") / rows), most_lanes).cast("int")
-        heavy = df.groupBy(self._hash).count().where(F.col("count") > rows)
-        heaviest = heavy.orderBy(F.desc("count")).limit(MOST_HOT_KEYS)
+        lanes = F.least(F.ceil(F.col("weight") / rows), most_lanes).cast("int")
+        totals = F.sum(F.lit(weight)).alias("weight"), F.count("*").alias("count")
+        weighed = df.groupBy(self._hash).agg(*totals)
+        heavy = weighed.where((F.col("weight") > rows) & (F.col("count") > 1))
+        heaviest = heavy.orderBy(F.desc("weight")).limit(MOST_HOT_KEYS)
         self._found = heaviest.select(_KEY_HASH, lanes.alias(LANES)).collect()
 
     def __bool__(self) -> bool:

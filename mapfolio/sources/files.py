@@ -7,7 +7,7 @@ underscore or a dot, and its sinks cannot choose file names.
 import os
 import posixpath
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager, suppress
 from itertools import islice
 from typing import NamedTuple
@@ -18,7 +18,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mapfolio.operators.pages import keyed_pages
+from mapfolio.operators.pages import FILE, keyed_pages
 from mapfolio.operators.skew import spread
 from mapfolio.sources.listing import NAMES_PER_BATCH, Pager, default_pager, list_in_ranges
 from mapfolio.sources.store import hadoop_path, qualified
@@ -89,6 +89,10 @@ class Folder:
     def exists(self, path: str) -> bool:
         return self._store.get_file_info(self._locate(path)).is_file
 
+    def sizes(self, paths: Iterable[str]) -> list[int | None]:
+        """The length of each file, or None where there is none."""
+        return [found.size for found in self._store.get_file_info(list(map(self._locate, paths)))]
+
     def read(self, path: str, limit: int | None = None) -> bytes:
         with self._store.open_input_file(self._locate(path)) as file:
             return file.read(limit)
@@ -219,6 +223,19 @@ def read_pages(folders: DataFrame, root: str, pager: Pager | None = None) -> Dat
     return with_content(list_pages(folders, root, pager), root)
 
 
+def with_sizes(names: DataFrame, root: str) -> DataFrame:
+    """Add the ``size_bytes`` of listed files without opening them. All tasks share a folder."""
+    root = qualified(names.sparkSession, root)
+
+    @F.arrow_udf("bigint")
+    def measure_files(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        store = Folder(root)
+        yield from (pa.array(store.sizes(paths.to_pylist()), pa.int64()) for paths in batches)
+
+    size = measure_files.asNondeterministic()(F.concat_ws("/", *FILE))
+    return spread(names, *FILE).withColumn("size_bytes", size)
+
+
 def with_content(names: DataFrame, root: str) -> DataFrame:
     """Read listed files. Only names are shuffled, so all tasks share one large folder."""
     root = qualified(names.sparkSession, root)
