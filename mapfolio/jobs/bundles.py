@@ -9,7 +9,7 @@ from mapfolio.functions.documents import is_intact
 from mapfolio.operators.pages import BUNDLE, as_pages, current_files, in_parts, match_pages
 from mapfolio.operators.skew import LANES, HotKeys, spread
 from mapfolio.runtime import checkpointed, concurrently
-from mapfolio.sources.binding import BUNDLE_KEYS, file_work, long_bundles, with_bundle_path
+from mapfolio.sources.binding import BUNDLE_KEYS, long_bundles, with_bundle_path
 from mapfolio.sources.bundles import file_binder, folder_binder, stamped_pages, write_bundles
 from mapfolio.sources.files import (
     Destination,
@@ -69,7 +69,7 @@ def write_logged_bundles(
     def in_one_shuffle(rows: DataFrame) -> DataFrame:
         return binder.bind_whole(current_files(spread(rows, *BUNDLE), *BUNDLE), gathered=True)
 
-    if not (long := long_bundles(sightings, file_work())):
+    if not (long := long_bundles(sightings)):
         return in_one_shuffle(sightings)
     tagged, is_long = long.tag(sightings), F.isnotnull(LANES)
     manifest = binder.stage_segments(current_files(tagged.where(is_long)))
@@ -110,11 +110,11 @@ def merge_folders(
     Only names and sizes are shuffled; see :func:`folder_binder`. With ``part_files``, a longer
     bundle is written as several files; see :func:`in_parts`. A ``pager`` lists large folders.
     """
-    pages = checkpointed(with_sizes(list_pages(folders, root, pager), root))
-    if part_files is None:
-        long = long_bundles(pages, file_work())
-    else:
-        pages, long = in_parts(pages, part_files, order), None
+    pages, long = checkpointed(list_pages(folders, root, pager)), None
+    if part_files is not None:
+        pages = in_parts(checkpointed(with_sizes(pages, root)), part_files, order)
+    elif long := long_bundles(pages):
+        pages = checkpointed(with_sizes(pages, root))
     with staged(folders.sparkSession, root) as place:
         return _recorded(folder_binder(place, order).bind(pages, long), root, records)
 
@@ -183,7 +183,7 @@ def _carry_out(todo: DataFrame, sightings: DataFrame, root: str, order: str) ->
     missing = found.where(F.isnull("page_count")).select(*BUNDLE, stamp)
     due = match_pages(sightings, missing)
     with staged(todo.sparkSession, root) as place:
-        long = long_bundles(due, file_work())
+        long = long_bundles(due)
         written = write_bundles(current_files(due), place, long, order=order, stamp=stamp)
         counts = found.unionByName(written, allowMissingColumns=True).select(*keys, "page_count")
         entries = todo.join(checkpointed(counts.where(F.isnotnull("page_count"))), keys, "left")

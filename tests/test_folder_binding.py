@@ -1,16 +1,14 @@
-"""Folders are bound from names and sizes alone, and heavy bundles are shared like long ones."""
+"""Folders are bound from their names alone, and long bundles in segments of equal work."""
 
 import uuid
 from collections import Counter
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from mapfolio.functions.documents import damage, damage_of_file
 from mapfolio.jobs.bundles import merge_bundles, merge_folders
 from mapfolio.operators.pages import page_order_text
-from mapfolio.operators.skew import LANES
 from mapfolio.sources import binding
 from mapfolio.sources.binding import SMALL_FILE_BYTES, file_work, long_bundles
 from mapfolio.sources.bundles import folder_binder
@@ -64,7 +62,7 @@ def test_each_file_is_read_once(spark, names, tmp_path, small_groups):
             (tmp_path / f"{uuid.uuid4().hex}.read").write_text(part.file_name)
             return read(folder, part)
 
-        binder._replace(fetch=read_and_note).bind(names, long_bundles(names, file_work())).collect()
+        binder._replace(fetch=read_and_note).bind(names, long_bundles(names)).collect()
     assert Counter(note.read_text() for note in tmp_path.glob("*.read")) == Counter(list(FILES))
 
 
@@ -83,13 +81,10 @@ def test_a_file_that_has_gone_fails_its_bundle(spark, names, tmp_path):
     assert not bundles_in(tmp_path)
 
 
-def test_a_bundle_is_long_by_its_bytes_unless_it_is_one_file(spark):
-    sizes = {"heavy": [20 << 20] * 20, "one": [2**63 - 1], "few": [1 << 20] * 20, "odd": [None, -1]}
-    rows = [("/maps", key, size) for key, own in sizes.items() for size in own]
-    pages = spark.createDataFrame(rows, "folder string, perimeter_id string, size_bytes long")
-    long = long_bundles(pages, file_work()).tag(pages).where(F.isnotnull(LANES))
-    assert {row.perimeter_id for row in long.collect()} == {"heavy"}
-    assert not long_bundles(pages)
+def test_a_file_of_unknown_size_counts_as_a_small_one(spark):
+    sizes = [None, -1, 0, SMALL_FILE_BYTES - 1, 3 * SMALL_FILE_BYTES]
+    files = spark.createDataFrame([(size,) for size in sizes], "size_bytes long")
+    assert [row[0] for row in files.select(file_work()).collect()] == [1, 1, 1, 1, 4]
 
 
 def test_parsed_parts_leave_a_task_in_batches_of_bounded_size(monkeypatch):
