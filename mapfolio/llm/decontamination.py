@@ -68,6 +68,21 @@ def benchmark_overlap(
     )
 
 
+def item_exposure(overlap: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The result of :func:`benchmark_overlap` by item, to tell which still make a fair test.
+
+    Each distinct ``item_id``, as a string, has the number of ``documents`` that repeat it, 0 if it
+    is clean, and the smallest of their ids in ``first_doc_id``. Repeated documents each count,
+    and items without id are left out. A task sends one row for an item, however often it occurs.
+    """
+    found = overlap.select("doc_id", F.explode("item_ids").alias("item_id"))
+    listed = benchmark.select(F.col("item_id").cast("string")).where(F.isnotnull("item_id"))
+    rows = found.withColumn("hit", F.lit(True)).unionByName(listed, allowMissingColumns=True)
+    return rows.groupBy("item_id").agg(
+        F.count("hit").alias("documents"), F.min("doc_id").alias("first_doc_id")
+    )
+
+
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
     """The rows in which :func:`benchmark_overlap` finds nothing with these settings, unchanged."""
     found = _with_findings(docs, benchmark, **settings)

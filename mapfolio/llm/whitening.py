@@ -5,8 +5,9 @@ their deviations from the mean. Only those totals reach the driver, whatever the
 :mod:`mapfolio.llm.spectrum` finds the components in them. Applying a model needs no shuffle.
 """
 
+import itertools
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from fractions import Fraction
 
 import numpy as np
@@ -18,6 +19,7 @@ from pyspark.sql.types import IntegralType
 from mapfolio.kernels.arrays import list_starts, offsets, owners, ranges
 from mapfolio.llm.batches import sliced_udf, slices
 from mapfolio.llm.spectrum import leading_eigenpairs
+from mapfolio.sources.store import Edition, publish_parquet
 
 # A covariance of this many dimensions takes 128 MB, in each task and in the driver.
 MOST_DIMENSIONS = 4096
@@ -85,6 +87,25 @@ class Whitening:
 
         return F.when(usable(vector), sliced_udf(project, "array<double>")(vector))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Publish the model, so that later vectors and search queries are whitened alike.
+
+        ``path`` gets a Parquet row with the ``variance`` and the ``axis`` of each ``component``.
+        """
+        rows = zip(itertools.count(1), self.variances.tolist(), self.components.tolist())
+        table = spark.createDataFrame(rows, "component int, variance double, axis array<double>")
+        note = {"centre": asdict(self.centre), "total_variance": self.total_variance}
+        publish_parquet(table, path, note)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Whitening":
+        """The model that was last saved at ``path``, bit for bit."""
+        note = Edition(spark, path).note()
+        centre = Centre(**note["centre"] | {"sums": tuple(note["centre"]["sums"])})
+        rows = sorted(spark.read.parquet(path).collect())
+        axes = np.reshape([row.axis for row in rows], (len(rows), len(centre.sums)))
+        return cls(centre, axes, np.array([row.variance for row in rows]), note["total_variance"])
+
 
 def usable(vector: Column) -> Column:
     """Whether a vector is there and all its entries are finite numbers; never null."""

@@ -10,7 +10,12 @@ from hypothesis import strategies as st
 
 from mapfolio.kernels.arrays import offsets
 from mapfolio.llm import plans
-from mapfolio.llm.decontamination import benchmark_overlap, cut_contamination, drop_contaminated
+from mapfolio.llm.decontamination import (
+    benchmark_overlap,
+    cut_contamination,
+    drop_contaminated,
+    item_exposure,
+)
 from mapfolio.llm.word_automaton import WordAutomaton
 from tests.llm.support import awkward_rows, bag, documents, keeps_other_columns, prose
 
@@ -110,6 +115,16 @@ def test_awkward_rows_match_brute_force(spark, automaton_bytes):
     assert any(ids == ("1", "10", "12", "2", "3", "9") for *_, ids, _ in found)
 
 
+def test_every_item_is_told_how_many_documents_repeat_it(spark):
+    items = [(1, "red fox"), (1, "owl"), (2, "blue hen"), (3, "elk"), (4, None), (None, "owl")]
+    rows = [(9, "Red fox, owl, owl"), (7, "an owl"), (7, "an owl"), (None, "elk"), (5, None)]
+    benchmark = items_of(spark, items)
+    found = benchmark_overlap(documents(spark, rows), benchmark)
+    clean = [("2", 0, None), ("4", 0, None)]
+    assert bag(item_exposure(found, benchmark)) == bag([("1", 3, 7), ("3", 1, None), *clean])
+    assert bag(item_exposure(found.limit(0), benchmark)) == bag((n, 0, None) for n in "1234")
+
+
 def test_empty_tables(spark):
     assert overlap(spark, [(1, "a b")], []) == bag([(1, 2, 0, (), ())])
     assert not overlap(spark, [], [(1, "a b")])

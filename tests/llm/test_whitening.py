@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from mapfolio.llm import plans, whitening
 from mapfolio.llm.corpus import SCHEMAS
 from mapfolio.llm.spectrum import Spectrum, leading_eigenpairs, positive_inertia
-from mapfolio.llm.whitening import fit_whitening, identity_error
+from mapfolio.llm.whitening import Whitening, fit_whitening, identity_error
 
 
 def with_spectrum(values, seed: int = 0) -> np.ndarray:
@@ -108,6 +108,21 @@ def test_a_large_mean_costs_no_precision_and_a_model_applies_to_other_vectors(sp
     assert whitened == [pytest.approx([0, 0, 0], abs=1e-4)] * 2 + [None] * 3
 
 
+def test_a_saved_model_whitens_alike_and_replaces_the_one_before(spark, target):
+    noise = np.random.default_rng(3).integers(1 << 40, size=(20, 4)) + (1 << 62)
+    vectors = [*noise.tolist(), noise[0, :3].tolist(), None]
+    rows = spark.createDataFrame([(vector,) for vector in vectors], "axis array<long>")
+    for fitted_on in (rows, rows.limit(0)):
+        model = fit_whitening(fitted_on, "axis", 3, fill=1 << 62)
+        model.save(spark, target)
+        loaded = Whitening.load(spark, target)
+        assert loaded.centre == model.centre
+        assert loaded.explained.tolist() == model.explained.tolist()
+        both = rows.select(model.whiten(rows.axis), loaded.whiten(rows.axis)).collect()
+        assert all(before == after for before, after in both)
+        assert len(both[0][1]) == (3 if fitted_on is rows else 0)
+
+
 def test_awkward_vectors(spark, tmp_path):
     sound = list(enumerate(np.random.default_rng(2).normal(size=(30, 5)).tolist()))
     rows = [*sound, *sound[:3], (None, sound[4][1]), (40, [0.5, -0.25]), (41, [])]
