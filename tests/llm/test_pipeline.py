@@ -3,7 +3,18 @@ import pytest
 import corpus_pipeline
 from mapfolio.llm.batches import BATCH_SETTING
 from mapfolio.llm.corpus import SCHEMAS, keep_rows, row_key
-from tests.llm.support import assert_gapless, awkward_rows, documents, keeps_other_columns, prose
+from tests.llm.support import (
+    assert_gapless,
+    awkward_rows,
+    bag,
+    documents,
+    families,
+    id_order,
+    keeps_other_columns,
+    normalise,
+    prose,
+    simhash,
+)
 
 
 def write_tables(spark, folder, rows: list[tuple]) -> str:
@@ -67,6 +78,20 @@ def test_kept_texts_cross_one_shuffle(spark, tmp_path):
     assert sorted(kept.select("text", "doc_id").collect()) == [("a", 1), ("b", None)]
 
 
+def test_the_first_of_each_group_of_awkward_rows_survives(spark):
+    rows, texts = awkward_rows(2000), {}
+    for row in sorted(rows, key=lambda row: id_order(row[0])):
+        texts.setdefault(normalise(row[1]), row)
+    exact = corpus_pipeline.exact_dedup(spark, documents(spark, rows), "").checkpoint()
+    assert bag(exact.select("doc_id", "text")) == bag(texts.values())
+
+    prints = {row: simhash(row[1]) for row in texts.values()}
+    firsts = [next(r for r in prints if prints[r] in own) for own in families(prints.values(), 2)]
+    near = corpus_pipeline.simhash_near_dedup(spark, exact, "")
+    assert bag(near.select("doc_id", "text")) == bag(firsts)
+    assert len(firsts) < len(texts) < len(rows)
+
+
 @pytest.mark.parametrize("rows", [awkward_rows(2000), []], ids=["awkward", "empty"])
 def test_stages_take_any_table(spark, tmp_path, rows):
     docs, folder = documents(spark, rows), write_tables(spark, tmp_path, [])
