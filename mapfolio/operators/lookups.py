@@ -17,7 +17,7 @@ from mapfolio.operators.spatial import (
     areas_in_frames,
     points_in_outlines,
 )
-from mapfolio.runtime import checkpointed
+from mapfolio.runtime import checkpointed, small_batches
 
 
 def visible_outlines(
@@ -45,7 +45,9 @@ def parent_sheets(
     is the best.
     """
     sheets = cut_sheets(parents, layout, outlines=False)
-    frames = checkpointed(with_frames(sheets, layout).select(parent_column, "num", *FRAME_COLUMNS))
+    frames = with_frames(sheets, layout).select(parent_column, "num", *FRAME_COLUMNS)
+    with small_batches(parents.sparkSession):
+        frames = checkpointed(frames)
     outlines = perimeters.select("perimeter_id", parent_column, "geom")
     shown = areas_in_frames(frames, outlines, layout, same=[parent_column])
     area, own_pages = F.col("inside_m2"), Window.partitionBy("perimeter_id")
