@@ -23,7 +23,7 @@ from mapfolio.operators.perimeters import (
     with_srid,
 )
 from mapfolio.operators.sheets import FRAME_COLUMNS, sheet_index
-from mapfolio.runtime import checkpointed, concurrently
+from mapfolio.runtime import checkpointed, concurrently, small_batches
 from mapfolio.sources.files import Destination, list_files, staged
 from mapfolio.sources.store import Table, is_folder
 
@@ -121,7 +121,8 @@ class _Run(NamedTuple):
         return cls(source.sparkSession, target, version, *settings)
 
     def stage(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
-        return stage(self.spark, f"{self.target}/{name}", compute, self.version)
+        with small_batches(self.spark):
+            return stage(self.spark, f"{self.target}/{name}", compute, self.version)
 
     def bind(self, grid: DataFrame, names: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The stored sheet index, and the report on the bundles written from it."""
@@ -130,7 +131,7 @@ class _Run(NamedTuple):
         )
         # Any run that stored an index since may have overwritten bundles, even if it was stopped.
         revision = Table(self.spark, f"{self.target}/index").current()
-        with staged(self.spark, self.target) as place:
+        with small_batches(self.spark), staged(self.spark, self.target) as place:
             write = partial(self._write, grid, index, place)
             return index, stage(self.spark, f"{self.target}/bundles", write, revision)
 
