@@ -7,17 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mapfolio.functions import geometry as G
-from mapfolio.functions.boxes import Box
+from mapfolio.functions.boxes import BOX_COLUMNS, Box
 from mapfolio.layout import A4_LANDSCAPE, Layout
 from mapfolio.operators import deliveries as records
 from mapfolio.operators.cutting import SHEET_COLUMNS
 from mapfolio.operators.groups import merged_sheets
 from mapfolio.operators.perimeters import (
+    SOUND,
+    check_schema,
     select_perimeters,
-    sound_rows,
-    unsound_rows,
     with_bounds,
     with_srid,
+    with_status,
 )
 from mapfolio.operators.sheets import sheet_index
 from mapfolio.runtime import checkpointed, concurrently
@@ -55,7 +56,11 @@ def publish_map_layers(
     regions, and the grid's sheet index with each page's frame as its geometry. Rejected records go
     to ``quarantine`` in ``target`` and unsound communes to ``set_aside``.
     """
-    spark = communes.sparkSession
+    spark, is_sound = communes.sparkSession, F.col("status") == SOUND
+    check_schema(communes, "grouping_code")
+    # Both grids go over the outlines several times, so these are decoded and vetted only once.
+    checked = checkpointed(with_status(communes, srid))
+    unsound = checked.where(~is_sound).drop(*BOX_COLUMNS)
 
     def perimeters() -> DataFrame:
         vetted = checkpointed(records.vet_records(records.distinct_records(deliveries), srid))
@@ -63,7 +68,7 @@ def publish_map_layers(
         return records.delivered_layer(vetted).withColumnRenamed("commune_code", "perimeter_id")
 
     def sheets_by(code: str, own_layout: Layout) -> DataFrame:
-        members = sound_rows(select_perimeters(communes, code, F.isnotnull(code)), srid)
+        members = select_perimeters(checked, code, is_sound & F.isnotnull(code))
         sheets = with_srid(merged_sheets(members, own_layout), srid)
         return sheets.select(*SHEET_COLUMNS, "srid", "geom")
 
@@ -76,7 +81,7 @@ def publish_map_layers(
     concurrently(
         spark,
         lambda: publish_layers(spark, layers, schema, target),
-        lambda: replace_table(unsound_rows(communes, srid), f"{target}/set_aside"),
+        lambda: replace_table(unsound, f"{target}/set_aside"),
     )
 
 
