grouping_atlas_end_to_end: stop reading the layer and the index again

Symptom: The atlas of groups scanned its layer ten times and checked every point of every outline in eight of those passes.
Evidence: Every pass of the outline and sheet stages went back to the layer, and the final list read the sheet index only to join it to the grid again; 100,000 communes took 2,598,537 rows read in 23 Parquet scans.
Fix: The sound members are checkpointed once for both stages, unless these are stored already, and the final list comes from the grid and the bundle report alone.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1603 -> 1168 s, shuffle 4.98 -> 5.00 GB, spill 0.00 -> 0.00 GB, read 3.67 -> 1.61 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 6960 -> 5229 s, shuffle 30.35 -> 29.65 GB, spill 5.91 -> 4.83 GB, read 21.40 -> 9.37 GB, longest task 109 -> 62 s, peak JVM execution memory of a task 885 -> 940 MB; with hot keys, at 1 GB of input CPU 2625 -> 2093 s, shuffle 8.50 -> 8.52 GB, spill 0.00 -> 0.00 GB, read 5.10 -> 2.33 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -22,7 +22,7 @@ from mapfolio.operators.perimeters import (
     unsound_rows,
     with_srid,
 )
-from mapfolio.operators.sheets import FRAME_COLUMNS, sheet_index
+from mapfolio.operators.sheets import FRAME_COLUMNS, sheet_index, with_frames
 from mapfolio.runtime import checkpointed, concurrently, small_batches
 from mapfolio.sources.files import Destination, list_files, staged
 from mapfolio.sources.store import Table, is_folder
@@ -79,6 +79,9 @@ def make_group_atlas(
     coded = chosen.select("perimeter_id", F.col(group_column).alias("name"), "srid", "geom")
     run = _Run.start(coded, target, layout, theme, id_length, order, srid)
     members = sound_rows(coded.where(F.isnotnull("name")), srid)
+    if not (run.has("outlines") and run.has("sheets")):
+        # Both stages pass over the members several times, and vetting them visits every point.
+        members = checkpointed(members)
     as_groups = members.withColumn("perimeter_id", F.col("name"))
     _, outlines, grid = concurrently(
         spark,
@@ -86,11 +89,21 @@ def make_group_atlas(
         lambda: run.stage("outlines", lambda: with_srid(dissolved_layer(members, "name"), srid)),
         lambda: run.stage("sheets", lambda: with_srid(_numbered(as_groups, layout), srid)),
     )
-    index, bundles = run.bind(grid, outlines.withColumn("perimeter_id", F.col("name")))
+    _, bundles = run.bind(grid, outlines.withColumn("perimeter_id", F.col("name")))
+    return _bound_pages(grid, bundles, layout)
+
+
+def _bound_pages(grid: DataFrame, bundles: DataFrame, layout: Layout) -> DataFrame:
+    """Each sheet with its frame, and with the title and place that its bundle reports."""
     below_target = F.regexp_replace("bundle_path", "^/", "").alias("bundle_path")
-    bound = bundles.select(below_target, "page_count", F.posexplode("files"))
-    described = index.join(grid.select("gid", "area_m2"), "gid")
-    return described.join(bound.withColumnRenamed("col", "file_name"), "file_name").select(
+    each = F.posexplode(F.arrays_zip("files", "titles")).alias("pos", "page")
+    bound = bundles.select(below_target, "page_count", each).withColumns(
+        {"file_name": F.col("page.files"), "title": F.col("page.titles")}
+    )
+    name = naming.page_name(F.col("perimeter_id"), F.col("num"))
+    sheets = with_frames(grid, layout).withColumn("file_name", name)
+    # Spark cannot estimate how many pages the report lists, and must not broadcast them.
+    return sheets.join(bound.hint("merge"), "file_name").select(
         *("perimeter_id", "num", "file_name", "title", "bundle_path"),
         (F.col("pos") + 1).cast("long").alias("page_no"),
         *("page_count", "area_m2", *FRAME_COLUMNS),
@@ -120,6 +133,11 @@ class _Run(NamedTuple):
         )
         return cls(source.sparkSession, target, version, *settings)
 
+    def has(self, name: str) -> bool:
+        """Whether a run with this layer and these settings has finished the stage."""
+        table = Table(self.spark, f"{self.target}/{name}")
+        return table.exists() and table.settings().get("version") == self.version
+
     def stage(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
         with small_batches(self.spark):
             return stage(self.spark, f"{self.target}/{name}", compute, self.version)

@@ -14,7 +14,7 @@ from mapfolio.cli import PLANS, main
 from mapfolio.jobs import atlas, grids, national
 from mapfolio.operators.cutting import cut_sheets
 from mapfolio.operators.groups import with_measures
-from mapfolio.operators.perimeters import select_perimeters
+from mapfolio.operators.perimeters import LayerError, select_perimeters
 from mapfolio.sources import store
 from mapfolio.sources.store import Table
 from tests.support.geometry import write_wkb
@@ -133,6 +133,43 @@ def test_reruns_follow_a_layer_that_changed_in_place(spark, tmp_path):
         assert (bundle.name, len(read_pdf(bundle.read_bytes()))) == ("a.pdf", 2)
 
 
+def test_a_group_atlas_vets_its_members_once(spark, target):
+    reads = spark.sparkContext.accumulator(0)
+    outlines = {code: OUTLINES[code] for code in "acx"}
+    layer = layer_of(spark, outlines, grouping_code=dict(zip(outlines, "122")))
+
+    @F.udf(layer.schema["geom"].dataType)
+    def counted(geom):
+        reads.add(1)
+        return geom
+
+    given = layer.withColumn("geom", counted("geom")), "commune_code", "grouping_code", target
+    bound = atlas.make_group_atlas(*given)
+    # One pass names the version, one sets unsound rows aside, and one keeps the members.
+    assert bound.count() == 3 and reads.value == 3 * len(outlines)
+    assert not any("/index/" in file for file in bound.inputFiles())
+    # A run that finds its stages stored needs only the version.
+    assert atlas.make_group_atlas(*given).count() == 3 and reads.value == 4 * len(outlines)
+
+
+def test_a_group_atlas_takes_odd_codes_and_refuses_repeated_ids(spark, target):
+    groups = {"a": "", "c": "g1", "d": "g2", "x": "g2", "none": "g3"}
+    layer = layer_of(spark, OUTLINES | {"none": None}, grouping_code=groups)
+    given = "commune_code", "grouping_code", target, 1
+    bound = atlas.make_group_atlas(layer, *given, theme="")
+    columns = "file_name", "title", "bundle_path", "page_no", "page_count", "area_m2"
+    assert sorted(bound.select(*columns).collect()) == [
+        ("_1.pdf", " (1/1)", "output/_.pdf", 1, 1, 100),
+        ("g1_1.pdf", "g1 (1/2)", "output/g.pdf", 1, 3, 8e6),
+        ("g1_2.pdf", "g1 (2/2)", "output/g.pdf", 2, 3, 8e6),
+        ("g2_1.pdf", "g2 (1/1)", "output/g.pdf", 3, 3, 6e6),
+    ]
+    aside = Table(spark, f"{target}/set_aside").read().select("commune_code", "status")
+    assert sorted(aside.collect()) == [("none", "no_geometry"), ("x", "open_ring")]
+    with pytest.raises(LayerError):
+        atlas.make_group_atlas(layer.unionByName(layer), *given)
+
+
 def test_many_refreshes_never_give_out_a_gid_twice(spark, layer, target, monkeypatch):
     monkeypatch.setattr(store, "UPDATES_BEFORE_REWRITE", 1)
     grids.store_grid(layer, "commune_code", target)
